@@ -1,0 +1,195 @@
+"""The command line. Each command's options and help come from the function that it calls."""
+
+import argparse
+import dataclasses
+import inspect
+import logging
+import re
+import typing
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from tillwatch import plans
+from tillwatch.errors import TillwatchError
+from tillwatch.jobs import archive, end_to_end, feature_store, scoring, spend, training, unsupervised
+from tillwatch.session import build_session
+from tillwatch.sources import storage
+from tillwatch.sources.files import replace_table
+from tillwatch.sources.topics import Pace
+from tillwatch.streaming import alerts, features, learning, monitoring
+from tillwatch.streaming import archive as archive_streams
+from tillwatch.streaming import scoring as scoring_streams
+from tillwatch.streaming.runner import await_all
+
+log = logging.getLogger(__name__)
+
+_DURATION_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
+
+
+def run_query(spark: SparkSession, name: str, data: str, output: str | None = None) -> DataFrame:
+    """Run a ready-made query on a dataset folder, optionally replacing a Parquet table with it."""
+    queries = plans.catalog()
+    if name not in queries:
+        raise TillwatchError(f"There is no query {name}. `tillwatch queries` lists them.")
+    if output is None:
+        return queries[name](spark, data)
+    storage.require_apart(spark, output, data)
+    return replace_table(queries[name](spark, data), output)
+
+
+COMMANDS: dict[str, Callable] = {
+    "user-spend": spend.total_user_spend,
+    "spend-report": spend.write_spend_report,
+    "spend-increments": spend.apply_spend_increments,
+    "preview-spend": spend.preview_user_spend,
+    "load-exports": archive.load_exports,
+    "merge-exports": archive.merge_exports,
+    "deduplicate": archive.deduplicate_archive,
+    "active-users": archive.summarize_active_users,
+    "publish": archive.publish_transactions,
+    "publish-synthetic": archive.publish_synthetic,
+    "backfill-store": feature_store.backfill_store,
+    "compact-store": feature_store.compact_store,
+    "latest-features": feature_store.publish_latest_features,
+    "label-reviews": feature_store.label_reviewed_windows,
+    "train": training.train_on_spend_rule,
+    "train-on-reviews": training.train_on_reviews,
+    "train-on-scoring-windows": training.train_on_scoring_windows,
+    "train-forest": training.train_forest_on_reviews,
+    "tune": training.tune_regularization,
+    "backtest": training.backtest_retraining,
+    "segment-users": unsupervised.segment_users,
+    "find-anomalies": unsupervised.find_anomalies,
+    "score-archive": scoring.score_archive,
+    "score-store": scoring.score_store,
+    "features-train-score": end_to_end.features_train_score,
+    "live": end_to_end.start_live_streams,
+    "stream-features": features.start_feature_stream,
+    "stream-deduplicated-features": features.start_deduplicated_feature_stream,
+    "stream-revised-features": features.start_revising_feature_stream,
+    "stream-sessions": features.start_session_stream,
+    "stream-scores": scoring_streams.start_scoring_stream,
+    "stream-sliding-scores": scoring_streams.start_sliding_scoring_stream,
+    "stream-flagged-payments": scoring_streams.start_flagged_payment_stream,
+    "stream-model-updates": learning.start_model_updates,
+    "stream-early-alerts": alerts.start_early_alerts,
+    "stream-baseline-alerts": alerts.start_baseline_alerts,
+    "stream-payment-archive": archive_streams.start_payment_archive,
+    "stream-prediction-archive": archive_streams.start_prediction_archive,
+    "stream-dead-letters": archive_streams.start_dead_letter_stream,
+    "stream-user-spend": monitoring.start_running_spend,
+    "stream-dashboard": monitoring.start_fraud_dashboard,
+    "stream-heavy-users": monitoring.start_heavy_user_stream,
+    "query": run_query,
+}
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and give its exit status."""
+    options = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s %(message)s")
+    logging.getLogger("tillwatch").setLevel(logging.INFO)
+    if options.command == "queries":
+        for name, query in sorted(plans.catalog().items()):
+            print(f"{name:32}{_summary(query)}")
+        return 0
+
+    job = COMMANDS[options.command]
+    spark = build_session(f"tillwatch {options.command}", options.master, dict(options.conf))
+    try:
+        result = job(spark, **_arguments(job, options))
+    except TillwatchError as error:
+        log.error("%s", error)
+        return 1
+    match result:
+        case DataFrame() if options.show:
+            result.show(options.show, truncate=40)
+        case StreamingQuery():
+            await_all(result)
+        case [*queries]:
+            await_all(*queries)
+    return 0
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands."""
+    parser = argparse.ArgumentParser("tillwatch", description="Payment analytics and fraud scoring.")
+    parser.add_argument("--master", help="Spark master, unless spark-submit sets one")
+    parser.add_argument("--conf", action="append", default=[], type=setting, metavar="KEY=VALUE")
+    parser.add_argument("--show", type=int, default=10, help="result rows to print (default: 10)")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    commands.add_parser("queries", help="List the ready-made queries.")
+    for name, job in COMMANDS.items():
+        command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
+        for parameter in _parameters(job):
+            _add_option(command, parameter)
+    return parser
+
+
+def duration(text: str) -> timedelta:
+    """A length of time such as `30s`, `5m`, `2h` or `1d`."""
+    if not (parts := re.fullmatch(r"(\d+)([smhd])", text)):
+        raise ValueError(text)
+    return timedelta(**{_DURATION_UNITS[parts[2]]: int(parts[1])})
+
+
+def instant(text: str) -> datetime:
+    """An ISO date or time, in UTC unless it names a zone."""
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
+
+
+def setting(text: str) -> tuple[str, str]:
+    """A Spark setting given as `key=value`."""
+    key, value = text.split("=", 1)
+    return key, value
+
+
+_CONVERTERS = {timedelta: duration, datetime: instant, date: date.fromisoformat}
+
+
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
+    kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
+    if kind is Pace:
+        _add_pace(command, default)
+    elif kind is bool:
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
+    elif default is parameter.empty:
+        command.add_argument(flag, type=_CONVERTERS.get(kind, kind), required=True)
+    else:
+        hint = "optional" if default is None else f"default: {default}"
+        command.add_argument(flag, type=_CONVERTERS.get(kind, kind), default=default, help=hint)
+
+
+def _add_pace(command: argparse.ArgumentParser, default: Pace) -> None:
+    pace = command.add_argument_group("pace")
+    pace.add_argument(
+        "--start-at",
+        choices=["earliest", "latest"],
+        help=f"where to begin without a checkpoint (default: {default.start_at})",
+    )
+    pace.add_argument("--drain", action="store_true", help="stop when the backlog is processed")
+    pace.add_argument("--interval", type=duration, help="least time between micro-batches")
+    pace.add_argument("--batch-limit", type=int, help="most messages or files per micro-batch")
+    command.set_defaults(**dataclasses.asdict(default))
+
+
+def _arguments(job: Callable, options: argparse.Namespace) -> dict[str, object]:
+    def value(parameter: inspect.Parameter) -> object:
+        if parameter.annotation is Pace:
+            return Pace(*(getattr(options, field.name) for field in dataclasses.fields(Pace)))
+        return getattr(options, parameter.name)
+
+    return {parameter.name: value(parameter) for parameter in _parameters(job)}
+
+
+def _parameters(job: Callable) -> list[inspect.Parameter]:
+    return [each for each in inspect.signature(job).parameters.values() if each.name != "spark"]
+
+
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]

@@ -1,0 +1,82 @@
+"""Updating a logistic model from new examples alone, without revisiting old ones.
+
+What earlier examples taught is kept as a Gaussian belief about the weights (a Laplace
+approximation). An update finds the weights that best fit both that belief and the new examples.
+Each Newton step is one aggregation over the examples that returns a few numbers.
+"""
+
+import dataclasses
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillwatch.functions.fraud import log_loss, sigmoid
+from tillwatch.models.scoring import LogisticModel
+
+# At first, the effect of this much of each feature is trusted to within one unit of log-odds.
+FEATURE_SCALES = {"total_spend": 10_000.0, "transaction_count": 5.0, "avg_amount": 2_000.0}
+
+_MAX_PASSES = 30
+_NEGLIGIBLE_GAIN = 1e-3
+
+
+@dataclass(frozen=True)
+class Belief:
+    """A model, and the precision matrix that says how firmly its coefficients are held."""
+
+    model: LogisticModel
+    precision: list[list[float]]
+
+    @classmethod
+    def starting_from(cls, model: LogisticModel) -> "Belief":
+        """A loose belief in a model that was trained elsewhere."""
+        scales = np.array([1.0, *(FEATURE_SCALES[feature] for feature in model.weights)])
+        return cls(model, np.diag(scales**2).tolist())
+
+    def updated(self, examples: DataFrame, half_life: int) -> "Belief":
+        """The next model version. Earlier evidence halves with every `half_life` new examples."""
+        if not (count := examples.count()):
+            return self
+        kept = 0.5 ** (count / half_life)
+        floor = np.array(Belief.starting_from(self.model).precision)
+        prior = kept * np.array(self.precision) + (1 - kept) * floor
+        start = np.array([self.model.intercept, *self.model.weights.values()])
+
+        best, least_cost, precision, step = start, np.inf, prior, np.zeros_like(start)
+        for _ in range(_MAX_PASSES):
+            moved = best + step - start
+            loss, gradient, hessian = _derivatives(examples, self._model_at(best + step))
+            cost = loss + moved @ prior @ moved / 2
+            if not (cost < least_cost and np.isfinite(hessian).all()):
+                step = step / 2
+                continue
+            best, least_cost, precision = best + step, cost, prior + hessian
+            step = -np.linalg.solve(precision, gradient + prior @ moved)
+            if step @ precision @ step < _NEGLIGIBLE_GAIN:
+                break
+        return Belief(self._model_at(best), precision.tolist())
+
+    def _model_at(self, coefficients: np.ndarray) -> LogisticModel:
+        intercept, *weights = coefficients.tolist()
+        return dataclasses.replace(
+            self.model,
+            intercept=intercept,
+            weights=dict(zip(self.model.weights, weights, strict=True)),
+            version=(self.model.version or 0) + 1,
+        )
+
+
+def _derivatives(examples: DataFrame, model: LogisticModel) -> tuple[float, np.ndarray, np.ndarray]:
+    """The summed log loss with its gradient and Hessian in the intercept and the weights."""
+    inputs = [F.lit(1.0), *(F.col(feature) for feature in model.weights)]
+    log_odds, label = F.col("log_odds"), F.col("label")
+    residual, variance = sigmoid(log_odds) - label, sigmoid(log_odds) * sigmoid(-log_odds)
+    sums = examples.withColumn("log_odds", model.log_odds()).agg(
+        F.sum(log_loss(log_odds, label)),
+        F.array(*(F.sum(residual * x) for x in inputs)),
+        F.array(*(F.array(*(F.sum(variance * x * y) for y in inputs)) for x in inputs)),
+    )
+    loss, gradient, hessian = sums.first()
+    return loss, np.array(gradient), np.array(hessian)
