@@ -18,9 +18,11 @@ def json_fields(text: Column, fields: StructType) -> Column:
     A missing or mistyped field is null and spoils no other. All are null if the text is broken
     or is no object.
     """
+    # Spark's parser takes text that is cut off inside a nested object for a mistyped field.
+    closed = F.when(text.endswith("}") | text.rlike(r"\}\s+\z"), text)
     # Behind a generator the text is parsed once. As a plain projection, the optimizer would copy
     # the parse into every later filter.
-    return F.inline(F.array(F.from_json(text, fields)))
+    return F.inline(F.array(F.from_json(closed, fields)))
 
 
 def json_object(*fields: Column | str) -> Column:

@@ -42,11 +42,6 @@ def window_start(time: Column, length: timedelta) -> Column:
     return F.timestamp_micros(elapsed - F.pmod(elapsed, F.lit(micros(length))))
 
 
-def window_end(time: Column, length: timedelta) -> Column:
-    """The excluded end of the epoch-aligned window that holds the time."""
-    return shift(window_start(time, length), length)
-
-
 def window_number(time: Column, length: timedelta) -> Column:
     """How many whole windows lie between the epoch and the time; negative before 1970."""
     start = F.unix_micros(window_start(time, length))

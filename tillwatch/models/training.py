@@ -1,21 +1,17 @@
-"""Fitting fraud models with Spark ML.
+"""Fitting fraud models.
 
 Examples have usable features and a `label` of 0 or 1. Fitting reads them several times, so
 pass a stored table rather than a long computation.
 """
 
-from collections.abc import Hashable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import NamedTuple
-
-from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.errors import UntrainableError
+from tillwatch.models.newton import fit_many
 from tillwatch.models.scoring import LogisticModel, SparkMlModel, from_spark_ml
 from tillwatch.schemas import FEATURES
 
@@ -24,41 +20,16 @@ DEFAULT_STRENGTH = 0.01
 
 MAX_ITERATIONS = 100
 
-# A penalised fit has one best answer and can be solved precisely. Without a penalty, separable
-# classes have none, and further iterations only inflate the weights.
-_PENALISED_TOLERANCE = 1e-12
-_UNPENALISED_TOLERANCE = 1e-6
-
-_PARALLEL_FITS = 8
-
-
-class Classes(NamedTuple):
-    """How many examples there are, and how many of them are fraud."""
-
-    examples: int = 0
-    frauds: int = 0
-
-    @property
-    def has_both(self) -> bool:
-        """Whether a classifier has anything to tell apart."""
-        return 0 < self.frauds < self.examples
 
-
-def classes_by(examples: DataFrame, key: Column | str) -> dict[Hashable, Classes]:
-    """The class counts for each value of a key with few values, such as a fold or a day."""
-    counts = examples.groupBy(key).agg(F.count("*"), F.count_if(F.col("label") == 1))
-    return {value: Classes(total, frauds) for value, total, frauds in counts.collect()}
-
-
-def require_both_classes(examples: DataFrame) -> Classes:
-    """Count the classes, and refuse examples that would silently give a constant model."""
-    classes = Classes(*examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first())
-    if not classes.examples:
+def require_both_classes(examples: DataFrame) -> dict[str, int]:
+    """Count `examples` and `frauds`, and refuse rows that would silently give a constant model."""
+    count, frauds = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    if not count:
         raise UntrainableError("There are no usable rows to train on.")
-    if not classes.has_both:
-        label = "fraud" if classes.frauds else "genuine"
-        raise UntrainableError(f"All {classes.examples} training rows are labelled {label}.")
-    return classes
+    if frauds in (0, count):
+        label = "fraud" if frauds else "genuine"
+        raise UntrainableError(f"All {count} training rows are labelled {label}.")
+    return {"examples": count, "frauds": frauds}
 
 
 def feature_assembler() -> VectorAssembler:
@@ -66,28 +37,16 @@ def feature_assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features")
 
 
-def fit_logistic(examples: DataFrame, strength: float = 0.0) -> LogisticModel:
-    """Minimise mean log loss plus `strength / 2` times the sum of squared scaled weights.
-
-    A scaled weight is a feature's weight times the feature's standard deviation.
-    """
-    regression = LogisticRegression(
-        family="binomial",
-        regParam=strength,
-        maxIter=MAX_ITERATIONS,
-        tol=_PENALISED_TOLERANCE if strength else _UNPENALISED_TOLERANCE,
-    )
+def fit_logistic(examples: DataFrame) -> LogisticModel:
+    """Fit a logistic regression without any penalty, in at most `MAX_ITERATIONS` iterations."""
+    regression = LogisticRegression(family="binomial", maxIter=MAX_ITERATIONS)
     return from_spark_ml(Pipeline(stages=[feature_assembler(), regression]).fit(examples))
 
 
-def fit_many(problems: Mapping[Hashable, tuple[DataFrame, float]]) -> dict[Hashable, LogisticModel]:
-    """Fit a logistic model for each pair of examples and strength, several at a time."""
-    with ThreadPoolExecutor(_PARALLEL_FITS) as pool:
-        fits = {}
-        for name, (examples, strength) in problems.items():
-            fit = inheritable_thread_target(examples.sparkSession)(fit_logistic)
-            fits[name] = pool.submit(fit, examples, strength)
-        return {name: fit.result() for name, fit in fits.items()}
+def fit_regularized(examples: DataFrame, strength: float = DEFAULT_STRENGTH) -> LogisticModel:
+    """Fit the one logistic model that is best under a penalty; see `newton.fit_many`."""
+    fits = fit_many(examples.withColumn("part", F.lit(0)), "part", {"all": ([0], strength)})
+    return fits["all"].model()
 
 
 def fit_forest(examples: DataFrame, trees: int = 24, depth: int = 6, seed: int = 7) -> SparkMlModel:

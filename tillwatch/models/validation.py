@@ -1,6 +1,10 @@
-"""Measuring a way of training on days that its models have not seen."""
+"""Measuring a way of training on days that its models have not seen.
 
-from collections.abc import Hashable, Iterable, Mapping
+All models of a report are fitted together, so the passes over the examples do not grow with
+the number of folds, strengths or days.
+"""
+
+from collections.abc import Iterable, Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -10,10 +14,10 @@ from pyspark.sql.types import StructType
 from tillwatch import schemas
 from tillwatch.functions import times
 from tillwatch.functions.fraud import log_loss, sigmoid
+from tillwatch.models.newton import fit_many
 from tillwatch.models.scoring import LogisticModel
-from tillwatch.models.training import DEFAULT_STRENGTH, Classes, classes_by, fit_many
+from tillwatch.models.training import DEFAULT_STRENGTH
 from tillwatch.sources.files import literal_rows
-from tillwatch.sources.workspace import materialize
 
 CANDIDATE_STRENGTHS = (0.001, 0.01, 0.1, 1.0)
 
@@ -35,16 +39,13 @@ def cross_validate(
     """
     fold = F.pmod(times.window_number(F.col("window_start"), times.DAY), F.lit(folds))
     folded = examples.withColumn("fold", fold)
-    classes = classes_by(folded, "fold")
     results = dict.fromkeys(map(float, strengths), (0, None))
-    models = fit_many(
-        {
-            (held_out, strength): (folded.where(F.col("fold") != held_out), strength)
-            for held_out in classes
-            if _pooled(classes, classes.keys() - {held_out}).has_both
-            for strength in results
-        }
-    )
+    problems = {
+        (held_out, strength): (set(range(folds)) - {held_out}, strength)
+        for held_out in range(folds)
+        for strength in results
+    }
+    models = {name: fit.model() for name, fit in fit_many(folded, "fold", problems).items()}
     names = schemas.schema(fold=schemas.LONG, strength=schemas.DOUBLE)
     losses = _test(folded, models, names).groupBy("strength").agg(F.count("*"), F.avg("loss"))
     results |= {strength: (count, loss) for strength, count, loss in losses.collect()}
@@ -61,19 +62,13 @@ def backtest(
 
     Returns the report and the models. Days whose history lacks a class get neither.
     """
-    day = F.col("window_day")
     dated = examples.withColumn("window_day", times.utc_day(F.col("window_start")))
-    # Stored by day, so that each fit reads only its own history.
-    dated = materialize(dated, "examples", partition_by="window_day")
-
-    classes = classes_by(dated, day)
-    problems = {}
-    for tested in classes:
-        history = [tested - timedelta(days=back) for back in range(1, history_days + 1)]
-        if (trained := _pooled(classes, history)).has_both:
-            problems[tested, trained.examples] = (dated.where(day.isin(history)), strength)
-    models = fit_many(problems)
-
+    problems = {
+        day: ([day - timedelta(days=back + 1) for back in range(history_days)], strength)
+        for day in dated.agg(F.collect_set("window_day")).first()[0]
+    }
+    fits = fit_many(dated, "window_day", problems)
+    models = {(day, fit.examples): fit.model() for day, fit in fits.items()}
     names = schemas.schema(window_day=schemas.DATE, train_count=schemas.LONG)
     report = (
         _test(dated, models, names)
@@ -84,12 +79,7 @@ def backtest(
             F.avg("loss").alias("log_loss"),
         )
     )
-    return report, {tested: model for (tested, _), model in models.items()}
-
-
-def _pooled(classes: Mapping[Hashable, Classes], groups: Iterable[Hashable]) -> Classes:
-    present = [classes[group] for group in groups if group in classes]
-    return Classes(sum(each.examples for each in present), sum(each.frauds for each in present))
+    return report, {day: model for (day, _), model in models.items()}
 
 
 def _test(

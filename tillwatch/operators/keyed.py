@@ -2,14 +2,11 @@
 
 import functools
 import operator
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from typing import TypeVar
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-Case = TypeVar("Case")
-
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """The columns, each aliased to its name."""
@@ -61,9 +58,14 @@ def replace_by_key(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -
     return kept.unionByName(applied)
 
 
-def sweep(
-    rows: DataFrame, cases: Iterable[Case], report: Callable[[Case], Mapping[str, Column]]
-) -> DataFrame:
-    """One row of aggregates per case, all from a single pass. Empty input still gives them all."""
-    reports = F.array(*(F.struct(*named(report(case))) for case in cases))
-    return rows.agg(reports.alias("reports")).select(F.inline("reports"))
+def sweep(rows: DataFrame, **settings: Iterable[int]) -> GroupedData:
+    """Group all rows once for each combination of a few settings, which become columns.
+
+    An all-null row is added, so that every combination is reported even without input. Count
+    with `count_if` or by column, which ignore it.
+    """
+    blank = rows.sparkSession.range(0, 1, numPartitions=1).drop("id")
+    tried = rows.unionByName(blank, allowMissingColumns=True)
+    for name, values in settings.items():
+        tried = tried.withColumn(name, F.explode(F.lit(list(values))))
+    return tried.groupBy(*settings)

@@ -4,7 +4,6 @@ These are worst cases, as if every message were a micro-batch of its own. Offset
 messages of one topic partition only, so each partition is judged by itself.
 """
 
-import itertools
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -25,7 +24,8 @@ def late_messages(
     messages: DataFrame, length: timedelta = FEATURE_WINDOW, delay: timedelta = ALLOWED_LATENESS
 ) -> DataFrame:
     """The payments whose window earlier messages may already have closed."""
-    return _with_newest_before(messages).where(_is_late(length, delay))
+    late = _is_late(F.lit(times.micros(length)), F.lit(times.micros(delay)))
+    return _with_newest_before(messages).where(late)
 
 
 def delay_sweep(
@@ -34,21 +34,18 @@ def delay_sweep(
     delay_minutes: Sequence[int] = CANDIDATE_DELAY_MINUTES,
 ) -> DataFrame:
     """How many messages, and how much spend, each window length and delay can lose."""
-    amount = F.col("amount")
-
-    def losses(case: tuple[timedelta, int]) -> dict[str, Column]:
-        length, minutes = case
-        late = _is_late(length, timedelta(minutes=minutes))
-        return {
-            "window_seconds": F.lit(int(length.total_seconds())),
-            "delay_minutes": F.lit(minutes),
-            "late_messages": F.count_if(late),
-            "late_spend": sum_if(late, F.col("spend")),
-            "late_share": F.try_divide(F.count_if(late), F.count("*")),
-        }
-
-    payments = _with_newest_before(messages).withColumn("spend", F.when(is_spend(amount), amount))
-    return sweep(payments, itertools.product(lengths, delay_minutes), losses)
+    window = F.col("window_seconds").cast("long") * times.micros(timedelta(seconds=1))
+    delay = F.col("delay_minutes").cast("long") * times.micros(timedelta(minutes=1))
+    late, amount = _is_late(window, delay), F.col("amount")
+    return sweep(
+        _with_newest_before(messages).select("event_time", "newest_before", "amount"),
+        window_seconds=[int(length.total_seconds()) for length in lengths],
+        delay_minutes=delay_minutes,
+    ).agg(
+        F.count_if(late).alias("late_messages"),
+        sum_if(late & is_spend(amount), amount).alias("late_spend"),
+        F.try_divide(F.count_if(late), F.count("event_time")).alias("late_share"),
+    )
 
 
 def _with_newest_before(messages: DataFrame) -> DataFrame:
@@ -58,6 +55,7 @@ def _with_newest_before(messages: DataFrame) -> DataFrame:
     return running_max_before(timed, ["msg_partition"], "msg_offset", "event_time", "newest_before")
 
 
-def _is_late(length: timedelta, delay: timedelta) -> Column:
-    closes_at = times.shift(times.window_start(F.col("event_time"), length), length + delay)
-    return closes_at <= F.col("newest_before")
+def _is_late(window_micros: Column, delay_micros: Column) -> Column:
+    time = F.unix_micros("event_time")
+    window_end = time - F.pmod(time, window_micros) + window_micros
+    return window_end + delay_micros <= F.unix_micros("newest_before")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType
 
 from tillwatch import schemas
 from tillwatch.functions.amounts import finite_or_null
@@ -12,8 +12,9 @@ from tillwatch.functions.times import parse_event_time, utc_day
 
 def parse_transactions(messages: DataFrame) -> DataFrame:
     """Replace `value` with the six typed payment fields. Whatever is unreadable becomes null."""
-    fields = _unpack(messages, schemas.WIRE_TRANSACTION)
-    return fields.withColumn("event_time", parse_event_time(F.col("event_time")))
+    fields = json_fields(decode_payload(F.col("value")), schemas.WIRE_TRANSACTION)
+    unpacked = messages.select(*_envelope(messages), fields)
+    return unpacked.withColumn("event_time", parse_event_time(F.col("event_time")))
 
 
 def encode_json(rows: DataFrame) -> DataFrame:
@@ -44,12 +45,19 @@ def parse_predictions(messages: DataFrame) -> DataFrame:
 
     `probability` may be a plain array or a serialised ML vector, `{"type":1,"values":[...]}`.
     """
-    fraud_probability = F.coalesce(
-        F.try_variant_get("probability", "$[1]", "double"),
-        F.try_variant_get("probability", "$.values[1]", "double"),
+
+    def field(path: str, kind: DataType = schemas.DOUBLE) -> Column:
+        return F.try_variant_get("body", f"$.{path}", kind.simpleString()).alias(path)
+
+    envelope = _envelope(messages)
+    body = F.explode(F.array(F.try_parse_json(decode_payload(F.col("value"))))).alias("body")
+    fraud_probability = F.coalesce(field("probability[1]"), field("probability.values[1]"))
+    return messages.select(*envelope, body).select(
+        *envelope,
+        *(field(each.name, each.dataType) for each in schemas.USER_FEATURES),
+        field("prediction"),
+        fraud_probability.alias("fraud_probability"),
     )
-    fields = _unpack(messages, schemas.WIRE_PREDICTION)
-    return fields.withColumn("fraud_probability", fraud_probability).drop("probability")
 
 
 def dead_letters(messages: DataFrame) -> DataFrame:
@@ -89,9 +97,8 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     )
 
 
-def _unpack(messages: DataFrame, fields: StructType) -> DataFrame:
-    envelope = [name for name in messages.columns if name != "value"]
-    return messages.select(*envelope, json_fields(decode_payload(F.col("value")), fields))
+def _envelope(messages: DataFrame) -> list[str]:
+    return [name for name in messages.columns if name != "value"]
 
 
 def _json_type(content: Column) -> Column:

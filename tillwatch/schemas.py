@@ -58,9 +58,6 @@ SCORED_WINDOW = schema(
     FEATURE_ROW, prediction=DOUBLE, fraud_probability=DOUBLE, model_version=LONG
 )
 
-# A published prediction. Producers write `probability` as an array or as an object holding one.
-WIRE_PREDICTION = schema(USER_FEATURES, prediction=DOUBLE, probability=T.VariantType())
-
 REVIEW = schema(
     review_id=LONG, user_id=STRING, window_start=TIMESTAMP, label=INT, reviewed_at=TIMESTAMP
 )

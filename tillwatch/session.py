@@ -4,6 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Noting the Python line behind every column expression slows down each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 SQL_SETTINGS = {
     # Results never depend on the session's zone; this only sets how times are displayed.
     "spark.sql.session.timeZone": "UTC",
@@ -23,7 +29,7 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    spark = builder.config(map={"spark.ui.enabled": "false", **(conf or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(conf or {})}).getOrCreate()
     set_where_unset(spark, SQL_SETTINGS)
     return spark
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch import schemas
 from tillwatch.errors import TillwatchError
-from tillwatch.models.online import Belief
+from tillwatch.models import newton
 from tillwatch.models.scoring import LogisticModel
 from tillwatch.models.store import load_model, publish_model
 from tillwatch.operators.labels import reviewed_windows
@@ -42,17 +42,19 @@ def start_model_updates(
     handover = Handover(spark, checkpoint)
 
     def learn(verdicts: DataFrame, batch_id: int) -> None:
-        belief = Belief.starting_from(initial)
+        version, belief = initial.version, newton.Belief.loosely_in(initial)
         if earlier := handover.receive(batch_id):
-            belief = Belief(LogisticModel(**earlier["model"]), earlier["precision"])
+            version, belief = earlier["version"], newton.Belief(**earlier["belief"])
         examples = reviewed_windows(_windows_around(verdicts, store), verdicts).persist()
         try:
-            belief = belief.updated(examples, half_life)
+            updated = newton.update(belief, examples, half_life)
         finally:
             examples.unpersist()
-        handover.leave(batch_id, dataclasses.asdict(belief))
-        if belief.model.version != initial.version:
-            publish_model(spark, belief.model, registry)
+        if updated.examples > belief.examples:
+            version += 1
+            learnt = dataclasses.replace(updated.model(version), cutoff=initial.cutoff)
+            publish_model(spark, learnt, registry)
+        handover.leave(batch_id, {"version": version, "belief": dataclasses.asdict(updated)})
 
     stream = stream_files(spark, reviews, "parquet", schemas.REVIEW, checkpoint, pace)
     query = start_batches(stream, learn, [] if registry == model else [registry], checkpoint, pace)
