@@ -50,7 +50,7 @@ def frame(spark, rows, schema=schemas.TRANSACTION):
 def add_file(folder, rows, schema=schemas.TRANSACTION):
     """Let a Parquet file of the rows appear in the folder all at once, and give the folder."""
     Path(folder).mkdir(parents=True, exist_ok=True)
-    draft = Path(folder) / f".{uuid.uuid4().hex}.parquet"
+    draft = Path(folder) / f".part-{uuid.uuid4().hex}.parquet"
     pq.write_table(arrow_table(rows, schema), draft)
     draft.rename(draft.with_name(draft.name[1:]))
     return str(folder)

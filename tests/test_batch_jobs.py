@@ -87,7 +87,8 @@ def test_deduplication_accounts_for_every_row(spark, odd_data, tmp_path):
     kept = archive.deduplicate_archive(spark, source, f"{tmp_path}/kept", f"{tmp_path}/aside")
     aside = read_table(spark, f"{tmp_path}/aside")
     assert_rows(aside, run_sql(odd_data, "FROM transactions WHERE event_id IS NULL"))
-    assert sum(row.copies for row in kept.collect()) + aside.count() == count(odd_data, "transactions")
+    copies = sum(row.copies for row in kept.collect())
+    assert copies + aside.count() == count(odd_data, "transactions")
 
 
 def test_merging_into_the_merged_archive_changes_no_payment(spark, odd_data, tmp_path):
@@ -101,7 +102,8 @@ def test_merging_into_the_merged_archive_changes_no_payment(spark, odd_data, tmp
 
 def test_backfill_and_compaction_can_be_repeated_in_place(spark, odd_data, tmp_path):
     payments, store = table_path(odd_data, "transactions"), str(tmp_path)
-    once = feature_store.backfill_store(spark, payments, table_path(odd_data, "feature_store"), store)
+    original = table_path(odd_data, "feature_store")
+    once = feature_store.backfill_store(spark, payments, original, store)
     twice = feature_store.backfill_store(spark, payments, store, store)
     assert_rows(twice.drop("merge_action"), once.drop("merge_action"))
 

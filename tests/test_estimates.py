@@ -33,8 +33,8 @@ def test_active_users_are_within_five_percent(spark, data_dir):
         data_dir,
         """SELECT grain, period_start, count(*), count(DISTINCT user_id)
            FROM (SELECT user_id, unnest(['hour', 'day', 'all']) AS grain,
-                        unnest([date_trunc('hour', event_time), date_trunc('day', event_time), NULL])
-                            AS period_start
+                        unnest([date_trunc('hour', event_time), date_trunc('day', event_time),
+                                NULL]) AS period_start
                  FROM transactions WHERE user_id IS NOT NULL AND event_time IS NOT NULL)
            GROUP BY ALL""",
     )

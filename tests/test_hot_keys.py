@@ -69,7 +69,7 @@ def test_running_max_excludes_the_row_itself(spark, rows):
         (*row, max((v for key, place, v in rows if key == row[0] and place < row[1]), default=None))
         for row in rows
     ]
-    assert_rows(ordered.running_max_before(sliced, ["key"], "position", "value", "peak"), expected)
+    assert_rows(ordered.maxima_before(sliced, ["key"], "position", {"peak": "value"}), expected)
 
 
 def test_slices_stay_even_when_positions_cluster(spark):

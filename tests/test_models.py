@@ -12,7 +12,7 @@ from pyspark.ml.feature import VectorAssembler
 from tests.support import NAN, add_file, assert_rows, at, frame, rows_of, run_sql
 from tillwatch import schemas
 from tillwatch.errors import MissingInputError, UntrainableError
-from tillwatch.jobs import training, unsupervised
+from tillwatch.jobs import rollout, training, unsupervised
 from tillwatch.jobs.figures import read_figures
 from tillwatch.models import anomalies, newton, validation
 from tillwatch.models.scoring import LogisticModel, SparkMlModel, score
@@ -142,7 +142,8 @@ def test_cross_validation_chooses_and_saves_the_best_strength(spark, data_dir, t
     results = {strength: mean_loss(strength) for strength in validation.CANDIDATE_STRENGTHS}
     best = min(results, key=results.get)
     report = training.tune_regularization(spark, *label_tables(data_dir), str(tmp_path))
-    assert_rows(report, [(each, len(examples), loss, each == best) for each, loss in results.items()])
+    expected = [(each, len(examples), loss, each == best) for each, loss in results.items()]
+    assert_rows(report, expected)
     store = load(spark, data_dir, "feature_store")
     rows = score(store, load_model(spark, str(tmp_path))).toPandas()
     assert np.allclose(rows.fraud_probability, descend(examples, best)(rows), atol=1e-6)
@@ -207,6 +208,35 @@ def test_a_registry_serves_its_highest_version_and_never_changes_one(spark, tmp_
     assert (current.version, current.intercept) == (10, 2.0)
 
 
+def test_only_a_better_model_is_promoted(spark, sample_data, tmp_path):
+    registry, tables = f"{tmp_path}/registry", label_tables(sample_data)
+    guess, informed = f"{tmp_path}/guess", f"{tmp_path}/informed"
+    save_model(spark, LogisticModel(0.0, {}), guess)
+    save_model(spark, LogisticModel(-3.0, {"total_spend": 2e-4}), informed)
+    assert rollout.release_model(spark, guess, registry) == 1
+
+    def promote(model, tested_from=plans.HELD_OUT_FROM):
+        report = rollout.promote_model(spark, model, registry, *tables, tested_from)
+        return {row.role: row for row in report.collect()}
+
+    assert promote(informed, tested_from=at(10**6)) == {}
+    figures = promote(informed)
+    assert (figures["current"].roc_auc, figures["current"].brier_score) == (0.5, 0.25)
+    assert figures["candidate"].in_service and not figures["current"].in_service
+    assert promote(guess)["current"].in_service
+    assert load_model(spark, registry) == LogisticModel(-3.0, {"total_spend": 2e-4}, version=2)
+
+
+def test_the_promotion_report_measures_the_candidate_on_held_out_windows(spark, data_dir):
+    examples = examples_of(data_dir)
+    later = examples[examples.window_start >= plans.HELD_OUT_FROM]
+    probabilities = descend(examples.drop(later.index), 0.01)(later)
+    candidate = plans.job_promote_model(spark, data_dir).where("role = 'candidate'").first()
+    assert candidate.example_count == len(later)
+    assert candidate.roc_auc == pytest.approx(roc_area(probabilities, later.label))
+    assert candidate.brier_score == pytest.approx(((probabilities - later.label) ** 2).mean())
+
+
 def test_updating_in_portions_is_nearly_as_good_as_fitting_at_once(spark, sample_data):
     examples = examples_of(sample_data).sort_values("review_id")
     initial = load_model(spark, table_path(sample_data, "fraud_models"))
@@ -225,7 +255,8 @@ def test_updating_in_portions_is_nearly_as_good_as_fitting_at_once(spark, sample
 
 
 def test_segments_are_a_local_optimum_numbered_by_spend(spark, data_dir, tmp_path):
-    segmented = unsupervised.segment_users(spark, table_path(data_dir, "transactions"), str(tmp_path))
+    archive = table_path(data_dir, "transactions")
+    segmented = unsupervised.segment_users(spark, archive, str(tmp_path))
     spend = f"SELECT user_id, {sql.MEASURES} FROM {sql.VALID_PAYMENTS} GROUP BY user_id"
     assert_rows(segmented.drop("segment"), run_sql(data_dir, spend))
 

@@ -4,11 +4,12 @@ import random
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import INF, NAN, assert_rows, at, frame, pay
+from tests.support import INF, NAN, assert_rows, at, frame, pay, wire
 from tillwatch import schemas
 from tillwatch.operators import feature_store, features, history, lateness, signals, spend
-from tillwatch.operators.messages import encode_transactions
+from tillwatch.sources.dataset import load
 
 
 def test_table_and_report_rules_differ_on_nan_literals_and_the_null_user(spark):
@@ -36,8 +37,8 @@ def test_the_training_mean_skips_unknown_amounts_and_the_scoring_mean_does_not(s
     rows = [pay("a", 100, at()), pay("a", None, at()), pay("a", -40, at()), pay("b", None, at())]
     payments, columns = frame(spark, rows), ["user_id", *schemas.FEATURES]
     unknown = ("b", None, 1, None)
-    assert_rows(features.window_features(payments).select(columns), [("a", 60.0, 3, 30.0), unknown])
-    assert_rows(features.scoring_features(payments).select(columns), [("a", 60.0, 3, 20.0), unknown])
+    for compute, mean in ((features.window_features, 30.0), (features.scoring_features, 20.0)):
+        assert_rows(compute(payments).select(columns), [("a", 60.0, 3, mean), unknown])
 
 
 def test_a_payment_on_the_border_opens_the_next_window(spark):
@@ -48,21 +49,33 @@ def test_a_payment_on_the_border_opens_the_next_window(spark):
     )
 
 
-def test_trailing_spend_equals_brute_force_at_every_border_and_after_a_huge_amount(spark):
+@pytest.mark.parametrize("busy_above", [0, 45, 1000])
+def test_trailing_spend_equals_brute_force_at_borders_and_after_a_huge_amount(spark, busy_above):
     draw = random.Random(3)
     minutes = [0, 2, 5, 7, 10, 60, 1435, 1440, 1442, 1445, 1450, 2880, 2885]
     rows = [pay("a", 1e300, at(-1))] + [
-        pay(draw.choice("ab"), draw.random(), at(draw.choice(minutes), micros=draw.randint(-1, 1)))
+        pay(draw.choice("aab"), draw.random(), at(draw.choice(minutes), micros=draw.randint(-1, 1)))
         for _ in range(200)
     ]
 
     def trailing(row, span):
-        amounts = [each[2] for each in rows if each[1] == row[1] and row[5] - span < each[5] <= row[5]]
+        own = [(amount, time) for _, user, amount, *_, time in rows if user == row[1]]
+        amounts = [amount for amount, time in own if row[-1] - span < time <= row[-1]]
         return sum(amounts), len(amounts)
 
     spans = history.TRAILING_SPANS.values()
     expected = [sum((trailing(row, span) for span in spans), row) for row in rows]
-    assert_rows(history.with_trailing_spend(frame(spark, rows)), expected)
+    assert_rows(history.with_trailing_spend(frame(spark, rows), busy_above=busy_above), expected)
+
+
+def test_windows_built_from_panes_equal_sparks_own_sliding_windows(spark, odd_data):
+    payments = load(spark, odd_data, "transactions")
+    length, slide = timedelta(minutes=2), timedelta(seconds=40)
+    native = payments.groupBy(F.window("event_time", "2 minutes", "40 seconds"), "user_id")
+    assert_rows(
+        features.sliding_features(features.pane_totals(payments, slide), length, slide),
+        features.flatten_window(native.agg(*features.spend_measures())),
+    )
 
 
 def test_trailing_spans_must_share_a_slot_length(spark):
@@ -93,10 +106,16 @@ def test_stored_features_become_available_ten_minutes_after_their_window(spark):
     assert_rows(history.with_features_as_of(payments, stored), expected)
 
 
-def test_lateness_is_judged_within_each_partition_of_a_topic(spark):
+def test_the_crossing_is_found_within_its_second_and_includes_ties(spark):
+    in_second = [(0, 25), (5, 25), (7, 1), (7, 2), (9, 4)]
+    rows = [pay("a", 50, at())] + [pay("a", amount, at(0, 1, micro)) for micro, amount in in_second]
+    payments = frame(spark, [*rows, pay("b", 100, at())]).withColumn("window_start", F.lit(at()))
+    assert_rows(signals.threshold_crossings(payments, 100), [(at(), "a", at(0, 1, 7), 103.0, 5)])
+
+
+def test_lateness_is_audited_within_each_partition_of_a_topic(spark):
     def message(partition, offset, time):
-        value = encode_transactions(frame(spark, [pay("a", 1, time)])).first().value
-        return partition, offset, at(), value
+        return partition, offset, at(), wire(pay("a", 1, time))
 
     rows = [message(0, 1, at(15)), message(0, 2, at(4)), message(0, 3, at(5)), message(1, 2, at(4))]
     late = lateness.late_messages(frame(spark, rows, schemas.MESSAGE))

@@ -5,6 +5,7 @@ import sys
 import pytest
 
 from tests.support import assert_rows, run_sql
+from tillwatch.models.validation import CANDIDATE_STRENGTHS
 from tillwatch.plans import catalog
 
 QUERIES = catalog()
@@ -26,6 +27,7 @@ def test_query_returns_what_its_sql_states(spark, request, dataset, name):
     assert expected.num_rows or dataset == "empty_data", "the tables do not exercise this query"
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys() - {"tune_regularization"}))
-def test_other_queries_give_no_rows_for_empty_tables(spark, empty_data, name):
-    assert QUERIES[name](spark, empty_data).collect() == []
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
+def test_other_queries_cope_with_empty_tables(spark, empty_data, name):
+    candidates = CANDIDATE_STRENGTHS if name == "tune_regularization" else ()
+    assert QUERIES[name](spark, empty_data).count() == len(candidates)

@@ -27,7 +27,8 @@ def failing(spark):
 
 
 def test_csv_keeps_awkward_text_for_spark_and_for_other_readers(spark, tmp_path):
-    ids = ["", " ", " a ", 'a,"b"', '""', '"', "\\", '\\"', "a\nb", "a\rb", "a\r\nb", "#a", "ü", "null"]
+    ids = ["", " ", " a ", 'a,"b"', '""', '"', "\\", '\\"', "#a", "ü", "null"]
+    ids += ["a\nb", "a\rb", "a\r\nb"]
     rows = [(user, total, 1) for user, total in zip(ids, [INF, NAN, 0.1 + 0.2, 1e300] * 4)]
     files.write_csv(frame(spark, rows, schemas.USER_SPEND), str(tmp_path))
     assert_rows(files.read_csv(spark, str(tmp_path), schemas.USER_SPEND), rows, tolerance=0)
@@ -60,6 +61,15 @@ def test_an_output_may_not_overlap_an_input(spark, tmp_path, output):
         storage.require_apart(spark, f"{tmp_path}/{output}", f"file:{tmp_path}/in")
 
 
+@pytest.mark.parametrize("replace", [files.replace_table, files.write_csv])
+def test_only_an_earlier_result_is_ever_replaced(spark, tmp_path, replace):
+    (tmp_path / "notes.txt").write_text("keep")
+    for output in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(UnsafeOutputError):
+            replace(frame(spark, [], COUNT), str(output))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_a_batch_is_stored_once_and_an_unfinished_one_is_redone(spark, tmp_path):
     table = tables.BatchTable(spark, str(tmp_path), COUNT)
     add_file(tmp_path / "batch_id=2", [("half-written", 0)], COUNT)
@@ -99,7 +109,9 @@ def test_upserts_behave_like_a_dictionary_through_merges_and_retries(spark, tmp_
         expected |= changes
     assert_rows(table.read(), expected.items())
     assert table.batch_ids() == batch_ids
-    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 4
+    read = {Path(file).parent.name for file in table.read().inputFiles()}
+    superseded = {Path(folder).name for folder in table.superseded_folders()}
+    assert len(read) <= 4 and superseded == {folder.name for folder in tmp_path.iterdir()} - read
 
 
 def test_a_folder_topic_numbers_its_messages_and_publishes_a_batch_once(spark, tmp_path):
@@ -116,10 +128,13 @@ def test_a_kafka_location_becomes_connector_options():
     location = "kafka://one:9092,two:9092?kafka.security.protocol=SSL"
     shared = {"kafka.bootstrap.servers": "one:9092,two:9092", "kafka.security.protocol": "SSL"}
 
-    topics.stream_messages(spark, location, "checkpoint", topics.Pace(batch_limit=500))
+    topics.stream_messages(spark, location, "checkpoint", topics.Intake(batch_limit=500))
     spark.readStream.format.assert_called_once_with("kafka")
     spark.readStream.format().options.assert_called_once_with(
-        **shared, subscribe="transaction_events", startingOffsets="latest", maxOffsetsPerTrigger="500"
+        **shared,
+        subscribe="transaction_events",
+        startingOffsets="latest",
+        maxOffsetsPerTrigger="500",
     )
     topics.open_topic(location.replace("?", "/alerts?")).publish(messages)
     messages.select.assert_called_once_with("value")
@@ -147,7 +162,7 @@ def session_on(master, shared_folder):
 
 
 def test_scratch_space_is_the_shared_folder_and_local_only_on_one_machine():
-    assert workspace.new_folder(session_on("yarn", "hdfs:/shared/"), "x").startswith("hdfs:/shared/")
+    assert workspace.new_folder(session_on("yarn", "hdfs:/work/"), "x").startswith("hdfs:/work/")
     assert workspace.new_folder(session_on("local[2]", None), "x")
     for master in ("yarn", "local-cluster[2,1,1024]"):
         with pytest.raises(TillwatchError, match="spark.checkpoint.dir"):

@@ -2,6 +2,7 @@
 
 import functools
 import json
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,12 +19,13 @@ from tillwatch.plans.scoring import stream_online_model_update
 from tillwatch.plans.spend import STREAM_RUNNING_USER_SPEND_SQL
 from tillwatch.sources.dataset import table_path
 from tillwatch.sources.tables import BatchTable, KeyedTable, VersionedTable
-from tillwatch.sources.topics import BACKLOG, CATCH_UP, Pace, open_topic
+from tillwatch.sources.topics import BACKLOG, CATCH_UP, Intake, open_topic
 from tillwatch.streaming import alerts, archive, features, learning, monitoring, scoring
 from tillwatch.streaming.metrics import MetricsTable
-from tillwatch.streaming.runner import STREAM_SETTINGS, Handover, await_all, running
+from tillwatch.streaming.runner import STREAM_SETTINGS, await_all, running
+from tillwatch.streaming.state import Handover
 
-FILE_BY_FILE = Pace("earliest", drain=True, batch_limit=1)
+FILE_BY_FILE = Intake("earliest", drain=True, batch_limit=1)
 
 
 class Job:
@@ -40,11 +42,11 @@ class Job:
         self.sent += len(rows)
         add_file(self.source, rows, schemas.MESSAGE)
 
-    def run(self, start, *payments, inputs=(), pace=BACKLOG, **options):
+    def run(self, start, *payments, inputs=(), intake=BACKLOG, **options):
         if payments:
             self.send(*payments)
         locations = (self.source, *inputs, self.output, self.checkpoint)
-        start(self.spark, *locations, pace=pace, **options).awaitTermination()
+        start(self.spark, *locations, intake=intake, **options).awaitTermination()
 
     def model(self, flags_above, version=1):
         model = LogisticModel(-float(flags_above), {"total_spend": 1.0}, version)
@@ -73,8 +75,8 @@ def crash_after(monkeypatch):
     def run(owner, method, stream, nth=1):
         write, calls = getattr(owner, method), iter(range(1, 1000))
 
-        def write_and_crash(*arguments):
-            write(*arguments)
+        def write_and_crash(*arguments, **options):
+            write(*arguments, **options)
             if next(calls) == nth:
                 raise RuntimeError("power cut")
 
@@ -106,20 +108,31 @@ def test_open_windows_survive_restarts_and_closed_ones_take_no_more(job):
     assert all(job.spark.conf.get(name, None) is None for name in STREAM_SETTINGS)
 
 
+@pytest.mark.parametrize(("tolerance", "total"), [(None, 1.0), (timedelta(hours=1), 3.0)])
+def test_a_clock_far_ahead_closes_windows_unless_it_is_distrusted(job, tolerance, total):
+    intake = Intake("earliest", drain=True, clock_tolerance=tolerance)
+    run = functools.partial(job.run, features.start_feature_stream, intake=intake)
+    run(pay("a", 1, at(1)), pay("fast", 1, at(100_000)))
+    run(pay("a", 2, at(2)), pay("z", 1, at(15)))
+    assert_rows(job.table("user_id", "total_spend"), [("a", total)])
+
+
 def test_a_crash_after_the_write_is_logged_and_repeats_nothing(job, caplog):
     job.send(pay("a", 10, at(1)), pay("z", 1, at(15)), pay("n", 1, None))
     store = CrashingTable(job.spark, job.output, schemas.FEATURE_ROW)
 
     def run_to_end():
         features.start_feature_stream(
-            job.spark, job.source, store, job.checkpoint, pace=BACKLOG, count_messages=True
+            job.spark, job.source, store, job.checkpoint, intake=BACKLOG, count_messages=True
         ).awaitTermination()
 
     store.recovering(run_to_end)
     assert store.has_crashed and "Micro-batch 1" in caplog.text
     assert_rows(job.table("user_id", "total_spend"), [("a", 10.0)])
-    totals = job.metrics().totals().drop("stage")
-    assert_rows(totals, [("messages_read", 3.0), ("records_ingested", 1.0), ("avg_total_spend", 10.0)])
+    assert_rows(
+        job.metrics().totals().drop("stage"),
+        [("messages_read", 3.0), ("records_ingested", 1.0), ("avg_total_spend", 10.0)],
+    )
 
 
 @pytest.mark.parametrize("start", [features.start_feature_stream, archive.start_payment_archive])
@@ -168,7 +181,8 @@ def test_late_payments_revise_their_window_once_despite_a_retry(job, crash_after
 
 
 def test_the_scorer_publishes_closed_windows_and_counts_the_unscorable(job):
-    payments = [pay("a", 150, at()), pay("a", None, at()), pay(None, 100, at()), pay("b", None, at())]
+    spent = [("a", 150), ("a", None), (None, 100), ("b", None)]
+    payments = [pay(user, amount, at()) for user, amount in spent]
     job.run(scoring.start_scoring_stream, *payments, pay("z", 1, at(11)), inputs=[job.model(100)])
     assert_rows(
         [message.values() for message in job.published()],
@@ -187,7 +201,8 @@ def test_a_window_keeps_its_verdict_when_a_retry_brings_a_new_model(job, crash_a
     crash_after(BatchTable, "append", lambda: run(inputs=[job.model(100, version=1)]))
     run(pay("z", 1, at(22)), inputs=[job.model(200, version=2)])
     stored = scoring.score_table(job.spark, scores).read()
-    assert_rows(stored.select("user_id", "prediction", "model_version"), [("a", 1.0, 1), ("b", 0.0, 2)])
+    versioned = stored.select("user_id", "prediction", "model_version")
+    assert_rows(versioned, [("a", 1.0, 1), ("b", 0.0, 2)])
     verdicts = [(message["user_id"], message["prediction"]) for message in job.published()]
     assert_rows(verdicts, [("a", 1.0), ("b", 0.0)])
 
@@ -198,7 +213,7 @@ def test_a_running_scorer_changes_its_model_only_if_asked_to(job, follow_model,
     publish_model(job.spark, LogisticModel(0.0, {}, 1), registry)
     locations = (job.source, registry, job.output, job.checkpoint)
     query = scoring.start_scoring_stream(
-        job.spark, *locations, pace=CATCH_UP, scores=scores, follow_model=follow_model
+        job.spark, *locations, intake=CATCH_UP, scores=scores, follow_model=follow_model
     )
     with running(query):
         publish_model(job.spark, LogisticModel(0.0, {}, 2), registry)
@@ -220,17 +235,18 @@ def test_sliding_windows_catch_a_spree_that_spans_restarts(job):
     run = functools.partial(job.run, scoring.start_sliding_scoring_stream, inputs=[job.model(100)])
     run(pay("a", 60, at(4)))
     run(pay("a", 60, at(8)), pay("z", 1, at(18, 30)))
-    assert [message["window_start"] for message in job.published()] == ["2026-09-21T00:03:30.000000"]
+    assert [sent["window_start"] for sent in job.published()] == ["2026-09-21T00:03:30.000000"]
     run(pay("a", 1, at(5)), pay("late", 500, at(3, 59)), pay("z", 1, at(60)))
     run()
     windows = [(message["window_end"], message["total_spend"]) for message in job.published()]
-    assert_rows(windows, [("2026-09-21T00:08:30.000000", 120.0), ("2026-09-21T00:09:00.000000", 121.0)])
+    expected = [("2026-09-21T00:08:30.000000", 120.0), ("2026-09-21T00:09:00.000000", 121.0)]
+    assert_rows(windows, expected)
 
 
 def test_a_flagged_window_brings_all_its_payments_once(job):
     run = functools.partial(job.run, scoring.start_flagged_payment_stream, inputs=[job.model(100)])
     run(pay(None, 60, at(), "first"), pay("a", 60, at(), "genuine"), pay(None, 1, at(1), "later"))
-    run(pay(None, 60, at(), "second"), pay(None, None, at(), "blank"), pay("z", 500, at(12), "open"))
+    run(pay(None, 60, at(), "second"), pay(None, None, at(), "blank"), pay("z", 500, at(12)))
     run(pay(None, 60, at(), "too late"))
     assert_rows(job.table("event_id"), [("first",), ("second",), ("blank",)])
 
@@ -246,7 +262,18 @@ def test_an_early_alert_comes_at_once_and_only_once(job, crash_after):
         alerts.early_alert_table(job.spark, job.output).read(),
         [(at(0), "a", at(3), 101.0, 2, 1), (at(15), "z", at(15), 500.0, 1, 2)],
     )
-    assert job.spark.read.parquet(Handover(job.spark, job.checkpoint).path(3)).count() == 1
+
+
+def test_early_alerts_keep_only_open_windows_and_clear_away_only_their_own_tables(job):
+    states = job.folder / "checkpoint" / "open_rows"
+    job.run(alerts.start_early_alerts, pay("a", 1, at()))
+    (of_first_run,) = states.iterdir()
+    for minute in (20, 21, 22, 23):
+        job.send(pay("z", 6000, at(minute)))
+    job.run(alerts.start_early_alerts, intake=FILE_BY_FILE)
+    assert of_first_run.exists() and len(list(states.iterdir())) == 3
+    newest = Handover(job.spark, job.checkpoint).receive(5)["folder"]
+    assert_rows(job.spark.read.parquet(f"{states}/{newest}"), [(at(20), "z", None, None)])
 
 
 def test_baseline_alerts_are_not_repeated_after_a_restart(job):
@@ -259,7 +286,8 @@ def test_baseline_alerts_are_not_repeated_after_a_restart(job):
 
 
 def test_latest_applies_only_to_the_first_start(job):
-    run = functools.partial(job.run, archive.start_payment_archive, pace=Pace("latest", drain=True))
+    from_latest = Intake("latest", drain=True)
+    run = functools.partial(job.run, archive.start_payment_archive, intake=from_latest)
     run(pay("before", 1, at()))
     run(pay("while stopped", 1, at()))
     run()
@@ -269,7 +297,7 @@ def test_latest_applies_only_to_the_first_start(job):
 
 def test_running_spend_survives_a_retry_however_the_topic_is_cut(job, odd_data, crash_after):
     job.source = table_path(odd_data, "transaction_events")
-    run = functools.partial(job.run, monitoring.start_running_spend, pace=FILE_BY_FILE)
+    run = functools.partial(job.run, monitoring.start_running_spend, intake=FILE_BY_FILE)
     crash_after(KeyedTable, "upsert", run)
     run()
     table = monitoring.running_spend_table(job.spark, job.output)
@@ -280,7 +308,7 @@ def test_running_spend_survives_a_retry_however_the_topic_is_cut(job, odd_data,
 @pytest.mark.parametrize("nth", [1, 2, 3])
 def test_the_dashboard_survives_a_retry_however_the_topic_is_cut(job, odd_data, crash_after, nth):
     job.source = table_path(odd_data, "prediction_events")
-    run = functools.partial(job.run, monitoring.start_fraud_dashboard, pace=FILE_BY_FILE)
+    run = functools.partial(job.run, monitoring.start_fraud_dashboard, intake=FILE_BY_FILE)
     crash_after(KeyedTable, "upsert", run, nth)
     run()
     table = monitoring.dashboard_table(job.spark, job.output)
@@ -298,8 +326,9 @@ def test_heavy_user_counters_resume_and_count_a_retry_once(job, crash_after):
 def test_each_batch_of_matching_reviews_gives_one_new_model_version(job, crash_after):
     windows = [(at(), at(5), f"u{number}", 50.0 * number, 1, 50.0 * number) for number in range(40)]
     store = add_file(job.folder / "store", windows, schemas.FEATURE_ROW)
-    run = functools.partial(job.run, learning.start_model_updates, inputs=[store, f"{job.folder}/m"])
-    save_model(job.spark, LogisticModel(-3.0, {"total_spend": 0.0}, 7), f"{job.folder}/m")
+    initial = f"{job.folder}/initial"
+    save_model(job.spark, LogisticModel(-3.0, {"total_spend": 0.0}, 7), initial)
+    run = functools.partial(job.run, learning.start_model_updates, inputs=[store, initial])
 
     add_file(job.source, [(n, f"u{n}", at(), 1, at(60)) for n in range(20)], schemas.REVIEW)
     crash_after(Handover, "leave", run)

@@ -12,13 +12,23 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+import tillwatch
 from tillwatch import plans
 from tillwatch.errors import TillwatchError
-from tillwatch.jobs import archive, end_to_end, feature_store, scoring, spend, training, unsupervised
+from tillwatch.jobs import (
+    archive,
+    end_to_end,
+    feature_store,
+    rollout,
+    scoring,
+    spend,
+    training,
+    unsupervised,
+)
 from tillwatch.session import build_session
 from tillwatch.sources import storage
 from tillwatch.sources.files import replace_table
-from tillwatch.sources.topics import Pace
+from tillwatch.sources.topics import Intake
 from tillwatch.streaming import alerts, features, learning, monitoring
 from tillwatch.streaming import archive as archive_streams
 from tillwatch.streaming import scoring as scoring_streams
@@ -61,6 +71,8 @@ COMMANDS: dict[str, Callable] = {
     "train-forest": training.train_forest_on_reviews,
     "tune": training.tune_regularization,
     "backtest": training.backtest_retraining,
+    "release-model": rollout.release_model,
+    "promote-model": rollout.promote_model,
     "segment-users": unsupervised.segment_users,
     "find-anomalies": unsupervised.find_anomalies,
     "score-archive": scoring.score_archive,
@@ -116,7 +128,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
-    parser = argparse.ArgumentParser("tillwatch", description="Payment analytics and fraud scoring.")
+    parser = argparse.ArgumentParser("tillwatch", description=tillwatch.__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets one")
     parser.add_argument("--conf", action="append", default=[], type=setting, metavar="KEY=VALUE")
     parser.add_argument("--show", type=int, default=10, help="result rows to print (default: 10)")
@@ -154,8 +166,8 @@ _CONVERTERS = {timedelta: duration, datetime: instant, date: date.fromisoformat}
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
     kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
-    if kind is Pace:
-        _add_pace(command, default)
+    if kind is Intake:
+        _add_intake(command, default)
     elif kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     elif default is parameter.empty:
@@ -165,23 +177,26 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=_CONVERTERS.get(kind, kind), default=default, help=hint)
 
 
-def _add_pace(command: argparse.ArgumentParser, default: Pace) -> None:
-    pace = command.add_argument_group("pace")
-    pace.add_argument(
+def _add_intake(command: argparse.ArgumentParser, default: Intake) -> None:
+    intake = command.add_argument_group("intake")
+    intake.add_argument(
         "--start-at",
         choices=["earliest", "latest"],
         help=f"where to begin without a checkpoint (default: {default.start_at})",
     )
-    pace.add_argument("--drain", action="store_true", help="stop when the backlog is processed")
-    pace.add_argument("--interval", type=duration, help="least time between micro-batches")
-    pace.add_argument("--batch-limit", type=int, help="most messages or files per micro-batch")
+    intake.add_argument("--drain", action="store_true", help="stop when the backlog is processed")
+    intake.add_argument("--interval", type=duration, help="least time between micro-batches")
+    intake.add_argument("--batch-limit", type=int, help="most messages or files per micro-batch")
+    intake.add_argument(
+        "--clock-tolerance", type=duration, help="distrust event times this far after receipt"
+    )
     command.set_defaults(**dataclasses.asdict(default))
 
 
 def _arguments(job: Callable, options: argparse.Namespace) -> dict[str, object]:
     def value(parameter: inspect.Parameter) -> object:
-        if parameter.annotation is Pace:
-            return Pace(*(getattr(options, field.name) for field in dataclasses.fields(Pace)))
+        if parameter.annotation is Intake:
+            return Intake(*(getattr(options, field.name) for field in dataclasses.fields(Intake)))
         return getattr(options, parameter.name)
 
     return {parameter.name: value(parameter) for parameter in _parameters(job)}

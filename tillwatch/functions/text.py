@@ -33,4 +33,4 @@ def json_object(*fields: Column | str) -> Column:
 
 def normalized_name(text: Column) -> Column:
     """A device or place name without padding spaces and in lower case; null if nothing is left."""
-    return F.nullif(F.lower(F.trim(text)), F.lit(""))
+    return F.lower(F.nullif(F.trim(text), F.lit("")))

@@ -48,12 +48,9 @@ def window_number(time: Column, length: timedelta) -> Column:
     return F.call_function("div", start, F.lit(micros(length)))
 
 
-def time_window(time: Column, length: timedelta, slide: timedelta | None = None) -> Column:
-    """A `struct<start, end>` grouping key that a watermark can close. Null times get no row.
-
-    Windows tumble unless `slide` is given, in which case a row falls into several.
-    """
-    return F.window(time, interval(length), interval(slide or length))
+def time_window(time: Column, length: timedelta) -> Column:
+    """The tumbling `window` struct, which a watermark can close. Null times get no row."""
+    return F.window(time, interval(length))
 
 
 def utc_day(time: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.defaults import SPEND_THRESHOLD
 from tillwatch.jobs.training import train_on_spend_rule
 from tillwatch.sources import storage
-from tillwatch.sources.topics import BACKLOG, LIVE, Pace
+from tillwatch.sources.topics import BACKLOG, LIVE, Intake
 from tillwatch.streaming.features import start_feature_stream
 from tillwatch.streaming.scoring import score_table, start_scoring_stream
 
@@ -23,11 +23,11 @@ def features_train_score(
     store, model, scores = (f"{folder}/{name}" for name in ("feature_store", "model", "scores"))
     storage.make_folder(spark, store)
     start_feature_stream(
-        spark, source, store, f"{folder}/checkpoints/features", pace=BACKLOG
+        spark, source, store, f"{folder}/checkpoints/features", intake=BACKLOG
     ).awaitTermination()
     train_on_spend_rule(spark, store, model, threshold)
     start_scoring_stream(
-        spark, source, model, output, f"{folder}/checkpoints/scoring", pace=BACKLOG, scores=scores
+        spark, source, model, output, f"{folder}/checkpoints/scoring", intake=BACKLOG, scores=scores
     ).awaitTermination()
     return score_table(spark, scores).read()
 
@@ -40,15 +40,16 @@ def start_live_streams(
     output: str,
     checkpoints: str,
     *,
-    pace: Pace = LIVE,
+    intake: Intake = LIVE,
     follow_model: bool = False,
 ) -> list[StreamingQuery]:
     """Run the feature stream and the scorer side by side on one topic, until they are stopped."""
+    for_features, for_scoring = f"{checkpoints}/features", f"{checkpoints}/scoring"
     scoring = start_scoring_stream(
-        spark, source, model, output, f"{checkpoints}/scoring", pace=pace, follow_model=follow_model
+        spark, source, model, output, for_scoring, intake=intake, follow_model=follow_model
     )
     try:
-        features = start_feature_stream(spark, source, store, f"{checkpoints}/features", pace=pace)
+        features = start_feature_stream(spark, source, store, for_features, intake=intake)
     except Exception:
         scoring.stop()
         raise

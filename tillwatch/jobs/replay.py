@@ -20,6 +20,9 @@ from tillwatch.sources.tables import BatchTable
 from tillwatch.sources.workspace import new_folder
 from tillwatch.streaming.runner import running
 
+# Small row groups let many tasks share the parsing of one delivered file.
+_ROW_GROUP_BYTES = 4 * 1024 * 1024
+
 
 class Deliveries:
     """Rows split by a label in one pass, to be moved label by label into the folder `inbox`."""
@@ -28,7 +31,8 @@ class Deliveries:
         self._spark = rows.sparkSession
         folder = new_folder(self._spark, "deliveries")
         self._waiting, self.inbox = f"{folder}/waiting", f"{folder}/inbox"
-        rows.withColumn("delivery", label).write.partitionBy("delivery").parquet(self._waiting)
+        writer = rows.withColumn("delivery", label).write.partitionBy("delivery")
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(self._waiting)
         storage.make_folder(self._spark, self.inbox)
 
     @classmethod

@@ -11,7 +11,7 @@ from collections.abc import Collection, Hashable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -25,6 +25,9 @@ from tillwatch.sources.files import literal_rows
 # within one unit of log-odds.
 TYPICAL_SPREADS = {"total_spend": 10_000.0, "transaction_count": 5.0, "avg_amount": 2_000.0}
 
+_VECTOR = ArrayType(schemas.DOUBLE)
+_TRIAL = schemas.schema(centres=_VECTOR, scales=_VECTOR, coefficients=_VECTOR)
+
 _MAX_PASSES = 100
 
 # A search ends when its next step promises less than this share of the cost.
@@ -85,7 +88,8 @@ def fit_many(
     """
     names, selections = list(problems), [parts for parts, _ in problems.values()]
     spreads = (F.when(F.min(x) < F.max(x), F.stddev_samp(x)) for x in FEATURES)
-    summaries = _by_problem(examples, part, selections, dict.fromkeys(range(len(names)))).agg(
+    selected = _per_problem(examples, part, selections, dict.fromkeys(range(len(names))))
+    summaries = selected.groupBy("problem").agg(
         F.count("*"), F.sum("label"), F.array(*map(F.avg, FEATURES)), F.array(*spreads)
     )
     priors = {}
@@ -133,47 +137,49 @@ def _refine(
     examples: DataFrame, part: str, selections: Sequence[Collection], priors: Mapping[int, Belief]
 ) -> dict[int, Belief]:
     searches = {number: _Search(prior) for number, prior in priors.items()}
-    derivatives = _derivatives()
     for _ in range(_MAX_PASSES):
         trials = {number: each.trial() for number, each in searches.items() if not each.is_done}
         if not trials:
             break
-        sums = _by_problem(examples, part, selections, trials).agg(*derivatives)
-        for number, *values in sums.collect():
-            searches[number].advance(*values)
+        for number, *sums in _derivatives(_per_problem(examples, part, selections, trials)):
+            searches[number].advance(*sums)
     return {number: search.trial() for number, search in searches.items()}
 
 
-def _by_problem(
+def _per_problem(
     examples: DataFrame,
     part: str,
     selections: Sequence[Collection],
     trials: Mapping[int, Belief | None],
-) -> GroupedData:
-    """The examples once for each problem that selects them, beside that problem's `trial`."""
+) -> DataFrame:
+    """The examples once for each `problem` that selects them, beside that problem's trial."""
     rows = [
-        (value, number, trial and [trial.centres, trial.scales, trial.coefficients])
+        (value, number, *(getattr(trial, name, None) for name in _TRIAL.names))
         for number, trial in trials.items()
         for value in selections[number]
     ]
-    schema = schemas.schema(
-        examples.select(part).schema,
-        problem=schemas.INT,
-        trial=ArrayType(ArrayType(schemas.DOUBLE)),
+    key = schemas.schema(**{part: examples.schema[part].dataType}, problem=schemas.INT)
+    problems = literal_rows(examples.sparkSession, rows, schemas.schema(key, _TRIAL))
+    return examples.join(problems, part)
+
+
+def _derivatives(trials: DataFrame) -> list[Row]:
+    """Each problem's number, and the summed log loss of its trial with gradient and Hessian."""
+    # Written as SQL, a pass is planned in a few calls to the JVM instead of several hundred.
+    scaled = [f"({name} - centres[{i}]) * scales[{i}] AS {name}" for i, name in enumerate(FEATURES)]
+    inputs = ["1", *FEATURES]
+    log_odds = " + ".join(f"{x} * coefficients[{i}]" for i, x in enumerate(inputs))
+
+    def sums(factor: str) -> str:
+        return "array(" + ", ".join(f"sum({factor} * {x})" for x in inputs) + ")"
+
+    hessian = "array(" + ", ".join(sums(f"p * (1 - p) * {x}") for x in inputs) + ")"
+    z = F.col("z")
+    return (
+        trials.selectExpr("problem", "label", "coefficients", *scaled)
+        .selectExpr("*", f"{log_odds} AS z")
+        .withColumn("p", sigmoid(z))
+        .groupBy("problem")
+        .agg(F.sum(log_loss(z, F.col("label"))), F.expr(sums("(p - label)")), F.expr(hessian))
+        .collect()
     )
-    return examples.join(literal_rows(examples.sparkSession, rows, schema), part).groupBy("problem")
-
-
-def _derivatives() -> list[Column]:
-    """Aggregates: the summed log loss of a trial, its gradient and its Hessian."""
-    centres, scales, coefficients = (F.col("trial")[index] for index in range(3))
-    scaled = ((F.col(name) - centres[i]) * scales[i] for i, name in enumerate(FEATURES))
-    inputs = [F.lit(1.0), *scaled]
-    log_odds, label = sum(x * coefficients[i] for i, x in enumerate(inputs)), F.col("label")
-    probability = sigmoid(log_odds)
-    residual, variance = probability - label, probability * (1 - probability)
-    return [
-        F.sum(log_loss(log_odds, label)),
-        F.array(*(F.sum(residual * x) for x in inputs)),
-        F.array(*(F.array(*(F.sum(variance * (x * y)) for y in inputs)) for x in inputs)),
-    ]

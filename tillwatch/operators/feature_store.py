@@ -34,6 +34,15 @@ def latest_per_user(store: DataFrame) -> DataFrame:
     return greatest_per_key(usable, ["user_id"], ["window_start", *FULLEST])
 
 
+def feature_stats(features: DataFrame) -> DataFrame:
+    """One row: the number of rows, how many have a total, and its mean, 0.0 without any."""
+    return features.agg(
+        F.count("*").alias("row_count"),
+        F.count("total_spend").alias("known_totals"),
+        F.coalesce(F.avg("total_spend"), F.lit(0.0)).alias("avg_total_spend"),
+    )
+
+
 def daily_rollup(store: DataFrame) -> DataFrame:
     """Spend per user and UTC day, counting each window once and only if its total is finite."""
     spend, payments = F.sum("total_spend"), F.sum("transaction_count")

@@ -16,11 +16,14 @@ from tillwatch.functions import times
 from tillwatch.functions.amounts import average_amount, is_finite, is_spend, sum_if
 from tillwatch.functions.fraud import spend_label
 from tillwatch.operators.cleaning import valid_payments
+from tillwatch.operators.keyed import named
 from tillwatch.operators.spend import spend_totals
 
 # The longest pause between two payments of one burst.
 SESSION_GAP = timedelta(minutes=5)
 
+_WINDOWS_PER_BLOCK = 12
+
 
 def spend_measures() -> list[Column]:
     """Aggregates: the three features, with the mean taken over the known amounts."""
@@ -31,6 +34,17 @@ def spend_measures() -> list[Column]:
     ]
 
 
+def additive_measures() -> list[Column]:
+    """Aggregates: totals of some of a window's rows, from which `merged_measures` continues."""
+    return [*spend_measures()[:2], F.count("amount").alias("known_amounts")]
+
+
+def merged_measures() -> dict[str, Column]:
+    """Aggregates: the sums of several `additive_measures`, and the mean that they imply."""
+    sums = {name: F.sum(name) for name in ("total_spend", "transaction_count", "known_amounts")}
+    return sums | {"avg_amount": average_amount(sums["total_spend"], sums["known_amounts"])}
+
+
 def with_mean_per_row(totals: DataFrame) -> DataFrame:
     """Add `avg_amount` as spend per counted row, so that unknown amounts lower it."""
     mean = average_amount(F.col("total_spend"), F.col("transaction_count"))
@@ -48,11 +62,9 @@ def flatten_window(rows: DataFrame) -> DataFrame:
     return rows.select(*bounds, "*").drop("window")
 
 
-def window_features(
-    transactions: DataFrame, length: timedelta = FEATURE_WINDOW, slide: timedelta | None = None
-) -> DataFrame:
+def window_features(transactions: DataFrame, length: timedelta = FEATURE_WINDOW) -> DataFrame:
     """The training features of each user and window; `avg_amount` skips unknown amounts."""
-    window = times.time_window(F.col("event_time"), length, slide)
+    window = times.time_window(F.col("event_time"), length)
     return flatten_window(transactions.groupBy(window, "user_id").agg(*spend_measures()))
 
 
@@ -67,6 +79,38 @@ def scoring_features(transactions: DataFrame, length: timedelta = SCORING_WINDOW
     return flatten_window(scoring_windows(transactions, length))
 
 
+def pane_totals(transactions: DataFrame, slide: timedelta) -> DataFrame:
+    """Each user's totals per step of a sliding window, with the step's newest `event_time`."""
+    time = F.col("event_time")
+    return (
+        transactions.where(time.isNotNull())
+        .groupBy(times.window_start(time, slide).alias("pane_start"), "user_id")
+        .agg(*additive_measures(), F.max(time).alias("event_time"))
+    )
+
+
+def sliding_features(panes: DataFrame, length: timedelta, slide: timedelta) -> DataFrame:
+    """The training features of windows that start every `slide`, which must divide `length`.
+
+    A pane belongs to many windows, but is copied to them only after the shuffle, which sends it
+    to the one or two blocks of time in which they start. Blocks also split a busy user's work.
+    """
+    pane, start, block = F.col("pane_start"), F.col("window_start"), _WINDOWS_PER_BLOCK * length
+    first_start = times.shift(pane, slide - length)
+    blocks = F.sequence(times.window_number(first_start, block), times.window_number(pane, block))
+    starts = F.array(*(times.shift(pane, -back * slide) for back in range(length // slide)))
+    return (
+        panes.withColumn("block", F.explode(blocks))
+        .repartition("user_id", "block")
+        .withColumn("window_start", F.explode(starts))
+        .where(times.window_number(start, block) == F.col("block"))
+        .groupBy("user_id", "block", start)
+        .agg(*named(merged_measures()))
+        .withColumn("window_end", times.shift(start, length))
+        .select(*schemas.FEATURE_ROW.names)
+    )
+
+
 def session_features(payments: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """The features of each burst: a user's payments that follow each other within `gap`."""
     session = F.session_window("event_time", times.interval(gap))

@@ -11,28 +11,58 @@ from tillwatch.defaults import ALLOWED_LATENESS
 from tillwatch.functions import times
 from tillwatch.operators.cleaning import valid_payments
 from tillwatch.operators.feature_store import FULLEST
-from tillwatch.operators.keyed import greatest_per_key, named
+from tillwatch.operators.keyed import greatest_per_key, lookup, named
+from tillwatch.sources.workspace import materialize
 
 # Each trailing span, under the suffix of its columns.
 TRAILING_SPANS = {"5m": timedelta(minutes=5), "24h": timedelta(hours=24)}
 
+# A user with more payments than this within the longest span may count as busy.
+BUSY_ABOVE = 500
+
 _MEASURES = ("spend", "count")
 
 
 def with_trailing_spend(
-    transactions: DataFrame, spans: Mapping[str, timedelta] = TRAILING_SPANS
+    transactions: DataFrame,
+    spans: Mapping[str, timedelta] = TRAILING_SPANS,
+    busy_above: int = BUSY_ABOVE,
 ) -> DataFrame:
     """Give each valid payment `spend_<span>` and `count_<span>` over `(time - span, time]`.
 
-    Time is cut into slots as long as the shortest span, which must divide the others. A span
-    then consists of the head of the payment's slot, some whole slots and the tail of the slot
-    in which it begins. Adding these three is linear in the rows, never sorts more than one slot
-    of a user in a task, and involves no subtraction that a huge amount could spoil.
+    Ordinary users take one shuffle and a sliding frame. Busy users, for whom that would be
+    quadratic and confined to one task, are summed slot by slot. Neither way subtracts, so a huge
+    amount cannot spoil later sums. The shortest span must divide the others.
     """
-    slot = min(spans.values())
-    if any(span % slot for span in spans.values()):
+    if any(span % min(spans.values()) for span in spans.values()):
         raise ValueError("Every span must be a multiple of the shortest.")
     payments = valid_payments(transactions)
+    period = times.window_number(F.col("event_time"), max(spans.values()))
+    crowded = payments.groupBy("user_id", period).count().where(F.col("count") > busy_above)
+    busy = materialize(crowded.select("user_id").distinct(), "busy-users")
+    if busy.isEmpty():
+        return _by_sliding_frame(payments, spans)
+    ordinary = _by_sliding_frame(lookup(payments, busy, ["user_id"], "left_anti"), spans)
+    return ordinary.unionByName(_by_slots(lookup(payments, busy, ["user_id"], "left_semi"), spans))
+
+
+def _by_sliding_frame(payments: DataFrame, spans: Mapping[str, timedelta]) -> DataFrame:
+    timeline, trailing = Window.partitionBy("user_id").orderBy("micros"), {}
+    for name, span in spans.items():
+        frame = timeline.rangeBetween(1 - times.micros(span), Window.currentRow)
+        trailing[f"spend_{name}"] = F.sum("amount").over(frame)
+        trailing[f"count_{name}"] = F.count("*").over(frame)
+    timed = payments.withColumn("micros", F.unix_micros("event_time"))
+    return timed.select(*payments.columns, *named(trailing))
+
+
+def _by_slots(payments: DataFrame, spans: Mapping[str, timedelta]) -> DataFrame:
+    """Trailing sums in linear time, sorting no more than one slot of a user in a task.
+
+    Time is cut into slots as long as the shortest span. A span then consists of the head of the
+    payment's slot, some whole slots, and the tail of the slot in which it begins.
+    """
+    slot = min(spans.values())
     instants = payments.groupBy("user_id", "event_time").agg(
         F.sum("amount").alias("spend"), F.count("*").alias("count")
     )

@@ -33,6 +33,12 @@ def label_scoring_windows(payments: DataFrame, threshold: float = SPEND_THRESHOL
     return window_features(payments, SCORING_WINDOW).select(*WINDOW_KEY, *FEATURES, label)
 
 
+def usable_windows(store: DataFrame) -> DataFrame:
+    """The fullest row that a model can use, for each known user and window."""
+    usable = store.where(F.col("user_id").isNotNull() & has_usable_features())
+    return greatest_per_key(usable, WINDOW_KEY, FULLEST)
+
+
 def final_verdicts(store: DataFrame, reviews: DataFrame) -> DataFrame:
     """The last decided review of each window, with the features of its fullest usable row.
 
@@ -40,11 +46,10 @@ def final_verdicts(store: DataFrame, reviews: DataFrame) -> DataFrame:
     reviews. Both sides are reduced to one row per window before they meet.
     """
     decided = reviews.where(F.col("label").isin(0, 1))
-    usable = store.where(F.col("user_id").isNotNull() & has_usable_features())
     verdicts = greatest_per_key(
         decided, WINDOW_KEY, ["reviewed_at", "review_id"], reviews=F.count("*")
     )
-    return verdicts.join(greatest_per_key(usable, WINDOW_KEY, FULLEST), list(WINDOW_KEY), "left")
+    return verdicts.join(usable_windows(store), list(WINDOW_KEY), "left")
 
 
 def matched_examples(verdicts: DataFrame) -> DataFrame:

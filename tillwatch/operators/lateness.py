@@ -1,7 +1,7 @@
-"""Which messages a stream can lose, judged from the order in which a topic received them.
+"""Which messages a stream can lose, going by the order in which a topic received them.
 
 These are worst cases, as if every message were a micro-batch of its own. Offsets order the
-messages of one topic partition only, so each partition is judged by itself.
+messages of one topic partition only, so each partition is audited by itself.
 """
 
 from collections.abc import Sequence
@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from tillwatch.defaults import ALLOWED_LATENESS, FEATURE_WINDOW, SCORING_WINDOW
 from tillwatch.functions import times
 from tillwatch.functions.amounts import is_spend, sum_if
-from tillwatch.operators.keyed import sweep
+from tillwatch.operators.keyed import named, sweep
 from tillwatch.operators.messages import parse_transactions
-from tillwatch.operators.ordered import running_max_before, with_even_slices
+from tillwatch.operators.ordered import maxima_before, with_even_slices
+from tillwatch.sources.workspace import materialize
 
 CANDIDATE_DELAY_MINUTES = (0, 1, 5, 10, 30, 60, 1440)
 
@@ -48,14 +49,40 @@ def delay_sweep(
     )
 
 
-def _with_newest_before(messages: DataFrame) -> DataFrame:
-    """The timed payments, each with the greatest event time at any lower offset."""
-    payments = parse_transactions(with_even_slices(messages, "msg_offset"))
-    timed = payments.where(F.col("event_time").isNotNull())
-    return running_max_before(timed, ["msg_partition"], "msg_offset", "event_time", "newest_before")
+def fast_clock_impact(
+    messages: DataFrame, tolerance: timedelta = timedelta(minutes=1)
+) -> DataFrame:
+    """Per day of receipt, the losses that senders with fast clocks inflict on everyone else.
+
+    `fast_messages` are dated more than `tolerance` after their receipt. Of the `late_messages` of
+    the feature stream, the `avoidable_messages` would be in time if those dates were distrusted.
+    """
+    time, amount = F.col("event_time"), F.col("amount")
+    is_fast = time > times.shift(F.col("received_at"), tolerance)
+    payments = _with_newest_before(messages, newest_trusted=F.when(~is_fast, time))
+    rule = F.lit(times.micros(FEATURE_WINDOW)), F.lit(times.micros(ALLOWED_LATENESS))
+    avoidable = _is_late(*rule) & ~_is_late(*rule, "newest_trusted") & ~is_fast
+    return payments.groupBy(times.utc_day(F.col("received_at")).alias("received_day")).agg(
+        F.count("*").alias("timed_messages"),
+        F.count_if(is_fast).alias("fast_messages"),
+        F.count_if(_is_late(*rule)).alias("late_messages"),
+        F.count_if(avoidable).alias("avoidable_messages"),
+        sum_if(avoidable & is_spend(amount), amount).alias("avoidable_spend"),
+    )
+
+
+def _with_newest_before(messages: DataFrame, **other_clocks: Column) -> DataFrame:
+    """The timed payments, each with the greatest event time, or other time, at a lower offset."""
+    payments = parse_transactions(messages).drop("device", "location")
+    # The running maximum reads its input twice, and parsing costs more than storing.
+    timed = materialize(payments.where(F.col("event_time").isNotNull()), "timed-messages")
+    clocks = {"newest_before": F.col("event_time"), **other_clocks}
+    rows = with_even_slices(timed, "msg_offset").withColumn("clocks", F.struct(*named(clocks)))
+    maxima = {name: f"clocks.{name}" for name in clocks}
+    return maxima_before(rows, ["msg_partition"], "msg_offset", maxima).drop("clocks")
 
 
-def _is_late(window_micros: Column, delay_micros: Column) -> Column:
+def _is_late(window_micros: Column, delay_micros: Column, newest: str = "newest_before") -> Column:
     time = F.unix_micros("event_time")
     window_end = time - F.pmod(time, window_micros) + window_micros
-    return window_end + delay_micros <= F.unix_micros("newest_before")
+    return F.col(newest).isNotNull() & (window_end + delay_micros <= F.unix_micros(newest))

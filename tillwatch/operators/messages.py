@@ -1,5 +1,7 @@
 """The JSON wire formats of payments and predictions, and checks on what producers send."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -7,7 +9,7 @@ from pyspark.sql.types import DataType
 from tillwatch import schemas
 from tillwatch.functions.amounts import finite_or_null
 from tillwatch.functions.text import decode_payload, json_fields, json_object
-from tillwatch.functions.times import parse_event_time, utc_day
+from tillwatch.functions.times import parse_event_time, shift, utc_day
 
 
 def parse_transactions(messages: DataFrame) -> DataFrame:
@@ -17,6 +19,13 @@ def parse_transactions(messages: DataFrame) -> DataFrame:
     return unpacked.withColumn("event_time", parse_event_time(F.col("event_time")))
 
 
+def without_future_times(payments: DataFrame, tolerance: timedelta) -> DataFrame:
+    """Turn to null each event time that lies more than `tolerance` after its `received_at`."""
+    time = F.col("event_time")
+    is_plausible = time <= shift(F.col("received_at"), tolerance)
+    return payments.withColumn("event_time", F.when(is_plausible, time))
+
+
 def encode_json(rows: DataFrame) -> DataFrame:
     """Each row as a message: one UTF-8 JSON object in `value`, without its null fields."""
     return rows.select(json_object(*rows.columns).cast("binary").alias("value"))

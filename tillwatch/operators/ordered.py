@@ -18,16 +18,19 @@ SLICE = "slice_no"
 
 _SLICES_PER_PARTITION = 4
 
+# Finer cuts would need a quantile summary too large to merge cheaply.
+_MAX_SLICES = 10_000
 
-def with_even_slices(rows: DataFrame, position: str, like: DataFrame | None = None) -> DataFrame:
+
+def with_even_slices(rows: DataFrame, position: str) -> DataFrame:
     """Add `SLICE`, cutting a numeric column at its quantiles into slices of similar size.
 
-    The quantiles take one pass over `like`, a cheaper table with the same column, or the rows.
+    Finding the quantiles takes one pass over that column.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = _SLICES_PER_PARTITION * partitions
+    count = min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES)
     shares = [step / count for step in range(1, count)]
-    cuts = (rows if like is None else like).approxQuantile(position, shares, 0.25 / count)
+    cuts = rows.approxQuantile(position, shares, 0.25 / count)
     splits = sorted({float("-inf"), 0.0, *cuts, float("inf")})
     slicer = Bucketizer(splits=splits, inputCol=position, outputCol=SLICE, handleInvalid="keep")
     return slicer.transform(rows).withColumn(SLICE, F.col(SLICE).cast("int"))
@@ -48,18 +51,18 @@ def running_sums(
     return _with_earlier_slices(rows, keys, F.sum, sums).withColumns(totals).drop("slice_key")
 
 
-def running_max_before(
-    rows: DataFrame, keys: Sequence[str], order: str, source: str, name: str
+def maxima_before(
+    rows: DataFrame, keys: Sequence[str], order: str, maxima: Mapping[str, str]
 ) -> DataFrame:
-    """Add the greatest `source` among a key's earlier rows. `order` must have no ties."""
+    """Add maxima over each key's earlier rows. `order` must have no ties.
+
+    `maxima` maps each new column to the column whose greatest value it holds.
+    """
     earlier = (
         Window.partitionBy("slice_key").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     )
-    return (
-        _with_earlier_slices(rows, keys, F.max, {name: source})
-        .withColumn(name, F.greatest(F.max(source).over(earlier), F.col(name)))
-        .drop("slice_key")
-    )
+    peaks = {name: F.greatest(F.max(source).over(earlier), name) for name, source in maxima.items()}
+    return _with_earlier_slices(rows, keys, F.max, maxima).withColumns(peaks).drop("slice_key")
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

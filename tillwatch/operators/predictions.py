@@ -17,6 +17,13 @@ from tillwatch.operators.spend import first_rows
 from tillwatch.schemas import WINDOW_KEY
 
 
+def prediction_stats(scored: DataFrame) -> DataFrame:
+    """One row: the number of predictions, and of those that say fraud."""
+    return scored.agg(
+        F.count("*").alias("prediction_count"), F.count_if(is_flagged()).alias("fraud_count")
+    )
+
+
 def alert_cases(predictions: DataFrame, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
     """One case per run of a known user's fraud predictions that follow each other within `gap`.
 

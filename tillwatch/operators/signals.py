@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.defaults import SCORING_WINDOW, SPEND_THRESHOLD
@@ -13,7 +13,7 @@ from tillwatch.operators.cleaning import valid_payments
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.keyed import lookup
 from tillwatch.operators.medians import with_median_and_deviation
-from tillwatch.operators.ordered import SLICE, running_sums, with_previous
+from tillwatch.operators.ordered import SLICE, with_previous
 from tillwatch.schemas import WINDOW_KEY
 
 # Fewer payments than this say too little about what is usual for a user.
@@ -69,29 +69,37 @@ def above_baseline(transactions: DataFrame, baselines: DataFrame, cutoff: float
 def threshold_crossings(payments: DataFrame, threshold: float = SPEND_THRESHOLD) -> DataFrame:
     """For each user and `window_start`, the first moment at which spend exceeds the threshold.
 
-    Amounts must be above zero. Only the windows that end above the threshold are put in order.
+    Amounts must be above zero. The second of the crossing is found first, from totals per second,
+    so that only that one second's payments are ever put in order.
     """
-    over = (
-        payments.groupBy(*WINDOW_KEY)
-        .agg(F.sum("amount").alias("spend"))
-        .where(F.col("spend") > threshold)
+    start = {"spend_before": F.lit(0.0), "count_before": F.lit(0)}
+    timed = payments.withColumn("second", F.unix_seconds("event_time"))
+    seconds = _step_totals(timed.withColumns(start), "second").where(
+        (F.col("spend_before") <= threshold) & (F.col("spend") > threshold)
     )
-    instants = (
-        lookup(payments, over, WINDOW_KEY, "left_semi")
-        .groupBy(*WINDOW_KEY, "event_time")
-        .agg(F.sum("amount").alias("spend"), F.count("*").alias("count"))
-        .withColumn(SLICE, F.unix_seconds("event_time"))
+    within = lookup(timed, seconds.drop("spend", "count", "is_last"), [*WINDOW_KEY, "second"])
+    # Added in another order, the second's total can fall short by a last bit.
+    has_crossed = (F.col("spend") > threshold) | F.col("is_last")
+    return (
+        _step_totals(within, "event_time")
+        .where((F.col("spend_before") <= threshold) & has_crossed)
+        .select(*WINDOW_KEY, "event_time", "spend", "count")
+        .toDF(*WINDOW_KEY, "crossed_at", "spend_at_alert", "count_at_alert")
     )
-    sums = {"spend_so_far": "spend", "count_so_far": "count"}
+
+
+def _step_totals(payments: DataFrame, step: str) -> DataFrame:
+    """A window's `spend` and `count` after and before each step, from given `*_before` values."""
+    in_order = Window.partitionBy(*WINDOW_KEY).orderBy(step)
+    before = {"spend": "spend_before", "count": "count_before"}
+    running = {now: F.col(was) + F.sum(now).over(in_order) for now, was in before.items()}
+    earlier = {was: F.coalesce(F.lag(now).over(in_order), was) for now, was in before.items()}
     return (
-        running_sums(instants, WINDOW_KEY, "event_time", sums)
-        .where(F.col("spend_so_far") > threshold)
-        .groupBy(*WINDOW_KEY)
-        .agg(
-            F.min("event_time").alias("crossed_at"),
-            F.min("spend_so_far").alias("spend_at_alert"),
-            F.min("count_so_far").alias("count_at_alert"),
-        )
+        payments.groupBy(*WINDOW_KEY, step, *before.values())
+        .agg(F.sum("amount").alias("spend"), F.count("*").alias("count"))
+        .withColumns(running)
+        .withColumns(earlier)
+        .withColumn("is_last", F.lead(step).over(in_order).isNull())
     )
 
 

@@ -89,6 +89,5 @@ def job_publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive published to a payment topic: each message with its fields, read back."""
     topic = new_folder(spark, "topic")
     jobs.publish_transactions(spark, table_path(data_dir, "transactions"), topic)
-    message = decode_payload(F.col("value"))
-    published = open_topic(topic).read(spark)
-    return published.select(json_fields(message, schemas.WIRE_TRANSACTION), message.alias("message"))
+    published = open_topic(topic).read(spark).withColumn("message", decode_payload(F.col("value")))
+    return published.select(json_fields(F.col("message"), schemas.WIRE_TRANSACTION), "message")

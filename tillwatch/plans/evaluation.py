@@ -1,10 +1,11 @@
-"""Queries that judge the spend rule and the saved models."""
+"""Queries that assess the spend rule, the saved models and the verdicts behind both."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.models import evaluation
 from tillwatch.models.scoring import score
 from tillwatch.models.store import load_model, load_versions
+from tillwatch.operators import reviews
 from tillwatch.operators.features import scoring_features
 from tillwatch.operators.labels import reviewed_windows
 from tillwatch.plans import shared_sql as sql
@@ -92,9 +93,27 @@ MODEL_VERSION_COMPARISON_SQL = f"""
     GROUP BY ALL"""
 
 
+def review_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day, how often analysts disagreed or changed a verdict, and how long they took."""
+    return reviews.review_agreement(load(spark, data_dir, "window_reviews"))
+
+
+REVIEW_AGREEMENT_SQL = """
+    SELECT window_start::DATE AS window_day, count(*) AS reviewed_windows,
+           count(*) FILTER (labels IS NULL) AS undecided_windows,
+           count(*) FILTER (len(labels) > 1) AS rechecked_windows,
+           count(*) FILTER (list_unique(labels) > 1) AS disputed_windows,
+           count(*) FILTER (labels[1] <> labels[-1]) AS overturned_windows,
+           avg(epoch(decided_at - window_start) / 3600) AS hours_to_verdict
+    FROM (SELECT window_start, min(reviewed_at) FILTER (label IN (0, 1)) AS decided_at,
+                 list(label ORDER BY reviewed_at, review_id) FILTER (label IN (0, 1)) AS labels
+          FROM window_reviews WHERE user_id IS NOT NULL GROUP BY window_start, user_id)
+    GROUP BY window_day"""
+
+
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    store, reviews = load(spark, data_dir, "feature_store"), load(spark, data_dir, "window_reviews")
-    return reviewed_windows(store, reviews)
+    store = load(spark, data_dir, "feature_store")
+    return reviewed_windows(store, load(spark, data_dir, "window_reviews"))
 
 
 def _scored_examples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.functions.fraud import has_usable_features
 from tillwatch.jobs import feature_store as jobs
 from tillwatch.operators import feature_store
 from tillwatch.plans import shared_sql as sql
@@ -62,6 +63,17 @@ FEATURE_STORE_AUDIT_SQL = f"""
           GROUP BY window_day) USING (window_day)"""
 
 
+def feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many usable rows the whole store has, and their mean spend."""
+    store = load(spark, data_dir, "feature_store")
+    return feature_store.feature_stats(store.where(has_usable_features())).drop("known_totals")
+
+
+FEATURE_STATS_SQL = f"""
+    SELECT count(*) AS row_count, coalesce(avg(total_spend), 0) AS avg_total_spend
+    FROM feature_store WHERE {sql.USABLE}"""
+
+
 def feature_store_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily spend per user, rolled up from stored windows without counting any twice."""
     return feature_store.daily_rollup(load(spark, data_dir, "feature_store"))

@@ -18,7 +18,7 @@ def job_feature_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed 5-minute windows that the feature stream stores from the topic's backlog."""
     topic, run = table_path(data_dir, "transaction_events"), new_folder(spark, "features")
     streams.start_feature_stream(
-        spark, topic, f"{run}/store", f"{run}/checkpoint", pace=BACKLOG
+        spark, topic, f"{run}/store", f"{run}/checkpoint", intake=BACKLOG
     ).awaitTermination()
     return streams.feature_store(spark, f"{run}/store").read().drop("batch_id")
 
@@ -36,7 +36,7 @@ def job_feature_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def run_to_end() -> StreamingQuery:
         query = streams.start_feature_stream(
-            spark, days.inbox, store, f"{run}/checkpoint", pace=BACKLOG
+            spark, days.inbox, store, f"{run}/checkpoint", intake=BACKLOG
         )
         query.awaitTermination()
         return query
@@ -69,7 +69,7 @@ def feature_stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         days.inbox,
         f"{run}/store",
         f"{run}/checkpoint",
-        pace=CATCH_UP,
+        intake=CATCH_UP,
         metrics=metrics.path,
         count_messages=True,
     )
@@ -91,7 +91,7 @@ def stream_late_data_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     days = Deliveries.by_day(load(spark, data_dir, "transaction_events"))
     run = new_folder(spark, "revised-features")
     query = streams.start_revising_feature_stream(
-        spark, days.inbox, f"{run}/store", f"{run}/checkpoint", pace=CATCH_UP
+        spark, days.inbox, f"{run}/store", f"{run}/checkpoint", intake=CATCH_UP
     )
     replay_running(days, query)
     revised = streams.revised_feature_store(spark, f"{run}/store").read()
@@ -110,7 +110,7 @@ def stream_deduplicated_features(spark: SparkSession, data_dir: str) -> DataFram
     """The archive streamed into cleaned features in which a resent payment counts once."""
     archive, run = ARCHIVE + table_path(data_dir, "transactions"), new_folder(spark, "features")
     streams.start_deduplicated_feature_stream(
-        spark, archive, f"{run}/store", f"{run}/checkpoint", pace=BACKLOG
+        spark, archive, f"{run}/store", f"{run}/checkpoint", intake=BACKLOG
     ).awaitTermination()
     return streams.feature_store(spark, f"{run}/store").read().drop("batch_id")
 
@@ -126,7 +126,7 @@ def stream_spend_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive streamed into features for each finished burst of a user's payments."""
     archive, run = ARCHIVE + table_path(data_dir, "transactions"), new_folder(spark, "sessions")
     streams.start_session_stream(
-        spark, archive, f"{run}/sessions", f"{run}/checkpoint", pace=BACKLOG
+        spark, archive, f"{run}/sessions", f"{run}/checkpoint", intake=BACKLOG
     ).awaitTermination()
     return read_parquet(spark, f"{run}/sessions", streams.SESSION)
 

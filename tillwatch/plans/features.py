@@ -17,6 +17,14 @@ def window_features(spark: SparkSession, data_dir: str) -> DataFrame:
 WINDOW_FEATURES_SQL = f"SELECT * FROM {sql.windows('transactions', 300)}"
 
 
+def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 30-second features of the whole archive, by the same rules as the scoring stream."""
+    return features.scoring_features(load(spark, data_dir, "transactions"))
+
+
+SCORING_FEATURES_SQL = f"SELECT * FROM {sql.scoring_windows('transactions')}"
+
+
 def multi_duration_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of valid payments per 30 seconds, 5 minutes, hour and day."""
     return features.multi_duration_features(load(spark, data_dir, "transactions"))

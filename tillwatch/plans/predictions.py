@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.models.evaluation import flag_reasons
 from tillwatch.models.scoring import score
 from tillwatch.models.store import load_model
-from tillwatch.operators import predictions
+from tillwatch.operators import predictions, reviews
 from tillwatch.operators.features import scoring_features
+from tillwatch.operators.labels import usable_windows
 from tillwatch.operators.messages import parse_predictions
 from tillwatch.plans import shared_sql as sql
 from tillwatch.sources.dataset import load, table_path
@@ -20,7 +22,7 @@ def consume_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions topic streamed into a typed table."""
     topic, run = table_path(data_dir, "prediction_events"), new_folder(spark, "predictions")
     start_prediction_archive(
-        spark, topic, f"{run}/table", f"{run}/checkpoint", pace=BACKLOG
+        spark, topic, f"{run}/table", f"{run}/checkpoint", intake=BACKLOG
     ).awaitTermination()
     return read_parquet(spark, f"{run}/table", ARCHIVED_PREDICTION).drop("msg_partition")
 
@@ -32,7 +34,7 @@ def stream_fraud_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's hourly prediction counts, fraud rate, flagged spend and flagged users."""
     topic, run = table_path(data_dir, "prediction_events"), new_folder(spark, "dashboard")
     start_fraud_dashboard(
-        spark, topic, f"{run}/hours", f"{run}/checkpoint", pace=BACKLOG
+        spark, topic, f"{run}/hours", f"{run}/checkpoint", intake=BACKLOG
     ).awaitTermination()
     return dashboard_table(spark, f"{run}/hours").read()
 
@@ -97,3 +99,53 @@ FRAUD_BY_DEVICE_LOCATION_SQL = f"""
           FROM {sql.VALID_PAYMENTS})
     LEFT JOIN {sql.scored(sql.scoring_windows("transactions"))} USING (window_start, user_id)
     GROUP BY CUBE (device, location) HAVING count(*) > 0"""
+
+
+def prediction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many predictions the topic holds, and how many of them say fraud."""
+    published = parse_predictions(load(spark, data_dir, "prediction_events"))
+    return predictions.prediction_stats(published.dropna(subset="prediction"))
+
+
+PREDICTION_STATS_SQL = f"""
+    SELECT count(prediction) AS prediction_count, count(*) FILTER (prediction = 1) AS fraud_count
+    FROM {sql.PREDICTIONS}"""
+
+
+def prediction_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored windows that the current model flags, with the feature that weighs the most."""
+    model = load_model(spark, table_path(data_dir, "fraud_models"))
+    return flag_reasons(load(spark, data_dir, "feature_store"), model)
+
+
+PREDICTION_REASONS_SQL = f"""
+    SELECT * EXCLUDE (prediction),
+           CASE greatest(total_spend_effect, transaction_count_effect, avg_amount_effect)
+               WHEN transaction_count_effect THEN 'transaction_count'
+               WHEN total_spend_effect THEN 'total_spend' ELSE 'avg_amount' END AS main_reason
+    FROM (SELECT window_start, user_id, prediction, fraud_probability,
+                 (total_spend - avg(total_spend) OVER ()) * w_total_spend AS total_spend_effect,
+                 (transaction_count - avg(transaction_count) OVER ()) * w_transaction_count
+                     AS transaction_count_effect,
+                 (avg_amount - avg(avg_amount) OVER ()) * w_avg_amount AS avg_amount_effect
+          FROM {sql.scored("feature_store")})
+    WHERE prediction = 1"""
+
+
+def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's twenty undecided windows with the highest expected loss, for analysts."""
+    model = load_model(spark, table_path(data_dir, "fraud_models"))
+    scored = score(usable_windows(load(spark, data_dir, "feature_store")), model)
+    return reviews.review_queue(scored, load(spark, data_dir, "window_reviews"))
+
+
+REVIEW_QUEUE_SQL = f"""
+    SELECT window_day,
+           (row_number() OVER (PARTITION BY window_day ORDER BY expected_loss DESC, window_start,
+                               user_id))::INT AS queue_rank,
+           window_start, user_id, {sql.FEATURES}, fraud_probability, expected_loss
+    FROM (SELECT *, window_start::DATE AS window_day,
+                 fraud_probability * total_spend AS expected_loss
+          FROM {sql.scored(sql.USABLE_WINDOWS)} WHERE total_spend > 0)
+    ANTI JOIN (FROM window_reviews WHERE label IN (0, 1)) USING (window_start, user_id)
+    QUALIFY queue_rank <= 20"""

@@ -53,7 +53,7 @@ def job_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed 30-second windows of the topic, scored and published by the scoring stream."""
     topic, model = table_path(data_dir, "transaction_events"), table_path(data_dir, "fraud_models")
     run = _scorer_locations(spark)
-    streams.start_scoring_stream(spark, topic, model, **run, pace=BACKLOG).awaitTermination()
+    streams.start_scoring_stream(spark, topic, model, **run, intake=BACKLOG).awaitTermination()
     return streams.score_table(spark, run["scores"]).read().select(*_SCORE)
 
 
@@ -65,7 +65,7 @@ def job_replay_recording(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded JSON Lines replayed through the scoring stream."""
     recording = RECORDING + as_text_files(load(spark, data_dir, "transaction_lines").select("line"))
     model, run = table_path(data_dir, "fraud_models"), _scorer_locations(spark)
-    streams.start_scoring_stream(spark, recording, model, **run, pace=BACKLOG).awaitTermination()
+    streams.start_scoring_stream(spark, recording, model, **run, intake=BACKLOG).awaitTermination()
     return streams.score_table(spark, run["scores"]).read().select(*_SCORE)
 
 
@@ -86,7 +86,7 @@ def job_scoring_stream_restart(
         save_model(spark, model, deployed)
         topic.deliver(delivery)
         streams.start_scoring_stream(
-            spark, topic.inbox, deployed, **run, pace=BACKLOG
+            spark, topic.inbox, deployed, **run, intake=BACKLOG
         ).awaitTermination()
     return streams.score_table(spark, run["scores"]).read().select(*_SCORE, "model_version")
 
@@ -111,7 +111,7 @@ def scoring_stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     topic, model = table_path(data_dir, "transaction_events"), table_path(data_dir, "fraud_models")
     run = _scorer_locations(spark)
     streams.start_scoring_stream(
-        spark, topic, model, **run, pace=BACKLOG, count_messages=True
+        spark, topic, model, **run, intake=BACKLOG, count_messages=True
     ).awaitTermination()
     totals = MetricsTable(spark, run["metrics"]).totals()
     return totals.withColumn("metric_value", F.col("metric_value").cast("long"))
@@ -131,7 +131,7 @@ def stream_sliding_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = ARCHIVE + table_path(data_dir, "transactions")
     model, run = table_path(data_dir, "fraud_models"), _scorer_locations(spark)
     streams.start_sliding_scoring_stream(
-        spark, archive, model, **run, pace=BACKLOG
+        spark, archive, model, **run, intake=BACKLOG
     ).awaitTermination()
     return streams.score_table(spark, run["scores"]).read().select(*_SCORE).drop("prediction")
 
@@ -152,7 +152,7 @@ def stream_flagged_transactions(spark: SparkSession, data_dir: str) -> DataFrame
     topic, model = table_path(data_dir, "transaction_events"), table_path(data_dir, "fraud_models")
     run = new_folder(spark, "flagged-payments")
     streams.start_flagged_payment_stream(
-        spark, topic, model, f"{run}/payments", f"{run}/checkpoint", pace=BACKLOG
+        spark, topic, model, f"{run}/payments", f"{run}/checkpoint", intake=BACKLOG
     ).awaitTermination()
     return read_parquet(spark, f"{run}/payments", streams.FLAGGED_PAYMENT).drop("msg_partition")
 
@@ -213,7 +213,7 @@ def stream_online_model_update(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     with running(learner):
         scorer = streams.start_scoring_stream(
-            spark, payments.inbox, registry, **run, pace=CATCH_UP, follow_model=True
+            spark, payments.inbox, registry, **run, intake=CATCH_UP, follow_model=True
         )
         with running(scorer):
             feed_in_turns((payments, scorer), (reviews, learner))

@@ -22,11 +22,13 @@ CURRENT_MODEL = "(SELECT * FROM fraud_models ORDER BY model_version DESC LIMIT 1
 VALID_PAYMENTS = f"""(
     SELECT * FROM transactions WHERE user_id IS NOT NULL AND event_time IS NOT NULL AND {SPEND})"""
 
+USABLE_WINDOWS = f"""(
+    SELECT * FROM feature_store WHERE user_id IS NOT NULL AND {USABLE}
+    QUALIFY row_number() OVER (PARTITION BY window_start, user_id ORDER BY {FULLEST_FIRST}) = 1)"""
+
 EXAMPLES = f"""(
     SELECT window_start, user_id, {FEATURES}, label, review_id
-    FROM (SELECT * FROM feature_store WHERE {USABLE}
-          QUALIFY row_number() OVER (PARTITION BY window_start, user_id
-                                     ORDER BY {FULLEST_FIRST}) = 1)
+    FROM {USABLE_WINDOWS}
     JOIN (SELECT * FROM window_reviews WHERE label IN (0, 1)
           QUALIFY row_number() OVER (PARTITION BY window_start, user_id
                                      ORDER BY reviewed_at DESC, review_id DESC) = 1)

@@ -12,7 +12,7 @@ from tillwatch.streaming import alerts
 
 
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payments that are extreme for their own user, judged by medians."""
+    """The payments that are extreme for their own user, as measured by medians."""
     return signals.amount_outliers(load(spark, data_dir, "transactions"))
 
 
@@ -66,7 +66,7 @@ def stream_early_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive streamed into alerts at the moment that a window's spend passes the threshold."""
     archive, run = ARCHIVE + table_path(data_dir, "transactions"), new_folder(spark, "alerts")
     alerts.start_early_alerts(
-        spark, archive, f"{run}/alerts", f"{run}/checkpoint", pace=BACKLOG
+        spark, archive, f"{run}/alerts", f"{run}/checkpoint", intake=BACKLOG
     ).awaitTermination()
     return alerts.early_alert_table(spark, f"{run}/alerts").read().drop("batch_id")
 
@@ -87,7 +87,7 @@ def stream_baseline_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     topic, history = (table_path(data_dir, name) for name in ("transaction_events", "transactions"))
     run = new_folder(spark, "alerts")
     alerts.start_baseline_alerts(
-        spark, topic, history, f"{run}/alerts", f"{run}/checkpoint", pace=BACKLOG
+        spark, topic, history, f"{run}/alerts", f"{run}/checkpoint", intake=BACKLOG
     ).awaitTermination()
     return read_parquet(spark, f"{run}/alerts", alerts.BASELINE_ALERT).select(
         "msg_offset", "user_id", "amount", "baseline_mean", "baseline_stddev", "z_score"

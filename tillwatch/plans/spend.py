@@ -26,6 +26,26 @@ _KEPT_EXPORTS = f"""(
     WHERE amount > 0)"""
 
 
+def user_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's spend in the typed archive, under the rules of the spend table."""
+    return spend.user_spend(load(spark, data_dir, "transactions"))
+
+
+USER_SPEND_SQL = """
+    SELECT user_id, sum(amount) AS total_spend, count(*) AS transaction_count
+    FROM transactions WHERE amount > 0 GROUP BY user_id"""
+
+
+def known_user_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each known user's spend in the typed archive, under the rules of the report and in order."""
+    return spend.order_by_user(spend.known_user_spend(load(spark, data_dir, "transactions")))
+
+
+KNOWN_USER_SPEND_SQL = """
+    SELECT user_id, sum(amount) AS total_spend, count(*) AS transaction_count FROM transactions
+    WHERE user_id IS NOT NULL AND amount > 0 AND NOT isnan(amount) GROUP BY user_id"""
+
+
 def job_user_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's spend in the raw exports, as the batch job writes it."""
     source = table_path(data_dir, "raw_transactions")
@@ -109,7 +129,7 @@ def stream_running_user_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spend table kept current straight from the payment topic."""
     topic, run = table_path(data_dir, "transaction_events"), new_folder(spark, "running-spend")
     start_running_spend(
-        spark, topic, f"{run}/spend", f"{run}/checkpoint", pace=BACKLOG
+        spark, topic, f"{run}/spend", f"{run}/checkpoint", intake=BACKLOG
     ).awaitTermination()
     return running_spend_table(spark, f"{run}/spend").read()
 

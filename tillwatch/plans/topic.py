@@ -11,7 +11,7 @@ from tillwatch.operators import lateness, messages
 from tillwatch.plans import shared_sql as sql
 from tillwatch.sources.dataset import load, table_path
 from tillwatch.sources.files import read_parquet
-from tillwatch.sources.topics import BACKLOG, LIVE, Pace
+from tillwatch.sources.topics import BACKLOG, LIVE, Intake
 from tillwatch.sources.workspace import new_folder
 from tillwatch.streaming.archive import (
     ARCHIVED_PAYMENT,
@@ -51,12 +51,12 @@ def stream_archive_from_latest(
     locations = (topic.inbox, f"{run}/archive", f"{run}/checkpoint")
 
     topic.deliver("before")
-    archiver = start_payment_archive(spark, *locations, pace=LIVE)
+    archiver = start_payment_archive(spark, *locations, intake=LIVE)
     with running(archiver):
         topic.deliver("running")
         archiver.processAllAvailable()
     topic.deliver("stopped")
-    start_payment_archive(spark, *locations, pace=Pace("latest", drain=True)).awaitTermination()
+    start_payment_archive(spark, *locations, intake=Intake("latest", drain=True)).awaitTermination()
     archived = read_parquet(spark, f"{run}/archive", ARCHIVED_PAYMENT)
     return archived.select("msg_offset", *schemas.TRANSACTION.names, "event_day")
 
@@ -70,7 +70,7 @@ def message_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the streams would drop or miscount, with the reason."""
     topic, run = table_path(data_dir, "transaction_events"), new_folder(spark, "dead-letters")
     start_dead_letter_stream(
-        spark, topic, f"{run}/letters", f"{run}/checkpoint", pace=BACKLOG
+        spark, topic, f"{run}/letters", f"{run}/checkpoint", intake=BACKLOG
     ).awaitTermination()
     return read_parquet(spark, f"{run}/letters", DEAD_LETTER).drop("msg_partition", "value")
 
@@ -135,10 +135,31 @@ WATERMARK_DELAY_SWEEP_SQL = f"""
     GROUP BY window_seconds, delay_minutes"""
 
 
+def fast_clock_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's late messages that are late only because another sender's clock runs ahead."""
+    return lateness.fast_clock_impact(load(spark, data_dir, "transaction_events"))
+
+
+FAST_CLOCK_IMPACT_SQL = f"""
+    SELECT received_at::DATE AS received_day, count(*) AS timed_messages,
+           count(*) FILTER (is_fast) AS fast_messages, count(*) FILTER (is_late) AS late_messages,
+           count(*) FILTER (is_avoidable) AS avoidable_messages,
+           coalesce(sum(amount) FILTER (is_avoidable AND {sql.SPEND}), 0) AS avoidable_spend
+    FROM (SELECT *, closes_at <= max(event_time) OVER earlier AS is_late,
+                 is_late AND NOT is_fast AND coalesce(
+                     closes_at > max(event_time) FILTER (NOT is_fast) OVER earlier, true)
+                     AS is_avoidable
+          FROM (SELECT *, event_time > received_at + INTERVAL 1 MINUTE AS is_fast,
+                       {sql.window_start("event_time", 300)} + INTERVAL 15 MINUTE AS closes_at
+                FROM {sql.TOPIC_PAYMENTS} WHERE event_time IS NOT NULL)
+          WINDOW earlier AS (ORDER BY msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+    GROUP BY received_day"""
+
+
 def stream_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that dominate the topic, tracked with a thousand counters."""
     topic, run = table_path(data_dir, "transaction_events"), new_folder(spark, "heavy-users")
     start_heavy_user_stream(
-        spark, topic, f"{run}/users", f"{run}/checkpoint", pace=BACKLOG
+        spark, topic, f"{run}/users", f"{run}/checkpoint", intake=BACKLOG
     ).awaitTermination()
     return heavy_user_table(spark, f"{run}/users").read()

@@ -55,6 +55,7 @@ def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace a Parquet folder with the rows, and return them as read back from it."""
+    storage.require_replaceable(rows.sparkSession, path)
     write_parquet(rows, path)
     return read_parquet(rows.sparkSession, path, rows.schema)
 
@@ -72,6 +73,7 @@ def read_jsonl(spark: SparkSession, path: str, schema: StructType | None = None)
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace a folder of CSV files with header rows. Sorted rows stay sorted by file name."""
+    storage.require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").options(**_CSV_DIALECT).csv(path)
 
 

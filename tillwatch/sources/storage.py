@@ -1,4 +1,4 @@
-"""Listings and small documents on any file system that Spark can reach. Nothing is deleted."""
+"""Listings and small documents on any file system that Spark can reach."""
 
 import json
 import time
@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 
 from tillwatch.errors import UnsafeOutputError
 
+# A glob for the names that Spark does not treat as hidden.
+_VISIBLE = "[^_.]*"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at the path, or matches it if it is a glob pattern."""
@@ -33,8 +36,8 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def holds_data(spark: SparkSession, folder: str) -> bool:
-    """Whether the folder has any entry that Spark does not treat as hidden."""
-    return exists(spark, f"{folder}/[^_.]*")
+    """Whether the folder has any entry that a reader would see."""
+    return exists(spark, f"{folder}/{_VISIBLE}")
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -97,6 +100,38 @@ def require_apart(spark: SparkSession, output: str, *others: str) -> None:
             raise UnsafeOutputError(f"The output {output} overlaps {other}; keep them apart.")
 
 
+def require_replaceable(spark: SparkSession, output: str) -> None:
+    """Refuse to replace anything but a folder of part files, as an earlier run leaves it."""
+    entries, parts = (len(_matches(spark, f"{output}/{name}")) for name in (_VISIBLE, "part-*"))
+    if entries > parts or is_file(spark, output):
+        raise UnsafeOutputError(f"{output} holds something other than an earlier result.")
+
+
+class OwnFolders:
+    """Working folders with fresh random names. Only those named by this object can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._spark, self._parent = spark, parent
+        self._names: set[str] = set()
+
+    def new_name(self) -> str:
+        """The name for a folder that the caller is about to write."""
+        name = uuid.uuid4().hex
+        self._names.add(name)
+        return name
+
+    def path(self, name: str) -> str:
+        """Where the folder of this name lies."""
+        return f"{self._parent}/{name}"
+
+    def remove_all_but(self, needed: str) -> None:
+        """Remove this object's folders, except the one that is still needed."""
+        for name in self._names - {needed}:
+            file_system, location = _locate(self._spark, self.path(name))
+            file_system.delete(location, True)
+        self._names &= {needed}
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -4,6 +4,7 @@ Each write goes to a folder of its own and counts only once Spark has left its `
 marker there. Finished folders are never touched again. A table has one writer at a time.
 """
 
+import functools
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -90,14 +91,23 @@ class VersionedTable:
             raise MissingInputError(f"The table at {self.path} has no finished version.")
         return read_parquet(self.spark, self._folder(versions[-1]), self.schema)
 
-    def publish(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Make the rows the current version, and return them as read back from it."""
+    def publish(
+        self, rows: DataFrame, partition_by: str | None = None, version: int | None = None
+    ) -> DataFrame:
+        """Make the rows the next version, and return them as read back from it.
+
+        A stream gives its batch id as the `version`, which a retry then finds already written.
+        """
+        folder = self._folder(self._next_version() if version is None else version)
+        if not storage.exists(self.spark, f"{folder}/_SUCCESS"):
+            write_parquet(rows, folder, partition_by)
+        return read_parquet(self.spark, folder, rows.schema)
+
+    def _next_version(self) -> int:
         is_versioned = storage.exists(self.spark, self._folder("*"))
         if not is_versioned and storage.holds_data(self.spark, self.path):
             raise UnsafeOutputError(f"{self.path} holds data that is not a versioned table.")
-        folder = self._folder(max(self.versions(), default=0) + 1)
-        write_parquet(rows, folder, partition_by)
-        return read_parquet(self.spark, folder, rows.schema)
+        return max(self.versions(), default=0) + 1
 
     def _folder(self, version: int | str) -> str:
         return f"{self.path}/table_version={version}"
@@ -129,21 +139,21 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace rows, one per key. A batch that was already applied is ignored."""
-        spans = self._live_spans()
+        spans = self._written
         if spans and batch_id <= spans[-1][-1]:
             return
         rows = rows.select(*self.schema.names, F.lit(batch_id).cast("long").alias("changed_in"))
-        first = batch_id
+        span = range(batch_id, batch_id + 1)
         if merged := _spans_to_merge(spans, batch_id):
             rows = self._newest(rows.unionByName(self._changes(merged)))
-            first = merged[0][0]
-        write_parquet(rows, self._folder(range(first, batch_id + 1)), self.partition_by)
+            span = range(merged[0].start, span.stop)
+        write_parquet(rows, self._folder(span), self.partition_by)
+        spans[len(spans) - len(merged) :] = [span]
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows with the keys of these rows. Only the partitions they touch are read."""
-        spans = self._live_spans()
-        stored = self._changes(spans)
-        if spans and self.partition_by:
+        """For the writer: the stored rows with these rows' keys, from the partitions they touch."""
+        stored = self._changes(self._written)
+        if self._written and self.partition_by:
             touched = rows.agg(F.collect_set(self.partition_by)).first()[0]
             stored = stored.where(F.col(self.partition_by).isin(touched))
         return self._newest(lookup(stored, rows, self.keys, "left_semi"))
@@ -154,6 +164,20 @@ class KeyedTable:
         both = additions.unionByName(self.matching(additions).select(*additions.columns))
         return both.groupBy(*group).agg(*named(measures))
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that merges have covered, which a retention policy may remove."""
+        live = self._live_spans()
+        return [
+            self._folder(span)
+            for span in self._spans()
+            if any(span != cover and span.start in cover and span[-1] in cover for cover in live)
+        ]
+
+    @functools.cached_property
+    def _written(self) -> list[range]:
+        """The writer's own list of live spans, which spares it a listing for every batch."""
+        return self._live_spans()
+
     def _newest(self, changes: DataFrame) -> DataFrame:
         return greatest_per_key(changes, self.keys, ["changed_in"])
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from tillwatch import schemas
 from tillwatch.defaults import PAYMENT_TOPIC
 from tillwatch.errors import TillwatchError
-from tillwatch.operators.messages import parse_transactions
+from tillwatch.operators.messages import parse_transactions, without_future_times
 from tillwatch.sources import storage
 from tillwatch.sources.files import require_input
 from tillwatch.sources.tables import BatchTable
@@ -33,7 +33,7 @@ _ROW_BITS = 33
 
 
 @dataclass(frozen=True)
-class Pace:
+class Intake:
     """Where a stream begins and how it takes its input.
 
     Attributes:
@@ -41,17 +41,20 @@ class Pace:
         drain: Stop once the input that was there at the start has been processed.
         interval: The least time between micro-batches.
         batch_limit: The most Kafka messages, or files, in one micro-batch.
+        clock_tolerance: If set, a payment dated further than this after its receipt loses its
+            event time. Otherwise one such message closes all windows up to its date.
     """
 
     start_at: Literal["earliest", "latest"] = "latest"
     drain: bool = False
     interval: timedelta = timedelta(0)
     batch_limit: int | None = None
+    clock_tolerance: timedelta | None = None
 
 
-LIVE = Pace()
-CATCH_UP = Pace(start_at="earliest")
-BACKLOG = Pace(start_at="earliest", drain=True)
+LIVE = Intake()
+CATCH_UP = Intake(start_at="earliest")
+BACKLOG = Intake(start_at="earliest", drain=True)
 
 
 @dataclass(frozen=True)
@@ -62,11 +65,11 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def stream(self, spark: SparkSession, checkpoint: str, pace: Pace) -> DataFrame:
+    def stream(self, spark: SparkSession, checkpoint: str, intake: Intake) -> DataFrame:
         """The messages as they arrive. The connector keeps its start in the checkpoint itself."""
-        options = self._options(subscribe=self.name, startingOffsets=pace.start_at)
-        if pace.batch_limit:
-            options["maxOffsetsPerTrigger"] = str(pace.batch_limit)
+        options = self._options(subscribe=self.name, startingOffsets=intake.start_at)
+        if intake.batch_limit:
+            options["maxOffsetsPerTrigger"] = str(intake.batch_limit)
         return self._envelope(spark.readStream.format("kafka").options(**options).load())
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -94,9 +97,9 @@ class FolderTopic:
 
     path: str
 
-    def stream(self, spark: SparkSession, checkpoint: str, pace: Pace) -> DataFrame:
+    def stream(self, spark: SparkSession, checkpoint: str, intake: Intake) -> DataFrame:
         """The messages as their files arrive."""
-        return stream_files(spark, self.path, "parquet", schemas.MESSAGE, checkpoint, pace)
+        return stream_files(spark, self.path, "parquet", schemas.MESSAGE, checkpoint, intake)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages published so far."""
@@ -130,14 +133,14 @@ def stream_messages(
     spark: SparkSession,
     location: str,
     checkpoint: str,
-    pace: Pace,
+    intake: Intake,
     default_name: str = PAYMENT_TOPIC,
 ) -> DataFrame:
     """The messages of a topic or a recording. Recorded lines have no offsets."""
     if not location.startswith(RECORDING):
-        return open_topic(location, default_name).stream(spark, checkpoint, pace)
+        return open_topic(location, default_name).stream(spark, checkpoint, intake)
     path, line = location.removeprefix(RECORDING), schemas.schema(value=schemas.STRING)
-    return stream_files(spark, path, "text", line, checkpoint, pace).select(
+    return stream_files(spark, path, "text", line, checkpoint, intake).select(
         F.lit(None).cast("int").alias("msg_partition"),
         F.lit(None).cast("long").alias("msg_offset"),
         F.col("_metadata.file_modification_time").alias("received_at"),
@@ -145,14 +148,31 @@ def stream_messages(
     )
 
 
-def stream_transactions(
-    spark: SparkSession, location: str, checkpoint: str, pace: Pace
+def stream_records(
+    spark: SparkSession, location: str, checkpoint: str, intake: Intake
 ) -> DataFrame:
-    """The typed transactions of a topic, a recording or an archive."""
+    """What a source of payments delivers: an archive's typed rows, or else unparsed messages."""
     if location.startswith(ARCHIVE):
         path = location.removeprefix(ARCHIVE)
-        return stream_files(spark, path, "parquet", schemas.TRANSACTION, checkpoint, pace)
-    return parse_transactions(stream_messages(spark, location, checkpoint, pace).select("value"))
+        return stream_files(spark, path, "parquet", schemas.TRANSACTION, checkpoint, intake)
+    return stream_messages(spark, location, checkpoint, intake)
+
+
+def as_transactions(records: DataFrame, intake: Intake) -> DataFrame:
+    """Records as typed transactions. Messages keep their position and time of receipt."""
+    if "value" not in records.columns:
+        return records
+    payments = parse_transactions(records)
+    if intake.clock_tolerance is None:
+        return payments
+    return without_future_times(payments, intake.clock_tolerance)
+
+
+def stream_transactions(
+    spark: SparkSession, location: str, checkpoint: str, intake: Intake
+) -> DataFrame:
+    """The typed transactions of a topic, a recording or an archive."""
+    return as_transactions(stream_records(spark, location, checkpoint, intake), intake)
 
 
 def stream_files(
@@ -161,15 +181,15 @@ def stream_files(
     file_format: str,
     schema: StructType,
     checkpoint: str,
-    pace: Pace,
+    intake: Intake,
 ) -> DataFrame:
     """The rows of one file, or of the files that arrive anywhere under a folder."""
     require_input(spark, path)
     reader = spark.readStream.format(file_format).schema(schema).option("recursiveFileLookup", True)
-    if pace.batch_limit:
-        reader = reader.option("maxFilesPerTrigger", pace.batch_limit)
+    if intake.batch_limit:
+        reader = reader.option("maxFilesPerTrigger", intake.batch_limit)
     rows = reader.load(_as_pattern(path) if storage.is_file(spark, path) else path)
-    if skipped_until := _skipped_until(spark, path, checkpoint, pace):
+    if skipped_until := _skipped_until(spark, path, checkpoint, intake):
         written_at = F.col("_metadata.file_modification_time")
         return rows.where(written_at > F.timestamp_millis(F.lit(skipped_until)))
     return rows
@@ -181,11 +201,11 @@ def _as_pattern(file: str) -> str:
     return f"{folder}{slash}{{{name}}}"
 
 
-def _skipped_until(spark: SparkSession, path: str, checkpoint: str, pace: Pace) -> int:
+def _skipped_until(spark: SparkSession, path: str, checkpoint: str, intake: Intake) -> int:
     """The write time up to which files predate the subscription, settled at the first start."""
     record = f"{checkpoint}/subscription.json"
     if storage.exists(spark, record):
         return storage.read_json(spark, record)["skipped_until"]
-    skipped_until = storage.newest_change(spark, path) if pace.start_at == "latest" else 0
+    skipped_until = storage.newest_change(spark, path) if intake.start_at == "latest" else 0
     storage.write_json(spark, record, {"skipped_until": skipped_until})
     return skipped_until

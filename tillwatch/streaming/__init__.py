@@ -1,5 +1,5 @@
 """Structured Streaming jobs.
 
 Every `start_*` function takes locations, returns the running query, and resumes from its
-checkpoint. `tillwatch.sources.topics` describes source locations and `Pace`.
+checkpoint. `tillwatch.sources.topics` describes source locations and `Intake`.
 """

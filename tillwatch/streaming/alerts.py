@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,11 +13,11 @@ from tillwatch.operators.cleaning import valid_payments
 from tillwatch.operators.keyed import lookup
 from tillwatch.operators.messages import parse_transactions
 from tillwatch.operators.signals import above_baseline, spend_baselines, threshold_crossings
-from tillwatch.sources.files import no_rows, read_parquet, write_parquet
 from tillwatch.sources.tables import BatchTable, read_table
-from tillwatch.sources.topics import LIVE, Pace, stream_messages, stream_transactions
+from tillwatch.sources.topics import LIVE, Intake, stream_messages, stream_transactions
 from tillwatch.sources.workspace import materialize
-from tillwatch.streaming.runner import Handover, start_appending, start_batches
+from tillwatch.streaming.runner import start_appending, start_batches
+from tillwatch.streaming.state import OpenRows
 
 EARLY_ALERT = schemas.schema(
     window_start=schemas.TIMESTAMP,
@@ -55,7 +55,7 @@ def start_early_alerts(
     output: str,
     checkpoint: str,
     *,
-    pace: Pace = LIVE,
+    intake: Intake = LIVE,
     threshold: float = SPEND_THRESHOLD,
     window: timedelta = FEATURE_WINDOW,
     lateness: timedelta = ALLOWED_LATENESS,
@@ -66,34 +66,28 @@ def start_early_alerts(
     all of a busy account's through one task, so they are handed on as a table instead. A window
     shrinks to one marker row with its alert, and is forgotten when it closes.
     """
-    alerts, handover = early_alert_table(spark, output), Handover(spark, checkpoint)
-    is_marker = F.col("amount").isNull()
-
-    def is_open(newest: Column) -> Column:
-        return newest.isNull() | (times.shift(F.col("window_start"), window + lateness) > newest)
+    alerts, state = early_alert_table(spark, output), OpenRows(spark, checkpoint, _OPEN_PAYMENT)
+    key, window_end = schemas.WINDOW_KEY, times.shift(F.col("window_start"), window)
 
     def handle(arrived: DataFrame, batch_id: int) -> None:
-        carried = no_rows(spark, _OPEN_PAYMENT)
-        if batch_id:
-            carried = read_parquet(spark, handover.path(batch_id - 1), _OPEN_PAYMENT)
-        known = arrived.where(is_open(_newest_time(carried))).unionByName(carried)
-        markers = carried.where(is_marker)
-        pending = lookup(known, markers, schemas.WINDOW_KEY, "left_anti")
+        carried, mark = state.receive(batch_id)
+        markers = carried.where(F.col("amount").isNull()).select(*key)
+        in_time = arrived.where(~mark.has_closed(window_end))
+        pending = lookup(in_time.unionByName(carried), markers, key, "left_anti")
         alerts.append(threshold_crossings(pending, threshold), batch_id)
 
-        # Markers bear the newest time, so that it outlives the payments that they replace.
-        newest = _newest_time(known)
-        alerted = alerts.read_batch(batch_id).unionByName(markers, allowMissingColumns=True)
-        alerted = alerted.withColumn("event_time", newest).select(*_OPEN_PAYMENT.names)
-        state = lookup(pending, alerted, schemas.WINDOW_KEY, "left_anti").unionByName(alerted)
-        write_parquet(state.where(is_open(newest)), handover.path(batch_id))
+        mark = mark.advanced_by(arrived, lateness)
+        markers = markers.unionByName(alerts.read_batch(batch_id).select(*key))
+        waiting = lookup(pending, markers, key, "left_anti")
+        kept = waiting.unionByName(markers, allowMissingColumns=True)
+        state.leave(batch_id, kept.where(~mark.has_closed(window_end)), mark)
 
     payments = (
-        valid_payments(stream_transactions(spark, source, checkpoint, pace))
+        valid_payments(stream_transactions(spark, source, checkpoint, intake))
         .withColumn("window_start", times.window_start(F.col("event_time"), window))
         .select(*_OPEN_PAYMENT.names)
     )
-    return start_batches(payments, handle, [output], checkpoint, pace)
+    return start_batches(payments, handle, [output], checkpoint, intake)
 
 
 def start_baseline_alerts(
@@ -103,7 +97,7 @@ def start_baseline_alerts(
     output: str,
     checkpoint: str,
     *,
-    pace: Pace = LIVE,
+    intake: Intake = LIVE,
     cutoff: float = 3.0,
 ) -> StreamingQuery:
     """Append an alert for each payment far above its user's amounts in the `history` archive.
@@ -112,11 +106,5 @@ def start_baseline_alerts(
     """
     archive = read_table(spark, history, schemas.TRANSACTION)
     baselines = materialize(spend_baselines(archive), "baselines")
-    payments = parse_transactions(stream_messages(spark, source, checkpoint, pace))
-    return start_appending(above_baseline(payments, baselines, cutoff), output, checkpoint, pace)
-
-
-def _newest_time(rows: DataFrame) -> Column:
-    """The greatest event time as a constant, which is null without rows."""
-    newest = rows.agg(F.unix_micros(F.max("event_time"))).first()[0]
-    return F.timestamp_micros(F.lit(newest).cast("long"))
+    payments = parse_transactions(stream_messages(spark, source, checkpoint, intake))
+    return start_appending(above_baseline(payments, baselines, cutoff), output, checkpoint, intake)

@@ -8,7 +8,7 @@ from tillwatch import schemas
 from tillwatch.defaults import PREDICTION_TOPIC
 from tillwatch.functions.times import utc_day
 from tillwatch.operators.messages import dead_letters, parse_predictions, parse_transactions
-from tillwatch.sources.topics import LIVE, Pace, stream_messages
+from tillwatch.sources.topics import LIVE, Intake, stream_messages
 from tillwatch.streaming.runner import start_appending
 
 ARCHIVED_PAYMENT = schemas.schema(schemas.ENVELOPE, schemas.TRANSACTION, event_day=schemas.DATE)
@@ -24,28 +24,28 @@ ARCHIVED_PREDICTION = schemas.schema(
 
 
 def start_payment_archive(
-    spark: SparkSession, source: str, output: str, checkpoint: str, *, pace: Pace = LIVE
+    spark: SparkSession, source: str, output: str, checkpoint: str, *, intake: Intake = LIVE
 ) -> StreamingQuery:
     """Archive every payment message as a typed row, divided by `event_day`.
 
     Late, resent and unreadable messages are all kept.
     """
-    payments = parse_transactions(stream_messages(spark, source, checkpoint, pace))
+    payments = parse_transactions(stream_messages(spark, source, checkpoint, intake))
     dated = payments.withColumn("event_day", utc_day(F.col("event_time")))
-    return start_appending(dated, output, checkpoint, pace, partition_by=["event_day"])
+    return start_appending(dated, output, checkpoint, intake, partition_by=["event_day"])
 
 
 def start_dead_letter_stream(
-    spark: SparkSession, source: str, output: str, checkpoint: str, *, pace: Pace = LIVE
+    spark: SparkSession, source: str, output: str, checkpoint: str, *, intake: Intake = LIVE
 ) -> StreamingQuery:
     """Keep the messages that other streams drop or miscount, with their bytes and the reason."""
-    letters = dead_letters(stream_messages(spark, source, checkpoint, pace))
-    return start_appending(letters, output, checkpoint, pace)
+    letters = dead_letters(stream_messages(spark, source, checkpoint, intake))
+    return start_appending(letters, output, checkpoint, intake)
 
 
 def start_prediction_archive(
-    spark: SparkSession, source: str, output: str, checkpoint: str, *, pace: Pace = LIVE
+    spark: SparkSession, source: str, output: str, checkpoint: str, *, intake: Intake = LIVE
 ) -> StreamingQuery:
     """Archive every message of the predictions topic as a typed row."""
-    messages = stream_messages(spark, source, checkpoint, pace, PREDICTION_TOPIC)
-    return start_appending(parse_predictions(messages), output, checkpoint, pace)
+    messages = stream_messages(spark, source, checkpoint, intake, PREDICTION_TOPIC)
+    return start_appending(parse_predictions(messages), output, checkpoint, intake)

@@ -9,12 +9,18 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch import schemas
 from tillwatch.defaults import ALLOWED_LATENESS, FEATURE_WINDOW
 from tillwatch.functions import times
-from tillwatch.functions.amounts import average_amount
 from tillwatch.operators import features
 from tillwatch.operators.cleaning import valid_payments
+from tillwatch.operators.feature_store import feature_stats
 from tillwatch.sources.tables import BatchTable, KeyedTable
-from tillwatch.sources.topics import LIVE, Pace, stream_transactions
-from tillwatch.streaming.metrics import MetricsTable, feature_stats, split_tally, with_tally
+from tillwatch.sources.topics import (
+    LIVE,
+    Intake,
+    as_transactions,
+    stream_records,
+    stream_transactions,
+)
+from tillwatch.streaming.metrics import MetricsTable, split_tally, with_tally
 from tillwatch.streaming.runner import start_appending, start_batches
 
 SESSION = schemas.schema(
@@ -48,7 +54,7 @@ def start_feature_stream(
     store: str | BatchTable,
     checkpoint: str,
     *,
-    pace: Pace = LIVE,
+    intake: Intake = LIVE,
     window: timedelta = FEATURE_WINDOW,
     lateness: timedelta = ALLOWED_LATENESS,
     metrics: str | None = None,
@@ -59,11 +65,12 @@ def start_feature_stream(
     Messages for a closed window are dropped. Every micro-batch records how many rows it emitted
     and their mean spend in `metrics`, by default `<checkpoint>/metrics`.
     """
-    transactions = stream_transactions(spark, source, checkpoint, pace)
-    closed = features.window_features(features.with_watermark(transactions, lateness), window)
-    stream = with_tally(closed, transactions) if count_messages else closed
+    records = stream_records(spark, source, checkpoint, intake)
+    timed = features.with_watermark(as_transactions(records, intake), lateness)
+    closed = features.window_features(timed, window)
+    stream = with_tally(closed, records) if count_messages else closed
     sink = _FeatureSink(spark, store, metrics or f"{checkpoint}/metrics")
-    return start_batches(stream, sink, sink.outputs, checkpoint, pace)
+    return start_batches(stream, sink, sink.outputs, checkpoint, intake)
 
 
 def start_deduplicated_feature_stream(
@@ -72,7 +79,7 @@ def start_deduplicated_feature_stream(
     store: str,
     checkpoint: str,
     *,
-    pace: Pace = LIVE,
+    intake: Intake = LIVE,
     window: timedelta = FEATURE_WINDOW,
     lateness: timedelta = ALLOWED_LATENESS,
     metrics: str | None = None,
@@ -81,12 +88,12 @@ def start_deduplicated_feature_stream(
 
     A payment is remembered, across restarts too, until its window closes.
     """
-    payments = valid_payments(stream_transactions(spark, source, checkpoint, pace))
+    payments = valid_payments(stream_transactions(spark, source, checkpoint, intake))
     copies = features.payment_copies(features.with_watermark(payments, lateness), window)
     sink = _FeatureSink(spark, store, metrics or f"{checkpoint}/metrics")
     # A window's payments all leave the state in the same batch, so summing them needs no state.
     return start_batches(
-        copies, sink, sink.outputs, checkpoint, pace, prepare=features.features_without_resends
+        copies, sink, sink.outputs, checkpoint, intake, prepare=features.features_without_resends
     )
 
 
@@ -96,14 +103,14 @@ def start_session_stream(
     output: str,
     checkpoint: str,
     *,
-    pace: Pace = LIVE,
+    intake: Intake = LIVE,
     gap: timedelta = features.SESSION_GAP,
     lateness: timedelta = ALLOWED_LATENESS,
 ) -> StreamingQuery:
     """Append the features of each burst of a user's valid payments once the burst is over."""
-    payments = valid_payments(stream_transactions(spark, source, checkpoint, pace))
+    payments = valid_payments(stream_transactions(spark, source, checkpoint, intake))
     sessions = features.session_features(features.with_watermark(payments, lateness), gap)
-    return start_appending(sessions, output, checkpoint, pace)
+    return start_appending(sessions, output, checkpoint, intake)
 
 
 def start_revising_feature_stream(
@@ -112,7 +119,7 @@ def start_revising_feature_stream(
     store: str,
     checkpoint: str,
     *,
-    pace: Pace = LIVE,
+    intake: Intake = LIVE,
     window: timedelta = FEATURE_WINDOW,
 ) -> StreamingQuery:
     """Keep a feature store that loses no late payment, by revising the windows it belongs to.
@@ -121,29 +128,22 @@ def start_revising_feature_stream(
     the windows it changes. `deliveries` counts the micro-batches that added to a window.
     """
     table = revised_feature_store(spark, store)
-    sums = ("total_spend", "transaction_count", "known_amounts", "deliveries")
+    measures = features.merged_measures()
+    measures |= {"window_end": F.max("window_end"), "deliveries": F.sum("deliveries")}
 
     def additions(batch: DataFrame) -> DataFrame:
         totals = batch.groupBy(times.time_window(F.col("event_time"), window), "user_id").agg(
-            F.sum("amount").alias("total_spend"),
-            F.count("*").alias("transaction_count"),
-            F.count("amount").alias("known_amounts"),
-            F.lit(1).alias("deliveries"),
+            *features.additive_measures(), F.lit(1).alias("deliveries")
         )
         day = times.utc_day(F.col("window_start"))
         return features.flatten_window(totals).withColumn("window_day", day)
 
     def revise(added: DataFrame, batch_id: int) -> None:
-        if added.isEmpty():
-            return
-        measures = {name: F.sum(name) for name in sums} | {
-            "window_end": F.max("window_end"),
-            "avg_amount": average_amount(F.sum("total_spend"), F.sum("known_amounts")),
-        }
-        table.upsert(table.combined_with(added, measures), batch_id)
+        if not added.isEmpty():
+            table.upsert(table.combined_with(added, measures), batch_id)
 
-    transactions = stream_transactions(spark, source, checkpoint, pace)
-    return start_batches(transactions, revise, [store], checkpoint, pace, prepare=additions)
+    transactions = stream_transactions(spark, source, checkpoint, intake)
+    return start_batches(transactions, revise, [store], checkpoint, intake, prepare=additions)
 
 
 class _FeatureSink:
@@ -157,6 +157,12 @@ class _FeatureSink:
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         closed, tally = split_tally(rows)
         stats = feature_stats(closed).first()
-        if stats.records_ingested:
+        if stats.row_count:
             self.store.append(closed, batch_id)
-        self.metrics.record(batch_id, **tally, **stats.asDict())
+        self.metrics.record(
+            batch_id,
+            **tally,
+            records_ingested=stats.row_count,
+            avg_total_spend=stats.avg_total_spend,
+            avg_total_spend_weight=stats.known_totals,
+        )

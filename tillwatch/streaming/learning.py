@@ -13,8 +13,9 @@ from tillwatch.models.scoring import LogisticModel
 from tillwatch.models.store import load_model, publish_model
 from tillwatch.operators.labels import reviewed_windows
 from tillwatch.sources.tables import read_table
-from tillwatch.sources.topics import CATCH_UP, Pace, stream_files
-from tillwatch.streaming.runner import Handover, start_batches
+from tillwatch.sources.topics import CATCH_UP, Intake, stream_files
+from tillwatch.streaming.runner import cached, start_batches
+from tillwatch.streaming.state import Handover
 
 
 def start_model_updates(
@@ -25,7 +26,7 @@ def start_model_updates(
     registry: str,
     checkpoint: str,
     *,
-    pace: Pace = CATCH_UP,
+    intake: Intake = CATCH_UP,
     half_life: int = 100_000,
 ) -> StreamingQuery:
     """Learn from review files as they arrive, publishing a new model version per micro-batch.
@@ -45,19 +46,17 @@ def start_model_updates(
         version, belief = initial.version, newton.Belief.loosely_in(initial)
         if earlier := handover.receive(batch_id):
             version, belief = earlier["version"], newton.Belief(**earlier["belief"])
-        examples = reviewed_windows(_windows_around(verdicts, store), verdicts).persist()
-        try:
+        with cached(reviewed_windows(_windows_around(verdicts, store), verdicts)) as examples:
             updated = newton.update(belief, examples, half_life)
-        finally:
-            examples.unpersist()
         if updated.examples > belief.examples:
             version += 1
             learnt = dataclasses.replace(updated.model(version), cutoff=initial.cutoff)
             publish_model(spark, learnt, registry)
         handover.leave(batch_id, {"version": version, "belief": dataclasses.asdict(updated)})
 
-    stream = stream_files(spark, reviews, "parquet", schemas.REVIEW, checkpoint, pace)
-    query = start_batches(stream, learn, [] if registry == model else [registry], checkpoint, pace)
+    stream = stream_files(spark, reviews, "parquet", schemas.REVIEW, checkpoint, intake)
+    must_start_empty = [] if registry == model else [registry]
+    query = start_batches(stream, learn, must_start_empty, checkpoint, intake)
     publish_model(spark, initial, registry)
     return query
 

@@ -8,14 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
-from tillwatch.functions.fraud import is_flagged
 from tillwatch.operators.keyed import named
 from tillwatch.sources import storage
 from tillwatch.sources.files import no_rows
 
 log = logging.getLogger(__name__)
 
-# The stage that each metric belongs to.
+# The stage that each metric belongs to. `records_ingested` counts emitted rows, not messages.
 STAGES = {
     "messages_read": "ingestion",
     "records_ingested": "ingestion",
@@ -78,22 +77,6 @@ class MetricsTable:
         return grouped.agg(total.alias("metric_value"))
 
 
-def feature_stats(features: DataFrame) -> DataFrame:
-    """One row: `records_ingested` counts feature rows, and their mean spend is 0.0 without any."""
-    return features.agg(
-        F.count("*").alias("records_ingested"),
-        F.coalesce(F.avg("total_spend"), F.lit(0.0)).alias("avg_total_spend"),
-        F.count("total_spend").alias("avg_total_spend_weight"),
-    )
-
-
-def prediction_stats(scored: DataFrame) -> DataFrame:
-    """One row: `records_ingested` counts scored windows, `frauds_detected` the flagged ones."""
-    return scored.agg(
-        F.count("*").alias("records_ingested"), F.count_if(is_flagged()).alias("frauds_detected")
-    )
-
-
 def with_tally(results: DataFrame, messages: DataFrame) -> DataFrame:
     """Add an empty row per input message, so that a micro-batch knows how many it has read.
 

@@ -17,8 +17,9 @@ from tillwatch.operators.keyed import lookup
 from tillwatch.operators.messages import parse_predictions
 from tillwatch.sources.files import literal_rows
 from tillwatch.sources.tables import KeyedTable, VersionedTable
-from tillwatch.sources.topics import LIVE, Pace, stream_messages, stream_transactions
-from tillwatch.streaming.runner import Handover, start_batches
+from tillwatch.sources.topics import LIVE, Intake, stream_messages, stream_transactions
+from tillwatch.streaming.runner import start_batches
+from tillwatch.streaming.state import Handover
 
 RUNNING_SPEND = schemas.schema(schemas.USER_SPEND, last_event_time=schemas.TIMESTAMP)
 
@@ -56,7 +57,7 @@ def heavy_user_table(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def start_running_spend(
-    spark: SparkSession, source: str, output: str, checkpoint: str, *, pace: Pace = LIVE
+    spark: SparkSession, source: str, output: str, checkpoint: str, *, intake: Intake = LIVE
 ) -> StreamingQuery:
     """Keep each user's total of finite amounts above zero, upserting the users that change."""
     table = running_spend_table(spark, output)
@@ -66,7 +67,7 @@ def start_running_spend(
             table.upsert(changed, batch_id)
 
     totals = (
-        stream_transactions(spark, source, checkpoint, pace)
+        stream_transactions(spark, source, checkpoint, intake)
         .where(is_spend(F.col("amount")))
         .groupBy("user_id")
         .agg(
@@ -75,11 +76,11 @@ def start_running_spend(
             F.max("event_time").alias("last_event_time"),
         )
     )
-    return start_batches(totals, upsert, [output], checkpoint, pace, mode="update")
+    return start_batches(totals, upsert, [output], checkpoint, intake, mode="update")
 
 
 def start_fraud_dashboard(
-    spark: SparkSession, source: str, output: str, checkpoint: str, *, pace: Pace = LIVE
+    spark: SparkSession, source: str, output: str, checkpoint: str, *, intake: Intake = LIVE
 ) -> StreamingQuery:
     """Keep hourly prediction counts, fraud rate, flagged spend and exact flagged users current.
 
@@ -116,9 +117,9 @@ def start_fraud_dashboard(
         dashboard.upsert(hours.withColumn("fraud_rate", rate), batch_id)
         counted.upsert(newly_flagged, batch_id)
 
-    messages = stream_messages(spark, source, checkpoint, pace, PREDICTION_TOPIC)
-    predictions = parse_predictions(messages).where(F.col("prediction").isNotNull())
-    return start_batches(predictions, update, [output], checkpoint, pace, prepare=per_flagged_user)
+    messages = stream_messages(spark, source, checkpoint, intake, PREDICTION_TOPIC)
+    verdicts = parse_predictions(messages).where(F.col("prediction").isNotNull())
+    return start_batches(verdicts, update, [output], checkpoint, intake, prepare=per_flagged_user)
 
 
 def start_heavy_user_stream(
@@ -127,7 +128,7 @@ def start_heavy_user_stream(
     output: str,
     checkpoint: str,
     *,
-    pace: Pace = LIVE,
+    intake: Intake = LIVE,
     share: float = 0.001,
 ) -> StreamingQuery:
     """Keep a table of the accounts that dominate the stream, using about `1 / share` counters.
@@ -141,11 +142,12 @@ def start_heavy_user_stream(
         return batch.groupBy("user_id").count()
 
     def update(counts: DataFrame, batch_id: int) -> None:
-        earlier = HeavyUsers(**handover.receive(batch_id) or {"capacity": math.ceil(1 / share)})
+        left = handover.receive(batch_id)
+        earlier = HeavyUsers(**left) if left else HeavyUsers(capacity=math.ceil(1 / share))
         summary = earlier.merged_with(counts)
         handover.leave(batch_id, dataclasses.asdict(summary))
         rows = [(user, count, summary.total) for user, count in summary.at_least(share).items()]
-        table.publish(literal_rows(spark, rows, HEAVY_USER))
+        table.publish(literal_rows(spark, rows, HEAVY_USER), version=batch_id)
 
-    senders = stream_transactions(spark, source, checkpoint, pace).select("user_id").dropna()
-    return start_batches(senders, update, [output], checkpoint, pace, prepare=per_user)
+    senders = stream_transactions(spark, source, checkpoint, intake).select("user_id").dropna()
+    return start_batches(senders, update, [output], checkpoint, intake, prepare=per_user)

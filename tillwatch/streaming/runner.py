@@ -4,8 +4,6 @@ import contextlib
 import logging
 import threading
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,7 +12,7 @@ from tillwatch.errors import UnsafeOutputError
 from tillwatch.functions.times import interval
 from tillwatch.session import set_where_unset
 from tillwatch.sources import storage
-from tillwatch.sources.topics import KAFKA, Pace
+from tillwatch.sources.topics import KAFKA, Intake
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +45,7 @@ def start_batches(
     handle: Callable[[DataFrame, int], None],
     outputs: Sequence[str | None],
     checkpoint: str,
-    pace: Pace,
+    intake: Intake,
     *,
     prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     mode: str = "append",
@@ -60,25 +58,36 @@ def start_batches(
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare(batch).persist()
         try:
-            handle(rows, batch_id)
+            with cached(prepare(batch)) as rows:
+                handle(rows, batch_id)
         except Exception:
             log.exception("Micro-batch %d of the stream at %s failed.", batch_id, checkpoint)
             raise
-        finally:
-            rows.unpersist()
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(process)
-    return _start(stream.sparkSession, writer, outputs, checkpoint, pace)
+    return _start(stream.sparkSession, writer, outputs, checkpoint, intake)
 
 
 def start_appending(
-    stream: DataFrame, output: str, checkpoint: str, pace: Pace, partition_by: Sequence[str] = ()
+    stream: DataFrame,
+    output: str,
+    checkpoint: str,
+    intake: Intake,
+    partition_by: Sequence[str] = (),
 ) -> StreamingQuery:
     """Append every row to a Parquet table exactly once, through Spark's own file sink."""
     writer = stream.writeStream.format("parquet").option("path", output).partitionBy(*partition_by)
-    return _start(stream.sparkSession, writer, [output], checkpoint, pace)
+    return _start(stream.sparkSession, writer, [output], checkpoint, intake)
+
+
+@contextlib.contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows for the length of a block. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 @contextlib.contextmanager
@@ -98,45 +107,25 @@ def await_all(*queries: StreamingQuery) -> None:
             waiting = [query for query in waiting if not query.awaitTermination(timeout=1)]
 
 
-@dataclass(frozen=True)
-class Handover:
-    """Where each micro-batch leaves state for the next, inside the stream's checkpoint.
-
-    A batch reads only what the batch before it left, so a retry starts from the same state.
-    """
-
-    spark: SparkSession
-    checkpoint: str
-
-    def path(self, batch_id: int) -> str:
-        """The place for the state after this batch, be it a table or a document."""
-        return f"{self.checkpoint}/handover/{batch_id}"
-
-    def receive(self, batch_id: int) -> Any:
-        """The document that the previous batch left; None for the first batch."""
-        return storage.read_json(self.spark, self.path(batch_id - 1)) if batch_id else None
-
-    def leave(self, batch_id: int, document: Any) -> None:
-        """Store a small document for the next batch."""
-        storage.write_json(self.spark, self.path(batch_id), document)
-
-
 def _start(
     spark: SparkSession,
     writer: DataStreamWriter,
     outputs: Sequence[str | None],
     checkpoint: str,
-    pace: Pace,
+    intake: Intake,
 ) -> StreamingQuery:
     _require_matching_checkpoint(spark, checkpoint, outputs)
-    trigger = {"availableNow": True} if pace.drain else {"processingTime": interval(pace.interval)}
+    if intake.drain:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=interval(intake.interval))
     is_mounted = storage.qualified(spark, checkpoint).startswith("file:")
     settings = STREAM_SETTINGS | (MOUNTED_FOLDER_SETTINGS if is_mounted else {})
     # A query copies the session's settings as it starts, so they need not outlast this call.
     with _settings_lock:
         borrowed = set_where_unset(spark, settings)
         try:
-            return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+            return writer.option("checkpointLocation", checkpoint).start()
         finally:
             for name in borrowed:
                 spark.conf.unset(name)

@@ -1,7 +1,6 @@
 """Streams that apply a saved fraud model to windows of payments as they close."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import functools
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,16 +9,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch import schemas
 from tillwatch.defaults import ALLOWED_LATENESS, FEATURE_WINDOW, PREDICTION_TOPIC, SCORING_WINDOW
+from tillwatch.errors import TillwatchError
 from tillwatch.functions.fraud import has_usable_features, is_flagged
-from tillwatch.functions.times import time_window
-from tillwatch.models.scoring import FraudModel, score
+from tillwatch.functions.times import shift, time_window
+from tillwatch.models.scoring import score
 from tillwatch.models.store import load_model
 from tillwatch.operators import features
-from tillwatch.operators.messages import encode_json, parse_transactions, project_predictions
+from tillwatch.operators.messages import encode_json, project_predictions
+from tillwatch.operators.predictions import prediction_stats
 from tillwatch.sources.tables import BatchTable
-from tillwatch.sources.topics import LIVE, Pace, open_topic, stream_messages, stream_transactions
-from tillwatch.streaming.metrics import MetricsTable, prediction_stats, split_tally, with_tally
-from tillwatch.streaming.runner import start_appending, start_batches
+from tillwatch.sources.topics import (
+    LIVE,
+    Intake,
+    as_transactions,
+    open_topic,
+    stream_messages,
+    stream_records,
+    stream_transactions,
+)
+from tillwatch.streaming.metrics import MetricsTable, split_tally, with_tally
+from tillwatch.streaming.runner import cached, start_appending, start_batches
+from tillwatch.streaming.state import OpenRows
 
 FLAGGED_PAYMENT = schemas.schema(
     schemas.POSITION,
@@ -28,6 +38,13 @@ FLAGGED_PAYMENT = schemas.schema(
     fraud_probability=schemas.DOUBLE,
 )
 
+_PANE = schemas.schema(
+    schemas.USER_SPEND,
+    known_amounts=schemas.LONG,
+    pane_start=schemas.TIMESTAMP,
+    event_time=schemas.TIMESTAMP,
+)
+
 
 def score_table(spark: SparkSession, path: str) -> BatchTable:
     """The scored windows that a scoring stream keeps, with their bounds and model versions."""
@@ -41,7 +58,7 @@ def start_scoring_stream(
     output: str,
     checkpoint: str,
     *,
-    pace: Pace = LIVE,
+    intake: Intake = LIVE,
     window: timedelta = SCORING_WINDOW,
     lateness: timedelta = ALLOWED_LATENESS,
     scores: str | None = None,
@@ -56,16 +73,19 @@ def start_scoring_stream(
     does. Windows without a finite total are counted in `metrics` and skipped.
     """
     loaded = load_model(spark, model)
-    transactions = stream_transactions(spark, source, checkpoint, pace)
-    closed = features.scoring_features(features.with_watermark(transactions, lateness), window)
-    sink = _PredictionSink(
-        current_model=lambda: load_model(spark, model) if follow_model else loaded,
-        topic=output,
-        scores=score_table(spark, scores) if scores else None,
-        metrics=MetricsTable(spark, metrics or f"{checkpoint}/metrics"),
-    )
-    stream = with_tally(closed, transactions) if count_messages else closed
-    return start_batches(stream, sink, [output, scores, metrics], checkpoint, pace)
+    sink = _PredictionSink(spark, output, scores, metrics or f"{checkpoint}/metrics")
+
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        windows, figures = split_tally(rows)
+        figures["windows_unscored"] = windows.where(~has_usable_features()).count()
+        current = load_model(spark, model) if follow_model else loaded
+        sink.emit(score(windows, current), batch_id, **figures)
+
+    records = stream_records(spark, source, checkpoint, intake)
+    timed = features.with_watermark(as_transactions(records, intake), lateness)
+    closed = features.scoring_features(timed, window)
+    stream = with_tally(closed, records) if count_messages else closed
+    return start_batches(stream, handle, sink.outputs, checkpoint, intake)
 
 
 def start_sliding_scoring_stream(
@@ -75,7 +95,7 @@ def start_sliding_scoring_stream(
     output: str,
     checkpoint: str,
     *,
-    pace: Pace = LIVE,
+    intake: Intake = LIVE,
     window: timedelta = FEATURE_WINDOW,
     slide: timedelta = SCORING_WINDOW,
     lateness: timedelta = ALLOWED_LATENESS,
@@ -85,19 +105,31 @@ def start_sliding_scoring_stream(
     """Every `slide`, score each user's last `window`, and publish the windows that are flagged.
 
     The model thus sees the same features that it was trained on. Since the windows overlap,
-    their messages include `window_start` and `window_end`.
+    their messages include `window_start` and `window_end`. Spark's own sliding window would hold
+    every payment in ten windows' state; this keeps one total per `slide` and builds the windows
+    only as they close.
     """
-    loaded = load_model(spark, model)
-    timed = features.with_watermark(stream_transactions(spark, source, checkpoint, pace), lateness)
-    sink = _PredictionSink(
-        current_model=lambda: loaded,
-        topic=output,
-        scores=score_table(spark, scores) if scores else None,
-        metrics=MetricsTable(spark, metrics or f"{checkpoint}/metrics"),
-        flagged_only=True,
-    )
-    closed = features.window_features(timed, window, slide)
-    return start_batches(closed, sink, [output, scores, metrics], checkpoint, pace)
+    if window % slide:
+        raise TillwatchError("The window must be a multiple of the slide.")
+    loaded, state = load_model(spark, model), OpenRows(spark, checkpoint, _PANE)
+    metrics = metrics or f"{checkpoint}/metrics"
+    sink = _PredictionSink(spark, output, scores, metrics, keep_window=True)
+    window_end, last_window_end = F.col("window_end"), shift(F.col("pane_start"), window)
+
+    def handle(arrived: DataFrame, batch_id: int) -> None:
+        carried, earlier = state.receive(batch_id)
+        panes, mark = arrived.unionByName(carried), earlier.advanced_by(arrived, lateness)
+        closing = features.sliding_features(panes, window, slide).where(
+            mark.has_closed(window_end) & ~earlier.has_closed(window_end)
+        )
+        with cached(score(closing, loaded).where(is_flagged())) as flagged:
+            sink.emit(flagged, batch_id)
+        state.leave(batch_id, panes.where(~mark.has_closed(last_window_end)), mark)
+
+    payments = stream_transactions(spark, source, checkpoint, intake)
+    to_panes = functools.partial(features.pane_totals, slide=slide)
+    needed = payments.select("user_id", "amount", "event_time")
+    return start_batches(needed, handle, sink.outputs, checkpoint, intake, prepare=to_panes)
 
 
 def start_flagged_payment_stream(
@@ -107,7 +139,7 @@ def start_flagged_payment_stream(
     output: str,
     checkpoint: str,
     *,
-    pace: Pace = LIVE,
+    intake: Intake = LIVE,
     window: timedelta = SCORING_WINDOW,
     lateness: timedelta = ALLOWED_LATENESS,
     salts: int = 16,
@@ -118,8 +150,8 @@ def start_flagged_payment_stream(
     over `salts` keys, so that a busy account does not fill one task; keep that number for the
     life of a checkpoint.
     """
-    messages = stream_messages(spark, source, checkpoint, pace)
-    payments = features.with_watermark(parse_transactions(messages), lateness)
+    messages = stream_messages(spark, source, checkpoint, intake)
+    payments = features.with_watermark(as_transactions(messages, intake), lateness)
     flagged = (
         score(features.scoring_windows(payments, window), load_model(spark, model))
         .where(is_flagged())
@@ -149,32 +181,33 @@ def start_flagged_payment_stream(
         .withColumn("window_start", F.col("window.start"))
         .select(*FLAGGED_PAYMENT.names)
     )
-    return start_appending(traced, output, checkpoint, pace)
+    return start_appending(traced, output, checkpoint, intake)
 
 
-@dataclass(frozen=True)
 class _PredictionSink:
-    """Scores a micro-batch of closed windows, publishes it and records its metrics."""
-
-    current_model: Callable[[], FraudModel]
-    topic: str
-    scores: BatchTable | None
-    metrics: MetricsTable
-    flagged_only: bool = False
-
-    def __call__(self, rows: DataFrame, batch_id: int) -> None:
-        closed, tally = split_tally(rows)
-        unscored = closed.where(~has_usable_features()).count()
-        scored = score(closed, self.current_model())
-        if self.flagged_only:
-            scored = scored.where(is_flagged())
+    """Publishes a micro-batch of scored windows, if it has any, and always records its metrics."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        topic: str,
+        scores: str | None,
+        metrics: str,
+        keep_window: bool = False,
+    ):
+        self.topic = open_topic(topic, PREDICTION_TOPIC)
+        self.scores = score_table(spark, scores) if scores else None
+        self.metrics = MetricsTable(spark, metrics)
+        self.keep_window = keep_window
+        self.outputs = [topic, scores, metrics]
+
+    def emit(self, scored: DataFrame, batch_id: int, **figures: int) -> None:
         if self.scores and self.scores.has_batch(batch_id):
             # A retry repeats the stored verdicts, even if the model has changed since.
             scored = self.scores.read_batch(batch_id)
-        stats = prediction_stats(scored).first()
-        if stats.records_ingested:
+        count, frauds = prediction_stats(scored).first()
+        if count:
             if self.scores:
                 self.scores.append(scored, batch_id)
-            messages = encode_json(project_predictions(scored, keep_window=self.flagged_only))
-            open_topic(self.topic, PREDICTION_TOPIC).publish(messages, batch_id)
-        self.metrics.record(batch_id, **tally, **stats.asDict(), windows_unscored=unscored)
+            self.topic.publish(encode_json(project_predictions(scored, self.keep_window)), batch_id)
+        self.metrics.record(batch_id, **figures, records_ingested=count, frauds_detected=frauds)
