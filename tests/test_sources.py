@@ -107,11 +107,12 @@ def test_upserts_behave_like_a_dictionary_through_merges_and_retries(spark, tmp_
         table.upsert(frame(spark, changes.items(), COUNT), batch_id)
         table.upsert(failing(spark), batch_id)
         expected |= changes
-    assert_rows(table.read(), expected.items())
+    assert_rows(tables.read_table(spark, table.path), expected.items())
     assert table.batch_ids() == batch_ids
     read = {Path(file).parent.name for file in table.read().inputFiles()}
     superseded = {Path(folder).name for folder in table.superseded_folders()}
-    assert len(read) <= 4 and superseded == {folder.name for folder in tmp_path.iterdir()} - read
+    assert len(read) <= 4
+    assert superseded == {folder.name for folder in tmp_path.glob("batches=*")} - read
 
 
 def test_a_folder_topic_numbers_its_messages_and_publishes_a_batch_once(spark, tmp_path):

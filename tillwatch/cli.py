@@ -28,6 +28,7 @@ from tillwatch.jobs import (
 from tillwatch.session import build_session
 from tillwatch.sources import storage
 from tillwatch.sources.files import replace_table
+from tillwatch.sources.tables import read_table
 from tillwatch.sources.topics import Intake
 from tillwatch.streaming import alerts, features, learning, monitoring
 from tillwatch.streaming import archive as archive_streams
@@ -50,6 +51,13 @@ def run_query(spark: SparkSession, name: str, data: str, output: str | None = No
     return replace_table(queries[name](spark, data), output)
 
 
+def show_table(spark: SparkSession, table: str) -> DataFrame:
+    """Show the schema and the first rows of any table that a job or a stream keeps."""
+    rows = read_table(spark, table)
+    rows.printSchema()
+    return rows
+
+
 COMMANDS: dict[str, Callable] = {
     "user-spend": spend.total_user_spend,
     "spend-report": spend.write_spend_report,
@@ -95,6 +103,8 @@ COMMANDS: dict[str, Callable] = {
     "stream-user-spend": monitoring.start_running_spend,
     "stream-dashboard": monitoring.start_fraud_dashboard,
     "stream-heavy-users": monitoring.start_heavy_user_stream,
+    "show-table": show_table,
+    "show-predictions": scoring.read_predictions,
     "query": run_query,
 }
 

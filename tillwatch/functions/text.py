@@ -1,8 +1,10 @@
 """Decoding, parsing and normalising text."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from tillwatch.functions.times import WIRE_TIME_FORMAT
 
@@ -31,6 +33,11 @@ def json_object(*fields: Column | str) -> Column:
     return F.to_json(F.struct(*fields), options)
 
 
+def constant(values: list, kind: ArrayType) -> Column:
+    """Nested Python lists and dictionaries as one typed constant, sent to the JVM as JSON."""
+    return F.from_json(F.lit(json.dumps(values, default=str)), kind, {"mode": "FAILFAST"})
+
+
 def normalized_name(text: Column) -> Column:
     """A device or place name without padding spaces and in lower case; null if nothing is left."""
     return F.lower(F.nullif(F.trim(text), F.lit("")))

@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
-from tillwatch.defaults import SCORING_WINDOW
+from tillwatch.defaults import PREDICTION_TOPIC, SCORING_WINDOW
 from tillwatch.functions.fraud import has_usable_features
 from tillwatch.jobs.figures import record_figures
 from tillwatch.models.scoring import score
 from tillwatch.models.store import load_model
 from tillwatch.operators.features import scoring_features
+from tillwatch.operators.messages import parse_predictions
 from tillwatch.sources import storage
 from tillwatch.sources.files import replace_table
 from tillwatch.sources.tables import read_table
+from tillwatch.sources.topics import open_topic
 
 
 def score_archive(
@@ -32,6 +34,11 @@ def score_store(spark: SparkSession, store: str, model: str, output: str) -> Dat
     return _write_scores(read_table(spark, store, schemas.FEATURE_ROW), model, output)
 
 
+def read_predictions(spark: SparkSession, topic: str) -> DataFrame:
+    """Show the predictions that a topic holds, from its beginning."""
+    return parse_predictions(open_topic(topic, PREDICTION_TOPIC).read(spark).select("value"))
+
+
 def _write_scores(features: DataFrame, model: str, output: str) -> DataFrame:
     """Write the scores, counting in the same pass the windows that cannot be scored."""
     spark, counts = features.sparkSession, Observation()

@@ -7,6 +7,7 @@ one aggregation that serves all models at once and returns a few numbers for eac
 
 import dataclasses
 import math
+from collections import defaultdict
 from collections.abc import Collection, Hashable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -17,16 +18,16 @@ from pyspark.sql.types import ArrayType
 
 from tillwatch import schemas
 from tillwatch.functions.fraud import log_loss, sigmoid
+from tillwatch.functions.text import constant
 from tillwatch.models.scoring import LogisticModel
 from tillwatch.schemas import FEATURES
-from tillwatch.sources.files import literal_rows
 
 # In a model trained elsewhere, the effect of this much of each feature is at first trusted to
 # within one unit of log-odds.
 TYPICAL_SPREADS = {"total_spend": 10_000.0, "transaction_count": 5.0, "avg_amount": 2_000.0}
 
 _VECTOR = ArrayType(schemas.DOUBLE)
-_TRIAL = schemas.schema(centres=_VECTOR, scales=_VECTOR, coefficients=_VECTOR)
+_TRIAL = schemas.schema(problem=schemas.INT, centres=_VECTOR, scales=_VECTOR, coefficients=_VECTOR)
 
 _MAX_PASSES = 100
 
@@ -153,14 +154,15 @@ def _per_problem(
     trials: Mapping[int, Belief | None],
 ) -> DataFrame:
     """The examples once for each `problem` that selects them, beside that problem's trial."""
-    rows = [
-        (value, number, *(getattr(trial, name, None) for name in _TRIAL.names))
-        for number, trial in trials.items()
-        for value in selections[number]
-    ]
-    key = schemas.schema(**{part: examples.schema[part].dataType}, problem=schemas.INT)
-    problems = literal_rows(examples.sparkSession, rows, schemas.schema(key, _TRIAL))
-    return examples.join(problems, part)
+    wanted_by = defaultdict(list)
+    for number, trial in trials.items():
+        fields = {name: getattr(trial, name, None) for name in _TRIAL.names}
+        for value in selections[number]:
+            wanted_by[value].append(fields | {"problem": number})
+    entries = [{"part": value, "trials": wanted} for value, wanted in wanted_by.items()]
+    entry = schemas.schema(part=examples.schema[part].dataType, trials=ArrayType(_TRIAL))
+    by_part = F.map_from_entries(constant(entries, ArrayType(entry)))
+    return examples.select("label", *FEATURES, F.inline(F.try_element_at(by_part, part)))
 
 
 def _derivatives(trials: DataFrame) -> list[Row]:

@@ -17,6 +17,7 @@ from tillwatch.functions.fraud import log_loss, sigmoid
 from tillwatch.models.newton import fit_many
 from tillwatch.models.scoring import LogisticModel
 from tillwatch.models.training import DEFAULT_STRENGTH
+from tillwatch.operators.keyed import days_in
 from tillwatch.sources.files import literal_rows
 
 CANDIDATE_STRENGTHS = (0.001, 0.01, 0.1, 1.0)
@@ -65,7 +66,7 @@ def backtest(
     dated = examples.withColumn("window_day", times.utc_day(F.col("window_start")))
     problems = {
         day: ([day - timedelta(days=back + 1) for back in range(history_days)], strength)
-        for day in dated.agg(F.collect_set("window_day")).first()[0]
+        for day in days_in(dated, "window_day")
     }
     fits = fit_many(dated, "window_day", problems)
     models = {(day, fit.examples): fit.model() for day, fit in fits.items()}

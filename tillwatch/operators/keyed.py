@@ -3,6 +3,7 @@
 import functools
 import operator
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -13,6 +14,11 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def days_in(rows: DataFrame, column: str) -> list[date]:
+    """The different dates in a column, in order. The calendar bounds how many there can be."""
+    return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
+
+
 def greatest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Column
 ) -> DataFrame:

@@ -9,14 +9,13 @@ from tillwatch import schemas
 from tillwatch.functions.times import utc_day, window_start
 from tillwatch.jobs import end_to_end
 from tillwatch.jobs.replay import Deliveries, feed_in_turns
-from tillwatch.jobs.scoring import score_archive, score_store
+from tillwatch.jobs.scoring import read_predictions, score_archive, score_store
 from tillwatch.jobs.training import rows_if_trainable
 from tillwatch.models.store import load_versions, save_model
-from tillwatch.operators.messages import parse_predictions
 from tillwatch.plans import shared_sql as sql
 from tillwatch.sources.dataset import load, table_path
 from tillwatch.sources.files import read_parquet
-from tillwatch.sources.topics import ARCHIVE, BACKLOG, CATCH_UP, RECORDING, open_topic
+from tillwatch.sources.topics import ARCHIVE, BACKLOG, CATCH_UP, RECORDING
 from tillwatch.sources.workspace import as_text_files, new_folder
 from tillwatch.streaming import scoring as streams
 from tillwatch.streaming.learning import start_model_updates
@@ -190,7 +189,7 @@ def job_live_topics(spark: SparkSession, data_dir: str) -> DataFrame:
         topic.deliver("all")
         for query in queries:
             query.processAllAvailable()
-    return parse_predictions(open_topic(f"{run}/predictions").read(spark).select("value"))
+    return read_predictions(spark, f"{run}/predictions")
 
 
 JOB_LIVE_TOPICS_SQL = f"SELECT * EXCLUDE (window_start) FROM ({JOB_SCORING_STREAM_SQL})"

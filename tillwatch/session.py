@@ -8,6 +8,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Noting the Python line behind every column expression slows down each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Room for the generated code of all the plans that a micro-batch repeats.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 SQL_SETTINGS = {

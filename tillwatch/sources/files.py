@@ -1,6 +1,5 @@
 """Reading and writing Parquet, JSON Lines and CSV files."""
 
-import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tillwatch.errors import MissingInputError
-from tillwatch.functions.text import json_fields
+from tillwatch.functions.text import constant, json_fields
 from tillwatch.sources import storage
 
 # RFC 4180 quoting, with white space kept so that padded ids survive.
@@ -87,9 +86,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A handful of Python rows as a constant in the plan, which needs no Python workers."""
-    text = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows], default=str)
-    parsed = F.from_json(F.lit(text), ArrayType(schema), {"mode": "FAILFAST"})
-    return spark.range(0, 1, numPartitions=1).select(F.inline(parsed))
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.range(0, 1, numPartitions=1).select(F.inline(constant(records, ArrayType(schema))))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -14,18 +14,23 @@ from pyspark.sql.types import StructType
 
 from tillwatch import schemas
 from tillwatch.errors import MissingInputError, UnsafeOutputError
-from tillwatch.operators.keyed import greatest_per_key, lookup, named
+from tillwatch.operators.keyed import days_in, greatest_per_key, lookup, named
 from tillwatch.sources import storage
 from tillwatch.sources.files import no_rows, read_parquet, write_parquet
 
 # A keyed table merges its newest folders once a reader would have to open this many.
 MAX_LIVE_FOLDERS = 16
 
+_KEYED_LAYOUT = "_layout.json"
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Plain Parquet, a batch table, or the current version of a versioned table."""
+    """The current rows of plain Parquet, or of a table in any of these layouts."""
     if storage.exists(spark, f"{path}/table_version=*"):
         return VersionedTable(spark, path, schema).read()
+    if storage.exists(spark, f"{path}/{_KEYED_LAYOUT}"):
+        rows = KeyedTable.at(spark, path).read()
+        return rows if schema is None else rows.select(*schema.names)
     return read_parquet(spark, path, schema)
 
 
@@ -118,14 +123,20 @@ class KeyedTable:
     """A table with one row per key, where an upsert writes only the rows that it changes.
 
     A `batches=F-L` folder holds the changes of batches F to L, and readers take each key's
-    newest row. If `partition_by` is given, that column must follow from the key.
+    newest row. A `day_column` divides each folder by date; it must follow from the key.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str]
-    partition_by: str | None = None
+    day_column: str | None = None
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> "KeyedTable":
+        """An existing table, with the schema and the keys that its first upsert recorded."""
+        layout = storage.read_json(spark, f"{path}/{_KEYED_LAYOUT}")
+        return cls(spark, path, StructType.fromJson(layout.pop("schema")), **layout)
 
     def batch_ids(self) -> list[int]:
         """The batches applied so far, in ascending order."""
@@ -142,25 +153,28 @@ class KeyedTable:
         spans = self._written
         if spans and batch_id <= spans[-1][-1]:
             return
+        if not spans:
+            layout = {"schema": self.schema.jsonValue(), "keys": self.keys}
+            layout["day_column"] = self.day_column
+            storage.write_json(self.spark, f"{self.path}/{_KEYED_LAYOUT}", layout)
         rows = rows.select(*self.schema.names, F.lit(batch_id).cast("long").alias("changed_in"))
         span = range(batch_id, batch_id + 1)
         if merged := _spans_to_merge(spans, batch_id):
             rows = self._newest(rows.unionByName(self._changes(merged)))
             span = range(merged[0].start, span.stop)
-        write_parquet(rows, self._folder(span), self.partition_by)
+        write_parquet(rows, self._folder(span), self.day_column)
         spans[len(spans) - len(merged) :] = [span]
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """For the writer: the stored rows with these rows' keys, from the partitions they touch."""
         stored = self._changes(self._written)
-        if self._written and self.partition_by:
-            touched = rows.agg(F.collect_set(self.partition_by)).first()[0]
-            stored = stored.where(F.col(self.partition_by).isin(touched))
+        if self._written and self.day_column:
+            stored = stored.where(F.col(self.day_column).isin(days_in(rows, self.day_column)))
         return self._newest(lookup(stored, rows, self.keys, "left_semi"))
 
     def combined_with(self, additions: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
         """For each key in `additions`, the aggregates over its additions and its stored row."""
-        group = [name for name in additions.columns if name in (*self.keys, self.partition_by)]
+        group = [name for name in additions.columns if name in (*self.keys, self.day_column)]
         both = additions.unionByName(self.matching(additions).select(*additions.columns))
         return both.groupBy(*group).agg(*named(measures))
 
