@@ -49,7 +49,10 @@ def test_json_lines_give_one_row_each_with_or_without_a_schema(spark, tmp_path):
     assert_rows(files.read_jsonl(spark, str(tmp_path)).select("key", "count"), expected)
 
 
-def test_a_missing_table_is_reported_plainly(spark, tmp_path):
+def test_a_missing_or_wrong_table_is_reported_plainly(spark, tmp_path):
+    assert tables.read_table(spark, str(tmp_path), COUNT).isEmpty()
+    with pytest.raises(MissingInputError, match="no column key, count"):
+        tables.read_table(spark, add_file(tmp_path, [], schemas.USER_SPEND), COUNT)
     with pytest.raises(MissingInputError, match="no data at"):
         tables.read_table(spark, f"{tmp_path}/absent")
 

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import add_file, assert_rows, at, pay, rows_of, run_sql, wire
 from tillwatch import schemas
-from tillwatch.errors import UnsafeOutputError, UntrainableError
+from tillwatch.errors import MissingInputError, UnsafeOutputError, UntrainableError
 from tillwatch.jobs.end_to_end import features_train_score, start_live_streams
 from tillwatch.jobs.replay import CrashingTable
 from tillwatch.models.scoring import LogisticModel
@@ -90,7 +90,7 @@ def crash_after(monkeypatch):
 def test_open_windows_survive_restarts_and_closed_ones_take_no_more(job):
     run = functools.partial(job.run, features.start_feature_stream)
     run(pay("a", 10, at(1)), pay("z", 1, at(15, micros=-1)))
-    assert not (job.folder / "output").exists()
+    assert not list((job.folder / "output").glob("[!_.]*"))
     run(pay("a", 20, at(2)), pay("z", 1, at(15)))
     run(pay("a", 40, at(3)), pay("c", None, at(6)), pay("n", 9, None))
     run()
@@ -143,6 +143,25 @@ def test_a_used_output_is_refused_with_a_fresh_checkpoint(job, start):
             job.run(start, pay("a", 1, at()))
 
 
+def test_checkpoints_and_outputs_of_other_streams_are_refused(job):
+    job.run(archive.start_payment_archive, pay("a", 1, at()))
+    used_output, job.output = job.output, f"{job.folder}/second-output"
+    with pytest.raises(UnsafeOutputError, match="checkpoint of a payment archive stream"):
+        job.run(archive.start_dead_letter_stream)
+
+    job.checkpoint = f"{job.folder}/second-checkpoint"
+    job.run(archive.start_payment_archive)
+    job.output = used_output
+    with pytest.raises(UnsafeOutputError, match="not written from"):
+        job.run(archive.start_payment_archive)
+
+
+def test_an_archive_is_not_mistaken_for_a_topic(job):
+    add_file(job.source, [pay("a", 1, at())])
+    with pytest.raises(MissingInputError, match="no column value"):
+        job.run(features.start_feature_stream)
+
+
 def test_a_resend_is_recognised_after_a_restart(job):
     run = functools.partial(job.run, features.start_deduplicated_feature_stream)
     sent = [pay("a", 1, at(1), "e1"), pay("a", 10, at(1), None)]

@@ -1,10 +1,13 @@
 """The command line. Each command's options and help come from the function that it calls."""
 
 import argparse
+import contextlib
 import dataclasses
 import inspect
 import logging
 import re
+import signal
+import threading
 import typing
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
@@ -130,9 +133,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         case DataFrame() if options.show:
             result.show(options.show, truncate=40)
         case StreamingQuery():
-            await_all(result)
+            _supervise(result)
         case [*queries]:
-            await_all(*queries)
+            _supervise(*queries)
     return 0
 
 
@@ -173,6 +176,18 @@ def setting(text: str) -> tuple[str, str]:
 _CONVERTERS = {timedelta: duration, datetime: instant, date: date.fromisoformat}
 
 
+def _supervise(*queries: StreamingQuery) -> None:
+    """Wait for the streams, and stop them in good order on Ctrl-C or a request to terminate."""
+    stop = threading.Event()
+    with contextlib.ExitStack() as restore:
+        for number in (signal.SIGINT, signal.SIGTERM):
+            earlier = signal.signal(number, lambda *_: stop.set())
+            restore.callback(signal.signal, number, earlier)
+        await_all(*queries, stop=stop)
+    if stop.is_set():
+        log.info("Stopped. The same command resumes from the checkpoint.")
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
     kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]

@@ -5,7 +5,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.defaults import SPEND_THRESHOLD
 from tillwatch.jobs.training import train_on_spend_rule
-from tillwatch.sources import storage
 from tillwatch.sources.topics import BACKLOG, LIVE, Intake
 from tillwatch.streaming.features import start_feature_stream
 from tillwatch.streaming.scoring import score_table, start_scoring_stream
@@ -21,7 +20,6 @@ def features_train_score(
     fails raises its error, and no later step starts.
     """
     store, model, scores = (f"{folder}/{name}" for name in ("feature_store", "model", "scores"))
-    storage.make_folder(spark, store)
     start_feature_stream(
         spark, source, store, f"{folder}/checkpoints/features", intake=BACKLOG
     ).awaitTermination()

@@ -78,6 +78,18 @@ def riskiest_users(messages: DataFrame, count: int = 100) -> DataFrame:
     return first_rows(suspects, count, order, "risk_rank")
 
 
+def with_fraud_flags(
+    transactions: DataFrame, scored: DataFrame, length: timedelta = SCORING_WINDOW
+) -> DataFrame:
+    """Add `window_start`, and the `prediction` and `fraud_probability` of a flagged window.
+
+    Both are null for the other payments, since only the few flagged windows take part in the join.
+    """
+    flagged = scored.where(is_flagged()).select(*WINDOW_KEY, "prediction", "fraud_probability")
+    start = times.window_start(F.col("event_time"), length)
+    return lookup(transactions.withColumn("window_start", start), flagged, WINDOW_KEY, "left")
+
+
 def fraud_by_device_location(
     transactions: DataFrame, scored: DataFrame, length: timedelta = SCORING_WINDOW
 ) -> DataFrame:
@@ -85,10 +97,6 @@ def fraud_by_device_location(
 
     A payment is flagged if `scored` predicts fraud for its user and window of this length.
     """
-    flagged_windows = scored.where(is_flagged()).select(*WINDOW_KEY, "prediction")
-    payments = valid_payments(transactions).withColumn(
-        "window_start", times.window_start(F.col("event_time"), length)
-    )
     measures = {
         "transaction_count": F.count("*"),
         "total_spend": F.sum("amount"),
@@ -101,7 +109,7 @@ def fraud_by_device_location(
     }
     # Names are normalised, and subtotals taken, once per spelling rather than once per payment.
     return (
-        lookup(payments, flagged_windows, WINDOW_KEY, "left")
+        with_fraud_flags(valid_payments(transactions), scored, length)
         .groupBy(*places)
         .agg(*named(measures))
         .withColumns(places)

@@ -14,7 +14,6 @@ from tillwatch.jobs.training import rows_if_trainable
 from tillwatch.models.store import load_versions, save_model
 from tillwatch.plans import shared_sql as sql
 from tillwatch.sources.dataset import load, table_path
-from tillwatch.sources.files import read_parquet
 from tillwatch.sources.topics import ARCHIVE, BACKLOG, CATCH_UP, RECORDING
 from tillwatch.sources.workspace import as_text_files, new_folder
 from tillwatch.streaming import scoring as streams
@@ -153,7 +152,8 @@ def stream_flagged_transactions(spark: SparkSession, data_dir: str) -> DataFrame
     streams.start_flagged_payment_stream(
         spark, topic, model, f"{run}/payments", f"{run}/checkpoint", intake=BACKLOG
     ).awaitTermination()
-    return read_parquet(spark, f"{run}/payments", streams.FLAGGED_PAYMENT).drop("msg_partition")
+    flagged = streams.flagged_payment_table(spark, f"{run}/payments").read()
+    return flagged.drop("msg_partition", "batch_id")
 
 
 STREAM_FLAGGED_TRANSACTIONS_SQL = f"""

@@ -1,5 +1,6 @@
 """A Spark session with the settings that the jobs run best with."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -32,10 +33,22 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**STARTUP_SETTINGS, **(conf or {})}).getOrCreate()
-    set_where_unset(spark, SQL_SETTINGS)
+    set_where_unset(spark, SQL_SETTINGS | single_machine_settings(spark))
     return spark
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in one process rather than on a cluster."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def single_machine_settings(spark: SparkSession) -> dict[str, str]:
+    """One shuffle partition per core on a single machine; a cluster chooses its own number."""
+    if not is_single_machine(spark):
+        return {}
+    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+
+
 def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Apply those settings that nobody has chosen yet, and return their names."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]

@@ -23,5 +23,5 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A standard table of the dataset."""
-    return read_table(spark, table_path(data_dir, name), TABLES[name])
+    """A standard table of the dataset. A column that it lacks, like `msg_partition`, is null."""
+    return read_table(spark, table_path(data_dir, name), TABLES[name], verify=False)

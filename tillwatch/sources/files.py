@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -19,6 +20,8 @@ _CSV_DIALECT = {
     "lineSep": "\n",
 }
 
+_NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
+
 
 def require_input(spark: SparkSession, path: str) -> None:
     """Fail with a plain message if nothing is at the path."""
@@ -26,6 +29,19 @@ def require_input(spark: SparkSession, path: str) -> None:
         raise MissingInputError(f"There is no data at {path}.")
 
 
+def require_columns(spark: SparkSession, path: str, names: Iterable[str]) -> None:
+    """Fail unless a Parquet table has these columns, which would otherwise be read as null."""
+    require_input(spark, path)
+    try:
+        present = spark.read.parquet(path).columns
+    except AnalysisException as error:
+        if error.getCondition() == _NO_FILES_YET:
+            return
+        raise
+    if missing := [name for name in names if name not in present]:
+        raise MissingInputError(f"The table at {path} has no column {', '.join(missing)}.")
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """A Parquet file or folder. With a schema, exactly its columns are returned."""
     require_input(spark, path)

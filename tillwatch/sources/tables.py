@@ -16,7 +16,7 @@ from tillwatch import schemas
 from tillwatch.errors import MissingInputError, UnsafeOutputError
 from tillwatch.operators.keyed import days_in, greatest_per_key, lookup, named
 from tillwatch.sources import storage
-from tillwatch.sources.files import no_rows, read_parquet, write_parquet
+from tillwatch.sources.files import no_rows, read_parquet, require_columns, write_parquet
 
 # A keyed table merges its newest folders once a reader would have to open this many.
 MAX_LIVE_FOLDERS = 16
@@ -24,13 +24,21 @@ MAX_LIVE_FOLDERS = 16
 _KEYED_LAYOUT = "_layout.json"
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """The current rows of plain Parquet, or of a table in any of these layouts."""
-    if storage.exists(spark, f"{path}/table_version=*"):
-        return VersionedTable(spark, path, schema).read()
+def read_table(
+    spark: SparkSession, path: str, schema: StructType | None = None, verify: bool = True
+) -> DataFrame:
+    """The current rows of plain Parquet, or of a table in any of these layouts.
+
+    With a schema, exactly its columns are returned. One that the table lacks is an error, or is
+    null if `verify` is off.
+    """
     if storage.exists(spark, f"{path}/{_KEYED_LAYOUT}"):
         rows = KeyedTable.at(spark, path).read()
         return rows if schema is None else rows.select(*schema.names)
+    if storage.exists(spark, f"{path}/table_version=*"):
+        path = VersionedTable(spark, path).current_folder()
+    if schema is not None and verify:
+        require_columns(spark, path, schema.names)
     return read_parquet(spark, path, schema)
 
 
@@ -90,11 +98,15 @@ class VersionedTable:
         """The finished versions, in ascending order."""
         return sorted(map(int, _finished(self.spark, self.path, "table_version")))
 
-    def read(self) -> DataFrame:
-        """The current version."""
+    def current_folder(self) -> str:
+        """The folder of the newest finished version."""
         if not (versions := self.versions()):
             raise MissingInputError(f"The table at {self.path} has no finished version.")
-        return read_parquet(self.spark, self._folder(versions[-1]), self.schema)
+        return self._folder(versions[-1])
+
+    def read(self) -> DataFrame:
+        """The current version."""
+        return read_parquet(self.spark, self.current_folder(), self.schema)
 
     def publish(
         self, rows: DataFrame, partition_by: str | None = None, version: int | None = None

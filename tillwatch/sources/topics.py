@@ -19,9 +19,8 @@ from pyspark.sql.types import StructType
 from tillwatch import schemas
 from tillwatch.defaults import PAYMENT_TOPIC
 from tillwatch.errors import TillwatchError
-from tillwatch.operators.messages import parse_transactions, without_future_times
 from tillwatch.sources import storage
-from tillwatch.sources.files import require_input
+from tillwatch.sources.files import read_parquet, require_columns, require_input
 from tillwatch.sources.tables import BatchTable
 
 KAFKA = "kafka://"
@@ -99,11 +98,12 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession, checkpoint: str, intake: Intake) -> DataFrame:
         """The messages as their files arrive."""
+        require_columns(spark, self.path, ["value"])
         return stream_files(spark, self.path, "parquet", schemas.MESSAGE, checkpoint, intake)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages published so far."""
-        return BatchTable(spark, self.path, schemas.MESSAGE).read().drop("batch_id")
+        return read_parquet(spark, self.path, schemas.MESSAGE)
 
     def publish(self, messages: DataFrame, batch_id: int | None = None) -> None:
         """Append each `value` as a message. A `batch_id` is published only once."""
@@ -148,33 +148,6 @@ def stream_messages(
     )
 
 
-def stream_records(
-    spark: SparkSession, location: str, checkpoint: str, intake: Intake
-) -> DataFrame:
-    """What a source of payments delivers: an archive's typed rows, or else unparsed messages."""
-    if location.startswith(ARCHIVE):
-        path = location.removeprefix(ARCHIVE)
-        return stream_files(spark, path, "parquet", schemas.TRANSACTION, checkpoint, intake)
-    return stream_messages(spark, location, checkpoint, intake)
-
-
-def as_transactions(records: DataFrame, intake: Intake) -> DataFrame:
-    """Records as typed transactions. Messages keep their position and time of receipt."""
-    if "value" not in records.columns:
-        return records
-    payments = parse_transactions(records)
-    if intake.clock_tolerance is None:
-        return payments
-    return without_future_times(payments, intake.clock_tolerance)
-
-
-def stream_transactions(
-    spark: SparkSession, location: str, checkpoint: str, intake: Intake
-) -> DataFrame:
-    """The typed transactions of a topic, a recording or an archive."""
-    return as_transactions(stream_records(spark, location, checkpoint, intake), intake)
-
-
 def stream_files(
     spark: SparkSession,
     path: str,
@@ -204,7 +177,8 @@ def _as_pattern(file: str) -> str:
 def _skipped_until(spark: SparkSession, path: str, checkpoint: str, intake: Intake) -> int:
     """The write time up to which files predate the subscription, settled at the first start."""
     record = f"{checkpoint}/subscription.json"
-    if storage.exists(spark, record):
+    has_started = storage.exists(spark, f"{checkpoint}/metadata")
+    if has_started and storage.exists(spark, record):
         return storage.read_json(spark, record)["skipped_until"]
     skipped_until = storage.newest_change(spark, path) if intake.start_at == "latest" else 0
     storage.write_json(spark, record, {"skipped_until": skipped_until})

@@ -1,13 +1,13 @@
 """Scratch space on the cluster's shared storage, where results outlive any executor."""
 
 import functools
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.errors import TillwatchError
+from tillwatch.session import is_single_machine
 from tillwatch.sources.files import read_parquet, write_parquet
 
 
@@ -37,7 +37,7 @@ def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if root := configured or spark.sparkContext.getCheckpointDir():
         return root
-    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if is_single_machine(spark):
         return _single_machine_root()
     raise TillwatchError("Set spark.checkpoint.dir to a folder that every executor can reach.")
 

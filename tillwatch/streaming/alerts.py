@@ -14,9 +14,9 @@ from tillwatch.operators.keyed import lookup
 from tillwatch.operators.messages import parse_transactions
 from tillwatch.operators.signals import above_baseline, spend_baselines, threshold_crossings
 from tillwatch.sources.tables import BatchTable, read_table
-from tillwatch.sources.topics import LIVE, Intake, stream_messages, stream_transactions
+from tillwatch.sources.topics import LIVE, Intake
 from tillwatch.sources.workspace import materialize
-from tillwatch.streaming.runner import start_appending, start_batches
+from tillwatch.streaming.runner import StreamJob
 from tillwatch.streaming.state import OpenRows
 
 EARLY_ALERT = schemas.schema(
@@ -66,6 +66,7 @@ def start_early_alerts(
     all of a busy account's through one task, so they are handed on as a table instead. A window
     shrinks to one marker row with its alert, and is forgotten when it closes.
     """
+    job = StreamJob(spark, "threshold alert", checkpoint, intake)
     alerts, state = early_alert_table(spark, output), OpenRows(spark, checkpoint, _OPEN_PAYMENT)
     key, window_end = schemas.WINDOW_KEY, times.shift(F.col("window_start"), window)
 
@@ -83,11 +84,11 @@ def start_early_alerts(
         state.leave(batch_id, kept.where(~mark.has_closed(window_end)), mark)
 
     payments = (
-        valid_payments(stream_transactions(spark, source, checkpoint, intake))
+        valid_payments(job.transactions(source))
         .withColumn("window_start", times.window_start(F.col("event_time"), window))
         .select(*_OPEN_PAYMENT.names)
     )
-    return start_batches(payments, handle, [output], checkpoint, intake)
+    return job.for_each_batch(payments, handle, [output])
 
 
 def start_baseline_alerts(
@@ -104,7 +105,8 @@ def start_baseline_alerts(
 
     Baselines are computed once per start, so a micro-batch never reads the archive.
     """
+    job = StreamJob(spark, "baseline alert", checkpoint, intake)
     archive = read_table(spark, history, schemas.TRANSACTION)
     baselines = materialize(spend_baselines(archive), "baselines")
-    payments = parse_transactions(stream_messages(spark, source, checkpoint, intake))
-    return start_appending(above_baseline(payments, baselines, cutoff), output, checkpoint, intake)
+    payments = parse_transactions(job.messages(source))
+    return job.append_to(output, above_baseline(payments, baselines, cutoff))

@@ -8,8 +8,8 @@ from tillwatch import schemas
 from tillwatch.defaults import PREDICTION_TOPIC
 from tillwatch.functions.times import utc_day
 from tillwatch.operators.messages import dead_letters, parse_predictions, parse_transactions
-from tillwatch.sources.topics import LIVE, Intake, stream_messages
-from tillwatch.streaming.runner import start_appending
+from tillwatch.sources.topics import LIVE, Intake
+from tillwatch.streaming.runner import StreamJob
 
 ARCHIVED_PAYMENT = schemas.schema(schemas.ENVELOPE, schemas.TRANSACTION, event_day=schemas.DATE)
 
@@ -30,22 +30,25 @@ def start_payment_archive(
 
     Late, resent and unreadable messages are all kept.
     """
-    payments = parse_transactions(stream_messages(spark, source, checkpoint, intake))
+    job = StreamJob(spark, "payment archive", checkpoint, intake)
+    payments = parse_transactions(job.messages(source))
     dated = payments.withColumn("event_day", utc_day(F.col("event_time")))
-    return start_appending(dated, output, checkpoint, intake, partition_by=["event_day"])
+    return job.append_to(output, dated, "event_day")
 
 
 def start_dead_letter_stream(
     spark: SparkSession, source: str, output: str, checkpoint: str, *, intake: Intake = LIVE
 ) -> StreamingQuery:
     """Keep the messages that other streams drop or miscount, with their bytes and the reason."""
-    letters = dead_letters(stream_messages(spark, source, checkpoint, intake))
-    return start_appending(letters, output, checkpoint, intake)
+    job = StreamJob(spark, "dead letter", checkpoint, intake)
+    letters = dead_letters(job.messages(source))
+    return job.append_to(output, letters)
 
 
 def start_prediction_archive(
     spark: SparkSession, source: str, output: str, checkpoint: str, *, intake: Intake = LIVE
 ) -> StreamingQuery:
     """Archive every message of the predictions topic as a typed row."""
-    messages = stream_messages(spark, source, checkpoint, intake, PREDICTION_TOPIC)
-    return start_appending(parse_predictions(messages), output, checkpoint, intake)
+    job = StreamJob(spark, "prediction archive", checkpoint, intake)
+    messages = job.messages(source, PREDICTION_TOPIC)
+    return job.append_to(output, parse_predictions(messages))

@@ -13,15 +13,9 @@ from tillwatch.operators import features
 from tillwatch.operators.cleaning import valid_payments
 from tillwatch.operators.feature_store import feature_stats
 from tillwatch.sources.tables import BatchTable, KeyedTable
-from tillwatch.sources.topics import (
-    LIVE,
-    Intake,
-    as_transactions,
-    stream_records,
-    stream_transactions,
-)
+from tillwatch.sources.topics import LIVE, Intake
 from tillwatch.streaming.metrics import MetricsTable, split_tally, with_tally
-from tillwatch.streaming.runner import start_appending, start_batches
+from tillwatch.streaming.runner import StreamJob
 
 SESSION = schemas.schema(
     schemas.schema(
@@ -65,12 +59,13 @@ def start_feature_stream(
     Messages for a closed window are dropped. Every micro-batch records how many rows it emitted
     and their mean spend in `metrics`, by default `<checkpoint>/metrics`.
     """
-    records = stream_records(spark, source, checkpoint, intake)
-    timed = features.with_watermark(as_transactions(records, intake), lateness)
+    job = StreamJob(spark, "feature", checkpoint, intake)
+    records = job.records(source)
+    timed = features.with_watermark(job.parsed(records), lateness)
     closed = features.window_features(timed, window)
     stream = with_tally(closed, records) if count_messages else closed
     sink = _FeatureSink(spark, store, metrics or f"{checkpoint}/metrics")
-    return start_batches(stream, sink, sink.outputs, checkpoint, intake)
+    return job.for_each_batch(stream, sink, sink.outputs)
 
 
 def start_deduplicated_feature_stream(
@@ -88,13 +83,12 @@ def start_deduplicated_feature_stream(
 
     A payment is remembered, across restarts too, until its window closes.
     """
-    payments = valid_payments(stream_transactions(spark, source, checkpoint, intake))
+    job = StreamJob(spark, "deduplicated feature", checkpoint, intake)
+    payments = valid_payments(job.transactions(source))
     copies = features.payment_copies(features.with_watermark(payments, lateness), window)
     sink = _FeatureSink(spark, store, metrics or f"{checkpoint}/metrics")
     # A window's payments all leave the state in the same batch, so summing them needs no state.
-    return start_batches(
-        copies, sink, sink.outputs, checkpoint, intake, prepare=features.features_without_resends
-    )
+    return job.for_each_batch(copies, sink, sink.outputs, prepare=features.features_without_resends)
 
 
 def start_session_stream(
@@ -108,9 +102,10 @@ def start_session_stream(
     lateness: timedelta = ALLOWED_LATENESS,
 ) -> StreamingQuery:
     """Append the features of each burst of a user's valid payments once the burst is over."""
-    payments = valid_payments(stream_transactions(spark, source, checkpoint, intake))
+    job = StreamJob(spark, "session", checkpoint, intake)
+    payments = valid_payments(job.transactions(source))
     sessions = features.session_features(features.with_watermark(payments, lateness), gap)
-    return start_appending(sessions, output, checkpoint, intake)
+    return job.append_to(output, sessions)
 
 
 def start_revising_feature_stream(
@@ -127,6 +122,7 @@ def start_revising_feature_stream(
     The store itself is the state: a micro-batch reads only the days it touches and writes only
     the windows it changes. `deliveries` counts the micro-batches that added to a window.
     """
+    job = StreamJob(spark, "revised feature", checkpoint, intake)
     table = revised_feature_store(spark, store)
     measures = features.merged_measures()
     measures |= {"window_end": F.max("window_end"), "deliveries": F.sum("deliveries")}
@@ -142,8 +138,8 @@ def start_revising_feature_stream(
         if not added.isEmpty():
             table.upsert(table.combined_with(added, measures), batch_id)
 
-    transactions = stream_transactions(spark, source, checkpoint, intake)
-    return start_batches(transactions, revise, [store], checkpoint, intake, prepare=additions)
+    transactions = job.transactions(source).select("user_id", "amount", "event_time")
+    return job.for_each_batch(transactions, revise, [store], prepare=additions)
 
 
 class _FeatureSink:

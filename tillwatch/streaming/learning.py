@@ -13,8 +13,8 @@ from tillwatch.models.scoring import LogisticModel
 from tillwatch.models.store import load_model, publish_model
 from tillwatch.operators.labels import reviewed_windows
 from tillwatch.sources.tables import read_table
-from tillwatch.sources.topics import CATCH_UP, Intake, stream_files
-from tillwatch.streaming.runner import cached, start_batches
+from tillwatch.sources.topics import CATCH_UP, Intake
+from tillwatch.streaming.runner import StreamJob, cached
 from tillwatch.streaming.state import Handover
 
 
@@ -36,6 +36,7 @@ def start_model_updates(
     influence halves with every `half_life` later ones, and a window that is reviewed again in a
     later batch counts again.
     """
+    job = StreamJob(spark, "model update", checkpoint, intake)
     initial = load_model(spark, model)
     if not isinstance(initial, LogisticModel):
         raise TillwatchError(f"The model at {model} is not logistic and cannot be updated.")
@@ -54,9 +55,8 @@ def start_model_updates(
             publish_model(spark, learnt, registry)
         handover.leave(batch_id, {"version": version, "belief": dataclasses.asdict(updated)})
 
-    stream = stream_files(spark, reviews, "parquet", schemas.REVIEW, checkpoint, intake)
-    must_start_empty = [] if registry == model else [registry]
-    query = start_batches(stream, learn, must_start_empty, checkpoint, intake)
+    own_outputs = [] if registry == model else [registry]
+    query = job.for_each_batch(job.table(reviews, schemas.REVIEW), learn, own_outputs)
     publish_model(spark, initial, registry)
     return query
 

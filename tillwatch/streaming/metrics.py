@@ -56,8 +56,7 @@ class MetricsTable:
             if metric in values
         ]
         storage.write_json(self.spark, f"{self.path}/batch-{batch_id:012d}.json", rows)
-        for row in rows:
-            log.info("%s", json.dumps(row))
+        log.info("%s", json.dumps({"metrics": self.path, "batch_id": batch_id, **values}))
 
     def read(self) -> DataFrame:
         """One row per batch and metric."""

@@ -17,8 +17,8 @@ from tillwatch.operators.keyed import lookup
 from tillwatch.operators.messages import parse_predictions
 from tillwatch.sources.files import literal_rows
 from tillwatch.sources.tables import KeyedTable, VersionedTable
-from tillwatch.sources.topics import LIVE, Intake, stream_messages, stream_transactions
-from tillwatch.streaming.runner import start_batches
+from tillwatch.sources.topics import LIVE, Intake
+from tillwatch.streaming.runner import StreamJob
 from tillwatch.streaming.state import Handover
 
 RUNNING_SPEND = schemas.schema(schemas.USER_SPEND, last_event_time=schemas.TIMESTAMP)
@@ -60,6 +60,7 @@ def start_running_spend(
     spark: SparkSession, source: str, output: str, checkpoint: str, *, intake: Intake = LIVE
 ) -> StreamingQuery:
     """Keep each user's total of finite amounts above zero, upserting the users that change."""
+    job = StreamJob(spark, "running spend", checkpoint, intake)
     table = running_spend_table(spark, output)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
@@ -67,7 +68,7 @@ def start_running_spend(
             table.upsert(changed, batch_id)
 
     totals = (
-        stream_transactions(spark, source, checkpoint, intake)
+        job.transactions(source)
         .where(is_spend(F.col("amount")))
         .groupBy("user_id")
         .agg(
@@ -76,7 +77,7 @@ def start_running_spend(
             F.max("event_time").alias("last_event_time"),
         )
     )
-    return start_batches(totals, upsert, [output], checkpoint, intake, mode="update")
+    return job.for_each_batch(totals, upsert, [output], mode="update")
 
 
 def start_fraud_dashboard(
@@ -87,6 +88,7 @@ def start_fraud_dashboard(
     Who was flagged in which hour is kept in a table beside the checkpoint, so no message is ever
     too late, and a micro-batch reads only the days that it touches.
     """
+    job = StreamJob(spark, "dashboard", checkpoint, intake)
     dashboard = dashboard_table(spark, output)
     key = ["hour_start", "user_id"]
     counted = KeyedTable(spark, f"{checkpoint}/flagged_users", _FLAGGED_USER, key, "day")
@@ -117,9 +119,9 @@ def start_fraud_dashboard(
         dashboard.upsert(hours.withColumn("fraud_rate", rate), batch_id)
         counted.upsert(newly_flagged, batch_id)
 
-    messages = stream_messages(spark, source, checkpoint, intake, PREDICTION_TOPIC)
+    messages = job.messages(source, PREDICTION_TOPIC)
     verdicts = parse_predictions(messages).where(F.col("prediction").isNotNull())
-    return start_batches(verdicts, update, [output], checkpoint, intake, prepare=per_flagged_user)
+    return job.for_each_batch(verdicts, update, [output], prepare=per_flagged_user)
 
 
 def start_heavy_user_stream(
@@ -136,6 +138,7 @@ def start_heavy_user_stream(
     Every user with twice `share` of all messages is listed and none with less than `share`.
     Counts are too low by at most `share` of all messages.
     """
+    job = StreamJob(spark, "heavy user", checkpoint, intake)
     table, handover = heavy_user_table(spark, output), Handover(spark, checkpoint)
 
     def per_user(batch: DataFrame) -> DataFrame:
@@ -149,5 +152,5 @@ def start_heavy_user_stream(
         rows = [(user, count, summary.total) for user, count in summary.at_least(share).items()]
         table.publish(literal_rows(spark, rows, HEAVY_USER), version=batch_id)
 
-    senders = stream_transactions(spark, source, checkpoint, intake).select("user_id").dropna()
-    return start_batches(senders, update, [output], checkpoint, intake, prepare=per_user)
+    senders = job.transactions(source).select("user_id").dropna()
+    return job.for_each_batch(senders, update, [output], prepare=per_user)

@@ -3,16 +3,23 @@
 import contextlib
 import logging
 import threading
+import uuid
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from tillwatch import schemas
+from tillwatch.defaults import PAYMENT_TOPIC
 from tillwatch.errors import UnsafeOutputError
 from tillwatch.functions.times import interval
-from tillwatch.session import set_where_unset
+from tillwatch.operators.messages import parse_transactions, without_future_times
+from tillwatch.session import set_where_unset, single_machine_settings
 from tillwatch.sources import storage
-from tillwatch.sources.topics import KAFKA, Intake
+from tillwatch.sources.files import require_columns
+from tillwatch.sources.topics import ARCHIVE, KAFKA, Intake, stream_files, stream_messages
 
 log = logging.getLogger(__name__)
 
@@ -37,48 +44,118 @@ MOUNTED_FOLDER_SETTINGS = {
     ),
 }
 
+_OWNER = "_stream.json"
+
 _settings_lock = threading.Lock()
 
 
-def start_batches(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    outputs: Sequence[str | None],
-    checkpoint: str,
-    intake: Intake,
-    *,
-    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-    mode: str = "append",
-) -> StreamingQuery:
-    """Call `handle(rows, batch_id)` for every micro-batch. A failure is logged and stops the query.
-
-    The rows are the batch after `prepare`, cached so that several actions compute them once.
-    The handler must tolerate getting a batch again, and must evaluate all of a stateful stream's
-    rows, because that is what commits the state.
-    """
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        try:
-            with cached(prepare(batch)) as rows:
-                handle(rows, batch_id)
-        except Exception:
-            log.exception("Micro-batch %d of the stream at %s failed.", batch_id, checkpoint)
-            raise
-
-    writer = stream.writeStream.outputMode(mode).foreachBatch(process)
-    return _start(stream.sparkSession, writer, outputs, checkpoint, intake)
-
-
-def start_appending(
-    stream: DataFrame,
-    output: str,
-    checkpoint: str,
-    intake: Intake,
-    partition_by: Sequence[str] = (),
-) -> StreamingQuery:
-    """Append every row to a Parquet table exactly once, through Spark's own file sink."""
-    writer = stream.writeStream.format("parquet").option("path", output).partitionBy(*partition_by)
-    return _start(stream.sparkSession, writer, [output], checkpoint, intake)
+@dataclass(frozen=True)
+class StreamJob:
+    """One stream's sources and sink, tied to its checkpoint. `name` says what kind of job it is."""
+
+    spark: SparkSession
+    name: str
+    checkpoint: str
+    intake: Intake
+
+    def messages(self, source: str, default_topic: str = PAYMENT_TOPIC) -> DataFrame:
+        """The messages of a topic or a recording."""
+        return stream_messages(self.spark, source, self.checkpoint, self.intake, default_topic)
+
+    def records(self, source: str) -> DataFrame:
+        """What a source of payments delivers: an archive's typed rows, or else messages."""
+        if source.startswith(ARCHIVE):
+            return self.table(source.removeprefix(ARCHIVE), schemas.TRANSACTION)
+        return self.messages(source)
+
+    def table(self, path: str, schema: StructType) -> DataFrame:
+        """The rows of a Parquet table, as its files arrive."""
+        require_columns(self.spark, path, schema.names)
+        return stream_files(self.spark, path, "parquet", schema, self.checkpoint, self.intake)
+
+    def parsed(self, records: DataFrame) -> DataFrame:
+        """Records as typed transactions. Messages keep their position and time of receipt."""
+        if "value" not in records.columns:
+            return records
+        payments, tolerance = parse_transactions(records), self.intake.clock_tolerance
+        return payments if tolerance is None else without_future_times(payments, tolerance)
+
+    def transactions(self, source: str) -> DataFrame:
+        """The typed transactions of a topic, a recording or an archive."""
+        return self.parsed(self.records(source))
+
+    def for_each_batch(
+        self,
+        stream: DataFrame,
+        handle: Callable[[DataFrame, int], None],
+        outputs: Sequence[str | None],
+        *,
+        prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+        mode: str = "append",
+    ) -> StreamingQuery:
+        """Start calling `handle(rows, batch_id)`. A failure is logged and stops the query.
+
+        The rows are the micro-batch after `prepare`, cached so that several actions compute them
+        once. The handler must tolerate getting a batch again, and must evaluate all of a stateful
+        stream's rows, because that is what commits the state.
+        """
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            try:
+                with cached(prepare(batch)) as rows:
+                    handle(rows, batch_id)
+            except Exception:
+                log.exception("Micro-batch %d of the %s stream failed.", batch_id, self.name)
+                raise
+
+        return self._start(stream.writeStream.outputMode(mode).foreachBatch(process), outputs)
+
+    def append_to(self, output: str, stream: DataFrame, *partition_by: str) -> StreamingQuery:
+        """Start appending each row to a Parquet table exactly once, through Spark's file sink."""
+        writer = stream.writeStream.format("parquet").option("path", output)
+        return self._start(writer.partitionBy(*partition_by), [output])
+
+    def _start(self, writer: DataStreamWriter, outputs: Sequence[str | None]) -> StreamingQuery:
+        self._claim([output for output in outputs if output and not output.startswith(KAFKA)])
+        if self.intake.drain:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=interval(self.intake.interval))
+        settings = STREAM_SETTINGS | single_machine_settings(self.spark)
+        if storage.qualified(self.spark, self.checkpoint).startswith("file:"):
+            settings |= MOUNTED_FOLDER_SETTINGS
+        # A query copies the session's settings as it starts, so they need not outlast this call.
+        with _settings_lock:
+            borrowed = set_where_unset(self.spark, settings)
+            try:
+                return writer.option("checkpointLocation", self.checkpoint).start()
+            finally:
+                for name in borrowed:
+                    self.spark.conf.unset(name)
+
+    def _claim(self, folders: Sequence[str]) -> None:
+        """Mark the checkpoint and the outputs as this stream's, or refuse those of another.
+
+        Batch ids count within a checkpoint. Another's output would take them for retries and
+        silently skip their rows.
+        """
+        owners = {folder: self._owner(folder) for folder in (self.checkpoint, *folders)}
+        me = owners[self.checkpoint] or {"job": self.name, "id": uuid.uuid4().hex}
+        if me["job"] != self.name:
+            raise UnsafeOutputError(f"{self.checkpoint} is the checkpoint of a {me['job']} stream.")
+        for folder in folders:
+            if owners[folder] != me and storage.holds_data(self.spark, folder):
+                raise UnsafeOutputError(
+                    f"{folder} holds data that was not written from {self.checkpoint}. "
+                    "Use the checkpoint that wrote it, or an empty output."
+                )
+        for folder, owner in owners.items():
+            if owner != me:
+                storage.write_json(self.spark, f"{folder}/{_OWNER}", me)
+
+    def _owner(self, folder: str) -> dict[str, str] | None:
+        marker = f"{folder}/{_OWNER}"
+        return storage.read_json(self.spark, marker) if storage.exists(self.spark, marker) else None
 
 
 @contextlib.contextmanager
@@ -99,47 +176,9 @@ def running(*queries: StreamingQuery) -> Iterator[None]:
         yield
 
 
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+def await_all(*queries: StreamingQuery, stop: threading.Event | None = None) -> None:
+    """Wait until all queries end or `stop` is set. If one fails, stop the others and raise."""
     with running(*queries):
         waiting = list(queries)
-        while waiting:
+        while waiting and not (stop and stop.is_set()):
             waiting = [query for query in waiting if not query.awaitTermination(timeout=1)]
-
-
-def _start(
-    spark: SparkSession,
-    writer: DataStreamWriter,
-    outputs: Sequence[str | None],
-    checkpoint: str,
-    intake: Intake,
-) -> StreamingQuery:
-    _require_matching_checkpoint(spark, checkpoint, outputs)
-    if intake.drain:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=interval(intake.interval))
-    is_mounted = storage.qualified(spark, checkpoint).startswith("file:")
-    settings = STREAM_SETTINGS | (MOUNTED_FOLDER_SETTINGS if is_mounted else {})
-    # A query copies the session's settings as it starts, so they need not outlast this call.
-    with _settings_lock:
-        borrowed = set_where_unset(spark, settings)
-        try:
-            return writer.option("checkpointLocation", checkpoint).start()
-        finally:
-            for name in borrowed:
-                spark.conf.unset(name)
-
-
-def _require_matching_checkpoint(
-    spark: SparkSession, checkpoint: str, outputs: Sequence[str | None]
-) -> None:
-    """A fresh checkpoint counts batches from 0, which a used output would skip as retries."""
-    if storage.exists(spark, f"{checkpoint}/metadata"):
-        return
-    for output in outputs:
-        if output and not output.startswith(KAFKA) and storage.holds_data(spark, output):
-            raise UnsafeOutputError(
-                f"{output} already holds data, but the checkpoint {checkpoint} is fresh. "
-                "Use the checkpoint that wrote it, or an empty output."
-            )

@@ -11,33 +11,27 @@ from tillwatch import schemas
 from tillwatch.defaults import ALLOWED_LATENESS, FEATURE_WINDOW, PREDICTION_TOPIC, SCORING_WINDOW
 from tillwatch.errors import TillwatchError
 from tillwatch.functions.fraud import has_usable_features, is_flagged
-from tillwatch.functions.times import shift, time_window
+from tillwatch.functions.times import shift, window_start
 from tillwatch.models.scoring import score
 from tillwatch.models.store import load_model
 from tillwatch.operators import features
 from tillwatch.operators.messages import encode_json, project_predictions
-from tillwatch.operators.predictions import prediction_stats
+from tillwatch.operators.predictions import prediction_stats, with_fraud_flags
 from tillwatch.sources.tables import BatchTable
-from tillwatch.sources.topics import (
-    LIVE,
-    Intake,
-    as_transactions,
-    open_topic,
-    stream_messages,
-    stream_records,
-    stream_transactions,
-)
+from tillwatch.sources.topics import LIVE, Intake, open_topic
 from tillwatch.streaming.metrics import MetricsTable, split_tally, with_tally
-from tillwatch.streaming.runner import cached, start_appending, start_batches
+from tillwatch.streaming.runner import StreamJob, cached
 from tillwatch.streaming.state import OpenRows
 
-FLAGGED_PAYMENT = schemas.schema(
-    schemas.POSITION,
-    schemas.TRANSACTION,
-    window_start=schemas.TIMESTAMP,
-    fraud_probability=schemas.DOUBLE,
+# Windows close only this often, so shorter micro-batches would just rewrite the open ones.
+EVERY_SCORING_WINDOW = Intake(interval=SCORING_WINDOW)
+
+_WAITING_PAYMENT = schemas.schema(
+    schemas.POSITION, schemas.TRANSACTION, window_start=schemas.TIMESTAMP
 )
 
+FLAGGED_PAYMENT = schemas.schema(_WAITING_PAYMENT, fraud_probability=schemas.DOUBLE)
+
 _PANE = schemas.schema(
     schemas.USER_SPEND,
     known_amounts=schemas.LONG,
@@ -51,6 +45,11 @@ def score_table(spark: SparkSession, path: str) -> BatchTable:
     return BatchTable(spark, path, schemas.SCORED_WINDOW)
 
 
+def flagged_payment_table(spark: SparkSession, path: str) -> BatchTable:
+    """The payments that `start_flagged_payment_stream` sets aside."""
+    return BatchTable(spark, path, FLAGGED_PAYMENT)
+
+
 def start_scoring_stream(
     spark: SparkSession,
     source: str,
@@ -72,6 +71,7 @@ def start_scoring_stream(
     version of a registry instead. Messages name no window, so `scores` can keep a table that
     does. Windows without a finite total are counted in `metrics` and skipped.
     """
+    job = StreamJob(spark, "scoring", checkpoint, intake)
     loaded = load_model(spark, model)
     sink = _PredictionSink(spark, output, scores, metrics or f"{checkpoint}/metrics")
 
@@ -81,11 +81,11 @@ def start_scoring_stream(
         current = load_model(spark, model) if follow_model else loaded
         sink.emit(score(windows, current), batch_id, **figures)
 
-    records = stream_records(spark, source, checkpoint, intake)
-    timed = features.with_watermark(as_transactions(records, intake), lateness)
+    records = job.records(source)
+    timed = features.with_watermark(job.parsed(records), lateness)
     closed = features.scoring_features(timed, window)
     stream = with_tally(closed, records) if count_messages else closed
-    return start_batches(stream, handle, sink.outputs, checkpoint, intake)
+    return job.for_each_batch(stream, handle, sink.outputs)
 
 
 def start_sliding_scoring_stream(
@@ -95,7 +95,7 @@ def start_sliding_scoring_stream(
     output: str,
     checkpoint: str,
     *,
-    intake: Intake = LIVE,
+    intake: Intake = EVERY_SCORING_WINDOW,
     window: timedelta = FEATURE_WINDOW,
     slide: timedelta = SCORING_WINDOW,
     lateness: timedelta = ALLOWED_LATENESS,
@@ -111,6 +111,7 @@ def start_sliding_scoring_stream(
     """
     if window % slide:
         raise TillwatchError("The window must be a multiple of the slide.")
+    job = StreamJob(spark, "sliding scoring", checkpoint, intake)
     loaded, state = load_model(spark, model), OpenRows(spark, checkpoint, _PANE)
     metrics = metrics or f"{checkpoint}/metrics"
     sink = _PredictionSink(spark, output, scores, metrics, keep_window=True)
@@ -126,10 +127,9 @@ def start_sliding_scoring_stream(
             sink.emit(flagged, batch_id)
         state.leave(batch_id, panes.where(~mark.has_closed(last_window_end)), mark)
 
-    payments = stream_transactions(spark, source, checkpoint, intake)
+    payments = job.transactions(source).select("user_id", "amount", "event_time")
     to_panes = functools.partial(features.pane_totals, slide=slide)
-    needed = payments.select("user_id", "amount", "event_time")
-    return start_batches(needed, handle, sink.outputs, checkpoint, intake, prepare=to_panes)
+    return job.for_each_batch(payments, handle, sink.outputs, prepare=to_panes)
 
 
 def start_flagged_payment_stream(
@@ -139,49 +139,37 @@ def start_flagged_payment_stream(
     output: str,
     checkpoint: str,
     *,
-    intake: Intake = LIVE,
+    intake: Intake = EVERY_SCORING_WINDOW,
     window: timedelta = SCORING_WINDOW,
     lateness: timedelta = ALLOWED_LATENESS,
-    salts: int = 16,
 ) -> StreamingQuery:
     """When a window closes as fraud, append the payments behind it to a table for investigators.
 
-    Payments wait in the join's state until their window closes. Those of one window are spread
-    over `salts` keys, so that a busy account does not fill one task; keep that number for the
-    life of a checkpoint.
+    Payments wait in a table until their window closes, and are then scored and matched in one
+    batch plan. A join of two streams would parse each message twice, pass it through per-key
+    state, and could not split a busy account's window.
     """
-    messages = stream_messages(spark, source, checkpoint, intake)
-    payments = features.with_watermark(as_transactions(messages, intake), lateness)
-    flagged = (
-        score(features.scoring_windows(payments, window), load_model(spark, model))
-        .where(is_flagged())
-        .select(
-            F.col("window").alias("flagged_window"),
-            F.col("user_id").alias("flagged_user"),
-            F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("flagged_salt"),
-            "fraud_probability",
-        )
-    )
-    # A stateful join takes one event-time column, the window, so the time travels as a number.
-    waiting = payments.withColumns(
-        {
-            "window": time_window(F.col("event_time"), window),
-            "salt": F.pmod(F.hash("msg_offset", "event_time"), F.lit(salts)),
-            "event_time": F.unix_micros("event_time"),
-        }
-    )
-    in_flagged_window = (
-        (F.col("window") == F.col("flagged_window"))
-        & F.col("user_id").eqNullSafe(F.col("flagged_user"))
-        & (F.col("salt") == F.col("flagged_salt"))
-    )
-    traced = (
-        waiting.join(flagged, in_flagged_window)
-        .withColumn("event_time", F.timestamp_micros("event_time"))
-        .withColumn("window_start", F.col("window.start"))
-        .select(*FLAGGED_PAYMENT.names)
+    job = StreamJob(spark, "flagged payment", checkpoint, intake)
+    loaded, state = load_model(spark, model), OpenRows(spark, checkpoint, _WAITING_PAYMENT)
+    table, window_end = flagged_payment_table(spark, output), shift(F.col("window_start"), window)
+
+    def handle(arrived: DataFrame, batch_id: int) -> None:
+        carried, earlier = state.receive(batch_id)
+        mark = earlier.advanced_by(arrived, lateness)
+        waiting = arrived.where(~earlier.has_closed(window_end)).unionByName(carried)
+        closing = waiting.where(mark.has_closed(window_end))
+        if not closing.isEmpty():
+            scored = score(features.scoring_features(closing, window), loaded)
+            table.append(with_fraud_flags(closing, scored, window).where(is_flagged()), batch_id)
+        state.leave(batch_id, waiting.where(~mark.has_closed(window_end)), mark)
+
+    payments = (
+        job.parsed(job.messages(source))
+        .where(F.col("event_time").isNotNull())
+        .withColumn("window_start", window_start(F.col("event_time"), window))
+        .select(*_WAITING_PAYMENT.names)
     )
-    return start_appending(traced, output, checkpoint, intake)
+    return job.for_each_batch(payments, handle, [output])
 
 
 class _PredictionSink:
