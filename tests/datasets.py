@@ -110,7 +110,7 @@ def _payment_messages(draw):
 
 
 def _prediction_messages(draw):
-    values = list(BROKEN_MESSAGES)
+    values = [*BROKEN_MESSAGES, b'{"user_id": "u\xff", "prediction": 1.0}']
     for _ in range(500):
         fraud = draw.choice([1e-9, 0.25, 0.75, 1])
         pair = [1 - fraud, fraud]

@@ -1,6 +1,7 @@
 """The command line, run inside the tests' own session."""
 
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -21,6 +22,14 @@ def test_all_queries_are_listed(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == sorted(catalog())
 
 
+def test_the_documentation_names_every_command_and_query():
+    root = Path(__file__).parents[1]
+    pages = {"README.md": cli.COMMANDS.keys() - {"query"}, "docs/queries.md": catalog()}
+    for page, names in pages.items():
+        text = (root / page).read_text(encoding="utf-8")
+        assert [name for name in names if f"`{name}`" not in text] == []
+
+
 def test_durations_and_instants_are_read_from_text():
     assert cli.duration("30s") == timedelta(seconds=30)
     assert cli.instant("2026-09-03") == datetime(2026, 9, 3, tzinfo=UTC)

@@ -7,13 +7,16 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, settings
+from tests.support import assert_rows, frame, run_sql, settings
 from tillwatch import schemas
-from tillwatch.operators import history, ordered
+from tillwatch.operators import history, ordered, signals
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.keyed import lookup, replace_by_key
 from tillwatch.operators.medians import with_median_and_deviation
 from tillwatch.operators.spend import daily_top_spenders
+from tillwatch.plans.features import FEATURES_AS_OF_TRANSACTION_SQL
+from tillwatch.plans.signals import RAPID_LOCATION_CHANGES_SQL
+from tillwatch.sources.dataset import load
 
 KEYED = schemas.schema(key=schemas.STRING, position=schemas.LONG, value=schemas.DOUBLE)
 
@@ -89,8 +92,8 @@ def test_previous_rows_do_not_depend_on_the_slices(spark, rows, width):
     assert_rows(linked.select("position", "previous.position"), expected)
 
 
-@pytest.mark.parametrize("max_rows_in_task", [0, 70, 1000])
-def test_medians_are_the_same_within_and_across_tasks(spark, rows, max_rows_in_task):
+@pytest.mark.parametrize("busy_above", [0, 70, 1000])
+def test_medians_are_the_same_within_and_across_tasks(spark, rows, busy_above):
     small = [("single", 0, 3.0), ("pair", 0, 1.0), ("pair", 0, 2.0), *[("same", 0, 7.0)] * 80]
     expected = []
     for row in rows + small:
@@ -99,7 +102,16 @@ def test_medians_are_the_same_within_and_across_tasks(spark, rows, max_rows_in_t
         deviation = statistics.median(abs(value - median) for value in values)
         expected.append((*row, len(values), median, deviation))
     table = frame(spark, rows + small, KEYED)
-    assert_rows(with_median_and_deviation(table, "key", "value", max_rows_in_task), expected)
+    assert_rows(with_median_and_deviation(table, "key", "value", busy_above), expected)
+
+
+@pytest.mark.parametrize("busy_above", [0, 100])
+def test_the_plans_for_busy_users_give_the_same_rows(spark, odd_data, busy_above):
+    payments, store = load(spark, odd_data, "transactions"), load(spark, odd_data, "feature_store")
+    changes = signals.rapid_location_changes(payments, busy_above=busy_above)
+    assert_rows(changes, run_sql(odd_data, RAPID_LOCATION_CHANGES_SQL))
+    as_of = history.with_features_as_of(payments, store, busy_above=busy_above)
+    assert_rows(as_of.drop("device", "location"), run_sql(odd_data, FEATURES_AS_OF_TRANSACTION_SQL))
 
 
 def test_components_of_long_chains_stars_and_cycles(spark):
@@ -127,10 +139,11 @@ def test_history_and_merge_joins_split_the_hot_key(spark, skewed_payments):
         F.col("event_time").alias("window_end"),
         *(F.col("amount").alias(feature) for feature in schemas.FEATURES),
     )
+    as_of = history.with_features_as_of(skewed_payments, store, busy_above=1000)
     changes = skewed_payments.where("amount = 2")
     with settings(spark, SMALL_LIMITS):
         assert "skew=true" in executed_plan(history.with_trailing_spend(skewed_payments))
-        assert "skew=true" in executed_plan(history.with_features_as_of(skewed_payments, store))
+        assert "skew=true" in executed_plan(as_of)
         assert "skew=true" in executed_plan(replace_by_key(skewed_payments, changes, ["user_id"]))
 
 

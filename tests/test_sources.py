@@ -19,6 +19,10 @@ from tillwatch.sources.synthetic import DEVICES, LOCATIONS, synthetic_transactio
 
 COUNT = schemas.schema(key=schemas.STRING, count=schemas.LONG)
 
+# These brokers are made up; nothing connects to them.
+BROKERS = "kafka://one:9092,two:9092?kafka.security.protocol=SSL"
+BROKER_OPTIONS = {"kafka.bootstrap.servers": "one:9092,two:9092", "kafka.security.protocol": "SSL"}
+
 
 def failing(spark):
     return spark.range(3).select(
@@ -127,22 +131,37 @@ def test_a_folder_topic_numbers_its_messages_and_publishes_a_batch_once(spark, t
     assert len(positions) == len(set(positions)) == 10
 
 
-def test_a_kafka_location_becomes_connector_options():
-    spark, messages = mock.MagicMock(), mock.MagicMock()
-    location = "kafka://one:9092,two:9092?kafka.security.protocol=SSL"
-    shared = {"kafka.bootstrap.servers": "one:9092,two:9092", "kafka.security.protocol": "SSL"}
-
-    topics.stream_messages(spark, location, "checkpoint", topics.Intake(batch_limit=500))
-    spark.readStream.format.assert_called_once_with("kafka")
-    spark.readStream.format().options.assert_called_once_with(
-        **shared,
+def test_kafka_records_are_subscribed_to_and_become_messages(spark):
+    record = spark.sql(
+        """SELECT NULL AS key, X'7b7d' AS value, 'payments' AS topic, 3 AS partition,
+                  42L AS offset, TIMESTAMP '2026-09-21T00:00:00Z' AS timestamp"""
+    )
+    broker = mock.Mock()
+    reader = broker.readStream.format.return_value
+    reader.options.return_value.load.return_value = record
+
+    stream = topics.stream_messages(broker, BROKERS, "unused", topics.Intake(batch_limit=500))
+    assert stream.columns == schemas.MESSAGE.names
+    assert_rows(stream, [(3, 42, at(), b"{}")])
+    broker.readStream.format.assert_called_once_with("kafka")
+    reader.options.assert_called_once_with(
+        **BROKER_OPTIONS,
         subscribe="transaction_events",
         startingOffsets="latest",
         maxOffsetsPerTrigger="500",
     )
-    topics.open_topic(location.replace("?", "/alerts?")).publish(messages)
-    messages.select.assert_called_once_with("value")
-    messages.select().write.format().options.assert_called_once_with(**shared, topic="alerts")
+
+
+def test_kafka_gets_only_the_values_of_published_messages():
+    messages = mock.Mock()
+    topics.open_topic(BROKERS.replace("?", "/alerts?")).publish(messages)
+    assert messages.mock_calls == (
+        mock.call.select("value")
+        .write.format("kafka")
+        .options(**BROKER_OPTIONS, topic="alerts")
+        .save()
+        .call_list()
+    )
 
 
 def test_synthetic_payments_are_in_range_and_fixed_by_their_seed(spark):

@@ -12,6 +12,7 @@ from tillwatch import schemas
 from tillwatch.errors import MissingInputError, UnsafeOutputError, UntrainableError
 from tillwatch.jobs.end_to_end import features_train_score, start_live_streams
 from tillwatch.jobs.replay import CrashingTable
+from tillwatch.jobs.rollout import release_model
 from tillwatch.models.scoring import LogisticModel
 from tillwatch.models.store import load_model, publish_model, published_versions, save_model
 from tillwatch.plans.predictions import STREAM_FRAUD_DASHBOARD_SQL
@@ -351,6 +352,7 @@ def test_each_batch_of_matching_reviews_gives_one_new_model_version(job, crash_a
 
     add_file(job.source, [(n, f"u{n}", at(), 1, at(60)) for n in range(20)], schemas.REVIEW)
     crash_after(Handover, "leave", run)
+    crash_after(learning, "publish_model", run)
     run()
     assert load_model(job.spark, job.output).intercept > 0
     add_file(job.source, [(20, "nobody", at(), 0, at(60))], schemas.REVIEW)
@@ -360,6 +362,12 @@ def test_each_batch_of_matching_reviews_gives_one_new_model_version(job, crash_a
     assert published_versions(job.spark, job.output) == [7, 8, 9]
     assert load_model(job.spark, job.output).weights["avg_amount"] < 0
 
+    assert release_model(job.spark, initial, job.output) == 10
+    add_file(job.source, [(40, "u0", at(), 0, at(60))], schemas.REVIEW)
+    run()
+    continued = load_model(job.spark, job.output)
+    assert continued.version == 11 and -3.1 < continued.intercept < -3.0
+
 
 def test_later_windows_are_scored_by_later_versions_of_the_learning_model(spark, odd_data):
     scored = stream_online_model_update(spark, odd_data).orderBy("window_start")

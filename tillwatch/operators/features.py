@@ -169,24 +169,20 @@ def train_serve_skew(transactions: DataFrame, threshold: float = SPEND_THRESHOLD
     A labelled window is *hidden* if none of its scoring windows passes the threshold alone. In a
     *mixed null* window the two means use different divisors. Non-finite amounts are ignored.
     """
-    amount, start = F.col("amount"), F.col("window_start")
-    scored = (
-        transactions.where(F.col("event_time").isNotNull() & (amount.isNull() | is_finite(amount)))
-        .withColumn("window_start", times.window_start(F.col("event_time"), SCORING_WINDOW))
-        .groupBy(*schemas.WINDOW_KEY)
-        .agg(F.sum(amount).alias("spend"), F.bool_or(amount.isNull()).alias("has_null"))
-    )
-    trained = (
-        scored.withColumn("window_start", times.window_start(start, FEATURE_WINDOW))
-        .groupBy(*schemas.WINDOW_KEY)
+    amount, time, parts = F.col("amount"), F.col("event_time"), FEATURE_WINDOW // SCORING_WINDOW
+    part_spends = (F.sum(F.when(F.col("part") == part, amount)) for part in range(parts))
+    windows = (
+        transactions.where(time.isNotNull() & (amount.isNull() | is_finite(amount)))
+        .withColumn("part", F.pmod(times.window_number(time, SCORING_WINDOW), F.lit(parts)))
+        .groupBy(times.window_start(time, FEATURE_WINDOW).alias("window_start"), "user_id")
         .agg(
-            F.sum("spend").alias("spend"),
-            F.max("spend").alias("peak"),
-            F.bool_or("has_null").alias("has_null"),
+            F.sum(amount).alias("spend"),
+            F.greatest(*part_spends).alias("peak"),
+            F.bool_or(amount.isNull()).alias("has_null"),
         )
     )
     labelled = F.col("spend") > threshold
-    return trained.groupBy(times.utc_day(start).alias("window_day")).agg(
+    return windows.groupBy(times.utc_day(F.col("window_start")).alias("window_day")).agg(
         F.count("*").alias("window_count"),
         F.count_if(labelled).alias("labelled_windows"),
         F.count_if(labelled & (F.col("peak") <= threshold)).alias("hidden_windows"),

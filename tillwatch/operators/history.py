@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 from tillwatch import schemas
 from tillwatch.defaults import ALLOWED_LATENESS
 from tillwatch.functions import times
+from tillwatch.operators.busy import MAX_ROWS_IN_TASK, split_by_load
 from tillwatch.operators.cleaning import valid_payments
-from tillwatch.operators.feature_store import FULLEST
-from tillwatch.operators.keyed import greatest_per_key, lookup, named
-from tillwatch.sources.workspace import materialize
+from tillwatch.operators.keyed import lookup, named
+from tillwatch.operators.ordered import maxima_before, with_time_slices
 
 # Each trailing span, under the suffix of its columns.
 TRAILING_SPANS = {"5m": timedelta(minutes=5), "24h": timedelta(hours=24)}
 
-# A user with more payments than this within the longest span may count as busy.
-BUSY_ABOVE = 500
+# A sliding frame is added up anew for every payment, so it suits only this many per span.
+MAX_ROWS_IN_FRAME = 500
 
 _MEASURES = ("spend", "count")
 
@@ -26,7 +26,7 @@ _MEASURES = ("spend", "count")
 def with_trailing_spend(
     transactions: DataFrame,
     spans: Mapping[str, timedelta] = TRAILING_SPANS,
-    busy_above: int = BUSY_ABOVE,
+    busy_above: int = MAX_ROWS_IN_FRAME,
 ) -> DataFrame:
     """Give each valid payment `spend_<span>` and `count_<span>` over `(time - span, time]`.
 
@@ -36,14 +36,14 @@ def with_trailing_spend(
     """
     if any(span % min(spans.values()) for span in spans.values()):
         raise ValueError("Every span must be a multiple of the shortest.")
-    payments = valid_payments(transactions)
-    period = times.window_number(F.col("event_time"), max(spans.values()))
-    crowded = payments.groupBy("user_id", period).count().where(F.col("count") > busy_above)
-    busy = materialize(crowded.select("user_id").distinct(), "busy-users")
-    if busy.isEmpty():
-        return _by_sliding_frame(payments, spans)
-    ordinary = _by_sliding_frame(lookup(payments, busy, ["user_id"], "left_anti"), spans)
-    return ordinary.unionByName(_by_slots(lookup(payments, busy, ["user_id"], "left_semi"), spans))
+    return split_by_load(
+        valid_payments(transactions),
+        "user_id",
+        busy_above,
+        per=times.window_number(F.col("event_time"), max(spans.values())),
+        ordinary=lambda payments: _by_sliding_frame(payments, spans),
+        busy=lambda payments: _by_slots(payments, spans),
+    )
 
 
 def _by_sliding_frame(payments: DataFrame, spans: Mapping[str, timedelta]) -> DataFrame:
@@ -137,49 +137,40 @@ def _whole_slots(instants: DataFrame, spans: Mapping[str, timedelta], slot: time
 
 
 def with_features_as_of(
-    transactions: DataFrame, store: DataFrame, delay: timedelta = ALLOWED_LATENESS
+    transactions: DataFrame,
+    store: DataFrame,
+    delay: timedelta = ALLOWED_LATENESS,
+    busy_above: int = MAX_ROWS_IN_TASK,
 ) -> DataFrame:
     """Give every transaction its user's newest stored window that had closed when it happened.
 
     A window is available `delay` after its end; the added columns are null if none is. Payments
-    are matched to periods of their own user and hour, so each meets about a dozen candidates at
-    most, and none is ever sorted with the rest of its user's.
+    and windows are merged into one timeline per user, on which the answer is a running maximum,
+    so no payment is ever paired with more than one window.
     """
-    time = F.col("event_time")
-    hourly = transactions.withColumn("hour", times.window_start(time, times.HOUR))
-    periods = _feature_periods(store, hourly.select("user_id", "hour").dropna(), delay)
-    in_period = (
-        (F.col("user_id") == F.col("period_user"))
-        & (F.col("hour") == F.col("period_hour"))
-        & (time >= F.col("since"))
-        & (F.col("until").isNull() | (time < F.col("until")))
+    windows = store.where(F.col("user_id").isNotNull()).select(
+        "user_id",
+        times.shift(F.col("window_end"), delay).alias("event_time"),
+        F.struct("window_end", "transaction_count", "total_spend", "avg_amount").alias("stored"),
+    )
+    timeline = transactions.unionByName(windows, allowMissingColumns=True)
+    informed = split_by_load(
+        timeline, "user_id", busy_above, ordinary=_newest_in_one_sort, busy=_newest_by_slices
     )
-    added = (f"current.{name}" for name in ("window_end", *schemas.FEATURES))
-    return hourly.join(periods, in_period, "left").select(*transactions.columns, *added)
+    added = (f"newest.{name}" for name in ("window_end", *schemas.FEATURES))
+    return informed.where(F.col("stored").isNull()).select(*transactions.columns, *added)
 
 
-def _feature_periods(store: DataFrame, active_hours: DataFrame, delay: timedelta) -> DataFrame:
-    """The periods `[since, until)` in which one stored row is a user's newest.
+def _newest_in_one_sort(timeline: DataFrame) -> DataFrame:
+    so_far = Window.partitionBy("user_id").orderBy("event_time")
+    return timeline.withColumn("newest", F.max("stored").over(so_far))
 
-    A new period also begins with each of the user's active hours, so no match has to look
-    beyond its own hour. A user has at most one period per window and per hour.
-    """
-    stored = store.where(F.col("user_id").isNotNull()).select(
-        "user_id",
-        times.shift(F.col("window_end"), delay).alias("since"),
-        F.struct(*FULLEST).alias("stored"),
-    )
-    hours = active_hours.withColumnRenamed("hour", "since")
-    changes = stored.unionByName(hours, allowMissingColumns=True)
-    timeline = Window.partitionBy("user_id").orderBy("since")
-    return (
-        greatest_per_key(changes, ["user_id", "since"], ["stored"])
-        .select(
-            F.col("user_id").alias("period_user"),
-            times.window_start(F.col("since"), times.HOUR).alias("period_hour"),
-            "since",
-            F.lead("since").over(timeline).alias("until"),
-            F.last("stored", ignorenulls=True).over(timeline).alias("current"),
-        )
-        .where(F.col("current").isNotNull())
+
+def _newest_by_slices(timeline: DataFrame) -> DataFrame:
+    moment = ["user_id", "event_time"]
+    instants = timeline.groupBy(*moment).agg(F.max("stored").alias("stored"))
+    sliced = with_time_slices(instants, "event_time")
+    newest = maxima_before(sliced, ["user_id"], "event_time", {"earlier": "stored"}).select(
+        *moment, F.greatest("earlier", "stored").alias("newest")
     )
+    return lookup(timeline, newest, moment)

@@ -3,28 +3,27 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.operators.busy import MAX_ROWS_IN_TASK, split_by_load
 from tillwatch.operators.keyed import lookup
 from tillwatch.operators.ordered import running_sums, with_even_slices
 from tillwatch.sources.workspace import materialize
 
-# The most rows of one key whose median is taken inside a single task.
-MAX_ROWS_IN_TASK = 50_000
-
 
 def with_median_and_deviation(
-    rows: DataFrame, key: str, value: str, max_rows_in_task: int = MAX_ROWS_IN_TASK
+    rows: DataFrame, key: str, value: str, busy_above: int = MAX_ROWS_IN_TASK
 ) -> DataFrame:
     """Add the key's `group_size`, its `median` and its `median_deviation` from that median.
 
     Ordinary keys take one shuffle. The rows of busy keys are never brought together: their
     medians come from value counts that are ranked across many tasks.
     """
-    sizes = rows.groupBy(key).agg(F.count("*").alias("group_size"))
-    busy = materialize(sizes.where(F.col("group_size") > max_rows_in_task), "busy-keys")
-    if busy.isEmpty():
-        return _within_tasks(rows, key, value)
-    ordinary = _within_tasks(lookup(rows, busy, [key], "left_anti"), key, value)
-    return ordinary.unionByName(lookup(rows, _across_tasks(rows, busy, key, value), [key]))
+    return split_by_load(
+        rows,
+        key,
+        busy_above,
+        ordinary=lambda part: _within_tasks(part, key, value),
+        busy=lambda part: lookup(part, _across_tasks(part, key, value), [key]),
+    )
 
 
 def _within_tasks(rows: DataFrame, key: str, value: str) -> DataFrame:
@@ -35,24 +34,26 @@ def _within_tasks(rows: DataFrame, key: str, value: str) -> DataFrame:
     ).withColumn("median_deviation", F.median(deviation).over(group))
 
 
-def _across_tasks(rows: DataFrame, busy: DataFrame, key: str, value: str) -> DataFrame:
-    """One row of statistics per busy key."""
-    counts = lookup(rows, busy, [key]).groupBy(key, "group_size", value).count()
-    counts = materialize(counts, "value-counts")
-    medians = _weighted_median(counts, key, value, "median")
+def _across_tasks(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """One row of statistics per key."""
+    counts = materialize(rows.groupBy(key, value).count(), "value-counts")
+    sizes = counts.groupBy(key).agg(F.sum("count").alias("group_size"))
+    medians = _with_weighted_median(sizes, counts, key, value, "median")
     deviations = (
         lookup(counts, medians, [key])
-        .groupBy(key, "group_size", F.abs(F.col(value) - F.col("median")).alias(value))
+        .groupBy(key, F.abs(F.col(value) - F.col("median")).alias(value))
         .agg(F.sum("count").alias("count"))
     )
-    spreads = _weighted_median(deviations, key, value, "median_deviation")
-    return materialize(lookup(lookup(busy, medians, [key]), spreads, [key]), "busy-key-medians")
+    return _with_weighted_median(medians, deviations, key, value, "median_deviation")
 
 
-def _weighted_median(counts: DataFrame, key: str, value: str, name: str) -> DataFrame:
-    """Per key, the median of distinct values that each stand for `count` rows."""
+def _with_weighted_median(
+    groups: DataFrame, counts: DataFrame, key: str, value: str, name: str
+) -> DataFrame:
+    """Add to each group the median of its distinct values, which each stand for `count` rows."""
     ranked = running_sums(with_even_slices(counts, value), [key], value, {"rank": "count"})
     half = F.col("group_size") / 2
     lower = F.min(F.when(F.col("rank") >= half, F.col(value)))
     upper = F.min(F.when(F.col("rank") > half, F.col(value)))
-    return materialize(ranked.groupBy(key).agg((lower / 2 + upper / 2).alias(name)), name)
+    by_group = lookup(ranked, groups, [key]).groupBy(*groups.columns)
+    return materialize(by_group.agg((lower / 2 + upper / 2).alias(name)), name)

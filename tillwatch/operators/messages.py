@@ -58,8 +58,9 @@ def parse_predictions(messages: DataFrame) -> DataFrame:
     def field(path: str, kind: DataType = schemas.DOUBLE) -> Column:
         return F.try_variant_get("body", f"$.{path}", kind.simpleString()).alias(path)
 
-    envelope = _envelope(messages)
-    body = F.explode(F.array(F.try_parse_json(decode_payload(F.col("value"))))).alias("body")
+    envelope, text = _envelope(messages), F.try_validate_utf8(decode_payload(F.col("value")))
+    # As in `json_fields`, the generator has each message parsed only once.
+    body = F.explode(F.array(F.try_parse_json(text))).alias("body")
     fraud_probability = F.coalesce(field("probability[1]"), field("probability.values[1]"))
     return messages.select(*envelope, body).select(
         *envelope,

@@ -7,11 +7,13 @@ decrease along the order.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.functions.times import window_number
 from tillwatch.operators.keyed import named
 
 SLICE = "slice_no"
@@ -36,6 +38,11 @@ def with_even_slices(rows: DataFrame, position: str) -> DataFrame:
     return slicer.transform(rows).withColumn(SLICE, F.col(SLICE).cast("int"))
 
 
+def with_time_slices(rows: DataFrame, time: str) -> DataFrame:
+    """Add `SLICE`, cutting a timestamp column into minutes, which takes no pass over the rows."""
+    return rows.withColumn(SLICE, window_number(F.col(time), timedelta(minutes=1)))
+
+
 def running_sums(
     rows: DataFrame, keys: Sequence[str], order: str, sums: Mapping[str, str]
 ) -> DataFrame:

@@ -9,11 +9,12 @@ from tillwatch.defaults import SCORING_WINDOW, SPEND_THRESHOLD
 from tillwatch.functions import times
 from tillwatch.functions.amounts import is_finite, is_spend
 from tillwatch.functions.text import normalized_name
+from tillwatch.operators.busy import MAX_ROWS_IN_TASK, split_by_load
 from tillwatch.operators.cleaning import valid_payments
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.keyed import lookup
 from tillwatch.operators.medians import with_median_and_deviation
-from tillwatch.operators.ordered import SLICE, with_previous
+from tillwatch.operators.ordered import with_previous, with_time_slices
 from tillwatch.schemas import WINDOW_KEY
 
 # Fewer payments than this say too little about what is usual for a user.
@@ -104,18 +105,28 @@ def _step_totals(payments: DataFrame, step: str) -> DataFrame:
 
 
 def rapid_location_changes(
-    transactions: DataFrame, within: timedelta = timedelta(minutes=5)
+    transactions: DataFrame,
+    within: timedelta = timedelta(minutes=5),
+    busy_above: int = MAX_ROWS_IN_TASK,
 ) -> DataFrame:
-    """The sightings of a user that follow one in another place within a short time."""
-    time, previous = F.col("event_time"), F.col("previous")
-    sightings = (
-        transactions.select("user_id", time, normalized_name(F.col("location")).alias("location"))
-        .dropna()
-        .distinct()
-    )
-    sliced = sightings.withColumn(SLICE, times.window_number(time, within))
+    """The sightings of a user that follow one in another place within a short time.
+
+    A repeated sighting follows its own copy, which is in the same place, and so gives no row.
+    """
+    time, previous, order = F.col("event_time"), F.col("previous"), ["event_time", "location"]
+    place = normalized_name(F.col("location")).alias("location")
+    sightings = transactions.where(F.trim("location") != "").select("user_id", time, place)
+
+    def in_one_sort(rows: DataFrame) -> DataFrame:
+        timeline = Window.partitionBy("user_id").orderBy(*order)
+        return rows.withColumn("previous", F.lag(F.struct(*order)).over(timeline))
+
+    def by_slices(rows: DataFrame) -> DataFrame:
+        return with_previous(with_time_slices(rows.distinct(), "event_time"), ["user_id"], order)
+
+    known = sightings.where(F.col("user_id").isNotNull() & time.isNotNull())
     return (
-        with_previous(sliced, ["user_id"], ["event_time", "location"])
+        split_by_load(known, "user_id", busy_above, ordinary=in_one_sort, busy=by_slices)
         .where(F.col("location") != previous["location"])
         .where(time <= times.shift(previous["event_time"], within))
         .select(

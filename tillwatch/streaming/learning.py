@@ -10,7 +10,7 @@ from tillwatch import schemas
 from tillwatch.errors import TillwatchError
 from tillwatch.models import newton
 from tillwatch.models.scoring import LogisticModel
-from tillwatch.models.store import load_model, publish_model
+from tillwatch.models.store import load_model, publish_model, published_versions
 from tillwatch.operators.labels import reviewed_windows
 from tillwatch.sources.tables import read_table
 from tillwatch.sources.topics import CATCH_UP, Intake
@@ -31,34 +31,43 @@ def start_model_updates(
 ) -> StreamingQuery:
     """Learn from review files as they arrive, publishing a new model version per micro-batch.
 
-    Learning begins from the logistic `model`, which may be the registry itself. A scorer started
-    on the registry with `follow_model` takes up each version without a restart. A verdict's
-    influence halves with every `half_life` later ones, and a window that is reviewed again in a
-    later batch counts again.
+    An empty registry is seeded with the logistic `model`. A scorer started on the registry with
+    `follow_model` takes up each version without a restart. If someone else releases a version,
+    learning continues from that one. A verdict's influence halves with every `half_life` later
+    ones, and a window that is reviewed again in a later batch counts again.
     """
     job = StreamJob(spark, "model update", checkpoint, intake)
-    initial = load_model(spark, model)
-    if not isinstance(initial, LogisticModel):
-        raise TillwatchError(f"The model at {model} is not logistic and cannot be updated.")
-    initial = dataclasses.replace(initial, version=initial.version or 0)
     handover = Handover(spark, checkpoint)
+    if not published_versions(spark, registry):
+        seed = _load_logistic(spark, model)
+        publish_model(spark, dataclasses.replace(seed, version=seed.version or 1), registry)
 
-    def learn(verdicts: DataFrame, batch_id: int) -> None:
-        version, belief = initial.version, newton.Belief.loosely_in(initial)
-        if earlier := handover.receive(batch_id):
-            version, belief = earlier["version"], newton.Belief(**earlier["belief"])
+    def next_state(verdicts: DataFrame, earlier: dict | None) -> dict:
+        current = _load_logistic(spark, registry)
+        belief = newton.Belief.loosely_in(current)
+        if earlier and LogisticModel(**earlier["model"]) == current:
+            belief = newton.Belief(**earlier["belief"])
         with cached(reviewed_windows(_windows_around(verdicts, store), verdicts)) as examples:
             updated = newton.update(belief, examples, half_life)
         if updated.examples > belief.examples:
-            version += 1
-            learnt = dataclasses.replace(updated.model(version), cutoff=initial.cutoff)
-            publish_model(spark, learnt, registry)
-        handover.leave(batch_id, {"version": version, "belief": dataclasses.asdict(updated)})
+            current = dataclasses.replace(updated.model(current.version + 1), cutoff=current.cutoff)
+        return {"model": dataclasses.asdict(current), "belief": dataclasses.asdict(updated)}
+
+    def learn(verdicts: DataFrame, batch_id: int) -> None:
+        # The state is stored before the model is published, so a retry never learns a batch twice.
+        if not (state := handover.already_left(batch_id)):
+            state = next_state(verdicts, handover.receive(batch_id))
+            handover.leave(batch_id, state)
+        publish_model(spark, LogisticModel(**state["model"]), registry)
+
+    return job.for_each_batch(job.table(reviews, schemas.REVIEW), learn, outputs=[])
+
 
-    own_outputs = [] if registry == model else [registry]
-    query = job.for_each_batch(job.table(reviews, schemas.REVIEW), learn, own_outputs)
-    publish_model(spark, initial, registry)
-    return query
+def _load_logistic(spark: SparkSession, path: str) -> LogisticModel:
+    model = load_model(spark, path)
+    if not isinstance(model, LogisticModel):
+        raise TillwatchError(f"The model at {path} is not logistic and cannot be updated.")
+    return model
 
 
 def _windows_around(verdicts: DataFrame, store: str) -> DataFrame:

@@ -32,6 +32,11 @@ class Handover:
         """Store the document for the next batch."""
         storage.write_json(self.spark, self._path(batch_id), document)
 
+    def already_left(self, batch_id: int) -> Any:
+        """The document that an earlier attempt at this batch stored, if any did."""
+        path = self._path(batch_id)
+        return storage.read_json(self.spark, path) if storage.exists(self.spark, path) else None
+
     def _path(self, batch_id: int) -> str:
         return f"{self.checkpoint}/handover/{batch_id}.json"
 
