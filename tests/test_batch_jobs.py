@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import add_file, assert_rows, at, rows_of, run_sql, settings
+from tests.support import add_file, assert_rows, at, pay, rows_of, run_sql, settings
 from tillwatch import schemas
 from tillwatch.errors import UnsafeOutputError
 from tillwatch.jobs import archive, feature_store, scoring, spend
@@ -25,6 +25,10 @@ def count(data_dir, relation):
     return rows_of(run_sql(data_dir, f"SELECT count(*) FROM {relation}"))[0][0]
 
 
+def day_versions(spark, table, day):
+    return dict(rows_of(read_table(spark, table).select(day, "table_version")))
+
+
 def test_the_spend_table_is_replaced_and_never_its_source(spark, tmp_path):
     source = add_file(tmp_path / "raw", [export("a", "5"), export("a", "x")], schemas.RAW_EXPORT)
     output = add_file(tmp_path / "spend", [("stale", 1.0, 1)], schemas.USER_SPEND)
@@ -100,6 +104,33 @@ def test_merging_into_the_merged_archive_changes_no_payment(spark, odd_data, tmp
     assert read_figures(spark, str(tmp_path))["rejected_changes"] == count(odd_data, rejected)
 
 
+def test_a_merge_in_place_rewrites_only_the_days_that_gain_or_lose_a_payment(spark, tmp_path):
+    payments = [pay("a", 1, None, "e1"), pay("a", 1, at(-1), "e1"), pay("b", 2, at(-5000), "e2")]
+    plain, table = add_file(tmp_path / "plain", payments), f"{tmp_path}/archive"
+    archive.merge_exports(spark, plain, add_file(tmp_path / "none", [], schemas.RAW_EXPORT), table)
+
+    exports = add_file(tmp_path / "raw", [export("a", "9")], schemas.RAW_EXPORT)
+    merged = archive.merge_exports(spark, table, exports, table)
+    assert_rows(merged, [(*pay("a", 9, at(), "e1"), "updated"), (*payments[2], "kept")])
+    assert day_versions(spark, table, "event_day") == {date(2026, 9, 17): 1, date(2026, 9, 21): 2}
+
+
+def test_recent_days_can_be_compacted_and_backfilled_alone(spark, tmp_path):
+    old, new = ((at(start), at(start + 5), "a", 1.0, 1, 1.0) for start in (-5, 0))
+    store, table = add_file(tmp_path / "store", [old, new], schemas.FEATURE_ROW), f"{tmp_path}/t"
+    yesterday, today = date(2026, 9, 20), date(2026, 9, 21)
+    feature_store.compact_store(spark, store, table)
+
+    add_file(store, [old, new], schemas.FEATURE_ROW)
+    compacted = feature_store.compact_store(spark, store, table, since=today)
+    assert_rows(compacted, [(*old, 1, yesterday), (*new, 2, today)])
+
+    payments = add_file(tmp_path / "archive", [pay("a", 7, at(-1)), pay("a", 7, at(1))])
+    refilled = feature_store.backfill_store(spark, payments, table, table, since=today)
+    assert_rows(refilled, [(*old, "kept"), (*new[:3], 7.0, 1, 7.0, "updated")])
+    assert day_versions(spark, table, "window_day") == {yesterday: 1, today: 3}
+
+
 def test_backfill_and_compaction_can_be_repeated_in_place(spark, odd_data, tmp_path):
     payments, store = table_path(odd_data, "transactions"), str(tmp_path)
     original = table_path(odd_data, "feature_store")

@@ -87,21 +87,24 @@ def test_a_batch_is_stored_once_and_an_unfinished_one_is_redone(spark, tmp_path)
 
 
 def test_a_failed_rewrite_leaves_the_previous_version_current(spark, tmp_path):
-    table = tables.VersionedTable(spark, str(tmp_path))
-    table.publish(frame(spark, [("a", 1)], COUNT))
+    table, today = tables.VersionedTable(spark, str(tmp_path)), F.lit(at().date())
+    add_file(tmp_path / "table_version=1" / "day=2026-01-01", [("half-written", 0)], COUNT)
+    with pytest.raises(MissingInputError, match="no finished version"):
+        tables.read_table(spark, table.path)
+    assert table.publish(frame(spark, [("a", 1)], COUNT).withColumn("day", today), "day") == 1
     with pytest.raises((PySparkException, Py4JJavaError), match="disk full"):
-        table.publish(failing(spark))
-    assert_rows(tables.read_table(spark, table.path), [("a", 1)])
+        table.publish(failing(spark).withColumn("day", today), "day")
+    assert_rows(tables.read_table(spark, table.path, COUNT), [("a", 1)])
 
-    table.publish(table.read().withColumn("count", F.col("count") + 1))
-    assert table.versions() == [1, 2]
-    assert_rows(tables.read_table(spark, table.path), [("a", 2)])
+    assert table.publish(table.read().selectExpr("key", "count + 1 AS count", "day"), "day") == 2
+    assert_rows(tables.read_table(spark, table.path, COUNT), [("a", 2)])
+    assert table.superseded_folders() == [f"{tmp_path}/table_version=1/day=2026-09-21"]
 
 
 def test_versions_are_not_mixed_into_a_plain_table(spark, tmp_path):
     plain = add_file(tmp_path, [("a", 1)], COUNT)
     with pytest.raises(UnsafeOutputError):
-        tables.VersionedTable(spark, plain).publish(frame(spark, [], COUNT))
+        tables.VersionedTable(spark, plain).publish(frame(spark, [], COUNT), "key")
 
 
 def test_upserts_behave_like_a_dictionary_through_merges_and_retries(spark, tmp_path, monkeypatch):

@@ -19,7 +19,7 @@ from tillwatch.plans.predictions import STREAM_FRAUD_DASHBOARD_SQL
 from tillwatch.plans.scoring import stream_online_model_update
 from tillwatch.plans.spend import STREAM_RUNNING_USER_SPEND_SQL
 from tillwatch.sources.dataset import table_path
-from tillwatch.sources.tables import BatchTable, KeyedTable, VersionedTable
+from tillwatch.sources.tables import BatchTable, KeyedTable
 from tillwatch.sources.topics import BACKLOG, CATCH_UP, Intake, open_topic
 from tillwatch.streaming import alerts, archive, features, learning, monitoring, scoring
 from tillwatch.streaming.metrics import MetricsTable
@@ -338,9 +338,9 @@ def test_the_dashboard_survives_a_retry_however_the_topic_is_cut(job, odd_data,
 def test_heavy_user_counters_resume_and_count_a_retry_once(job, crash_after):
     run = functools.partial(job.run, monitoring.start_heavy_user_stream, share=0.25)
     run(*(pay(user, 1, None) for user in ["a", "a", "b", None]))
-    crash_after(VersionedTable, "publish", lambda: run(pay("a", 1, None), pay("c", 1, None)))
+    crash_after(BatchTable, "append", lambda: run(pay("a", 1, None), pay("c", 1, None)))
     run()
-    assert_rows(monitoring.heavy_user_table(job.spark, job.output).read(), [("a", 3, 5)])
+    assert_rows(monitoring.current_heavy_users(job.spark, job.output), [("a", 3, 5)])
 
 
 def test_each_batch_of_matching_reviews_gives_one_new_model_version(job, crash_after):

@@ -1,6 +1,6 @@
 """Time arithmetic in UTC. Nothing here depends on the session's time zone."""
 
-from datetime import timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,3 +56,8 @@ def time_window(time: Column, length: timedelta) -> Column:
 def utc_day(time: Column) -> Column:
     """The UTC date of an instant."""
     return F.date_from_unix_date(window_number(time, DAY).cast("int"))
+
+
+def utc_midnight(day: date) -> Column:
+    """The instant at which a UTC day begins, as a constant that scans can filter by."""
+    return F.lit(datetime(day.year, day.month, day.day, tzinfo=UTC))

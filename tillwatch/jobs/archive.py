@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from tillwatch import schemas
 from tillwatch.jobs.figures import record_figures
+from tillwatch.jobs.merging import merge_into
 from tillwatch.operators import activity, cleaning
-from tillwatch.operators.keyed import replace_by_key
 from tillwatch.operators.messages import encode_transactions
 from tillwatch.sources import storage
 from tillwatch.sources.files import replace_table
 from tillwatch.sources.synthetic import synthetic_transactions
-from tillwatch.sources.tables import VersionedTable, read_table
+from tillwatch.sources.tables import read_table
 from tillwatch.sources.topics import open_topic
-from tillwatch.sources.workspace import materialize
 
 
 def load_exports(spark: SparkSession, source: str, output: str, quarantine: str) -> DataFrame:
@@ -48,15 +47,14 @@ def deduplicate_archive(
 def merge_exports(spark: SparkSession, archive: str, exports: str, output: str) -> DataFrame:
     """Upsert new and corrected payments from raw exports into the archive, by event id.
 
-    The result becomes the next version of `output`, which may be the archive itself once that is
-    versioned. A failed merge leaves the previous version current.
+    The result becomes the next version of `output`, so a failed merge leaves the last one current.
+    Later runs can give `output` as the archive, and then rewrite only the days that change.
     """
     validated = cleaning.validate_exports(read_table(spark, exports, schemas.RAW_EXPORT))
     reason = F.coalesce("reject_reason", F.when(F.col("event_id").isNull(), "no_event_id"))
     rejected = dict(validated.groupBy(reason.alias("reason")).count().dropna().collect())
-    changes = materialize(cleaning.latest_corrections(validated), "corrections")
-    merged = replace_by_key(read_table(spark, archive, schemas.TRANSACTION), changes, ["event_id"])
-    written = VersionedTable(spark, output).publish(merged)
+    changes = cleaning.latest_corrections(validated)
+    written = merge_into(archive, output, changes, ["event_id"], "event_time", "event_day")
     record_figures(spark, output, rejected_changes=sum(rejected.values()), by_reason=rejected)
     return written
 

@@ -1,46 +1,54 @@
 """Jobs that repair the feature store and derive tables from it."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
 from tillwatch.defaults import FEATURE_WINDOW
-from tillwatch.functions.times import utc_day
+from tillwatch.functions.times import utc_day, utc_midnight
 from tillwatch.jobs.figures import record_figures
+from tillwatch.jobs.merging import merge_into
 from tillwatch.operators import feature_store, labels
 from tillwatch.operators.features import window_features
-from tillwatch.operators.keyed import replace_by_key
 from tillwatch.sources import storage
 from tillwatch.sources.files import replace_table
 from tillwatch.sources.tables import VersionedTable, read_table
-from tillwatch.sources.workspace import materialize
 
 
 def backfill_store(
-    spark: SparkSession, archive: str, store: str, output: str, window: timedelta = FEATURE_WINDOW
+    spark: SparkSession,
+    archive: str,
+    store: str,
+    output: str,
+    since: date | None = None,
+    window: timedelta = FEATURE_WINDOW,
 ) -> DataFrame:
     """Recompute features from the archive and upsert them into the store, replacing stale rows.
 
-    The result becomes the next version of `output`, which may be the store itself once that is
-    versioned. A failed backfill leaves the previous version current.
+    The result becomes the next version of `output`, so a failed run leaves the last one current.
+    Later runs can give `output` as the store, and then rewrite only the days that get features.
+    `since` limits the backfill to the windows from that UTC day on.
     """
-    fresh = window_features(read_table(spark, archive, schemas.TRANSACTION), window)
-    stored = read_table(spark, store, schemas.FEATURE_ROW)
-    merged = replace_by_key(stored, materialize(fresh, "fresh-features"), schemas.WINDOW_KEY)
-    return VersionedTable(spark, output).publish(merged)
+    transactions = _from_day(read_table(spark, archive, schemas.TRANSACTION), "event_time", since)
+    fresh = _from_day(window_features(transactions, window), "window_start", since)
+    return merge_into(store, output, fresh, schemas.WINDOW_KEY, "window_start", "window_day")
 
 
-def compact_store(spark: SparkSession, store: str, output: str) -> DataFrame:
+def compact_store(
+    spark: SparkSession, store: str, output: str, since: date | None = None
+) -> DataFrame:
     """Rewrite the store with one row per user and window, divided by `window_day`.
 
-    The result becomes the next version of `output`, which may be the store itself once that is
-    versioned. A failed rewrite leaves the previous version current.
+    The result becomes the next version of `output`, so a failed run leaves the last one current.
+    With `since`, only the windows from that UTC day on are read, and earlier days stay as they are.
     """
-    compacted = feature_store.compact(read_table(spark, store, schemas.FEATURE_ROW))
-    dated = compacted.withColumn("window_day", utc_day(F.col("window_start")))
-    return VersionedTable(spark, output).publish(dated, partition_by="window_day")
+    stored = _from_day(read_table(spark, store, schemas.FEATURE_ROW), "window_start", since)
+    dated = feature_store.compact(stored).withColumn("window_day", utc_day(F.col("window_start")))
+    table = VersionedTable(spark, output)
+    table.publish(dated, "window_day", days=[] if since else None)
+    return table.read().drop("table_version")
 
 
 def publish_latest_features(spark: SparkSession, store: str, output: str) -> DataFrame:
@@ -62,3 +70,7 @@ def label_reviewed_windows(spark: SparkSession, store: str, reviews: str, output
     written = replace_table(labels.matched_examples(counted), output)
     record_figures(spark, output, **counts.get)
     return written
+
+
+def _from_day(rows: DataFrame, time: str, day: date | None) -> DataFrame:
+    return rows.where(F.col(time) >= utc_midnight(day)) if day else rows

@@ -25,7 +25,10 @@ _ROW_GROUP_BYTES = 4 * 1024 * 1024
 
 
 class Deliveries:
-    """Rows split by a label in one pass, to be moved label by label into the folder `inbox`."""
+    """Rows split by a label in one pass, to be moved label by label into the folder `inbox`.
+
+    A running stream sees a delivery all at once only where renaming a folder is atomic.
+    """
 
     def __init__(self, rows: DataFrame, label: Column):
         self._spark = rows.sparkSession

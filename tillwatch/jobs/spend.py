@@ -1,14 +1,14 @@
 """Jobs that total each user's spend."""
 
 import logging
-from datetime import UTC, date, datetime, time
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
 from tillwatch.errors import MissingInputError
-from tillwatch.functions.times import utc_day
+from tillwatch.functions.times import utc_day, utc_midnight
 from tillwatch.operators.keyed import days_in
 from tillwatch.operators.spend import first_rows, known_user_spend, order_by_user, user_spend
 from tillwatch.sources import files, storage
@@ -78,9 +78,9 @@ def apply_spend_increments(
     table, loaded_at = incremental_spend_table(spark, output), F.col("loaded_at")
     loads = read_table(spark, source).where(loaded_at.isNotNull())
     if applied := table.batch_ids():
-        loads = loads.where(loaded_at >= _midnight(date.fromordinal(applied[-1] + 1)))
+        loads = loads.where(loaded_at >= utc_midnight(date.fromordinal(applied[-1] + 1)))
     if before:
-        loads = loads.where(loaded_at < _midnight(before))
+        loads = loads.where(loaded_at < utc_midnight(before))
     daily = user_spend(loads, utc_day(loaded_at).alias("last_load_day"))
     daily = materialize(daily.withColumn("load_days", F.lit(1)), "increments", "last_load_day")
 
@@ -91,7 +91,3 @@ def apply_spend_increments(
         table.upsert(table.combined_with(increment, measures), day.toordinal())
         log.info("Applied the loads of %s to %s.", day, output)
     return table.read()
-
-
-def _midnight(day: date) -> datetime:
-    return datetime.combine(day, time(), UTC)

@@ -6,6 +6,7 @@ one aggregation that serves all models at once and returns a few numbers for eac
 """
 
 import dataclasses
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Collection, Hashable, Mapping, Sequence
@@ -22,6 +23,8 @@ from tillwatch.functions.text import constant
 from tillwatch.models.scoring import LogisticModel
 from tillwatch.schemas import FEATURES
 
+log = logging.getLogger(__name__)
+
 # In a model trained elsewhere, the effect of this much of each feature is at first trusted to
 # within one unit of log-odds.
 TYPICAL_SPREADS = {"total_spend": 10_000.0, "transaction_count": 5.0, "avg_amount": 2_000.0}
@@ -144,6 +147,8 @@ def _refine(
             break
         for number, *sums in _derivatives(_per_problem(examples, part, selections, trials)):
             searches[number].advance(*sums)
+    else:
+        log.warning("A logistic fit had not converged after %d passes.", _MAX_PASSES)
     return {number: search.trial() for number, search in searches.items()}
 
 

@@ -46,6 +46,8 @@ def fit_logistic(examples: DataFrame) -> LogisticModel:
 def fit_regularized(examples: DataFrame, strength: float = DEFAULT_STRENGTH) -> LogisticModel:
     """Fit the one logistic model that is best under a penalty; see `newton.fit_many`."""
     fits = fit_many(examples.withColumn("part", F.lit(0)), "part", {"all": ([0], strength)})
+    if not fits:
+        raise UntrainableError("The training rows do not hold both classes.")
     return fits["all"].model()
 
 

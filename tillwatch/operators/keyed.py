@@ -14,9 +14,16 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
-def days_in(rows: DataFrame, column: str) -> list[date]:
+def days_in(rows: DataFrame, column: str) -> list[date | None]:
     """The different dates in a column, in order. The calendar bounds how many there can be."""
-    return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
+    days = [day for (day,) in rows.select(column).distinct().collect()]
+    return sorted(days, key=lambda day: day or date.min)
+
+
+def on_days(rows: DataFrame, column: str, days: Sequence[date | None]) -> DataFrame:
+    """The rows with one of these dates, which may include null. Other partitions are not read."""
+    is_listed = F.col(column).isin([day for day in days if day])
+    return rows.where(is_listed | F.col(column).isNull() if None in days else is_listed)
 
 
 def greatest_per_key(

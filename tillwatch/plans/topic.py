@@ -19,7 +19,7 @@ from tillwatch.streaming.archive import (
     start_dead_letter_stream,
     start_payment_archive,
 )
-from tillwatch.streaming.monitoring import heavy_user_table, start_heavy_user_stream
+from tillwatch.streaming.monitoring import current_heavy_users, start_heavy_user_stream
 from tillwatch.streaming.runner import running
 
 _IN_ARRIVAL_ORDER = f"""(
@@ -162,4 +162,4 @@ def stream_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
     start_heavy_user_stream(
         spark, topic, f"{run}/users", f"{run}/checkpoint", intake=BACKLOG
     ).awaitTermination()
-    return heavy_user_table(spark, f"{run}/users").read()
+    return current_heavy_users(spark, f"{run}/users")

@@ -1,12 +1,14 @@
 """Parquet folder layouts whose writes are safe to fail and to retry.
 
-Each write goes to a folder of its own and counts only once Spark has left its `_SUCCESS`
-marker there. Finished folders are never touched again. A table has one writer at a time.
+Each write goes to a folder of its own and counts only once it is complete. Finished folders
+are never touched again. A table has one writer at a time.
 """
 
 import functools
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
+from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch import schemas
 from tillwatch.errors import MissingInputError, UnsafeOutputError
-from tillwatch.operators.keyed import days_in, greatest_per_key, lookup, named
+from tillwatch.operators.keyed import days_in, greatest_per_key, lookup, named, on_days
 from tillwatch.sources import storage
 from tillwatch.sources.files import no_rows, read_parquet, require_columns, write_parquet
 
@@ -23,6 +25,9 @@ MAX_LIVE_FOLDERS = 16
 
 _KEYED_LAYOUT = "_layout.json"
 
+# What Spark calls the folder for the null value of a partition column.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def read_table(
     spark: SparkSession, path: str, schema: StructType | None = None, verify: bool = True
@@ -34,12 +39,13 @@ def read_table(
     """
     if storage.exists(spark, f"{path}/{_KEYED_LAYOUT}"):
         rows = KeyedTable.at(spark, path).read()
-        return rows if schema is None else rows.select(*schema.names)
-    if storage.exists(spark, f"{path}/table_version=*"):
-        path = VersionedTable(spark, path).current_folder()
-    if schema is not None and verify:
-        require_columns(spark, path, schema.names)
-    return read_parquet(spark, path, schema)
+    elif storage.exists(spark, f"{path}/table_version=*"):
+        rows = VersionedTable(spark, path).read()
+    else:
+        if schema is not None and verify:
+            require_columns(spark, path, schema.names)
+        return read_parquet(spark, path, schema)
+    return rows if schema is None else rows.select(*schema.names)
 
 
 @dataclass
@@ -85,49 +91,66 @@ class BatchTable:
 
 @dataclass
 class VersionedTable:
-    """A table that is rewritten whole, into a new `table_version=N` folder each time.
+    """A table divided by day, where a new version rewrites only the days that it changes.
 
-    A rewrite may read the version that it replaces, and a failed one leaves that version current.
+    Version N writes to `table_version=N`, and takes effect when `_versions/N.json` lists the day
+    folders that it consists of. A rewrite may thus read the version that it replaces, and a
+    failed one leaves that version current.
     """
 
     spark: SparkSession
     path: str
-    schema: StructType | None = None
-
-    def versions(self) -> list[int]:
-        """The finished versions, in ascending order."""
-        return sorted(map(int, _finished(self.spark, self.path, "table_version")))
 
-    def current_folder(self) -> str:
-        """The folder of the newest finished version."""
-        if not (versions := self.versions()):
-            raise MissingInputError(f"The table at {self.path} has no finished version.")
-        return self._folder(versions[-1])
+    def version(self) -> int:
+        """The current version; 0 if there is none yet."""
+        listings = storage.glob(self.spark, self._listing("*"))
+        return max((int(PurePosixPath(listing).stem) for listing in listings), default=0)
 
     def read(self) -> DataFrame:
-        """The current version."""
-        return read_parquet(self.spark, self.current_folder(), self.schema)
+        """The current rows, each with the `table_version` that last wrote its day."""
+        current = self._current()
+        schema = schemas.schema(StructType.fromJson(current["schema"]), table_version=schemas.INT)
+        folders = [f"{self.path}/{folder}" for folder in current["folders"]]
+        return _read_folders(self.spark, self.path, folders, schema)
 
     def publish(
-        self, rows: DataFrame, partition_by: str | None = None, version: int | None = None
-    ) -> DataFrame:
-        """Make the rows the next version, and return them as read back from it.
+        self, rows: DataFrame, day_column: str, days: Collection[date | None] | None = None
+    ) -> int:
+        """Make the rows the next version, and give its number.
 
-        A stream gives its batch id as the `version`, which a retry then finds already written.
+        They replace the whole table or, if `days` is given, just those days and their own.
         """
-        folder = self._folder(self._next_version() if version is None else version)
-        if not storage.exists(self.spark, f"{folder}/_SUCCESS"):
-            write_parquet(rows, folder, partition_by)
-        return read_parquet(self.spark, folder, rows.schema)
-
-    def _next_version(self) -> int:
-        is_versioned = storage.exists(self.spark, self._folder("*"))
-        if not is_versioned and storage.holds_data(self.spark, self.path):
+        version = self.version() + 1
+        has_versions = storage.exists(self.spark, f"{self.path}/table_version=*")
+        if storage.holds_data(self.spark, self.path) and not has_versions:
             raise UnsafeOutputError(f"{self.path} holds data that is not a versioned table.")
-        return max(self.versions(), default=0) + 1
+        write_parquet(rows, f"{self.path}/table_version={version}", day_column)
+        folders = self._day_folders(version)
+        if days is not None and version > 1:
+            replaced = {f"{day_column}={day or _NULL_PARTITION}" for day in days}
+            replaced |= {PurePosixPath(folder).name for folder in folders}
+            earlier = self._current()["folders"]
+            folders += [folder for folder in earlier if PurePosixPath(folder).name not in replaced]
+        listing = {"schema": rows.schema.jsonValue(), "folders": folders}
+        storage.write_json(self.spark, self._listing(version), listing)
+        return version
+
+    def superseded_folders(self) -> list[str]:
+        """The day folders that the current version no longer uses, which may be removed."""
+        earlier = {each for version in range(self.version()) for each in self._day_folders(version)}
+        return [f"{self.path}/{each}" for each in sorted(earlier - set(self._current()["folders"]))]
+
+    def _current(self) -> dict:
+        if not (version := self.version()):
+            raise MissingInputError(f"The table at {self.path} has no finished version.")
+        return storage.read_json(self.spark, self._listing(version))
+
+    def _day_folders(self, version: int) -> list[str]:
+        found = storage.glob(self.spark, f"{self.path}/table_version={version}/*=*")
+        return ["/".join(folder.split("/")[-2:]) for folder in found]
 
-    def _folder(self, version: int | str) -> str:
-        return f"{self.path}/table_version={version}"
+    def _listing(self, version: int | str) -> str:
+        return f"{self.path}/_versions/{version}.json"
 
 
 @dataclass
@@ -181,7 +204,7 @@ class KeyedTable:
         """For the writer: the stored rows with these rows' keys, from the partitions they touch."""
         stored = self._changes(self._written)
         if self._written and self.day_column:
-            stored = stored.where(F.col(self.day_column).isin(days_in(rows, self.day_column)))
+            stored = on_days(stored, self.day_column, days_in(rows, self.day_column))
         return self._newest(lookup(stored, rows, self.keys, "left_semi"))
 
     def combined_with(self, additions: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
@@ -209,10 +232,7 @@ class KeyedTable:
 
     def _changes(self, spans: Sequence[range]) -> DataFrame:
         schema = schemas.schema(self.schema, changed_in=schemas.LONG)
-        if not spans:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, spans)).select(*schema.names)
+        return _read_folders(self.spark, self.path, [*map(self._folder, spans)], schema)
 
     def _spans(self) -> list[range]:
         bounds = (name.split("-") for name in _finished(self.spark, self.path, "batches"))
@@ -245,6 +265,14 @@ def _spans_to_merge(live: Sequence[range], batch_id: int) -> list[range]:
     return merged
 
 
+def _read_folders(
+    spark: SparkSession, path: str, folders: Sequence[str], schema: StructType
+) -> DataFrame:
+    if not folders:
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(schema.names)
+
+
 def _finished(spark: SparkSession, path: str, name: str) -> list[str]:
     """The values of the `name=value` folders whose write succeeded."""
     markers = storage.glob(spark, f"{path}/{name}=*/_SUCCESS")

@@ -16,7 +16,7 @@ from tillwatch.operators.activity import HeavyUsers
 from tillwatch.operators.keyed import lookup
 from tillwatch.operators.messages import parse_predictions
 from tillwatch.sources.files import literal_rows
-from tillwatch.sources.tables import KeyedTable, VersionedTable
+from tillwatch.sources.tables import BatchTable, KeyedTable
 from tillwatch.sources.topics import LIVE, Intake
 from tillwatch.streaming.runner import StreamJob
 from tillwatch.streaming.state import Handover
@@ -51,9 +51,10 @@ def dashboard_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, DASHBOARD_HOUR, ["hour_start"])
 
 
-def heavy_user_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The table that `start_heavy_user_stream` keeps."""
-    return VersionedTable(spark, path, HEAVY_USER)
+def current_heavy_users(spark: SparkSession, path: str) -> DataFrame:
+    """The newest of the lists that `start_heavy_user_stream` has written."""
+    lists = BatchTable(spark, path, HEAVY_USER)
+    return lists.read_batch(max(lists.batch_ids(), default=0))
 
 
 def start_running_spend(
@@ -133,13 +134,13 @@ def start_heavy_user_stream(
     intake: Intake = LIVE,
     share: float = 0.001,
 ) -> StreamingQuery:
-    """Keep a table of the accounts that dominate the stream, using about `1 / share` counters.
+    """After each micro-batch, list the accounts that dominate the stream so far.
 
     Every user with twice `share` of all messages is listed and none with less than `share`.
-    Counts are too low by at most `share` of all messages.
+    Counts are too low by at most `share` of all messages. The state is `1 / share` counters.
     """
     job = StreamJob(spark, "heavy user", checkpoint, intake)
-    table, handover = heavy_user_table(spark, output), Handover(spark, checkpoint)
+    table, handover = BatchTable(spark, output, HEAVY_USER), Handover(spark, checkpoint)
 
     def per_user(batch: DataFrame) -> DataFrame:
         return batch.groupBy("user_id").count()
@@ -150,7 +151,7 @@ def start_heavy_user_stream(
         summary = earlier.merged_with(counts)
         handover.leave(batch_id, dataclasses.asdict(summary))
         rows = [(user, count, summary.total) for user, count in summary.at_least(share).items()]
-        table.publish(literal_rows(spark, rows, HEAVY_USER), version=batch_id)
+        table.append(literal_rows(spark, rows, HEAVY_USER), batch_id)
 
     senders = job.transactions(source).select("user_id").dropna()
     return job.for_each_batch(senders, update, [output], prepare=per_user)

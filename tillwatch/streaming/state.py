@@ -60,7 +60,7 @@ class Mark:
 
 
 class OpenRows:
-    """A table of the rows whose windows are still open, handed on together with the mark."""
+    """The mark, and a table of the open windows' rows, each with `user_id` and `event_time`."""
 
     def __init__(self, spark: SparkSession, checkpoint: str, schema: StructType):
         self._spark, self._schema = spark, schema
@@ -78,5 +78,6 @@ class OpenRows:
     def leave(self, batch_id: int, rows: DataFrame, mark: Mark) -> None:
         """Store the rows and the mark for the next batch."""
         folder = self._folders.new_name()
-        rows.select(*self._schema.names).hint("rebalance").write.parquet(self._folders.path(folder))
+        packed = rows.select(*self._schema.names).hint("rebalance", "user_id", "event_time")
+        packed.write.parquet(self._folders.path(folder))
         self._handover.leave(batch_id, {"folder": folder, "closed_until": mark.closed_until})
