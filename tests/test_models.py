@@ -18,6 +18,7 @@ from tillwatch.models import anomalies, newton, validation
 from tillwatch.models.scoring import LogisticModel, SparkMlModel, score
 from tillwatch.models.segments import fit_segments
 from tillwatch.models.store import load_model, publish_model, save_model
+from tillwatch.models.training import fit_regularized
 from tillwatch.operators.labels import reviewed_windows
 from tillwatch.plans import scoring as scoring_plans
 from tillwatch.plans import shared_sql as sql
@@ -149,6 +150,16 @@ def test_cross_validation_chooses_and_saves_the_best_strength(spark, data_dir, t
     assert np.allclose(rows.fraud_probability, descend(examples, best)(rows), atol=1e-6)
 
 
+@pytest.mark.parametrize("spends", [[1.0, 2.0], [*range(99), 1e15], [-1e9, 3.0, 3.000001]])
+def test_weak_regularisation_converges_on_separable_and_extreme_rows(spark, spends):
+    rows = [(at(), at(5), "a", float(spend), 1, 7.0, int(spend == spends[-1])) for spend in spends]
+    examples = frame(spark, rows, EXAMPLE)
+    model = fit_regularized(examples, 0.001)
+    scored = score(examples, model).toPandas()
+    assert model.weights["transaction_count"] == model.weights["avg_amount"] == 0
+    assert np.allclose(scored.fraud_probability, descend(scored, 0.001)(scored), rtol=1e-6, atol=0)
+
+
 def test_folds_that_lack_a_class_are_skipped_and_ties_go_to_the_greater_strength(spark):
     labels_by_day = [(0, 0), (0, 1), (1, 0), (2, 0)]
     rows = [(at(1440 * day), None, "a", 5.0, 1, 5.0, label) for day, label in labels_by_day]

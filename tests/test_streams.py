@@ -192,11 +192,11 @@ def test_late_payments_revise_their_window_once_despite_a_retry(job, crash_after
     run = functools.partial(job.run, features.start_revising_feature_stream)
     run(pay(None, 10, at(1)), pay(None, None, at(1)), pay("z", 1, at(5000)))
     crash_after(KeyedTable, "upsert", lambda: run(pay(None, 20, at(2))))
-    run(pay("n", 1, None))
+    run(pay("n", 1, None), pay("unset clock", 2, at().replace(year=1)))
     revised = features.revised_feature_store(job.spark, job.output).read()
     assert_rows(
         revised.select("user_id", *schemas.FEATURES, "deliveries"),
-        [(None, 30.0, 3, 15.0, 2), ("z", 1.0, 1, 1.0, 1)],
+        [(None, 30.0, 3, 15.0, 2), ("z", 1.0, 1, 1.0, 1), ("unset clock", 2.0, 1, 2.0, 1)],
     )
 
 

@@ -36,6 +36,7 @@ from tillwatch.sources.topics import Intake
 from tillwatch.streaming import alerts, features, learning, monitoring
 from tillwatch.streaming import archive as archive_streams
 from tillwatch.streaming import scoring as scoring_streams
+from tillwatch.streaming.metrics import MetricsTable
 from tillwatch.streaming.runner import await_all
 
 log = logging.getLogger(__name__)
@@ -61,6 +62,11 @@ def show_table(spark: SparkSession, table: str) -> DataFrame:
     return rows
 
 
+def show_metrics(spark: SparkSession, metrics: str) -> DataFrame:
+    """Show a stream's metrics, newest first. By default they are in `<checkpoint>/metrics`."""
+    return MetricsTable(spark, metrics).read().orderBy("batch_id", "metric", ascending=False)
+
+
 COMMANDS: dict[str, Callable] = {
     "user-spend": spend.total_user_spend,
     "spend-report": spend.write_spend_report,
@@ -107,6 +113,7 @@ COMMANDS: dict[str, Callable] = {
     "stream-dashboard": monitoring.start_fraud_dashboard,
     "stream-heavy-users": monitoring.start_heavy_user_stream,
     "show-table": show_table,
+    "show-metrics": show_metrics,
     "show-predictions": scoring.read_predictions,
     "query": run_query,
 }

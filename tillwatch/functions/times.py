@@ -1,6 +1,6 @@
 """Time arithmetic in UTC. Nothing here depends on the session's time zone."""
 
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -58,6 +58,11 @@ def utc_day(time: Column) -> Column:
     return F.date_from_unix_date(window_number(time, DAY).cast("int"))
 
 
+def day_constant(day: date) -> Column:
+    """A date as a constant. `F.lit` fails before the year 1000, which unset clocks do show."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def utc_midnight(day: date) -> Column:
     """The instant at which a UTC day begins, as a constant that scans can filter by."""
-    return F.lit(datetime(day.year, day.month, day.day, tzinfo=UTC))
+    return F.lit(f"{day.isoformat()}T00:00:00Z").cast("timestamp")

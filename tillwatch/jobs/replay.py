@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.functions.times import utc_day
+from tillwatch.functions.times import day_constant, utc_day
 from tillwatch.sources import storage
 from tillwatch.sources.tables import BatchTable
 from tillwatch.sources.workspace import new_folder
@@ -110,7 +110,8 @@ def feed_in_turns(*feeds: tuple[Deliveries, StreamingQuery]) -> None:
 
 def delivery_day(last_batch_ids: Mapping[date, int]) -> Column:
     """The day of the delivery during which a row's `batch_id` ran."""
-    days = (F.when(F.col("batch_id") <= last, F.lit(day)) for day, last in last_batch_ids.items())
+    batch_id = F.col("batch_id")
+    days = (F.when(batch_id <= last, day_constant(day)) for day, last in last_batch_ids.items())
     return F.coalesce(*days, F.lit(None).cast("date"))
 
 

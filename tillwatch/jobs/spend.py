@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwatch import schemas
 from tillwatch.errors import MissingInputError
 from tillwatch.functions.times import utc_day, utc_midnight
-from tillwatch.operators.keyed import days_in
+from tillwatch.operators.keyed import days_in, on_days
 from tillwatch.operators.spend import first_rows, known_user_spend, order_by_user, user_spend
 from tillwatch.sources import files, storage
 from tillwatch.sources.tables import KeyedTable, read_table
@@ -87,7 +87,7 @@ def apply_spend_increments(
     measures = {name: F.sum(name) for name in ("total_spend", "transaction_count", "load_days")}
     measures["last_load_day"] = F.max("last_load_day")
     for day in days_in(daily, "last_load_day"):
-        increment = daily.where(F.col("last_load_day") == day)
+        increment = on_days(daily, "last_load_day", [day])
         table.upsert(table.combined_with(increment, measures), day.toordinal())
         log.info("Applied the loads of %s to %s.", day, output)
     return table.read()

@@ -36,7 +36,8 @@ def spend_measures() -> list[Column]:
 
 def additive_measures() -> list[Column]:
     """Aggregates: totals of some of a window's rows, from which `merged_measures` continues."""
-    return [*spend_measures()[:2], F.count("amount").alias("known_amounts")]
+    total, count, _ = spend_measures()
+    return [total, count, F.count("amount").alias("known_amounts")]
 
 
 def merged_measures() -> dict[str, Column]:
@@ -68,15 +69,10 @@ def window_features(transactions: DataFrame, length: timedelta = FEATURE_WINDOW)
     return flatten_window(transactions.groupBy(window, "user_id").agg(*spend_measures()))
 
 
-def scoring_windows(transactions: DataFrame, length: timedelta = SCORING_WINDOW) -> DataFrame:
-    """`scoring_features` with its `window` struct, which later stateful steps need."""
-    window = times.time_window(F.col("event_time"), length)
-    return with_mean_per_row(spend_totals(transactions, window, "user_id"))
-
-
 def scoring_features(transactions: DataFrame, length: timedelta = SCORING_WINDOW) -> DataFrame:
     """The scorer's features of each user and window; unknown amounts lower `avg_amount`."""
-    return flatten_window(scoring_windows(transactions, length))
+    window = times.time_window(F.col("event_time"), length)
+    return flatten_window(with_mean_per_row(spend_totals(transactions, window, "user_id")))
 
 
 def pane_totals(transactions: DataFrame, slide: timedelta) -> DataFrame:

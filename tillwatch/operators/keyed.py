@@ -8,6 +8,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tillwatch.functions.times import day_constant
+
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """The columns, each aliased to its name."""
@@ -22,7 +24,7 @@ def days_in(rows: DataFrame, column: str) -> list[date | None]:
 
 def on_days(rows: DataFrame, column: str, days: Sequence[date | None]) -> DataFrame:
     """The rows with one of these dates, which may include null. Other partitions are not read."""
-    is_listed = F.col(column).isin([day for day in days if day])
+    is_listed = F.col(column).isin([day_constant(day) for day in days if day])
     return rows.where(is_listed | F.col(column).isNull() if None in days else is_listed)
 
 

@@ -57,7 +57,8 @@ def start_feature_stream(
     """Append each user's spend features to the feature store as their windows close.
 
     Messages for a closed window are dropped. Every micro-batch records how many rows it emitted
-    and their mean spend in `metrics`, by default `<checkpoint>/metrics`.
+    and their mean spend in `metrics`, by default `<checkpoint>/metrics`. With `count_messages`
+    it also records how many messages it read.
     """
     job = StreamJob(spark, "feature", checkpoint, intake)
     records = job.records(source)

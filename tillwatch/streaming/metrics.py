@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch import schemas
 from tillwatch.operators.keyed import named
 from tillwatch.sources import storage
-from tillwatch.sources.files import no_rows
+from tillwatch.sources.files import require_input
 
 log = logging.getLogger(__name__)
 
@@ -60,8 +60,7 @@ class MetricsTable:
 
     def read(self) -> DataFrame:
         """One row per batch and metric."""
-        if not storage.exists(self.spark, self.path):
-            return no_rows(self.spark, METRIC)
+        require_input(self.spark, self.path)
         return self.spark.read.schema(METRIC).json(self.path)
 
     def totals(self, **periods: Column) -> DataFrame:
@@ -80,7 +79,7 @@ def with_tally(results: DataFrame, messages: DataFrame) -> DataFrame:
     """Add an empty row per input message, so that a micro-batch knows how many it has read.
 
     Spark's progress reports have that number only after the commit, where a crash loses it. This
-    count is exact, for a second scan of the source that reads no columns.
+    count is exact, at the price of a second scan: nearly free on Parquet, a second fetch on Kafka.
     """
     return results.unionByName(messages.select(F.lit(True).alias(_TALLY)), allowMissingColumns=True)
 
