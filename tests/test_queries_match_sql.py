@@ -15,6 +15,11 @@ STATEMENTS = {
     if (statement := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
 }
 
+ROWS_WITHOUT_INPUT = {
+    "tune_regularization": [(strength, 0, None, False) for strength in CANDIDATE_STRENGTHS],
+    "approx_active_users": [("all", None, 0, 0)],
+}
+
 
 @pytest.mark.parametrize("name", STATEMENTS)
 @pytest.mark.parametrize("dataset", ["sample_data", "odd_data", "empty_data"])
@@ -29,5 +34,4 @@ def test_query_returns_what_its_sql_states(spark, request, dataset, name):
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
 def test_other_queries_cope_with_empty_tables(spark, empty_data, name):
-    candidates = CANDIDATE_STRENGTHS if name == "tune_regularization" else ()
-    assert QUERIES[name](spark, empty_data).count() == len(candidates)
+    assert_rows(QUERIES[name](spark, empty_data), ROWS_WITHOUT_INPUT.get(name, []))

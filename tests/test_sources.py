@@ -1,7 +1,9 @@
 """Files, table layouts, topics and scratch space."""
 
 import csv
+import gzip
 import random
+import uuid
 from datetime import timedelta
 from pathlib import Path
 from unittest import mock
@@ -11,7 +13,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import INF, NAN, add_file, assert_rows, at, frame, rows_of
+from tests.support import INF, NAN, add_file, assert_rows, at, frame, rows_of, settings
 from tillwatch import schemas
 from tillwatch.errors import MissingInputError, TillwatchError, UnsafeOutputError
 from tillwatch.sources import files, storage, tables, topics, workspace
@@ -53,6 +55,39 @@ def test_json_lines_give_one_row_each_with_or_without_a_schema(spark, tmp_path):
     assert_rows(files.read_jsonl(spark, str(tmp_path)).select("key", "count"), expected)
 
 
+@pytest.mark.parametrize(("line_count", "is_spread"), [(10, False), (50_000, True)])
+def test_a_large_file_that_cannot_be_split_is_parsed_by_many_tasks(
+    spark, tmp_path, monkeypatch, line_count, is_spread
+):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    draw = random.Random(6)
+    rows = [(draw.randbytes(20).hex(), number) for number in range(line_count)]
+    lines = "".join(f'{{"key": "{key}", "count": {count}}}\n' for key, count in rows)
+    (tmp_path / "the 100% recording.jsonl.gz").write_bytes(gzip.compress(lines.encode()))
+    parsed = files.read_jsonl(spark, str(tmp_path), COUNT)
+    assert parsed.rdd.getNumPartitions() == (8 if is_spread else 1)
+    assert_rows(parsed, rows)
+
+
+@pytest.fixture(params=["mounted", "remote"])
+def any_folder(request, spark, tmp_path):
+    """A local folder, also under a scheme that takes the code's way for remote storage."""
+    if request.param == "mounted":
+        return str(tmp_path)
+    hadoop, cluster = spark.sparkContext._jsc.hadoopConfiguration(), uuid.uuid4().hex
+    hadoop.set(f"fs.viewfs.mounttable.{cluster}.link./data", tmp_path.as_uri())
+    return f"viewfs://{cluster}/data"
+
+
+def test_a_document_is_replaced_whole_or_not_at_all(spark, any_folder):
+    path = f"{any_folder}/model/document.json"
+    for version in (1, 2):
+        storage.write_json(spark, path, {"version": version})
+    with pytest.raises(TypeError):
+        storage.write_json(spark, path, {"version": object()})
+    assert storage.read_json(spark, path) == {"version": 2}
+
+
 def test_a_missing_or_wrong_table_is_reported_plainly(spark, tmp_path):
     assert tables.read_table(spark, str(tmp_path), COUNT).isEmpty()
     with pytest.raises(MissingInputError, match="no column key, count"):
@@ -140,6 +175,7 @@ def test_kafka_records_are_subscribed_to_and_become_messages(spark):
                   42L AS offset, TIMESTAMP '2026-09-21T00:00:00Z' AS timestamp"""
     )
     broker = mock.Mock()
+    broker.sparkContext.defaultParallelism = 64
     reader = broker.readStream.format.return_value
     reader.options.return_value.load.return_value = record
 
@@ -150,6 +186,7 @@ def test_kafka_records_are_subscribed_to_and_become_messages(spark):
     reader.options.assert_called_once_with(
         **BROKER_OPTIONS,
         subscribe="transaction_events",
+        minPartitions="64",
         startingOffsets="latest",
         maxOffsetsPerTrigger="500",
     )
@@ -193,3 +230,16 @@ def test_scratch_space_is_the_shared_folder_and_local_only_on_one_machine():
     for master in ("yarn", "local-cluster[2,1,1024]"):
         with pytest.raises(TillwatchError, match="spark.checkpoint.dir"):
             workspace.new_folder(session_on(master, None), "x")
+
+
+def test_temporary_scratch_removes_only_what_was_made_within_it(spark, any_folder):
+    rows = frame(spark, [("a", 1)], COUNT)
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {"spark.checkpoint.dir": any_folder}):
+            earlier = workspace.materialize(rows, "earlier")
+            with pytest.raises(KeyError), workspace.temporary_scratch(spark):
+                assert_rows(workspace.materialize(rows, "within"), rows)
+                raise KeyError
+    (left,) = storage.glob(spark, f"{any_folder}/tillwatch/*")
+    assert "earlier" in left
+    assert_rows(earlier, rows)

@@ -12,7 +12,7 @@ from tillwatch.defaults import ALLOWED_LATENESS, FEATURE_WINDOW, SCORING_WINDOW
 from tillwatch.models.scoring import LogisticModel
 from tillwatch.models.store import save_model
 from tillwatch.sources.topics import CATCH_UP
-from tillwatch.streaming import alerts, scoring
+from tillwatch.streaming import alerts, scoring, state
 from tillwatch.streaming.runner import running
 
 LIMIT = 100.0
@@ -43,8 +43,9 @@ def model(spark, tmp_path):
 
 
 @pytest.fixture
-def feed(spark, tmp_path, deliveries):
+def feed(spark, tmp_path, deliveries, monkeypatch):
     """Run a stream over the deliveries, one micro-batch each, and give its output folder."""
+    monkeypatch.setattr(state, "MAX_OPEN_FOLDERS", 3)
 
     def run(start, *inputs, **options):
         topic, output = tmp_path / "topic", f"{tmp_path}/output"

@@ -2,6 +2,7 @@
 
 import functools
 import json
+import time
 from datetime import timedelta
 
 import pytest
@@ -288,12 +289,16 @@ def test_early_alerts_keep_only_open_windows_and_clear_away_only_their_own_table
     states = job.folder / "checkpoint" / "open_rows"
     job.run(alerts.start_early_alerts, pay("a", 1, at()))
     (of_first_run,) = states.iterdir()
-    for minute in (20, 21, 22, 23):
+    for minute in (20, 40, 41, 42):
         job.send(pay("z", 6000, at(minute)))
+        time.sleep(0.01)
     job.run(alerts.start_early_alerts, intake=FILE_BY_FILE)
-    assert of_first_run.exists() and len(list(states.iterdir())) == 3
-    newest = Handover(job.spark, job.checkpoint).receive(5)["folder"]
-    assert_rows(job.spark.read.parquet(f"{states}/{newest}"), [(at(20), "z", None, None)])
+    needed = [states / name for name in Handover(job.spark, job.checkpoint).receive(5)["expiries"]]
+    assert set(states.iterdir()) == {of_first_run, *needed} and len(needed) == 3
+
+    payments = [(at(40), "z", at(minute), 6000.0) for minute in (40, 41, 42)]
+    written_once = job.spark.read.parquet(*map(str, needed))
+    assert_rows(written_once, [*payments, (at(40), "z", None, None)])
 
 
 def test_baseline_alerts_are_not_repeated_after_a_restart(job):

@@ -33,6 +33,7 @@ from tillwatch.sources import storage
 from tillwatch.sources.files import replace_table
 from tillwatch.sources.tables import read_table
 from tillwatch.sources.topics import Intake
+from tillwatch.sources.workspace import temporary_scratch
 from tillwatch.streaming import alerts, features, learning, monitoring
 from tillwatch.streaming import archive as archive_streams
 from tillwatch.streaming import scoring as scoring_streams
@@ -132,17 +133,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     job = COMMANDS[options.command]
     spark = build_session(f"tillwatch {options.command}", options.master, dict(options.conf))
     try:
-        result = job(spark, **_arguments(job, options))
+        with temporary_scratch(spark):
+            _finish(job(spark, **_arguments(job, options)), options.show)
     except TillwatchError as error:
         log.error("%s", error)
         return 1
-    match result:
-        case DataFrame() if options.show:
-            result.show(options.show, truncate=40)
-        case StreamingQuery():
-            _supervise(result)
-        case [*queries]:
-            _supervise(*queries)
     return 0
 
 
@@ -183,6 +178,16 @@ def setting(text: str) -> tuple[str, str]:
 _CONVERTERS = {timedelta: duration, datetime: instant, date: date.fromisoformat}
 
 
+def _finish(result: object, shown_rows: int) -> None:
+    match result:
+        case DataFrame() if shown_rows:
+            result.show(shown_rows, truncate=40)
+        case StreamingQuery():
+            _supervise(result)
+        case [*queries]:
+            _supervise(*queries)
+
+
 def _supervise(*queries: StreamingQuery) -> None:
     """Wait for the streams, and stop them in good order on Ctrl-C or a request to terminate."""
     stop = threading.Event()

@@ -50,5 +50,10 @@ def sum_if(condition: Column, amount: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, amount)), F.lit(0.0))
 
 
+def mean_or_zero(amount: Column) -> Column:
+    """Aggregate: the mean of the known amounts, 0.0 without any."""
+    return F.coalesce(F.avg(amount), F.lit(0.0))
+
+
 def _number(text: Column, spelling: str) -> Column:
     return F.when(text.rlike(rf"(?i)\A\s*+(?:{spelling})\s*+\z"), text.try_cast("double"))

@@ -11,7 +11,7 @@ from tillwatch.jobs.merging import merge_into
 from tillwatch.operators import activity, cleaning
 from tillwatch.operators.messages import encode_transactions
 from tillwatch.sources import storage
-from tillwatch.sources.files import replace_table
+from tillwatch.sources.files import replace_table, spread
 from tillwatch.sources.synthetic import synthetic_transactions
 from tillwatch.sources.tables import read_table
 from tillwatch.sources.topics import open_topic
@@ -25,7 +25,7 @@ def load_exports(spark: SparkSession, source: str, output: str, quarantine: str)
     """
     storage.require_apart(spark, output, source, quarantine)
     storage.require_apart(spark, quarantine, source)
-    validated = cleaning.validate_exports(read_table(spark, source, schemas.RAW_EXPORT))
+    validated = _validated(spark, source)
     is_accepted, columns = F.col("reject_reason").isNull(), schemas.RAW_EXPORT.names
     accepted = replace_table(validated.where(is_accepted).select(*columns), output)
     rejected = replace_table(validated.where(~is_accepted), quarantine)
@@ -50,7 +50,7 @@ def merge_exports(spark: SparkSession, archive: str, exports: str, output: str)
     The result becomes the next version of `output`, so a failed merge leaves the last one current.
     Later runs can give `output` as the archive, and then rewrite only the days that change.
     """
-    validated = cleaning.validate_exports(read_table(spark, exports, schemas.RAW_EXPORT))
+    validated = _validated(spark, exports)
     reason = F.coalesce("reject_reason", F.when(F.col("event_id").isNull(), "no_event_id"))
     rejected = dict(validated.groupBy(reason.alias("reason")).count().dropna().collect())
     changes = cleaning.latest_corrections(validated)
@@ -68,7 +68,8 @@ def summarize_active_users(spark: SparkSession, archive: str, summaries: str) ->
 
 def publish_transactions(spark: SparkSession, archive: str, topic: str) -> None:
     """Publish stored transactions to a payment topic, so that the streams process them again."""
-    open_topic(topic).publish(encode_transactions(read_table(spark, archive, schemas.TRANSACTION)))
+    transactions = spread(read_table(spark, archive, schemas.TRANSACTION))
+    open_topic(topic).publish(encode_transactions(transactions))
 
 
 def publish_synthetic(
@@ -82,3 +83,7 @@ def publish_synthetic(
     """Publish invented payments, one second apart from `start` or now, to try out a deployment."""
     payments = synthetic_transactions(spark, start or datetime.now(UTC), rows, users, seed=seed)
     open_topic(topic).publish(encode_transactions(payments))
+
+
+def _validated(spark: SparkSession, exports: str) -> DataFrame:
+    return cleaning.validate_exports(spread(read_table(spark, exports, schemas.RAW_EXPORT)))

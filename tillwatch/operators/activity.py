@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch import schemas
 from tillwatch.functions.times import DAY, HOUR, window_start
+from tillwatch.operators.keyed import with_blank_row
 from tillwatch.sources.files import literal_rows
 
 USER_COUNT = schemas.schema(user_id=schemas.STRING, count=schemas.LONG)
@@ -35,10 +36,12 @@ def active_users(sketches: DataFrame) -> DataFrame:
         for grain, start in starts.items()
     )
     return (
-        sketches.select(F.inline(F.array(*periods)), "transaction_count", "user_sketch")
+        with_blank_row(sketches)
+        .select(F.inline(F.array(*periods)), "transaction_count", "user_sketch")
+        .where(F.col("period_start").isNotNull() | (F.col("grain") == "all"))
         .groupBy("grain", "period_start")
         .agg(
-            F.sum("transaction_count").alias("transaction_count"),
+            F.coalesce(F.sum("transaction_count"), F.lit(0)).alias("transaction_count"),
             F.hll_sketch_estimate(F.hll_union_agg("user_sketch")).alias("active_users"),
         )
     )

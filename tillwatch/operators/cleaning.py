@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch import schemas
 from tillwatch.functions.amounts import finite_amount, is_finite, is_spend
 from tillwatch.functions.times import parse_event_time, utc_day
+from tillwatch.operators.busy import split_by_load
 from tillwatch.operators.keyed import greatest_per_key, lookup
 
 # The fields that decide between versions of one payment, most significant first.
@@ -52,16 +53,27 @@ def deduplicate(transactions: DataFrame) -> DataFrame:
     """One row per event id: its earliest version, with the number of `copies` and `versions`.
 
     Ties go to the least amount, user, device and location, with nulls last. Rows without an
-    event id give no row.
+    event id give no row. Most payments arrive once, so the resent ids are found first, and only
+    their rows are compared.
     """
+    once = F.lit(1).cast("long")
+    return split_by_load(
+        transactions.where(F.col("event_id").isNotNull()).select(*schemas.TRANSACTION.names),
+        "event_id",
+        limit=1,
+        ordinary=lambda single: single.withColumns({"copies": once, "versions": once}),
+        busy=_earliest_versions,
+    )
+
+
+def _earliest_versions(resent: DataFrame) -> DataFrame:
     nulls_last = (
         part
         for name in _VERSION_ORDER
         for part in (F.col(name).isNull().alias(f"lacks_{name}"), F.col(name))
     )
     return (
-        transactions.where(F.col("event_id").isNotNull())
-        .groupBy(*schemas.TRANSACTION.names)
+        resent.groupBy(*schemas.TRANSACTION.names)
         .count()
         .groupBy("event_id")
         .agg(

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.defaults import SPEND_THRESHOLD
-from tillwatch.functions.amounts import average_amount, is_finite, sum_if
+from tillwatch.functions.amounts import average_amount, is_finite, mean_or_zero, sum_if
 from tillwatch.functions.fraud import has_usable_features
 from tillwatch.functions.times import utc_day
 from tillwatch.operators.keyed import greatest_per_key
@@ -35,12 +35,9 @@ def latest_per_user(store: DataFrame) -> DataFrame:
 
 
 def feature_stats(features: DataFrame) -> DataFrame:
-    """One row: the number of rows, how many have a total, and its mean, 0.0 without any."""
-    return features.agg(
-        F.count("*").alias("row_count"),
-        F.count("total_spend").alias("known_totals"),
-        F.coalesce(F.avg("total_spend"), F.lit(0.0)).alias("avg_total_spend"),
-    )
+    """One row: the number of rows and their mean spend, 0.0 without any."""
+    mean_spend = mean_or_zero(F.col("total_spend"))
+    return features.agg(F.count("*").alias("row_count"), mean_spend.alias("avg_total_spend"))
 
 
 def daily_rollup(store: DataFrame) -> DataFrame:

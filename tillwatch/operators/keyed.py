@@ -73,14 +73,18 @@ def replace_by_key(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -
     return kept.unionByName(applied)
 
 
+def with_blank_row(rows: DataFrame) -> DataFrame:
+    """Add an all-null row, so that fixed groups are reported even without input."""
+    blank = rows.sparkSession.range(0, 1, numPartitions=1).drop("id")
+    return rows.unionByName(blank, allowMissingColumns=True)
+
+
 def sweep(rows: DataFrame, **settings: Iterable[int]) -> GroupedData:
     """Group all rows once for each combination of a few settings, which become columns.
 
-    An all-null row is added, so that every combination is reported even without input. Count
-    with `count_if` or by column, which ignore it.
+    Every group also holds a blank row. Count with `count_if` or by column, which ignore it.
     """
-    blank = rows.sparkSession.range(0, 1, numPartitions=1).drop("id")
-    tried = rows.unionByName(blank, allowMissingColumns=True)
+    tried = with_blank_row(rows)
     for name, values in settings.items():
         tried = tried.withColumn(name, F.explode(F.lit(list(values))))
     return tried.groupBy(*settings)

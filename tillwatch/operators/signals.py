@@ -16,6 +16,7 @@ from tillwatch.operators.keyed import lookup
 from tillwatch.operators.medians import with_median_and_deviation
 from tillwatch.operators.ordered import with_previous, with_time_slices
 from tillwatch.schemas import WINDOW_KEY
+from tillwatch.sources.workspace import materialize
 
 # Fewer payments than this say too little about what is usual for a user.
 LEAST_HISTORY = 5
@@ -141,7 +142,8 @@ def coordinated_groups(transactions: DataFrame, length: timedelta = SCORING_WIND
     """Groups of users chained together by equal amount, device and place in the same window.
 
     Each user is linked only to the least user with the same payment, which connects the same
-    groups as all pairs would, with one link per row at most.
+    groups as all pairs would, with one link per row at most. Nearly all payments are unlike any
+    other; counting their hashes rules those out before any text is compared.
     """
     signature = ["amount", "device", "location", "window_no"]
     payments = (
@@ -149,13 +151,16 @@ def coordinated_groups(transactions: DataFrame, length: timedelta = SCORING_WIND
         .withColumn("window_no", times.window_number(F.col("event_time"), length))
         .select("user_id", *signature)
         .dropna()
+        .withColumn("hash", F.xxhash64(*signature))
     )
+    repeated = payments.groupBy("hash").count().where(F.col("count") > 1)
+    candidates = materialize(lookup(payments, repeated, ["hash"], "left_semi"), "similar-payments")
     shared = (
-        payments.groupBy(*signature)
+        candidates.groupBy(*signature)
         .agg(F.min("user_id").alias("least_user"), F.max("user_id").alias("greatest_user"))
         .where(F.col("least_user") != F.col("greatest_user"))
     )
-    links = lookup(payments, shared, signature)
+    links = lookup(candidates, shared, signature)
     members = connected_components(links, "user_id", "least_user").toDF("user_id", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return lookup(members, sizes, ["group_id"])

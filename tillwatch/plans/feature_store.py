@@ -66,7 +66,7 @@ FEATURE_STORE_AUDIT_SQL = f"""
 def feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many usable rows the whole store has, and their mean spend."""
     store = load(spark, data_dir, "feature_store")
-    return feature_store.feature_stats(store.where(has_usable_features())).drop("known_totals")
+    return feature_store.feature_stats(store.where(has_usable_features()))
 
 
 FEATURE_STATS_SQL = f"""

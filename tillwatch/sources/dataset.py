@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch import schemas
+from tillwatch.sources.files import spread
 from tillwatch.sources.tables import read_table
 
 TABLES = {
@@ -24,4 +25,5 @@ def table_path(data_dir: str, name: str) -> str:
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A standard table of the dataset. A column that it lacks, like `msg_partition`, is null."""
-    return read_table(spark, table_path(data_dir, name), TABLES[name], verify=False)
+    rows = read_table(spark, table_path(data_dir, name), TABLES[name], verify=False)
+    return spread(rows) if TABLES[name] == schemas.MESSAGE else rows

@@ -1,6 +1,7 @@
 """Reading and writing Parquet, JSON Lines and CSV files."""
 
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,14 @@ _CSV_DIALECT = {
 
 _NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
 
+# Fewer compressed bytes than this are parsed in less time than it takes to start a task.
+_LEAST_BYTES_PER_TASK = 128 * 1024
+
+# A shuffle before parsing pays for itself only with this many times the tasks.
+_LEAST_GAIN = 5
+
+_LEAST_ROWS_PER_FILE = 20_000
+
 
 def require_input(spark: SparkSession, path: str) -> None:
     """Fail with a plain message if nothing is at the path."""
@@ -50,6 +59,26 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Before parsing, deal rows out to more tasks if their files would leave most cores idle.
+
+    That happens with a few files that cannot be split, such as a compressed recording. An input
+    with enough splits is never shuffled. For a stream, give a batch `scan` of its files.
+    """
+    spark, scan = rows.sparkSession, rows if scan is None else scan
+    cores, splits = spark.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    if not 0 < _LEAST_GAIN * splits <= cores:
+        return rows
+    size = sum(storage.file_size(spark, unquote(file)) for file in scan.inputFiles())
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks >= _LEAST_GAIN * splits else rows
+
+
+def sized_for_writing(cached_rows: DataFrame, count: int) -> DataFrame:
+    """So many computed rows in few enough tasks that a quiet micro-batch leaves no tiny files."""
+    return cached_rows.coalesce(max(1, count // _LEAST_ROWS_PER_FILE))
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Replace a Parquet folder, leaving a `_SUCCESS` marker once it is complete.
 
@@ -83,7 +112,7 @@ def read_jsonl(spark: SparkSession, path: str, schema: StructType | None = None)
     require_input(spark, path)
     if schema is None:
         schema = spark.read.json(path, mode="DROPMALFORMED").schema
-    return spark.read.text(path).select(json_fields(F.col("value"), schema))
+    return spread(spark.read.text(path)).select(json_fields(F.col("value"), schema))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

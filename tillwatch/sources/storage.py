@@ -3,6 +3,7 @@
 import json
 import time
 import uuid
+from collections.abc import Collection
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -24,6 +25,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of the path, with its scheme."""
     file_system, location = _locate(spark, path)
@@ -68,17 +75,22 @@ def touch_files(spark: SparkSession, folder: str) -> None:
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Store a small JSON document. A new file appears complete or not at all."""
+    """Store a small JSON document. A failed write leaves the earlier one, never a part of this."""
     file_system, location = _locate(spark, path)
-    is_new = not file_system.exists(location)
-    draft = f"{location.getParent().toString()}/.{uuid.uuid4().hex}.draft" if is_new else path
-    stream = file_system.create(_locate(spark, draft)[1], True)
+    _, draft = _locate(spark, f"{location.getParent().toString()}/.{uuid.uuid4().hex}.draft")
+    is_mounted = file_system.getScheme() == "file"
+    if is_mounted:
+        # Without a checksum file beside it, the document is replaced by a single rename.
+        file_system = file_system.getRawFileSystem()
+    stream = file_system.create(draft, True)
     try:
         stream.write(json.dumps(document).encode() + b"\n")
     finally:
         stream.close()
-    if is_new:
-        move(spark, draft, path)
+    if not (is_mounted and file_system.rename(draft, location)):
+        replacing = spark.sparkContext._gateway.new_array(_hadoop(spark, "Options$Rename"), 1)
+        replacing[0] = _hadoop(spark, "Options$Rename").OVERWRITE
+        _hadoop(spark, "FileUtil").rename(file_system, draft, location, replacing)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
@@ -110,30 +122,30 @@ def require_replaceable(spark: SparkSession, output: str) -> None:
 class OwnFolders:
     """Working folders with fresh random names. Only those named by this object can be removed."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self._spark, self._parent = spark, parent
-        self._names: set[str] = set()
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._paths: set[str] = set()
 
-    def new_name(self) -> str:
-        """The name for a folder that the caller is about to write."""
-        name = uuid.uuid4().hex
-        self._names.add(name)
-        return name
+    def new(self, parent: str, purpose: str) -> str:
+        """The path for a folder that the caller is about to write."""
+        path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+        self._paths.add(path)
+        return path
 
-    def path(self, name: str) -> str:
-        """Where the folder of this name lies."""
-        return f"{self._parent}/{name}"
-
-    def remove_all_but(self, needed: str) -> None:
-        """Remove this object's folders, except the one that is still needed."""
-        for name in self._names - {needed}:
-            file_system, location = _locate(self._spark, self.path(name))
+    def remove(self, keeping: Collection[str] = ()) -> None:
+        """Remove this object's folders, except those that are still needed."""
+        for path in self._paths - set(keeping):
+            file_system, location = _locate(self._spark, path)
             file_system.delete(location, True)
-        self._names &= {needed}
+            self._paths.remove(path)
+
+
+def _hadoop(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{class_name}")
 
 
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _hadoop(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

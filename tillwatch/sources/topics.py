@@ -12,15 +12,16 @@ from datetime import timedelta
 from typing import Literal
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tillwatch import schemas
 from tillwatch.defaults import PAYMENT_TOPIC
 from tillwatch.errors import TillwatchError
 from tillwatch.sources import storage
-from tillwatch.sources.files import read_parquet, require_columns, require_input
+from tillwatch.sources.files import read_parquet, require_columns, require_input, spread
 from tillwatch.sources.tables import BatchTable
 
 KAFKA = "kafka://"
@@ -66,14 +67,14 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession, checkpoint: str, intake: Intake) -> DataFrame:
         """The messages as they arrive. The connector keeps its start in the checkpoint itself."""
-        options = self._options(subscribe=self.name, startingOffsets=intake.start_at)
+        options = self._subscription(spark, startingOffsets=intake.start_at)
         if intake.batch_limit:
             options["maxOffsetsPerTrigger"] = str(intake.batch_limit)
         return self._envelope(spark.readStream.format("kafka").options(**options).load())
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the broker still holds."""
-        options = self._options(subscribe=self.name)
+        options = self._subscription(spark)
         return self._envelope(spark.read.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame, batch_id: int | None = None) -> None:
@@ -81,6 +82,11 @@ class KafkaTopic:
         options = self._options(topic=self.name)
         messages.select("value").write.format("kafka").options(**options).save()
 
+    def _subscription(self, spark: SparkSession, **own: str) -> dict[str, str]:
+        # Otherwise a topic of one partition, or one busy partition, is parsed by a single task.
+        tasks = str(spark.sparkContext.defaultParallelism)
+        return self._options(subscribe=self.name, minPartitions=tasks, **own)
+
     def _options(self, **own: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **own, **self.options}
 
@@ -99,11 +105,12 @@ class FolderTopic:
     def stream(self, spark: SparkSession, checkpoint: str, intake: Intake) -> DataFrame:
         """The messages as their files arrive."""
         require_columns(spark, self.path, ["value"])
-        return stream_files(spark, self.path, "parquet", schemas.MESSAGE, checkpoint, intake)
+        files = ArrivingFiles(spark, self.path, "parquet", schemas.MESSAGE)
+        return files.spread(files.stream(checkpoint, intake))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages published so far."""
-        return read_parquet(spark, self.path, schemas.MESSAGE)
+        return spread(read_parquet(spark, self.path, schemas.MESSAGE))
 
     def publish(self, messages: DataFrame, batch_id: int | None = None) -> None:
         """Append each `value` as a message. A `batch_id` is published only once."""
@@ -139,47 +146,59 @@ def stream_messages(
     """The messages of a topic or a recording. Recorded lines have no offsets."""
     if not location.startswith(RECORDING):
         return open_topic(location, default_name).stream(spark, checkpoint, intake)
-    path, line = location.removeprefix(RECORDING), schemas.schema(value=schemas.STRING)
-    return stream_files(spark, path, "text", line, checkpoint, intake).select(
+    line = schemas.schema(value=schemas.STRING)
+    files = ArrivingFiles(spark, location.removeprefix(RECORDING), "text", line)
+    messages = files.stream(checkpoint, intake).select(
         F.lit(None).cast("int").alias("msg_partition"),
         F.lit(None).cast("long").alias("msg_offset"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("value").cast("binary"),
     )
+    return files.spread(messages)
 
 
-def stream_files(
-    spark: SparkSession,
-    path: str,
-    file_format: str,
-    schema: StructType,
-    checkpoint: str,
-    intake: Intake,
-) -> DataFrame:
-    """The rows of one file, or of the files that arrive anywhere under a folder."""
-    require_input(spark, path)
-    reader = spark.readStream.format(file_format).schema(schema).option("recursiveFileLookup", True)
-    if intake.batch_limit:
-        reader = reader.option("maxFilesPerTrigger", intake.batch_limit)
-    rows = reader.load(_as_pattern(path) if storage.is_file(spark, path) else path)
-    if skipped_until := _skipped_until(spark, path, checkpoint, intake):
-        written_at = F.col("_metadata.file_modification_time")
-        return rows.where(written_at > F.timestamp_millis(F.lit(skipped_until)))
-    return rows
-
-
-def _as_pattern(file: str) -> str:
-    """A glob that matches just this file, since a file stream takes only folders and patterns."""
-    folder, slash, name = file.rpartition("/")
-    return f"{folder}{slash}{{{name}}}"
-
-
-def _skipped_until(spark: SparkSession, path: str, checkpoint: str, intake: Intake) -> int:
-    """The write time up to which files predate the subscription, settled at the first start."""
-    record = f"{checkpoint}/subscription.json"
-    has_started = storage.exists(spark, f"{checkpoint}/metadata")
-    if has_started and storage.exists(spark, record):
-        return storage.read_json(spark, record)["skipped_until"]
-    skipped_until = storage.newest_change(spark, path) if intake.start_at == "latest" else 0
-    storage.write_json(spark, record, {"skipped_until": skipped_until})
-    return skipped_until
+@dataclass(frozen=True)
+class ArrivingFiles:
+    """One file, or the files that arrive anywhere under a folder."""
+
+    spark: SparkSession
+    path: str
+    file_format: str
+    schema: StructType
+
+    def stream(self, checkpoint: str, intake: Intake) -> DataFrame:
+        """The files' rows as they arrive."""
+        require_input(self.spark, self.path)
+        reader = self._configure(self.spark.readStream)
+        if intake.batch_limit:
+            reader = reader.option("maxFilesPerTrigger", intake.batch_limit)
+        rows = reader.load(self._pattern())
+        if skipped_until := self._skipped_until(checkpoint, intake):
+            written_at = F.col("_metadata.file_modification_time")
+            return rows.where(written_at > F.timestamp_millis(F.lit(skipped_until)))
+        return rows
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """The stream's rows, dealt out to more tasks if the files there so far call for it."""
+        return spread(rows, self._configure(self.spark.read).load(self.path))
+
+    def _configure(self, reader: DataFrameReader | DataStreamReader):
+        typed = reader.format(self.file_format).schema(self.schema)
+        return typed.option("recursiveFileLookup", True)
+
+    def _pattern(self) -> str:
+        """A file stream takes only folders and globs, so a single file is named by a glob."""
+        if not storage.is_file(self.spark, self.path):
+            return self.path
+        folder, slash, name = self.path.rpartition("/")
+        return f"{folder}{slash}{{{name}}}"
+
+    def _skipped_until(self, checkpoint: str, intake: Intake) -> int:
+        """The write time up to which files predate the subscription, settled at the first start."""
+        spark, record = self.spark, f"{checkpoint}/subscription.json"
+        has_started = storage.exists(spark, f"{checkpoint}/metadata")
+        if has_started and storage.exists(spark, record):
+            return storage.read_json(spark, record)["skipped_until"]
+        until = storage.newest_change(spark, self.path) if intake.start_at == "latest" else 0
+        storage.write_json(spark, record, {"skipped_until": until})
+        return until

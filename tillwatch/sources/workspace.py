@@ -1,19 +1,40 @@
 """Scratch space on the cluster's shared storage, where results outlive any executor."""
 
+import contextlib
 import functools
 import tempfile
-import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.errors import TillwatchError
 from tillwatch.session import is_single_machine
 from tillwatch.sources.files import read_parquet, write_parquet
+from tillwatch.sources.storage import OwnFolders
+
+# Shared by all threads, since a stream handles its micro-batches on one of its own.
+_open_blocks: list[OwnFolders] = []
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path under the folder that `spark.checkpoint.dir` names."""
-    return f"{_shared_root(spark).rstrip('/')}/tillwatch/{purpose}-{uuid.uuid4().hex}"
+    owner = _open_blocks[-1] if _open_blocks else OwnFolders(spark)
+    return owner.new(f"{_shared_root(spark).rstrip('/')}/tillwatch", purpose)
+
+
+@contextlib.contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the scratch folders that this process made during it.
+
+    A result may still read from them, so write or collect it inside the block.
+    """
+    folders = OwnFolders(spark)
+    _open_blocks.append(folders)
+    try:
+        yield
+    finally:
+        _open_blocks.remove(folders)
+        folders.remove()
 
 
 def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:

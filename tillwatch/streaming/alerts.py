@@ -16,7 +16,7 @@ from tillwatch.operators.signals import above_baseline, spend_baselines, thresho
 from tillwatch.sources.tables import BatchTable, read_table
 from tillwatch.sources.topics import LIVE, Intake
 from tillwatch.sources.workspace import materialize
-from tillwatch.streaming.runner import StreamJob
+from tillwatch.streaming.runner import StreamJob, cached
 from tillwatch.streaming.state import OpenRows
 
 EARLY_ALERT = schemas.schema(
@@ -63,25 +63,24 @@ def start_early_alerts(
     """Alert once per user and window, in the micro-batch that takes its spend over the threshold.
 
     Finding the moment of crossing takes the window's single payments. Per-key state would pass
-    all of a busy account's through one task, so they are handed on as a table instead. A window
-    shrinks to one marker row with its alert, and is forgotten when it closes.
+    all of a busy account's through one task, so they wait in a table until their window closes.
+    Only the windows that are due an alert are ever put in order.
     """
     job = StreamJob(spark, "threshold alert", checkpoint, intake)
-    alerts, state = early_alert_table(spark, output), OpenRows(spark, checkpoint, _OPEN_PAYMENT)
-    key, window_end = schemas.WINDOW_KEY, times.shift(F.col("window_start"), window)
+    state = OpenRows(spark, checkpoint, _OPEN_PAYMENT, window, lateness)
+    alerts, key = early_alert_table(spark, output), schemas.WINDOW_KEY
+    is_due = (F.sum("amount") > threshold) & F.every(F.col("amount").isNotNull())
 
     def handle(arrived: DataFrame, batch_id: int) -> None:
         carried, mark = state.receive(batch_id)
-        markers = carried.where(F.col("amount").isNull()).select(*key)
-        in_time = arrived.where(~mark.has_closed(window_end))
-        pending = lookup(in_time.unionByName(carried), markers, key, "left_anti")
-        alerts.append(threshold_crossings(pending, threshold), batch_id)
-
-        mark = mark.advanced_by(arrived, lateness)
-        markers = markers.unionByName(alerts.read_batch(batch_id).select(*key))
-        waiting = lookup(pending, markers, key, "left_anti")
-        kept = waiting.unionByName(markers, allowMissingColumns=True)
-        state.leave(batch_id, kept.where(~mark.has_closed(window_end)), mark)
+        waiting = state.still_open(arrived, mark).unionByName(carried)
+        due = waiting.groupBy(*key).agg(is_due.alias("is_due")).where("is_due")
+        with cached(lookup(waiting, due, key, "left_semi")) as crossing:
+            alerts.append(threshold_crossings(crossing, threshold), batch_id)
+
+        markers = alerts.read_batch(batch_id).select(*key)
+        added = arrived.unionByName(markers, allowMissingColumns=True)
+        state.leave(batch_id, added, mark.advanced_by(arrived, lateness))
 
     payments = (
         valid_payments(job.transactions(source))

@@ -9,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch import schemas
 from tillwatch.defaults import ALLOWED_LATENESS, FEATURE_WINDOW
 from tillwatch.functions import times
+from tillwatch.functions.amounts import mean_or_zero
 from tillwatch.operators import features
 from tillwatch.operators.cleaning import valid_payments
-from tillwatch.operators.feature_store import feature_stats
+from tillwatch.sources.files import sized_for_writing
 from tillwatch.sources.tables import BatchTable, KeyedTable
 from tillwatch.sources.topics import LIVE, Intake
-from tillwatch.streaming.metrics import MetricsTable, split_tally, with_tally
+from tillwatch.streaming.metrics import MetricsTable, measure_batch, with_tally
 from tillwatch.streaming.runner import StreamJob
 
 SESSION = schemas.schema(
@@ -152,14 +153,12 @@ class _FeatureSink:
         self.outputs = [self.store.path, metrics]
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
-        closed, tally = split_tally(rows)
-        stats = feature_stats(closed).first()
-        if stats.row_count:
-            self.store.append(closed, batch_id)
-        self.metrics.record(
-            batch_id,
-            **tally,
-            records_ingested=stats.row_count,
-            avg_total_spend=stats.avg_total_spend,
-            avg_total_spend_weight=stats.known_totals,
+        closed, figures = measure_batch(
+            rows,
+            records_ingested=F.count("window_start"),
+            avg_total_spend=mean_or_zero(F.col("total_spend")),
+            avg_total_spend_weight=F.count("total_spend"),
         )
+        if count := figures["records_ingested"]:
+            self.store.append(sized_for_writing(closed, count), batch_id)
+        self.metrics.record(batch_id, **figures)

@@ -84,9 +84,13 @@ def with_tally(results: DataFrame, messages: DataFrame) -> DataFrame:
     return results.unionByName(messages.select(F.lit(True).alias(_TALLY)), allowMissingColumns=True)
 
 
-def split_tally(rows: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    """A micro-batch's real rows, and its `messages_read` if the stream keeps a tally."""
-    if _TALLY not in rows.columns:
-        return rows, {}
-    results = rows.where(F.col(_TALLY).isNull()).drop(_TALLY)
-    return results, {"messages_read": rows.where(_TALLY).count()}
+def measure_batch(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, float]]:
+    """A micro-batch's real rows and, from one pass, aggregates that ignore a tally's empty rows.
+
+    If the stream keeps a tally, the figures include `messages_read`.
+    """
+    results = rows
+    if _TALLY in rows.columns:
+        results = rows.where(F.col(_TALLY).isNull()).drop(_TALLY)
+        measures["messages_read"] = F.count(_TALLY)
+    return results, rows.agg(*named(measures)).first().asDict()

@@ -19,7 +19,7 @@ from tillwatch.operators.messages import parse_transactions, without_future_time
 from tillwatch.session import set_where_unset, single_machine_settings
 from tillwatch.sources import storage
 from tillwatch.sources.files import require_columns
-from tillwatch.sources.topics import ARCHIVE, KAFKA, Intake, stream_files, stream_messages
+from tillwatch.sources.topics import ARCHIVE, KAFKA, ArrivingFiles, Intake, stream_messages
 
 log = logging.getLogger(__name__)
 
@@ -71,7 +71,8 @@ class StreamJob:
     def table(self, path: str, schema: StructType) -> DataFrame:
         """The rows of a Parquet table, as its files arrive."""
         require_columns(self.spark, path, schema.names)
-        return stream_files(self.spark, path, "parquet", schema, self.checkpoint, self.intake)
+        files = ArrivingFiles(self.spark, path, "parquet", schema)
+        return files.stream(self.checkpoint, self.intake)
 
     def parsed(self, records: DataFrame) -> DataFrame:
         """Records as typed transactions. Messages keep their position and time of receipt."""

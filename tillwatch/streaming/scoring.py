@@ -11,19 +11,20 @@ from tillwatch import schemas
 from tillwatch.defaults import ALLOWED_LATENESS, FEATURE_WINDOW, PREDICTION_TOPIC, SCORING_WINDOW
 from tillwatch.errors import TillwatchError
 from tillwatch.functions.fraud import has_usable_features, is_flagged
-from tillwatch.functions.times import shift, window_start
+from tillwatch.functions.times import window_start
 from tillwatch.models.scoring import score
 from tillwatch.models.store import load_model
 from tillwatch.operators import features
 from tillwatch.operators.messages import encode_json, project_predictions
 from tillwatch.operators.predictions import prediction_stats, with_fraud_flags
+from tillwatch.sources.files import sized_for_writing
 from tillwatch.sources.tables import BatchTable
 from tillwatch.sources.topics import LIVE, Intake, open_topic
-from tillwatch.streaming.metrics import MetricsTable, split_tally, with_tally
+from tillwatch.streaming.metrics import MetricsTable, measure_batch, with_tally
 from tillwatch.streaming.runner import StreamJob, cached
 from tillwatch.streaming.state import OpenRows
 
-# Windows close only this often, so shorter micro-batches would just rewrite the open ones.
+# Windows close only this often, so shorter micro-batches would have nothing more to emit.
 EVERY_SCORING_WINDOW = Intake(interval=SCORING_WINDOW)
 
 _WAITING_PAYMENT = schemas.schema(
@@ -74,12 +75,16 @@ def start_scoring_stream(
     job = StreamJob(spark, "scoring", checkpoint, intake)
     loaded = load_model(spark, model)
     sink = _PredictionSink(spark, output, scores, metrics or f"{checkpoint}/metrics")
+    scorable = F.count_if(has_usable_features())
 
     def handle(rows: DataFrame, batch_id: int) -> None:
-        windows, figures = split_tally(rows)
-        figures["windows_unscored"] = windows.where(~has_usable_features()).count()
-        current = load_model(spark, model) if follow_model else loaded
-        sink.emit(score(windows, current), batch_id, **figures)
+        windows, figures = measure_batch(
+            rows, scorable=scorable, windows_unscored=F.count("window_start") - scorable
+        )
+        scored = None
+        if figures.pop("scorable"):
+            scored = score(windows, load_model(spark, model) if follow_model else loaded)
+        sink.emit(scored, batch_id, **figures)
 
     records = job.records(source)
     timed = features.with_watermark(job.parsed(records), lateness)
@@ -112,20 +117,21 @@ def start_sliding_scoring_stream(
     if window % slide:
         raise TillwatchError("The window must be a multiple of the slide.")
     job = StreamJob(spark, "sliding scoring", checkpoint, intake)
-    loaded, state = load_model(spark, model), OpenRows(spark, checkpoint, _PANE)
+    state = OpenRows(spark, checkpoint, _PANE, window, lateness, start="pane_start")
+    loaded, start = load_model(spark, model), F.col("window_start")
     metrics = metrics or f"{checkpoint}/metrics"
     sink = _PredictionSink(spark, output, scores, metrics, keep_window=True)
-    window_end, last_window_end = F.col("window_end"), shift(F.col("pane_start"), window)
 
     def handle(arrived: DataFrame, batch_id: int) -> None:
         carried, earlier = state.receive(batch_id)
-        panes, mark = arrived.unionByName(carried), earlier.advanced_by(arrived, lateness)
+        mark = earlier.advanced_by(arrived, lateness)
+        panes = arrived.unionByName(carried).where(mark.has_closed(F.col("pane_start"), slide))
         closing = features.sliding_features(panes, window, slide).where(
-            mark.has_closed(window_end) & ~earlier.has_closed(window_end)
+            mark.has_closed(start, window) & ~earlier.has_closed(start, window)
         )
         with cached(score(closing, loaded).where(is_flagged())) as flagged:
             sink.emit(flagged, batch_id)
-        state.leave(batch_id, panes.where(~mark.has_closed(last_window_end)), mark)
+        state.leave(batch_id, arrived, mark)
 
     payments = job.transactions(source).select("user_id", "amount", "event_time")
     to_panes = functools.partial(features.pane_totals, slide=slide)
@@ -150,18 +156,18 @@ def start_flagged_payment_stream(
     state, and could not split a busy account's window.
     """
     job = StreamJob(spark, "flagged payment", checkpoint, intake)
-    loaded, state = load_model(spark, model), OpenRows(spark, checkpoint, _WAITING_PAYMENT)
-    table, window_end = flagged_payment_table(spark, output), shift(F.col("window_start"), window)
+    state = OpenRows(spark, checkpoint, _WAITING_PAYMENT, window, lateness)
+    loaded, table = load_model(spark, model), flagged_payment_table(spark, output)
 
     def handle(arrived: DataFrame, batch_id: int) -> None:
         carried, earlier = state.receive(batch_id)
         mark = earlier.advanced_by(arrived, lateness)
-        waiting = arrived.where(~earlier.has_closed(window_end)).unionByName(carried)
-        closing = waiting.where(mark.has_closed(window_end))
+        waiting = state.still_open(arrived, earlier).unionByName(carried)
+        closing = waiting.where(mark.has_closed(F.col("window_start"), window))
         if not closing.isEmpty():
             scored = score(features.scoring_features(closing, window), loaded)
             table.append(with_fraud_flags(closing, scored, window).where(is_flagged()), batch_id)
-        state.leave(batch_id, waiting.where(~mark.has_closed(window_end)), mark)
+        state.leave(batch_id, arrived, mark)
 
     payments = (
         job.parsed(job.messages(source))
@@ -189,12 +195,13 @@ class _PredictionSink:
         self.keep_window = keep_window
         self.outputs = [topic, scores, metrics]
 
-    def emit(self, scored: DataFrame, batch_id: int, **figures: int) -> None:
+    def emit(self, scored: DataFrame | None, batch_id: int, **figures: int) -> None:
         if self.scores and self.scores.has_batch(batch_id):
             # A retry repeats the stored verdicts, even if the model has changed since.
             scored = self.scores.read_batch(batch_id)
-        count, frauds = prediction_stats(scored).first()
+        count, frauds = (0, 0) if scored is None else prediction_stats(scored).first()
         if count:
+            scored = sized_for_writing(scored, count)
             if self.scores:
                 self.scores.append(scored, batch_id)
             self.topic.publish(encode_json(project_predictions(scored, self.keep_window)), batch_id)
