@@ -57,6 +57,12 @@ MISTYPED_PAYMENTS = [
     b'{"amount": true, "user_id": "u2", "": null}',
 ]
 
+MISSPELT_PAYMENTS = [
+    json.dumps({"user_id": "u1", "amount": amount, "event_time": time}).encode()
+    for amount in (5, " 7.50 ", "7,50")
+    for time in (TIME_TEXTS[0], *TIME_TEXTS[-9:], "2026-09-21T10:00:00-03:30", 1_790_000_000_123)
+]
+
 
 def write_dataset(folder, tables):
     """Write each table as a folder of two files. Tables not given are empty, except the models."""
@@ -72,8 +78,8 @@ def odd_tables(seed=1):
     store = _feature_store(draw)
     lines = [value for value in _payment_messages(draw) if value is not None and value.isascii()]
     return {
-        "transactions": _payments(draw, datetime(2026, 9, 4, tzinfo=UTC), 900),
-        "transaction_events": _topic(draw, _payment_messages(draw)),
+        "transactions": _payments(draw, datetime(2026, 9, 4, tzinfo=UTC), 900) + _tiny_payments(),
+        "transaction_events": _topic(draw, _payment_messages(draw)) + _misspelt_messages(),
         "transaction_lines": [(3 * number, line.decode()) for number, line in enumerate(lines)],
         "raw_transactions": _exports(draw),
         "feature_store": store,
@@ -101,6 +107,13 @@ def _payments(draw, start, count):
     return _with_repeats(draw, rows)
 
 
+def _tiny_payments():
+    """Payments exactly two minutes apart, but for one pause that is a microsecond longer."""
+    start = datetime(2026, 9, 5, 6, tzinfo=UTC)
+    times = (start + timedelta(minutes=2 * n, microseconds=n >= 8) for n in range(15))
+    return [(None, "tester", 0.25, "till", None, time) for time in times]
+
+
 def _payment_messages(draw):
     payments = _payments(draw, MIDNIGHT, 600)
     values = [wire(row) for row in payments if row[2] is None or math.isfinite(row[2])]
@@ -109,6 +122,11 @@ def _payment_messages(draw):
     return values
 
 
+def _misspelt_messages():
+    last_day = MIDNIGHT + timedelta(days=3, hours=23, minutes=30)
+    return [(None, 10**9 + n, last_day, value) for n, value in enumerate(MISSPELT_PAYMENTS)]
+
+
 def _prediction_messages(draw):
     values = [*BROKEN_MESSAGES, b'{"user_id": "u\xff", "prediction": 1.0}']
     for _ in range(500):

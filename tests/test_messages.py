@@ -102,3 +102,14 @@ def test_dead_letters_keep_their_bytes_and_get_the_first_reason(spark):
     fine = [wire(PAYMENT), altered(user_id="", amount=-1)]
     expected = [(value, reason, len(value or b"")) for value, reason in reasons.items()]
     assert_rows(messages.dead_letters(topic(spark, *reasons, *fine)), expected)
+
+
+def test_only_unambiguous_spellings_are_repaired(spark):
+    instant = PAYMENT[-1].replace(microsecond=0)
+    times = ["2026-09-21 00:01:00", "2026-09-21T02:01:00+02:00", "2026-09-21T00:01:00.000000999Z"]
+    times.append(int(1000 * instant.timestamp()))
+    values = [altered(amount=" 12.50 ", event_time=time) for time in times]
+    values += [altered(event_time=time) for time in ("2026-09-21", "2026-02-30 00:00:00", 20260921)]
+    values += [altered(amount=junk) for junk in ("12,5", "NaN", {"cents": 1250}, None)]
+    repaired = messages.repaired_payments(topic(spark, *values, altered(user_id=None), None))
+    assert_rows(repaired, [pay("u1", 12.5, instant, "e1")] * len(times))

@@ -15,6 +15,7 @@ from tillwatch.errors import MissingInputError, UntrainableError
 from tillwatch.jobs import rollout, training, unsupervised
 from tillwatch.jobs.figures import read_figures
 from tillwatch.models import anomalies, newton, validation
+from tillwatch.models.evaluation import CANDIDATE_THRESHOLDS
 from tillwatch.models.scoring import LogisticModel, SparkMlModel, score
 from tillwatch.models.segments import fit_segments
 from tillwatch.models.store import load_model, publish_model, save_model
@@ -63,6 +64,14 @@ def losses(probabilities, labels):
     return -np.log(np.where(labels == 1, probabilities, 1 - probabilities))
 
 
+def log_odds_of(model, rows):
+    return model.intercept + rows[list(model.weights)] @ np.array(list(model.weights.values()))
+
+
+def mean_loss_of(model, rows):
+    return np.logaddexp(0, log_odds_of(model, rows) * (1 - 2 * rows.label)).mean()
+
+
 def roc_area(scores, labels):
     fraud, genuine = np.asarray(scores[labels == 1])[:, None], np.asarray(scores[labels == 0])
     return (fraud > genuine).mean() + (fraud == genuine).mean() / 2
@@ -248,6 +257,63 @@ def test_the_promotion_report_measures_the_candidate_on_held_out_windows(spark,
     assert candidate.brier_score == pytest.approx(((probabilities - later.label) ** 2).mean())
 
 
+def test_recalibration_matches_earlier_verdicts_and_keeps_the_ranking(spark, data_dir, tmp_path):
+    current, output = table_path(data_dir, "fraud_models"), str(tmp_path)
+    paths = (*label_tables(data_dir), current, output)
+    later = training.recalibrate_model(spark, *paths, plans.HELD_OUT_FROM).toPandas()
+    previous, saved = load_model(spark, current), load_model(spark, output)
+    slopes = [saved.weights[feature] / previous.weights[feature] for feature in FEATURES]
+    assert slopes[0] > 0 and slopes == pytest.approx(slopes[:1] * 3)
+
+    examples = examples_of(data_dir)
+    earlier = examples[examples.window_start < plans.HELD_OUT_FROM]
+    errors = 1 / (1 + np.exp(-log_odds_of(saved, earlier))) - earlier.label
+    inputs = log_odds_of(previous, earlier)
+    gradient = [errors.mean(), (errors * inputs).mean() / inputs.std()]
+    assert gradient == pytest.approx([0, 0], abs=1e-4)
+
+    assert len(later) == len(examples) - len(earlier)
+    figures = read_figures(spark, output)
+    assert figures["held_out_log_loss"] == pytest.approx(mean_loss_of(saved, later))
+    assert figures["previous_log_loss"] == pytest.approx(mean_loss_of(previous, later))
+    assert figures["held_out_log_loss"] < figures["previous_log_loss"]
+
+
+@pytest.mark.parametrize(("alert_cost", "cutoff"), [(1.0, 0.25), (60.0, 0.7), (1000.0, 0.95)])
+def test_the_scorer_alerts_at_the_cheapest_cutoff(spark, tmp_path, alert_cost, cutoff):
+    verdicts = [("a", 99.0, 1), ("b", 100.0, 0), ("c", 101.0, 1)]
+    windows = [(at(), at(5), user, spend, 1, spend) for user, spend, _ in verdicts]
+    reviews = [(ord(user), user, at(), label, at(60)) for user, _, label in verdicts]
+    store = add_file(tmp_path / "store", windows, schemas.FEATURE_ROW)
+    tables = store, add_file(tmp_path / "reviews", reviews, schemas.REVIEW)
+    model, output = f"{tmp_path}/model", f"{tmp_path}/tuned"
+    save_model(spark, LogisticModel(-100.0, {"total_spend": 1.0}), model)
+    training.choose_cutoff(spark, *tables, model, output, alert_cost)
+    tuned = load_model(spark, output)
+    assert tuned.cutoff == cutoff
+    for row in score(spark.read.parquet(store), tuned).collect():
+        assert row.prediction == (row.fraud_probability > cutoff)
+
+
+def test_each_segment_gets_the_threshold_that_suits_its_verdicts(spark, data_dir, monkeypatch):
+    segments = plans.user_spend_segments(spark, data_dir)
+    monkeypatch.setattr(plans, "user_spend_segments", lambda *_: segments)
+    segment_of = dict(rows_of(segments.select("user_id", "segment")))
+    examples, expected = examples_of(data_dir), []
+
+    def f1_score(rows, threshold):
+        flagged = rows.total_spend > threshold
+        sizes = flagged.sum() + rows.label.sum()
+        return float(2 * rows.label[flagged].sum() / sizes) if sizes else 1.0
+
+    for segment in set(map(segment_of.get, examples.user_id)):
+        rows = examples[[segment_of.get(user) == segment for user in examples.user_id]]
+        best, threshold = max((f1_score(rows, each), each) for each in CANDIDATE_THRESHOLDS)
+        counts = len(rows), int(rows.label.sum())
+        expected.append((segment, *counts, threshold, best, f1_score(rows, 10_000)))
+    assert_rows(plans.segment_spend_thresholds(spark, data_dir), expected)
+
+
 def test_updating_in_portions_is_nearly_as_good_as_fitting_at_once(spark, sample_data):
     examples = examples_of(sample_data).sort_values("review_id")
     initial = load_model(spark, table_path(sample_data, "fraud_models"))
@@ -256,13 +322,9 @@ def test_updating_in_portions_is_nearly_as_good_as_fitting_at_once(spark, sample
         rows = spark.createDataFrame(examples[[*FEATURES, "label"]][portion::3])
         belief = newton.update(belief, rows, half_life=10**9)
 
-    def mean_loss(model):
-        log_odds = model.intercept + examples[FEATURES] @ np.array(list(model.weights.values()))
-        return np.logaddexp(0, np.where(examples.label == 1, -log_odds, log_odds)).mean()
-
     best = losses(descend(examples, 1e-4)(examples), examples.label).mean()
     assert belief.examples == len(examples)
-    assert mean_loss(belief.model()) < 1.01 * best < mean_loss(initial)
+    assert mean_loss_of(belief.model(), examples) < 1.01 * best < mean_loss_of(initial, examples)
 
 
 def test_segments_are_a_local_optimum_numbered_by_spend(spark, data_dir, tmp_path):

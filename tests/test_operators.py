@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import INF, NAN, assert_rows, at, frame, pay, wire
 from tillwatch import schemas
 from tillwatch.operators import feature_store, features, history, lateness, signals, spend
+from tillwatch.plans.feature_store import feature_store_backfill
 from tillwatch.sources.dataset import load
 
 
@@ -129,6 +130,21 @@ def test_drift_is_zero_for_equal_days_and_null_without_a_baseline(spark):
     assert_rows(feature_store.drift(store, at(0)).select("stability_index"), [(None,)] * 6)
 
 
+def test_a_card_test_is_a_long_enough_run_of_tiny_payments(spark):
+    paced = [pay("a", 1, at(minute)) for minute in (0, 2, 2, 4)]
+    others = [pay("a", 10, at(1)), pay("a", 0, at(1)), pay("a", 1, at(6, micros=1))]
+    too_few = [pay("b", 1, at())] * 3
+    runs = signals.card_testing_runs(frame(spark, paced + others + too_few), least_payments=4)
+    assert_rows(runs, [("a", at(0), at(4), 4, 4.0)])
+
+
+def test_a_backfilled_store_reconciles_with_its_archive(spark, odd_data):
+    archive = load(spark, odd_data, "transactions")
+    backfilled = feature_store_backfill(spark, odd_data)
+    days = feature_store.reconcile(backfilled, archive)
+    assert_rows(days.select("missing_windows", "stale_windows").distinct(), [(0, 0)])
+
+
 def test_one_payment_shared_by_many_users_makes_one_group(spark):
     crowd = [pay(f"u{number:04}", 9.99, at(seconds=number % 30)) for number in range(3000)]
     chained = [pay("u2999", 1, at(9)), pay("z", 1, at(9)), pay("later", 1, at(9, seconds=30))]

@@ -310,6 +310,15 @@ def test_baseline_alerts_are_not_repeated_after_a_restart(job):
     assert_rows(job.table("msg_offset", "z_score"), [(1, 4.0), (4, 5.0)])
 
 
+def test_a_case_grows_across_a_restart_and_genuine_traffic_closes_it(job):
+    for minute, prediction in ((0, 1.0), (30, 1.0), (70, 0.0), (71, 1.0)):
+        value = json.dumps({"user_id": "a", "total_spend": minute, "prediction": prediction})
+        add_file(job.source, [(0, minute, at(minute), value.encode())], schemas.MESSAGE)
+        job.run(alerts.start_alert_cases)
+        if minute >= 70:
+            assert_rows(job.table("*"), [("a", at(0), at(30), 2, 30.0, None)])
+
+
 def test_latest_applies_only_to_the_first_start(job):
     from_latest = Intake("latest", drain=True)
     run = functools.partial(job.run, archive.start_payment_archive, intake=from_latest)

@@ -76,6 +76,7 @@ COMMANDS: dict[str, Callable] = {
     "load-exports": archive.load_exports,
     "merge-exports": archive.merge_exports,
     "deduplicate": archive.deduplicate_archive,
+    "repair-dead-letters": archive.repair_dead_letters,
     "active-users": archive.summarize_active_users,
     "publish": archive.publish_transactions,
     "publish-synthetic": archive.publish_synthetic,
@@ -89,6 +90,8 @@ COMMANDS: dict[str, Callable] = {
     "train-forest": training.train_forest_on_reviews,
     "tune": training.tune_regularization,
     "backtest": training.backtest_retraining,
+    "recalibrate": training.recalibrate_model,
+    "choose-cutoff": training.choose_cutoff,
     "release-model": rollout.release_model,
     "promote-model": rollout.promote_model,
     "segment-users": unsupervised.segment_users,
@@ -107,6 +110,7 @@ COMMANDS: dict[str, Callable] = {
     "stream-model-updates": learning.start_model_updates,
     "stream-early-alerts": alerts.start_early_alerts,
     "stream-baseline-alerts": alerts.start_baseline_alerts,
+    "stream-alert-cases": alerts.start_alert_cases,
     "stream-payment-archive": archive_streams.start_payment_archive,
     "stream-prediction-archive": archive_streams.start_prediction_archive,
     "stream-dead-letters": archive_streams.start_dead_letter_stream,

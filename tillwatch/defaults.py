@@ -14,6 +14,9 @@ ALLOWED_LATENESS = timedelta(minutes=10)
 # Without an analyst's verdict, a window is labelled fraud if its spend exceeds this amount.
 SPEND_THRESHOLD = 10_000.0
 
+# What it costs to look into one alert and to trouble its user, in the currency of the amounts.
+ALERT_COST = 500.0
+
 # Topics used when a broker location names none.
 PAYMENT_TOPIC = "transaction_events"
 PREDICTION_TOPIC = "fraud_predictions"

@@ -11,6 +11,11 @@ WIRE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 # What is accepted when reading them. Senders shorten the fraction or leave it out.
 _WIRE_TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
 
+# Other spellings that still leave no doubt about the instant.
+_LOOSE_TIME = r"(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,9})?"
+_ZONE = r"(?:Z|[+-]\d\d:\d\d)"
+_EPOCH_MILLISECONDS = r"\d{13}"
+
 DAY = timedelta(days=1)
 HOUR = timedelta(hours=1)
 
@@ -31,6 +36,15 @@ def parse_event_time(text: Column) -> Column:
     return F.when(text.rlike(_WIRE_TIME_PATTERN), in_utc)
 
 
+def lenient_event_time(text: Column) -> Column:
+    """A wire time, or one with a zone, a space or a longer fraction, or epoch milliseconds."""
+    return (
+        F.when(text.rlike(rf"\A{_LOOSE_TIME}\z"), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+        .when(text.rlike(rf"\A{_LOOSE_TIME}{_ZONE}\z"), text.try_cast("timestamp"))
+        .when(text.rlike(rf"\A{_EPOCH_MILLISECONDS}\z"), F.timestamp_millis(text.try_cast("long")))
+    )
+
+
 def shift(time: Column, duration: timedelta) -> Column:
     """The instant exactly `duration` later, whatever daylight saving does in between."""
     return F.timestamp_micros(F.unix_micros(time) + micros(duration))

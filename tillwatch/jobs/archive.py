@@ -9,7 +9,7 @@ from tillwatch import schemas
 from tillwatch.jobs.figures import record_figures
 from tillwatch.jobs.merging import merge_into
 from tillwatch.operators import activity, cleaning
-from tillwatch.operators.messages import encode_transactions
+from tillwatch.operators.messages import encode_transactions, repaired_payments
 from tillwatch.sources import storage
 from tillwatch.sources.files import replace_table, spread
 from tillwatch.sources.synthetic import synthetic_transactions
@@ -59,6 +59,19 @@ def merge_exports(spark: SparkSession, archive: str, exports: str, output: str)
     return written
 
 
+def repair_dead_letters(spark: SparkSession, letters: str, output: str) -> DataFrame:
+    """Recover payments from the dead-letter store by reading them leniently, replacing `output`.
+
+    The streams dropped those whose `reason` is `no_event_time`, so they can be published again.
+    The others were counted without their amount, and correct a payment rather than add one.
+    """
+    storage.require_apart(spark, output, letters)
+    stored = read_table(spark, letters, schemas.DEAD_LETTER).drop("value_bytes")
+    repaired = replace_table(repaired_payments(stored), output)
+    record_figures(spark, output, dead_letters=stored.count(), repaired=repaired.count())
+    return repaired
+
+
 def summarize_active_users(spark: SparkSession, archive: str, summaries: str) -> DataFrame:
     """Store a small sketch of each hour's users, and estimate hours, days and all from those."""
     storage.require_apart(spark, summaries, archive)

@@ -69,6 +69,14 @@ def load_model(spark: SparkSession, path: str) -> FraudModel:
     raise MissingInputError(f"There is no model at {path}.")
 
 
+def load_logistic(spark: SparkSession, path: str) -> LogisticModel:
+    """Like `load_model`, for work that needs the model's weights."""
+    model = load_model(spark, path)
+    if not isinstance(model, LogisticModel):
+        raise TillwatchError(f"The model at {path} is not logistic, so it has no weights.")
+    return model
+
+
 def load_versions(spark: SparkSession, path: str) -> list[LogisticModel]:
     """Every model of a table of weights, in ascending order of version."""
     rows = read_parquet(spark, path, schemas.MODEL_WEIGHTS).take(MAX_COMPARED_MODELS + 1)

@@ -4,6 +4,8 @@ Examples have usable features and a `label` of 0 or 1. Fitting reads them severa
 pass a stored table rather than a long computation.
 """
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -32,15 +34,23 @@ def require_both_classes(examples: DataFrame) -> dict[str, int]:
     return {"examples": count, "frauds": frauds}
 
 
-def feature_assembler() -> VectorAssembler:
+def feature_assembler(features: Sequence[str] = FEATURES) -> VectorAssembler:
     """Packs the features, in model order, into the vector column `features`."""
-    return VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    return VectorAssembler(inputCols=list(features), outputCol="features")
 
 
-def fit_logistic(examples: DataFrame) -> LogisticModel:
+def fit_logistic(examples: DataFrame, features: Sequence[str] = FEATURES) -> LogisticModel:
     """Fit a logistic regression without any penalty, in at most `MAX_ITERATIONS` iterations."""
     regression = LogisticRegression(family="binomial", maxIter=MAX_ITERATIONS)
-    return from_spark_ml(Pipeline(stages=[feature_assembler(), regression]).fit(examples))
+    return from_spark_ml(Pipeline(stages=[feature_assembler(features), regression]).fit(examples))
+
+
+def recalibrate(model: LogisticModel, examples: DataFrame) -> LogisticModel:
+    """Stretch and shift a model's log-odds to fit the examples' fraud rates (Platt scaling)."""
+    scaling = fit_logistic(examples.withColumn("log_odds", model.log_odds()), ["log_odds"])
+    slope = scaling.weights["log_odds"]
+    weights = {feature: slope * weight for feature, weight in model.weights.items()}
+    return LogisticModel(scaling.intercept + slope * model.intercept, weights, cutoff=model.cutoff)
 
 
 def fit_regularized(examples: DataFrame, strength: float = DEFAULT_STRENGTH) -> LogisticModel:

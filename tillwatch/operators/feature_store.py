@@ -1,15 +1,15 @@
 """Maintaining, summarising and monitoring stored window features."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.defaults import SPEND_THRESHOLD
+from tillwatch.defaults import FEATURE_WINDOW, SPEND_THRESHOLD
 from tillwatch.functions.amounts import average_amount, is_finite, mean_or_zero, sum_if
-from tillwatch.functions.fraud import has_usable_features
-from tillwatch.functions.times import utc_day
+from tillwatch.functions.fraud import has_usable_features, spend_label
+from tillwatch.functions.times import utc_day, window_start
 from tillwatch.operators.keyed import greatest_per_key
 from tillwatch.schemas import FEATURES, WINDOW_KEY
 
@@ -22,6 +22,8 @@ DRIFT_CUTS = (2, 4, 8, 32, 128, 512, 2048, 10_000)
 # An empty bin counts as this share, which keeps the stability index finite.
 _LEAST_SHARE = 0.0001
 
+_HALF_CENT = 0.005
+
 
 def compact(store: DataFrame) -> DataFrame:
     """The fullest row of each user and window, with the number of stored `copies`."""
@@ -78,6 +80,42 @@ def audit(store: DataFrame, threshold: float = SPEND_THRESHOLD) -> DataFrame:
     )
 
 
+def reconcile(
+    store: DataFrame, transactions: DataFrame, length: timedelta = FEATURE_WINDOW
+) -> DataFrame:
+    """For each UTC day, how the store's fullest rows differ from the archive's own features.
+
+    This is what a backfill would change. A window is *missing* if only the archive has it,
+    *unbacked* if only the store does, and *stale* if its count, or its total by more than half a
+    cent, differs. Both tables go through one aggregation, so nothing is joined.
+    """
+    payments = transactions.where(F.col("event_time").isNotNull()).withColumn(
+        "window_start", window_start(F.col("event_time"), length)
+    )
+    windows = (
+        store.select(*WINDOW_KEY, F.struct(*FULLEST).alias("stored"))
+        .unionByName(payments, allowMissingColumns=True)
+        .groupBy(*WINDOW_KEY)
+        .agg(
+            F.max("stored").alias("stored"),
+            F.sum("amount").alias("spend"),
+            F.count("event_time").alias("payments"),
+        )
+    )
+    was, now = F.col("stored.total_spend"), F.col("spend")
+    is_stored, is_backed = F.col("stored").isNotNull(), F.col("payments") > 0
+    same_spend = was.eqNullSafe(now) | F.coalesce(F.abs(was - now) <= _HALF_CENT, F.lit(False))
+    is_same = same_spend & (F.col("stored.transaction_count") == F.col("payments"))
+    is_stale = is_stored & is_backed & ~is_same
+    return windows.groupBy(_window_day()).agg(
+        F.count("*").alias("window_count"),
+        F.count_if(~is_stored).alias("missing_windows"),
+        F.count_if(~is_backed).alias("unbacked_windows"),
+        F.count_if(is_stale).alias("stale_windows"),
+        F.count_if(is_stale & (spend_label(was) != spend_label(now))).alias("changed_labels"),
+    )
+
+
 def spend_quantiles(
     store: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 10_000
 ) -> DataFrame:

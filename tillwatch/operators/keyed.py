@@ -79,12 +79,12 @@ def with_blank_row(rows: DataFrame) -> DataFrame:
     return rows.unionByName(blank, allowMissingColumns=True)
 
 
-def sweep(rows: DataFrame, **settings: Iterable[int]) -> GroupedData:
-    """Group all rows once for each combination of a few settings, which become columns.
+def sweep(rows: DataFrame, *keys: str, **settings: Iterable[int]) -> GroupedData:
+    """Group the rows by the keys once for each combination of a few settings, as columns.
 
-    Every group also holds a blank row. Count with `count_if` or by column, which ignore it.
+    A blank row takes part as well. Count with `count_if` or by column, which ignore it.
     """
     tried = with_blank_row(rows)
     for name, values in settings.items():
         tried = tried.withColumn(name, F.explode(F.lit(list(values))))
-    return tried.groupBy(*settings)
+    return tried.groupBy(*keys, *settings)

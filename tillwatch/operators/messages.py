@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tillwatch import schemas
-from tillwatch.functions.amounts import finite_or_null
+from tillwatch.functions.amounts import finite_amount, finite_or_null
 from tillwatch.functions.text import decode_payload, json_fields, json_object
-from tillwatch.functions.times import parse_event_time, shift, utc_day
+from tillwatch.functions.times import lenient_event_time, parse_event_time, shift, utc_day
 
 
 def parse_transactions(messages: DataFrame) -> DataFrame:
@@ -89,6 +89,24 @@ def dead_letters(messages: DataFrame) -> DataFrame:
     )
 
 
+def repaired_payments(letters: DataFrame) -> DataFrame:
+    """The dead letters that have a user, an amount and a time if they are read leniently.
+
+    `value` is replaced with the six typed fields. Quoted decimals and unambiguous spellings of a
+    time are accepted; nothing is guessed.
+    """
+    as_text = schemas.schema(schemas.WIRE_TRANSACTION, amount=schemas.STRING)
+    typed = {
+        "amount": finite_amount(F.col("amount")),
+        "event_time": lenient_event_time(F.col("event_time")),
+    }
+    return (
+        letters.select(*_envelope(letters), json_fields(decode_payload(F.col("value")), as_text))
+        .withColumns(typed)
+        .dropna(subset=["user_id", *typed])
+    )
+
+
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Count messages per day, top-level field and JSON type, marking what the schema expects."""
     as_object = F.from_json(decode_payload(F.col("value")), "map<string, variant>")

@@ -2,9 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch import schemas
 from tillwatch.defaults import SCORING_WINDOW
 from tillwatch.functions import times
 from tillwatch.functions.amounts import sum_if
@@ -13,9 +14,22 @@ from tillwatch.functions.text import normalized_name
 from tillwatch.operators.cleaning import valid_payments
 from tillwatch.operators.keyed import lookup, named
 from tillwatch.operators.messages import parse_predictions
+from tillwatch.operators.runs import runs_per_user
 from tillwatch.operators.spend import first_rows
 from tillwatch.schemas import WINDOW_KEY
 
+# The longest pause between two alerts of one incident.
+CASE_GAP = timedelta(minutes=30)
+
+ALERT_CASE = schemas.schema(
+    user_id=schemas.STRING,
+    opened_at=schemas.TIMESTAMP,
+    last_alert_at=schemas.TIMESTAMP,
+    alert_count=schemas.LONG,
+    peak_spend=schemas.DOUBLE,
+    peak_probability=schemas.DOUBLE,
+)
+
 
 def prediction_stats(scored: DataFrame) -> DataFrame:
     """One row: the number of predictions, and of those that say fraud."""
@@ -24,41 +38,20 @@ def prediction_stats(scored: DataFrame) -> DataFrame:
     )
 
 
-def alert_cases(predictions: DataFrame, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
+def alert_cases(predictions: DataFrame, gap: timedelta = CASE_GAP) -> DataFrame:
     """One case per run of a known user's fraud predictions that follow each other within `gap`.
 
-    Alerts in the same epoch-aligned span of length `gap` always share a case. They are merged
-    first, so a user has at most one row per span left to put in order.
+    A stream needs a watermark on `received_at`, and gives each case once it is over.
     """
-    received = F.col("received_at")
-    alerts = predictions.where(is_flagged() & F.col("user_id").isNotNull()).select(
-        "user_id",
-        received.alias("opened_at"),
-        received.alias("last_alert_at"),
-        F.lit(1).alias("alert_count"),
-        F.col("total_spend").alias("peak_spend"),
-        F.col("fraud_probability").alias("peak_probability"),
-    )
-    spans = _merge_alerts(alerts, times.window_number(F.col("opened_at"), gap))
-    in_order = Window.partitionBy("user_id").orderBy("opened_at")
-    after_pause = F.col("opened_at") > times.shift(F.lag("last_alert_at").over(in_order), gap)
-    marked = spans.withColumn("after_pause", after_pause)
-    return _merge_alerts(marked, F.count_if("after_pause").over(in_order))
-
-
-def _merge_alerts(alerts: DataFrame, group: Column) -> DataFrame:
-    return (
-        alerts.withColumn("group_no", group)
-        .groupBy("user_id", "group_no")
-        .agg(
-            F.min("opened_at").alias("opened_at"),
-            F.max("last_alert_at").alias("last_alert_at"),
-            F.sum("alert_count").alias("alert_count"),
-            F.max("peak_spend").alias("peak_spend"),
-            F.max("peak_probability").alias("peak_probability"),
-        )
-        .drop("group_no")
-    )
+    alerts = predictions.where(is_flagged() & F.col("user_id").isNotNull())
+    peaks, received = {"total_spend": F.max, "fraud_probability": F.max}, "received_at"
+    if predictions.isStreaming:
+        sessions = alerts.groupBy("user_id", F.session_window(received, times.interval(gap)))
+        span = F.min(received), F.max(received), F.count("*")
+        cases = sessions.agg(*span, *map(F.max, peaks)).drop("session_window")
+    else:
+        cases = runs_per_user(alerts, received, gap, **peaks)
+    return cases.toDF(*ALERT_CASE.names)
 
 
 def riskiest_users(messages: DataFrame, count: int = 100) -> DataFrame:

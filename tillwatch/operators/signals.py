@@ -15,6 +15,7 @@ from tillwatch.operators.components import connected_components
 from tillwatch.operators.keyed import lookup
 from tillwatch.operators.medians import with_median_and_deviation
 from tillwatch.operators.ordered import with_previous, with_time_slices
+from tillwatch.operators.runs import runs_per_user
 from tillwatch.schemas import WINDOW_KEY
 from tillwatch.sources.workspace import materialize
 
@@ -105,6 +106,23 @@ def _step_totals(payments: DataFrame, step: str) -> DataFrame:
     )
 
 
+def card_testing_runs(
+    transactions: DataFrame,
+    tiny_below: float = 10.0,
+    gap: timedelta = timedelta(minutes=2),
+    least_payments: int = 8,
+) -> DataFrame:
+    """Runs of many tiny payments in quick succession, as made to try out a stolen card.
+
+    Their total is far too low for the spend threshold to notice them.
+    """
+    tiny = valid_payments(transactions).where(F.col("amount") < tiny_below)
+    runs = runs_per_user(tiny, "event_time", gap, amount=F.sum)
+    return runs.where(F.col("row_count") >= least_payments).withColumnsRenamed(
+        {"row_count": "transaction_count", "amount": "total_spend"}
+    )
+
+
 def rapid_location_changes(
     transactions: DataFrame,
     within: timedelta = timedelta(minutes=5),

@@ -31,6 +31,33 @@ FEATURE_STORE_BACKFILL_SQL = f"""
     FROM fresh"""
 
 
+def feature_store_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's stored windows checked against the archive: what a backfill would change."""
+    store, archive = load(spark, data_dir, "feature_store"), load(spark, data_dir, "transactions")
+    return feature_store.reconcile(store, archive)
+
+
+FEATURE_STORE_RECONCILE_SQL = f"""
+    SELECT window_day, count(*) AS window_count,
+           count(*) FILTER (stored_count IS NULL) AS missing_windows,
+           count(*) FILTER (fresh_count IS NULL) AS unbacked_windows,
+           count(*) FILTER (is_stale) AS stale_windows,
+           count(*) FILTER (is_stale AND coalesce(was > 10000, false)
+                                         <> coalesce(now > 10000, false)) AS changed_labels
+    FROM (SELECT coalesce(kept.window_start, fresh.window_start)::DATE AS window_day,
+                 kept.transaction_count AS stored_count, fresh.transaction_count AS fresh_count,
+                 kept.total_spend AS was, fresh.total_spend AS now,
+                 stored_count <> fresh_count OR stored_count = fresh_count
+                     AND was IS DISTINCT FROM now AND coalesce(abs(was - now) > 0.005, true)
+                     AS is_stale
+          FROM (FROM feature_store QUALIFY row_number() OVER (
+                    PARTITION BY window_start, user_id ORDER BY {sql.FULLEST_FIRST}) = 1) AS kept
+          FULL JOIN {sql.windows("transactions", 300)} AS fresh
+              ON kept.window_start = fresh.window_start
+              AND kept.user_id IS NOT DISTINCT FROM fresh.user_id)
+    GROUP BY window_day"""
+
+
 def feature_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store rewritten with one row per user and window."""
     store = table_path(data_dir, "feature_store")

@@ -1,5 +1,7 @@
 """Queries that run the feature streams over recorded traffic and return what they store."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,7 +10,7 @@ from tillwatch.jobs.replay import CrashingTable, Deliveries, delivery_day, repla
 from tillwatch.plans import shared_sql as sql
 from tillwatch.sources.dataset import load, table_path
 from tillwatch.sources.files import read_parquet
-from tillwatch.sources.topics import ARCHIVE, BACKLOG, CATCH_UP
+from tillwatch.sources.topics import ARCHIVE, BACKLOG, CATCH_UP, Intake
 from tillwatch.sources.workspace import new_folder
 from tillwatch.streaming import features as streams
 from tillwatch.streaming.metrics import MetricsTable
@@ -45,8 +47,8 @@ def job_feature_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().withColumn("closed_on", delivery_day(last_batch_ids)).drop("batch_id")
 
 
-JOB_FEATURE_STREAM_RESTART_SQL = f"""
-    WITH payments AS (SELECT *, received_at::DATE AS delivery FROM {sql.TOPIC_PAYMENTS}),
+_WINDOWS_BY_DELIVERY = f"""
+    WITH payments AS (SELECT *, received_at::DATE AS delivery FROM arrivals),
     marks AS (
         SELECT delivery, mark, lag(mark) OVER (ORDER BY delivery) AS earlier_mark
         FROM (SELECT delivery,
@@ -58,6 +60,28 @@ JOB_FEATURE_STREAM_RESTART_SQL = f"""
     SELECT closed.*, min(delivery) AS closed_on
     FROM {sql.windows("in_time", 300)} AS closed JOIN marks ON window_end <= mark GROUP BY ALL"""
 
+JOB_FEATURE_STREAM_RESTART_SQL = f"""
+    WITH arrivals AS {sql.TOPIC_PAYMENTS} SELECT * FROM ({_WINDOWS_BY_DELIVERY})"""
+
+
+def stream_guarded_features(
+    spark: SparkSession, data_dir: str, tolerance: timedelta = timedelta(minutes=1)
+) -> DataFrame:
+    """The feature stream over daily deliveries, distrusting event times after their receipt."""
+    days = Deliveries.by_day(load(spark, data_dir, "transaction_events"))
+    run, intake = new_folder(spark, "features"), Intake("earliest", clock_tolerance=tolerance)
+    query = streams.start_feature_stream(
+        spark, days.inbox, f"{run}/store", f"{run}/checkpoint", intake=intake
+    )
+    closed_on = delivery_day(replay_running(days, query))
+    stored = streams.feature_store(spark, f"{run}/store").read()
+    return stored.withColumn("closed_on", closed_on).drop("batch_id")
+
+
+STREAM_GUARDED_FEATURES_SQL = f"""
+    WITH arrivals AS (FROM {sql.TOPIC_PAYMENTS} WHERE event_time <= received_at + INTERVAL 1 MINUTE)
+    SELECT * FROM ({_WINDOWS_BY_DELIVERY})"""
+
 
 def feature_stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature stream's metrics for each day's delivery of messages."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.models.evaluation import flag_reasons
 from tillwatch.models.scoring import score
-from tillwatch.models.store import load_model
+from tillwatch.models.store import load_logistic, load_model
 from tillwatch.operators import predictions, reviews
 from tillwatch.operators.features import scoring_features
 from tillwatch.operators.labels import usable_windows
@@ -14,6 +14,7 @@ from tillwatch.sources.dataset import load, table_path
 from tillwatch.sources.files import read_parquet
 from tillwatch.sources.topics import BACKLOG
 from tillwatch.sources.workspace import new_folder
+from tillwatch.streaming.alerts import start_alert_cases
 from tillwatch.streaming.archive import ARCHIVED_PREDICTION, start_prediction_archive
 from tillwatch.streaming.monitoring import dashboard_table, start_fraud_dashboard
 
@@ -65,6 +66,21 @@ FRAUD_ALERT_CASES_SQL = f"""
     GROUP BY user_id, case_no"""
 
 
+def stream_alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predictions topic streamed into cases, each appended once its incident is over."""
+    topic, run = table_path(data_dir, "prediction_events"), new_folder(spark, "cases")
+    start_alert_cases(
+        spark, topic, f"{run}/cases", f"{run}/checkpoint", intake=BACKLOG
+    ).awaitTermination()
+    return read_parquet(spark, f"{run}/cases", predictions.ALERT_CASE)
+
+
+STREAM_ALERT_CASES_SQL = f"""
+    SELECT * FROM ({FRAUD_ALERT_CASES_SQL})
+    WHERE last_alert_at + INTERVAL 40 MINUTE
+          <= (SELECT date_trunc('millisecond', max(received_at)) FROM prediction_events)"""
+
+
 def riskiest_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred users with the most fraud predictions."""
     return predictions.riskiest_users(load(spark, data_dir, "prediction_events"))
@@ -114,7 +130,7 @@ PREDICTION_STATS_SQL = f"""
 
 def prediction_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored windows that the current model flags, with the feature that weighs the most."""
-    model = load_model(spark, table_path(data_dir, "fraud_models"))
+    model = load_logistic(spark, table_path(data_dir, "fraud_models"))
     return flag_reasons(load(spark, data_dir, "feature_store"), model)
 
 

@@ -28,6 +28,22 @@ AMOUNT_OUTLIERS_SQL = f"""
     WHERE payments >= 5 AND median_deviation > 0 AND outlier_score > 3.5"""
 
 
+def card_testing_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of at least eight payments below 10, each within two minutes of the one before."""
+    return signals.card_testing_runs(load(spark, data_dir, "transactions"))
+
+
+CARD_TESTING_RUNS_SQL = f"""
+    SELECT user_id, min(event_time) AS first_time, max(event_time) AS last_time,
+           count(*) AS transaction_count, sum(amount) AS total_spend
+    FROM (SELECT *, count(*) FILTER (after_pause)
+                        OVER (PARTITION BY user_id ORDER BY event_time) AS run_no
+          FROM (SELECT *, event_time - INTERVAL 2 MINUTE > lag(event_time)
+                              OVER (PARTITION BY user_id ORDER BY event_time) AS after_pause
+                FROM {sql.VALID_PAYMENTS} WHERE amount < 10))
+    GROUP BY user_id, run_no HAVING transaction_count >= 8"""
+
+
 def rapid_location_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive payments of one user in different places within five minutes."""
     return signals.rapid_location_changes(load(spark, data_dir, "transactions"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
+from tillwatch.jobs import archive
 from tillwatch.jobs.replay import Deliveries
 from tillwatch.operators import lateness, messages
 from tillwatch.plans import shared_sql as sql
@@ -15,7 +16,6 @@ from tillwatch.sources.topics import BACKLOG, LIVE, Intake
 from tillwatch.sources.workspace import new_folder
 from tillwatch.streaming.archive import (
     ARCHIVED_PAYMENT,
-    DEAD_LETTER,
     start_dead_letter_stream,
     start_payment_archive,
 )
@@ -68,11 +68,8 @@ STREAM_ARCHIVE_FROM_LATEST_SQL = f"""
 
 def message_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the streams would drop or miscount, with the reason."""
-    topic, run = table_path(data_dir, "transaction_events"), new_folder(spark, "dead-letters")
-    start_dead_letter_stream(
-        spark, topic, f"{run}/letters", f"{run}/checkpoint", intake=BACKLOG
-    ).awaitTermination()
-    return read_parquet(spark, f"{run}/letters", DEAD_LETTER).drop("msg_partition", "value")
+    letters = read_parquet(spark, _store_dead_letters(spark, data_dir), schemas.DEAD_LETTER)
+    return letters.drop("msg_partition", "value")
 
 
 MESSAGE_DEAD_LETTERS_SQL = f"""
@@ -86,6 +83,25 @@ MESSAGE_DEAD_LETTERS_SQL = f"""
     FROM {sql.TOPIC_PAYMENTS} WHERE reason IS NOT NULL"""
 
 
+def repair_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments recovered from dead letters whose amount or time is merely misspelt."""
+    letters, output = _store_dead_letters(spark, data_dir), new_folder(spark, "repaired")
+    return archive.repair_dead_letters(spark, letters, output).drop("msg_partition")
+
+
+_LOOSE_TIME = r"\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,9})?(Z|[+-]\d\d:\d\d)?"
+
+REPAIR_DEAD_LETTERS_SQL = f"""
+    SELECT msg_offset, received_at, reason, {sql.PAYMENT_FIELDS}
+    FROM (SELECT * REPLACE ({sql.number("(body ->> '$.amount')", sql.DECIMAL)} AS amount, CASE
+                 WHEN regexp_full_match(spelt, '{_LOOSE_TIME}') THEN try_cast(spelt AS TIMESTAMPTZ)
+                 WHEN regexp_full_match(spelt, '[0-9]{{13}}') THEN epoch_ms(spelt::BIGINT)
+                 END AS event_time)
+          FROM (SELECT *, body ->> '$.event_time' AS spelt FROM {sql.TOPIC_PAYMENTS}))
+    JOIN ({MESSAGE_DEAD_LETTERS_SQL}) USING (msg_offset, received_at)
+    WHERE user_id IS NOT NULL AND isfinite(amount) AND event_time IS NOT NULL"""
+
+
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields and JSON types producers really sent on each day."""
     return messages.schema_drift(load(spark, data_dir, "transaction_events"))
@@ -163,3 +179,11 @@ def stream_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, topic, f"{run}/users", f"{run}/checkpoint", intake=BACKLOG
     ).awaitTermination()
     return current_heavy_users(spark, f"{run}/users")
+
+
+def _store_dead_letters(spark: SparkSession, data_dir: str) -> str:
+    topic, run = table_path(data_dir, "transaction_events"), new_folder(spark, "dead-letters")
+    start_dead_letter_stream(
+        spark, topic, f"{run}/letters", f"{run}/checkpoint", intake=BACKLOG
+    ).awaitTermination()
+    return f"{run}/letters"

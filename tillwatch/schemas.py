@@ -46,6 +46,9 @@ POSITION = schema(msg_partition=INT, msg_offset=LONG)
 ENVELOPE = schema(POSITION, received_at=TIMESTAMP)
 MESSAGE = schema(ENVELOPE, value=BINARY)
 
+# A message that the streams cannot use in full, and why.
+DEAD_LETTER = schema(MESSAGE, reason=STRING, value_bytes=LONG)
+
 RECORDED_LINE = schema(line_id=LONG, line=STRING)
 
 USER_SPEND = schema(user_id=STRING, total_spend=DOUBLE, transaction_count=LONG)

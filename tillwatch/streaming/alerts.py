@@ -1,4 +1,4 @@
-"""Streams that raise alerts at once, without waiting for a window to close."""
+"""Streams that raise alerts: at once on suspicious payments, and once per predicted incident."""
 
 from datetime import timedelta
 
@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch import schemas
-from tillwatch.defaults import ALLOWED_LATENESS, FEATURE_WINDOW, SPEND_THRESHOLD
+from tillwatch.defaults import ALLOWED_LATENESS, FEATURE_WINDOW, PREDICTION_TOPIC, SPEND_THRESHOLD
 from tillwatch.functions import times
 from tillwatch.operators.cleaning import valid_payments
 from tillwatch.operators.keyed import lookup
-from tillwatch.operators.messages import parse_transactions
+from tillwatch.operators.messages import parse_predictions, parse_transactions
+from tillwatch.operators.predictions import CASE_GAP, alert_cases
 from tillwatch.operators.signals import above_baseline, spend_baselines, threshold_crossings
 from tillwatch.sources.tables import BatchTable, read_table
 from tillwatch.sources.topics import LIVE, Intake
@@ -109,3 +110,23 @@ def start_baseline_alerts(
     baselines = materialize(spend_baselines(archive), "baselines")
     payments = parse_transactions(job.messages(source))
     return job.append_to(output, above_baseline(payments, baselines, cutoff))
+
+
+def start_alert_cases(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    *,
+    intake: Intake = LIVE,
+    gap: timedelta = CASE_GAP,
+    lateness: timedelta = ALLOWED_LATENESS,
+) -> StreamingQuery:
+    """Append one case per incident in the predictions topic, once its alerts have stopped.
+
+    Every message moves time on, so a case also closes while no further fraud is predicted.
+    """
+    job = StreamJob(spark, "alert case", checkpoint, intake)
+    messages = job.messages(source, PREDICTION_TOPIC)
+    timed = messages.withWatermark("received_at", times.interval(lateness))
+    return job.append_to(output, alert_cases(parse_predictions(timed), gap))

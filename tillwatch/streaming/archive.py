@@ -13,8 +13,6 @@ from tillwatch.streaming.runner import StreamJob
 
 ARCHIVED_PAYMENT = schemas.schema(schemas.ENVELOPE, schemas.TRANSACTION, event_day=schemas.DATE)
 
-DEAD_LETTER = schemas.schema(schemas.MESSAGE, reason=schemas.STRING, value_bytes=schemas.LONG)
-
 ARCHIVED_PREDICTION = schemas.schema(
     schemas.ENVELOPE,
     schemas.USER_FEATURES,

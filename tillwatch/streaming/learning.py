@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch import schemas
-from tillwatch.errors import TillwatchError
 from tillwatch.models import newton
 from tillwatch.models.scoring import LogisticModel
-from tillwatch.models.store import load_model, publish_model, published_versions
+from tillwatch.models.store import load_logistic, publish_model, published_versions
 from tillwatch.operators.labels import reviewed_windows
 from tillwatch.sources.tables import read_table
 from tillwatch.sources.topics import CATCH_UP, Intake
@@ -39,11 +38,11 @@ def start_model_updates(
     job = StreamJob(spark, "model update", checkpoint, intake)
     handover = Handover(spark, checkpoint)
     if not published_versions(spark, registry):
-        seed = _load_logistic(spark, model)
+        seed = load_logistic(spark, model)
         publish_model(spark, dataclasses.replace(seed, version=seed.version or 1), registry)
 
     def next_state(verdicts: DataFrame, earlier: dict | None) -> dict:
-        current = _load_logistic(spark, registry)
+        current = load_logistic(spark, registry)
         belief = newton.Belief.loosely_in(current)
         if earlier and LogisticModel(**earlier["model"]) == current:
             belief = newton.Belief(**earlier["belief"])
@@ -63,13 +62,6 @@ def start_model_updates(
     return job.for_each_batch(job.table(reviews, schemas.REVIEW), learn, outputs=[])
 
 
-def _load_logistic(spark: SparkSession, path: str) -> LogisticModel:
-    model = load_model(spark, path)
-    if not isinstance(model, LogisticModel):
-        raise TillwatchError(f"The model at {path} is not logistic and cannot be updated.")
-    return model
-
-
 def _windows_around(verdicts: DataFrame, store: str) -> DataFrame:
     """The stored windows in the time range under review, so that the scan can skip the rest."""
     start = F.unix_micros("window_start")
