@@ -11,7 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 
 from tests.support import NAN, add_file, assert_rows, at, frame, rows_of, run_sql
 from tillwatch import schemas
-from tillwatch.errors import MissingInputError, UntrainableError
+from tillwatch.errors import MissingInputError, UnsafeOutputError, UntrainableError
 from tillwatch.jobs import rollout, training, unsupervised
 from tillwatch.jobs.figures import read_figures
 from tillwatch.models import anomalies, newton, validation
@@ -228,6 +228,13 @@ def test_a_registry_serves_its_highest_version_and_never_changes_one(spark, tmp_
     assert (current.version, current.intercept) == (10, 2.0)
 
 
+def test_a_model_is_not_saved_into_a_registry_or_a_table(spark, tmp_path):
+    publish_model(spark, SOME_MODEL, f"{tmp_path}/registry")
+    for path in (f"{tmp_path}/registry", add_file(tmp_path / "table", [])):
+        with pytest.raises(UnsafeOutputError):
+            save_model(spark, SOME_MODEL, path)
+
+
 def test_only_a_better_model_is_promoted(spark, sample_data, tmp_path):
     registry, tables = f"{tmp_path}/registry", label_tables(sample_data)
     guess, informed = f"{tmp_path}/guess", f"{tmp_path}/informed"

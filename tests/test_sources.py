@@ -134,6 +134,8 @@ def test_a_failed_rewrite_leaves_the_previous_version_current(spark, tmp_path):
     assert table.publish(table.read().selectExpr("key", "count + 1 AS count", "day"), "day") == 2
     assert_rows(tables.read_table(spark, table.path, COUNT), [("a", 2)])
     assert table.superseded_folders() == [f"{tmp_path}/table_version=1/day=2026-09-21"]
+    with pytest.raises(MissingInputError, match="no column user_id"):
+        tables.read_table(spark, table.path, schemas.USER_SPEND)
 
 
 def test_versions_are_not_mixed_into_a_plain_table(spark, tmp_path):

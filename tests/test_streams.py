@@ -1,28 +1,31 @@
 """Streams over several micro-batches: late data, restarts, crashes and changes of model."""
 
+import contextlib
 import functools
 import json
+import os
 import time
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import add_file, assert_rows, at, pay, rows_of, run_sql, wire
+from tests.support import add_file, assert_rows, at, frame, pay, rows_of, run_sql, wire
 from tillwatch import schemas
-from tillwatch.errors import MissingInputError, UnsafeOutputError, UntrainableError
+from tillwatch.errors import MissingInputError, TillwatchError, UnsafeOutputError, UntrainableError
 from tillwatch.jobs.end_to_end import features_train_score, start_live_streams
 from tillwatch.jobs.replay import CrashingTable
 from tillwatch.jobs.rollout import release_model
 from tillwatch.models.scoring import LogisticModel
 from tillwatch.models.store import load_model, publish_model, published_versions, save_model
+from tillwatch.plans.feature_streams import JOB_FEATURE_STREAM_SQL
 from tillwatch.plans.predictions import STREAM_FRAUD_DASHBOARD_SQL
 from tillwatch.plans.scoring import stream_online_model_update
 from tillwatch.plans.spend import STREAM_RUNNING_USER_SPEND_SQL
 from tillwatch.sources.dataset import table_path
-from tillwatch.sources.tables import BatchTable, KeyedTable
+from tillwatch.sources.tables import BatchTable, KeyedTable, VersionedTable
 from tillwatch.sources.topics import BACKLOG, CATCH_UP, Intake, open_topic
-from tillwatch.streaming import alerts, archive, features, learning, monitoring, scoring
+from tillwatch.streaming import alerts, archive, features, learning, monitoring, runner, scoring
 from tillwatch.streaming.metrics import MetricsTable
 from tillwatch.streaming.runner import STREAM_SETTINGS, await_all, running
 from tillwatch.streaming.state import Handover
@@ -164,6 +167,27 @@ def test_an_archive_is_not_mistaken_for_a_topic(job):
         job.run(features.start_feature_stream)
 
 
+def test_a_table_with_replaced_rows_is_not_streamed(job):
+    dated = frame(job.spark, [pay("a", 1, at())]).selectExpr("*", "DATE '2026-09-21' AS day")
+    VersionedTable(job.spark, job.source).publish(dated, "day")
+    job.source = f"archive:{job.source}"
+    with pytest.raises(TillwatchError, match="cannot be streamed"):
+        job.run(features.start_feature_stream)
+
+
+def test_the_window_length_cannot_change_at_a_restart(job):
+    job.run(features.start_feature_stream)
+    with pytest.raises(UnsafeOutputError, match="only with window 0:05:00"):
+        job.run(features.start_feature_stream, window=timedelta(minutes=1))
+
+
+def test_a_micro_batch_whose_cached_rows_are_lost_gives_the_same_rows(job, odd_data, monkeypatch):
+    monkeypatch.setattr(runner, "cached", contextlib.nullcontext)
+    job.source = table_path(odd_data, "transaction_events")
+    job.run(features.start_feature_stream)
+    assert_rows(job.table(*schemas.FEATURE_ROW.names), run_sql(odd_data, JOB_FEATURE_STREAM_SQL))
+
+
 def test_a_resend_is_recognised_after_a_restart(job):
     run = functools.partial(job.run, features.start_deduplicated_feature_stream)
     sent = [pay("a", 1, at(1), "e1"), pay("a", 10, at(1), None)]
@@ -243,10 +267,11 @@ def test_a_running_scorer_changes_its_model_only_if_asked_to(job, follow_model,
     assert_rows(scoring.score_table(job.spark, scores).read().select("model_version"), [(version,)])
 
 
-def test_a_recording_is_not_replayed_after_a_restart(job):
+def test_a_recording_of_any_age_is_read_and_not_replayed_after_a_restart(job):
     job.source = f"jsonl:{job.source}"
     for name, minute in (("first", 0), ("second", 11), ("third", 22)):
         (job.folder / "topic" / name).write_bytes(b"\n" + wire(pay(name, 5, at(minute))) + b"\n{")
+        os.utime(job.folder / "topic" / name, (0, time.time() - 86_400 * minute))
         job.run(scoring.start_scoring_stream, inputs=[job.model(100)])
     counts = [(message["user_id"], message["transaction_count"]) for message in job.published()]
     assert_rows(counts, [("first", 1), ("second", 1)])

@@ -14,6 +14,14 @@ def decode_payload(value: Column) -> Column:
     return value.cast("string")
 
 
+def parsed_once(value: Column) -> Column:
+    """For use in `select`: a costly value that later filters read instead of computing it again.
+
+    The optimizer copies a plain projection into every filter on it, but not a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def json_fields(text: Column, fields: StructType) -> Column:
     """For use in `select`: one column per field of a JSON object, with one row per input row.
 
@@ -22,8 +30,7 @@ def json_fields(text: Column, fields: StructType) -> Column:
     """
     # Spark's parser takes text that is cut off inside a nested object for a mistyped field.
     closed = F.when(text.endswith("}") | text.rlike(r"\}\s+\z"), text)
-    # Behind a generator the text is parsed once. As a plain projection, the optimizer would copy
-    # the parse into every later filter.
+    # A generator, for the same reason as in `parsed_once`.
     return F.inline(F.array(F.from_json(closed, fields)))
 
 

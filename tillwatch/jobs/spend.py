@@ -31,7 +31,7 @@ def total_user_spend(spark: SparkSession, source: str, output: str) -> DataFrame
     Amounts may be numbers or text. Those that are no number above zero are dropped.
     """
     storage.require_apart(spark, output, source)
-    return files.replace_table(user_spend(read_table(spark, source)), output)
+    return files.replace_table(user_spend(_read_payments(spark, source)), output)
 
 
 def write_spend_report(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -76,7 +76,7 @@ def apply_spend_increments(
     """
     storage.require_apart(spark, output, source)
     table, loaded_at = incremental_spend_table(spark, output), F.col("loaded_at")
-    loads = read_table(spark, source).where(loaded_at.isNotNull())
+    loads = _read_payments(spark, source, "loaded_at").where(loaded_at.isNotNull())
     if applied := table.batch_ids():
         loads = loads.where(loaded_at >= utc_midnight(date.fromordinal(applied[-1] + 1)))
     if before:
@@ -91,3 +91,10 @@ def apply_spend_increments(
         table.upsert(table.combined_with(increment, measures), day.toordinal())
         log.info("Applied the loads of %s to %s.", day, output)
     return table.read()
+
+
+def _read_payments(spark: SparkSession, source: str, *also_needed: str) -> DataFrame:
+    """The table under its own schema, since its amounts may be numbers or text."""
+    payments = read_table(spark, source)
+    files.require_among(payments.columns, source, ["user_id", "amount", *also_needed])
+    return payments

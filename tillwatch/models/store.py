@@ -26,9 +26,16 @@ MAX_COMPARED_MODELS = 256
 
 _MANIFEST = "model.json"
 
+# A glob for what `save_model` or Spark ML leaves in a model's folder.
+_MODEL_FILES = "{model.json,stages*,metadata}"
+
 
 def save_model(spark: SparkSession, model: FraudModel, path: str) -> None:
-    """Make this the model at the path. The manifest, which lists the features, is written last."""
+    """Make this the model at the path. The manifest, which lists the features, is written last.
+
+    A table or a registry is refused as the path; `publish_model` adds to a registry.
+    """
+    storage.require_replaceable(spark, path, _MODEL_FILES)
     manifest = {"version": model.version, "cutoff": model.cutoff}
     if isinstance(model, LogisticModel):
         manifest["intercept"] = model.intercept

@@ -35,21 +35,30 @@ def label_scoring_windows(payments: DataFrame, threshold: float = SPEND_THRESHOL
 
 def usable_windows(store: DataFrame) -> DataFrame:
     """The fullest row that a model can use, for each known user and window."""
-    usable = store.where(F.col("user_id").isNotNull() & has_usable_features())
-    return greatest_per_key(usable, WINDOW_KEY, FULLEST)
+    return greatest_per_key(_usable_rows(store), WINDOW_KEY, FULLEST)
 
 
 def final_verdicts(store: DataFrame, reviews: DataFrame) -> DataFrame:
     """The last decided review of each window, with the features of its fullest usable row.
 
     The features are null if the store has no such row. `reviews` counts the window's decided
-    reviews. Both sides are reduced to one row per window before they meet.
+    reviews. Both tables are reduced by one aggregation, which takes one shuffle and no join.
     """
-    decided = reviews.where(F.col("label").isin(0, 1))
-    verdicts = greatest_per_key(
-        decided, WINDOW_KEY, ["reviewed_at", "review_id"], reviews=F.count("*")
+    stored = _usable_rows(store).select(*WINDOW_KEY, F.struct(*FULLEST).alias("stored"))
+    decided = reviews.where(F.col("label").isin(0, 1)).select(
+        *WINDOW_KEY, F.struct("reviewed_at", "review_id", "label").alias("verdict")
+    )
+    return (
+        stored.unionByName(decided, allowMissingColumns=True)
+        .groupBy(*WINDOW_KEY)
+        .agg(
+            F.max("stored").alias("stored"),
+            F.max("verdict").alias("verdict"),
+            F.count("verdict").alias("reviews"),
+        )
+        .where(F.col("reviews") > 0)
+        .select(*WINDOW_KEY, "verdict.*", "reviews", "stored.*")
     )
-    return verdicts.join(usable_windows(store), list(WINDOW_KEY), "left")
 
 
 def matched_examples(verdicts: DataFrame) -> DataFrame:
@@ -60,3 +69,7 @@ def matched_examples(verdicts: DataFrame) -> DataFrame:
 def reviewed_windows(store: DataFrame, reviews: DataFrame) -> DataFrame:
     """One example per usable window that analysts have decided on, labelled by their verdict."""
     return matched_examples(final_verdicts(store, reviews))
+
+
+def _usable_rows(store: DataFrame) -> DataFrame:
+    return store.where(F.col("user_id").isNotNull() & has_usable_features())

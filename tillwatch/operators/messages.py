@@ -8,7 +8,7 @@ from pyspark.sql.types import DataType
 
 from tillwatch import schemas
 from tillwatch.functions.amounts import finite_amount, finite_or_null
-from tillwatch.functions.text import decode_payload, json_fields, json_object
+from tillwatch.functions.text import decode_payload, json_fields, json_object, parsed_once
 from tillwatch.functions.times import lenient_event_time, parse_event_time, shift, utc_day
 
 
@@ -59,8 +59,7 @@ def parse_predictions(messages: DataFrame) -> DataFrame:
         return F.try_variant_get("body", f"$.{path}", kind.simpleString()).alias(path)
 
     envelope, text = _envelope(messages), F.try_validate_utf8(decode_payload(F.col("value")))
-    # As in `json_fields`, the generator has each message parsed only once.
-    body = F.explode(F.array(F.try_parse_json(text))).alias("body")
+    body = parsed_once(F.try_parse_json(text)).alias("body")
     fraud_probability = F.coalesce(field("probability[1]"), field("probability.values[1]"))
     return messages.select(*envelope, body).select(
         *envelope,

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillwatch.functions.amounts import lenient_amount, strict_amount
+from tillwatch.functions.text import parsed_once
 from tillwatch.functions.times import utc_day
 from tillwatch.operators.cleaning import valid_payments
 
 
 def coerce_amount(rows: DataFrame, strict: bool = False) -> DataFrame:
     """Make `amount` a double, null where it is no number. `strict` selects the report rules."""
-    return rows.withColumn("amount", _amount(rows, strict))
+    amount = _amount(rows, strict)
+    return rows.withColumn("amount", parsed_once(amount) if _has_text_amounts(rows) else amount)
 
 
 def filter_valid_amounts(rows: DataFrame) -> DataFrame:
@@ -95,9 +97,13 @@ def daily_top_spenders(transactions: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
+def _has_text_amounts(rows: DataFrame) -> bool:
+    return isinstance(rows.schema["amount"].dataType, StringType)
+
+
 def _amount(rows: DataFrame, strict: bool) -> Column:
     amount = F.col("amount")
-    if isinstance(rows.schema["amount"].dataType, StringType):
+    if _has_text_amounts(rows):
         return strict_amount(amount) if strict else lenient_amount(amount)
     number = amount.cast("double")
     return F.nanvl(number, F.lit(None)) if strict else number

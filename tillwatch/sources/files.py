@@ -47,6 +47,11 @@ def require_columns(spark: SparkSession, path: str, names: Iterable[str]) -> Non
         if error.getCondition() == _NO_FILES_YET:
             return
         raise
+    require_among(present, path, names)
+
+
+def require_among(present: Sequence[str], path: str, names: Iterable[str]) -> None:
+    """Fail with a plain message unless the names are among the columns that a table has."""
     if missing := [name for name in names if name not in present]:
         raise MissingInputError(f"The table at {path} has no column {', '.join(missing)}.")
 

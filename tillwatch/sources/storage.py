@@ -112,10 +112,10 @@ def require_apart(spark: SparkSession, output: str, *others: str) -> None:
             raise UnsafeOutputError(f"The output {output} overlaps {other}; keep them apart.")
 
 
-def require_replaceable(spark: SparkSession, output: str) -> None:
-    """Refuse to replace anything but a folder of part files, as an earlier run leaves it."""
-    entries, parts = (len(_matches(spark, f"{output}/{name}")) for name in (_VISIBLE, "part-*"))
-    if entries > parts or is_file(spark, output):
+def require_replaceable(spark: SparkSession, output: str, earlier: str = "part-*") -> None:
+    """Refuse to replace anything but a folder whose entries are named like an `earlier` run's."""
+    entries, known = (len(_matches(spark, f"{output}/{name}")) for name in (_VISIBLE, earlier))
+    if entries > known or is_file(spark, output):
         raise UnsafeOutputError(f"{output} holds something other than an earlier result.")
 
 

@@ -18,7 +18,13 @@ from tillwatch import schemas
 from tillwatch.errors import MissingInputError, UnsafeOutputError
 from tillwatch.operators.keyed import days_in, greatest_per_key, lookup, named, on_days
 from tillwatch.sources import storage
-from tillwatch.sources.files import no_rows, read_parquet, require_columns, write_parquet
+from tillwatch.sources.files import (
+    no_rows,
+    read_parquet,
+    require_among,
+    require_columns,
+    write_parquet,
+)
 
 # A keyed table merges its newest folders once a reader would have to open this many.
 MAX_LIVE_FOLDERS = 16
@@ -37,15 +43,25 @@ def read_table(
     With a schema, exactly its columns are returned. One that the table lacks is an error, or is
     null if `verify` is off.
     """
-    if storage.exists(spark, f"{path}/{_KEYED_LAYOUT}"):
-        rows = KeyedTable.at(spark, path).read()
-    elif storage.exists(spark, f"{path}/table_version=*"):
-        rows = VersionedTable(spark, path).read()
-    else:
+    if not (table := revisable_table(spark, path)):
         if schema is not None and verify:
             require_columns(spark, path, schema.names)
         return read_parquet(spark, path, schema)
-    return rows if schema is None else rows.select(*schema.names)
+    rows = table.read()
+    if schema is None:
+        return rows
+    if verify:
+        require_among(rows.columns, path, schema.names)
+    return rows.unionByName(no_rows(spark, schema), allowMissingColumns=True).select(*schema.names)
+
+
+def revisable_table(spark: SparkSession, path: str) -> "KeyedTable | VersionedTable | None":
+    """The table at the path if its files may hold rows that have since been replaced."""
+    if storage.exists(spark, f"{path}/{_KEYED_LAYOUT}"):
+        return KeyedTable.at(spark, path)
+    if storage.exists(spark, f"{path}/table_version=*"):
+        return VersionedTable(spark, path)
+    return None
 
 
 @dataclass

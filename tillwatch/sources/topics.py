@@ -31,6 +31,9 @@ ARCHIVE = "archive:"
 # Spark numbers the rows of a partition with this many bits.
 _ROW_BITS = 33
 
+# By default, Spark silently skips a file that arrives a week older than the newest it has seen.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Intake:
@@ -169,7 +172,7 @@ class ArrivingFiles:
     def stream(self, checkpoint: str, intake: Intake) -> DataFrame:
         """The files' rows as they arrive."""
         require_input(self.spark, self.path)
-        reader = self._configure(self.spark.readStream)
+        reader = self._configure(self.spark.readStream).option("maxFileAge", _ANY_AGE)
         if intake.batch_limit:
             reader = reader.option("maxFilesPerTrigger", intake.batch_limit)
         rows = reader.load(self._pattern())

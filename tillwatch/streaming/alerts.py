@@ -67,7 +67,7 @@ def start_early_alerts(
     all of a busy account's through one task, so they wait in a table until their window closes.
     Only the windows that are due an alert are ever put in order.
     """
-    job = StreamJob(spark, "threshold alert", checkpoint, intake)
+    job = StreamJob(spark, "threshold alert", checkpoint, intake, {"window": window})
     state = OpenRows(spark, checkpoint, _OPEN_PAYMENT, window, lateness)
     alerts, key = early_alert_table(spark, output), schemas.WINDOW_KEY
     is_due = (F.sum("amount") > threshold) & F.every(F.col("amount").isNotNull())

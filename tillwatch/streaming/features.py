@@ -61,7 +61,7 @@ def start_feature_stream(
     and their mean spend in `metrics`, by default `<checkpoint>/metrics`. With `count_messages`
     it also records how many messages it read.
     """
-    job = StreamJob(spark, "feature", checkpoint, intake)
+    job = StreamJob(spark, "feature", checkpoint, intake, {"window": window})
     records = job.records(source)
     timed = features.with_watermark(job.parsed(records), lateness)
     closed = features.window_features(timed, window)
@@ -85,7 +85,7 @@ def start_deduplicated_feature_stream(
 
     A payment is remembered, across restarts too, until its window closes.
     """
-    job = StreamJob(spark, "deduplicated feature", checkpoint, intake)
+    job = StreamJob(spark, "deduplicated feature", checkpoint, intake, {"window": window})
     payments = valid_payments(job.transactions(source))
     copies = features.payment_copies(features.with_watermark(payments, lateness), window)
     sink = _FeatureSink(spark, store, metrics or f"{checkpoint}/metrics")
@@ -124,7 +124,7 @@ def start_revising_feature_stream(
     The store itself is the state: a micro-batch reads only the days it touches and writes only
     the windows it changes. `deliveries` counts the micro-batches that added to a window.
     """
-    job = StreamJob(spark, "revised feature", checkpoint, intake)
+    job = StreamJob(spark, "revised feature", checkpoint, intake, {"window": window})
     table = revised_feature_store(spark, store)
     measures = features.merged_measures()
     measures |= {"window_end": F.max("window_end"), "deliveries": F.sum("deliveries")}

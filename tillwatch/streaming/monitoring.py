@@ -139,7 +139,7 @@ def start_heavy_user_stream(
     Every user with twice `share` of all messages is listed and none with less than `share`.
     Counts are too low by at most `share` of all messages. The state is `1 / share` counters.
     """
-    job = StreamJob(spark, "heavy user", checkpoint, intake)
+    job = StreamJob(spark, "heavy user", checkpoint, intake, {"share": share})
     table, handover = BatchTable(spark, output, HEAVY_USER), Handover(spark, checkpoint)
 
     def per_user(batch: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ import contextlib
 import logging
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -13,12 +13,13 @@ from pyspark.sql.types import StructType
 
 from tillwatch import schemas
 from tillwatch.defaults import PAYMENT_TOPIC
-from tillwatch.errors import UnsafeOutputError
+from tillwatch.errors import TillwatchError, UnsafeOutputError
 from tillwatch.functions.times import interval
 from tillwatch.operators.messages import parse_transactions, without_future_times
 from tillwatch.session import set_where_unset, single_machine_settings
 from tillwatch.sources import storage
 from tillwatch.sources.files import require_columns
+from tillwatch.sources.tables import revisable_table
 from tillwatch.sources.topics import ARCHIVE, KAFKA, ArrivingFiles, Intake, stream_messages
 
 log = logging.getLogger(__name__)
@@ -51,12 +52,17 @@ _settings_lock = threading.Lock()
 
 @dataclass(frozen=True)
 class StreamJob:
-    """One stream's sources and sink, tied to its checkpoint. `name` says what kind of job it is."""
+    """One stream's sources and sink, tied to its checkpoint.
+
+    `name` says what kind of job it is. `fixed` holds the settings that give its state a meaning,
+    such as the window length, which therefore cannot change at a restart.
+    """
 
     spark: SparkSession
     name: str
     checkpoint: str
     intake: Intake
+    fixed: Mapping[str, object] = field(default_factory=dict)
 
     def messages(self, source: str, default_topic: str = PAYMENT_TOPIC) -> DataFrame:
         """The messages of a topic or a recording."""
@@ -70,6 +76,8 @@ class StreamJob:
 
     def table(self, path: str, schema: StructType) -> DataFrame:
         """The rows of a Parquet table, as its files arrive."""
+        if revisable_table(self.spark, path):
+            raise TillwatchError(f"{path} keeps replaced rows too, so it cannot be streamed.")
         require_columns(self.spark, path, schema.names)
         files = ArrivingFiles(self.spark, path, "parquet", schema)
         return files.stream(self.checkpoint, self.intake)
@@ -141,9 +149,12 @@ class StreamJob:
         silently skip their rows.
         """
         owners = {folder: self._owner(folder) for folder in (self.checkpoint, *folders)}
-        me = owners[self.checkpoint] or {"job": self.name, "id": uuid.uuid4().hex}
+        fixed = ", ".join(f"{name} {value}" for name, value in self.fixed.items())
+        me = owners[self.checkpoint] or {"job": self.name, "fixed": fixed, "id": uuid.uuid4().hex}
         if me["job"] != self.name:
             raise UnsafeOutputError(f"{self.checkpoint} is the checkpoint of a {me['job']} stream.")
+        if me["fixed"] != fixed:
+            raise UnsafeOutputError(f"{self.checkpoint} can be resumed only with {me['fixed']}.")
         for folder in folders:
             if owners[folder] != me and storage.holds_data(self.spark, folder):
                 raise UnsafeOutputError(

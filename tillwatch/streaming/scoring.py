@@ -72,7 +72,7 @@ def start_scoring_stream(
     version of a registry instead. Messages name no window, so `scores` can keep a table that
     does. Windows without a finite total are counted in `metrics` and skipped.
     """
-    job = StreamJob(spark, "scoring", checkpoint, intake)
+    job = StreamJob(spark, "scoring", checkpoint, intake, {"window": window})
     loaded = load_model(spark, model)
     sink = _PredictionSink(spark, output, scores, metrics or f"{checkpoint}/metrics")
     scorable = F.count_if(has_usable_features())
@@ -116,7 +116,7 @@ def start_sliding_scoring_stream(
     """
     if window % slide:
         raise TillwatchError("The window must be a multiple of the slide.")
-    job = StreamJob(spark, "sliding scoring", checkpoint, intake)
+    job = StreamJob(spark, "sliding score", checkpoint, intake, {"window": window, "slide": slide})
     state = OpenRows(spark, checkpoint, _PANE, window, lateness, start="pane_start")
     loaded, start = load_model(spark, model), F.col("window_start")
     metrics = metrics or f"{checkpoint}/metrics"
@@ -155,7 +155,7 @@ def start_flagged_payment_stream(
     batch plan. A join of two streams would parse each message twice, pass it through per-key
     state, and could not split a busy account's window.
     """
-    job = StreamJob(spark, "flagged payment", checkpoint, intake)
+    job = StreamJob(spark, "flagged payment", checkpoint, intake, {"window": window})
     state = OpenRows(spark, checkpoint, _WAITING_PAYMENT, window, lateness)
     loaded, table = load_model(spark, model), flagged_payment_table(spark, output)
 

@@ -98,12 +98,13 @@ class OpenRows:
         """Add rows for the next batches, and move on to the mark."""
         left = self._handover.receive(batch_id) or _NOTHING_OPEN
         expiries = {name: at for name, at in left["expiries"].items() if at > mark.closed_until}
-        rows = added.select(*self._schema.names)
-        if len(expiries) >= MAX_OPEN_FOLDERS:
-            rows, expiries = rows.unionByName(self._read(expiries)), {}
         if mark.closed_until is not None:
-            name = self._write(self.still_open(rows, mark))
-            expiries[name] = mark.closed_until + micros(self._lateness + self._window)
+            rows = added.select(*self._schema.names)
+            expiry = mark.closed_until + micros(self._lateness + self._window)
+            if len(expiries) >= MAX_OPEN_FOLDERS:
+                rows = rows.unionByName(self._read(expiries))
+                expiry, expiries = max(expiry, *expiries.values()), {}
+            expiries[self._write(self.still_open(rows, mark))] = expiry
         self._handover.leave(batch_id, {"expiries": expiries, "closed_until": mark.closed_until})
 
     def still_open(self, rows: DataFrame, mark: Mark) -> DataFrame:
