@@ -81,6 +81,13 @@ def test_slices_stay_even_when_positions_cluster(spark):
     assert sizes.agg(F.max("count")).first()[0] < 1000
 
 
+def test_a_burst_within_one_second_is_cut_into_many_slices(spark):
+    number = F.col("id")
+    time = F.timestamp_micros(F.when(number % 3 == 0, number).otherwise(number * 60_000_000))
+    sliced = ordered.with_time_slices(spark.range(10_000).select(time.alias("time")), "time")
+    assert sliced.groupBy(ordered.SLICE).count().agg(F.max("count")).first()[0] < 1000
+
+
 @pytest.mark.parametrize("width", [1, 9, 10_000])
 def test_previous_rows_do_not_depend_on_the_slices(spark, rows, width):
     sliced = frame(spark, rows, KEYED).withColumn(ordered.SLICE, F.floor(F.col("position") / width))

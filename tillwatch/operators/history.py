@@ -1,9 +1,9 @@
 """What was known about a user at the moment of each payment."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
@@ -12,7 +12,8 @@ from tillwatch.functions import times
 from tillwatch.operators.busy import MAX_ROWS_IN_TASK, split_by_load
 from tillwatch.operators.cleaning import valid_payments
 from tillwatch.operators.keyed import lookup, named
-from tillwatch.operators.ordered import maxima_before, with_time_slices
+from tillwatch.operators.ordered import SLICE, join_per_slice, maxima_before, with_time_slices
+from tillwatch.sources.workspace import materialize
 
 # Each trailing span, under the suffix of its columns.
 TRAILING_SPANS = {"5m": timedelta(minutes=5), "24h": timedelta(hours=24)}
@@ -21,6 +22,7 @@ TRAILING_SPANS = {"5m": timedelta(minutes=5), "24h": timedelta(hours=24)}
 MAX_ROWS_IN_FRAME = 500
 
 _MEASURES = ("spend", "count")
+_SLOT_KEY = ("user_id", "slot")
 
 
 def with_trailing_spend(
@@ -57,83 +59,77 @@ def _by_sliding_frame(payments: DataFrame, spans: Mapping[str, timedelta]) -> Da
 
 
 def _by_slots(payments: DataFrame, spans: Mapping[str, timedelta]) -> DataFrame:
-    """Trailing sums in linear time, sorting no more than one slot of a user in a task.
+    """Trailing sums in linear time, sorting no more than one slice of a slot in a task.
 
     Time is cut into slots as long as the shortest span. A span then consists of the head of the
-    payment's slot, some whole slots, and the tail of the slot in which it begins.
+    payment's slot, some whole slots, and the tail of the slot in which it begins. Each instant is
+    echoed to the time at which it leaves a span, so that tail is the later echoes in the payment's
+    own slot. What lies outside the payment's slice is added from one total per slice.
     """
-    slot = min(spans.values())
-    instants = payments.groupBy("user_id", "event_time").agg(
-        F.sum("amount").alias("spend"), F.count("*").alias("count")
-    )
-    parts = _heads_and_tails(instants, spans, slot).join(
-        _whole_slots(instants, spans, slot), ["user_id", "slot"]
+    moment, sums = ["user_id", "event_time"], {"spend": F.sum("amount"), "count": F.count("*")}
+    instants = materialize(payments.groupBy(*moment).agg(*named(sums)), "instants")
+    events = with_time_slices(_with_echoes(instants, spans), "event_time").withColumn(
+        "slot", times.window_number(F.col("event_time"), min(spans.values()))
     )
+    in_slice, micros = Window.partitionBy("slice_key"), F.unix_micros("event_time")
+    until_now, after_now = in_slice.orderBy(micros), _before(in_slice, micros.desc())
     trailing = {
-        f"{measure}_{name}": F.col(f"head_{measure}")
-        + F.coalesce(f"whole_{measure}_{name}", F.lit(0))
-        + F.coalesce(f"tail_{measure}_{name}", F.lit(0))
-        for name in spans
-        for measure in _MEASURES
+        name: F.col(name) + _total(measure, 0, until_now) + _total(measure, echo, after_now)
+        for name, measure, echo, _ in _columns(spans)
     }
-    totals = parts.select("user_id", "event_time", *named(trailing))
-    return payments.join(totals, ["user_id", "event_time"]).select(*payments.columns, *trailing)
+    totals = (
+        join_per_slice(events, _outside_slice(events, spans), _SLOT_KEY)
+        .select(*moment, "echo", *named(trailing))
+        .where(F.col("echo") == 0)
+    )
+    return payments.join(totals, moment).select(*payments.columns, *trailing)
 
 
-def _heads_and_tails(
-    instants: DataFrame, spans: Mapping[str, timedelta], slot: timedelta
-) -> DataFrame:
-    """Each instant's sums over the two partly covered slots of every span.
-
-    An instant is echoed to the time at which it leaves a span. The echoes later in a payment's
-    slot are then exactly the instants in the tail of the span's first slot.
-    """
+def _with_echoes(instants: DataFrame, spans: Mapping[str, timedelta]) -> DataFrame:
+    """Each instant with `echo` 0, and once more after each span, with that span's number."""
     time = F.col("event_time")
     echoes = (
-        F.struct(F.lit(index).alias("echo"), times.shift(time, delay).alias("event_time"))
-        for index, delay in enumerate([timedelta(0), *spans.values()])
+        F.struct(F.lit(echo).alias("echo"), times.shift(time, delay).alias("event_time"))
+        for echo, delay in enumerate([timedelta(0), *spans.values()])
     )
-    in_slot = Window.partitionBy("user_id", "slot")
-    until_now = in_slot.orderBy(time)
-    # Descending with a growing frame: a frame that shrinks would be summed anew for each row.
-    after_now = in_slot.orderBy(F.desc("micros")).rangeBetween(Window.unboundedPreceding, -1)
-
-    def total(measure: str, echo: int) -> Column:
-        return F.sum(F.when(F.col("echo") == echo, F.col(measure)))
-
-    heads = {f"head_{measure}": total(measure, 0).over(until_now) for measure in _MEASURES}
-    tails = {
-        f"tail_{measure}_{name}": total(measure, index).over(after_now)
-        for index, name in enumerate(spans, start=1)
-        for measure in _MEASURES
-    }
+    return instants.select("user_id", *_MEASURES, F.inline(F.array(*echoes)))
+
+
+def _outside_slice(events: DataFrame, spans: Mapping[str, timedelta]) -> DataFrame:
+    """For each slice with a payment, the part of the trailing sums that other slices hold."""
+    slot, in_slot = min(spans.values()), Window.partitionBy(*_SLOT_KEY)
+    earlier, later = _before(in_slot, F.asc(SLICE)), _before(in_slot, F.desc(SLICE))
+    partly_covered, with_whole_slots = {}, {}
+    for name, measure, echo, span in _columns(spans):
+        partly_covered[name] = _total(measure, 0, earlier) + _total(measure, echo, later)
+        if span > slot:
+            whole = Window.partitionBy("user_id").orderBy("slot").rangeBetween(1 - span // slot, -1)
+            with_whole_slots[name] = F.col(name) + _total(measure, 0, whole)
     return (
-        instants.select("user_id", *_MEASURES, F.inline(F.array(*echoes)))
-        .withColumns({"slot": times.window_number(time, slot), "micros": F.unix_micros(time)})
-        .select("user_id", "slot", time, "echo", *named(heads | tails))
+        events.groupBy(*_SLOT_KEY, SLICE, "echo")
+        .agg(*(F.sum(measure).alias(measure) for measure in _MEASURES))
+        .repartition("user_id")
+        .withColumns(partly_covered)
         .where(F.col("echo") == 0)
+        .withColumns(with_whole_slots)
+        .select(*_SLOT_KEY, SLICE, *partly_covered)
     )
 
 
-def _whole_slots(instants: DataFrame, spans: Mapping[str, timedelta], slot: timedelta) -> DataFrame:
-    """For each user and slot, the sums over the earlier slots that every span covers in full."""
-    by_slot = Window.partitionBy("user_id").orderBy("slot")
+def _columns(spans: Mapping[str, timedelta]) -> Iterator[tuple[str, str, int, timedelta]]:
+    """The name of each added column, with its measure and the number and length of its span."""
+    for echo, (suffix, span) in enumerate(spans.items(), start=1):
+        for measure in _MEASURES:
+            yield f"{measure}_{suffix}", measure, echo, span
 
-    def covered(measure: str, span: timedelta) -> Column:
-        if span == slot:
-            return F.lit(0)
-        return F.sum(measure).over(by_slot.rangeBetween(1 - span // slot, -1))
 
-    wholes = {
-        f"whole_{measure}_{name}": covered(measure, span)
-        for name, span in spans.items()
-        for measure in _MEASURES
-    }
-    return (
-        instants.groupBy("user_id", times.window_number(F.col("event_time"), slot).alias("slot"))
-        .agg(*(F.sum(measure).alias(measure) for measure in _MEASURES))
-        .select("user_id", "slot", *named(wholes))
-    )
+def _before(group: WindowSpec, order: Column) -> WindowSpec:
+    # Later rows are found by descending order, since a shrinking frame is summed anew for each row.
+    return group.orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+
+
+def _total(measure: str, echo: int, frame: WindowSpec) -> Column:
+    return F.coalesce(F.sum(F.when(F.col("echo") == echo, F.col(measure))).over(frame), F.lit(0))
 
 
 def with_features_as_of(
@@ -169,7 +165,7 @@ def _newest_in_one_sort(timeline: DataFrame) -> DataFrame:
 def _newest_by_slices(timeline: DataFrame) -> DataFrame:
     moment = ["user_id", "event_time"]
     instants = timeline.groupBy(*moment).agg(F.max("stored").alias("stored"))
-    sliced = with_time_slices(instants, "event_time")
+    sliced = with_time_slices(materialize(instants, "instants"), "event_time")
     newest = maxima_before(sliced, ["user_id"], "event_time", {"earlier": "stored"}).select(
         *moment, F.greatest("earlier", "stored").alias("newest")
     )

@@ -7,13 +7,11 @@ decrease along the order.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from datetime import timedelta
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.times import window_number
 from tillwatch.operators.keyed import named
 
 SLICE = "slice_no"
@@ -27,10 +25,9 @@ _MAX_SLICES = 10_000
 def with_even_slices(rows: DataFrame, position: str) -> DataFrame:
     """Add `SLICE`, cutting a numeric column at its quantiles into slices of similar size.
 
-    Finding the quantiles takes one pass over that column.
+    Finding the quantiles takes one pass over that column, so give a stored table.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES)
+    count = min(_SLICES_PER_PARTITION * _partition_count(rows), _MAX_SLICES)
     shares = [step / count for step in range(1, count)]
     cuts = rows.approxQuantile(position, shares, 0.25 / count)
     splits = sorted({float("-inf"), 0.0, *cuts, float("inf")})
@@ -39,8 +36,19 @@ def with_even_slices(rows: DataFrame, position: str) -> DataFrame:
 
 
 def with_time_slices(rows: DataFrame, time: str) -> DataFrame:
-    """Add `SLICE`, cutting a timestamp column into minutes, which takes no pass over the rows."""
-    return rows.withColumn(SLICE, window_number(F.col(time), timedelta(minutes=1)))
+    """Like `with_even_slices` for a timestamp column, so that a burst gets thin slices."""
+    timed = rows.withColumn("elapsed", F.unix_micros(time))
+    return with_even_slices(timed, "elapsed").drop("elapsed")
+
+
+def join_per_slice(rows: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join rows to one row per key and slice, ready for a window over the added `slice_key`."""
+    # As one struct, null keys match, and the join and the window after it share a shuffle.
+    slice_key = F.struct(*keys, SLICE).alias("slice_key")
+    # Slices compress so well that adaptive execution would merge them into one task again.
+    shuffled = rows.select("*", slice_key).repartition(_partition_count(rows), "slice_key")
+    per_slice = totals.select("*", slice_key).drop(*keys, SLICE)
+    return shuffled.drop(SLICE).join(per_slice, "slice_key", "left")
 
 
 def running_sums(
@@ -101,11 +109,15 @@ def _with_earlier_slices(
 ) -> DataFrame:
     """Give each row the aggregates over its key's earlier slices, and `slice_key` for `SLICE`."""
     earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    # As one struct, null keys match, and the join and the window after it share a shuffle.
-    slice_key = F.struct(*keys, SLICE).alias("slice_key")
     carried = (
         rows.groupBy(*keys, SLICE)
         .agg(*named({name: aggregate(source) for name, source in columns.items()}))
-        .select(slice_key, *named({name: aggregate(name).over(earlier) for name in columns}))
+        .withColumns({name: aggregate(name).over(earlier) for name in columns})
     )
-    return rows.select("*", slice_key).drop(SLICE).join(carried, "slice_key", "left")
+    return join_per_slice(rows, carried, keys)
+
+
+def _partition_count(rows: DataFrame) -> int:
+    spark = rows.sparkSession
+    cores = str(spark.sparkContext.defaultParallelism)
+    return int(spark.conf.get("spark.sql.shuffle.partitions", cores))

@@ -141,7 +141,8 @@ def rapid_location_changes(
         return rows.withColumn("previous", F.lag(F.struct(*order)).over(timeline))
 
     def by_slices(rows: DataFrame) -> DataFrame:
-        return with_previous(with_time_slices(rows.distinct(), "event_time"), ["user_id"], order)
+        sliced = with_time_slices(materialize(rows.distinct(), "sightings"), "event_time")
+        return with_previous(sliced, ["user_id"], order)
 
     known = sightings.where(F.col("user_id").isNotNull() & time.isNotNull())
     return (
