@@ -8,6 +8,7 @@ import pytest
 
 from tests import datasets
 from tillwatch.session import build_session
+from tillwatch.sources.workspace import temporary_scratch
 
 # Spark hands times to Python in the process's zone.
 os.environ["TZ"] = "UTC"
@@ -25,7 +26,8 @@ def spark():
     }
     session = build_session("tillwatch tests", "local[*]", conf)
     session.sparkContext.setLogLevel("OFF")
-    return session
+    with temporary_scratch(session):
+        yield session
 
 
 @pytest.fixture(scope="session")

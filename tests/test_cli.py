@@ -5,8 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from tillwatch import cli
+from tests.support import add_file, assert_rows, at, frame, pay
+from tillwatch import cli, schemas
+from tillwatch.cli import options
 from tillwatch.plans import catalog
+from tillwatch.sources.tables import VersionedTable
 from tillwatch.sources.topics import open_topic
 
 
@@ -31,11 +34,11 @@ def test_the_documentation_names_every_command_and_query():
 
 
 def test_durations_and_instants_are_read_from_text():
-    assert cli.duration("30s") == timedelta(seconds=30)
-    assert cli.instant("2026-09-03") == datetime(2026, 9, 3, tzinfo=UTC)
-    assert cli.instant("2026-09-03T02:00+02:00") == datetime(2026, 9, 3, tzinfo=UTC)
+    assert options.duration("30s") == timedelta(seconds=30)
+    assert options.instant("2026-09-03") == datetime(2026, 9, 3, tzinfo=UTC)
+    assert options.instant("2026-09-03T02:00+02:00") == datetime(2026, 9, 3, tzinfo=UTC)
     with pytest.raises(ValueError):
-        cli.duration("soon")
+        options.duration("soon")
 
 
 def test_from_invented_payments_to_published_predictions(spark, tmp_path):
@@ -58,6 +61,51 @@ def test_a_query_can_be_written_to_a_table(spark, odd_data, tmp_path):
     assert spark.read.parquet(str(tmp_path)).count() == 8
 
 
+def test_a_query_runs_on_a_live_table_with_its_own_dates(spark, tmp_path):
+    windows = [(at(day * 1440), at(day * 1440 + 5), "a", 8.0, 2, 4.0) for day in (0, 1)]
+    add_file(tmp_path / "store" / "batch_id=3", windows, schemas.FEATURE_ROW)
+    command = (
+        f"query --name feature_drift --table feature_store={tmp_path}/store"
+        f" --argument baseline_end=2026-09-22 --output {tmp_path}/drift"
+    )
+    assert cli.main(command.split()) == 0
+    drift = spark.read.parquet(f"{tmp_path}/drift").select("window_day", "stability_index")
+    assert_rows(drift, [(at(1440).date(), 0.0)] * 3)
+
+
+@pytest.mark.parametrize(
+    ("mistake", "complaint"),
+    [
+        ("", "No location was given for the table feature_store"),
+        ("--table store=x", "store is not among"),
+        ("--argument end=2026-09-22", "no parameter end"),
+        ("--argument baseline_end=soon", "no valid value"),
+    ],
+)
+def test_a_mistaken_query_ends_with_a_message(spark, caplog, mistake, complaint):
+    assert cli.main(["query", "--name", "feature_drift", *mistake.split()]) == 1
+    assert complaint in caplog.text
+
+
+def test_dropped_late_rows_are_logged(spark, tmp_path, caplog):
+    command = (
+        f"stream-features --source archive:{tmp_path}/payments --store {tmp_path}/store"
+        f" --checkpoint {tmp_path}/checkpoint --start-at earliest --drain"
+    )
+    for minute, warnings in ((60, 0), (0, 1)):
+        add_file(tmp_path / "payments", [pay("a", 1, at(minute))])
+        assert cli.main(command.split()) == 0
+        assert caplog.text.count("dropped at least 1 late") == warnings
+
+
+def test_superseded_folders_are_listed(spark, tmp_path, capsys):
+    dated = frame(spark, [pay("a", 1, at())]).selectExpr("*", "DATE '2026-09-21' AS day")
+    for _ in range(2):
+        VersionedTable(spark, str(tmp_path)).publish(dated, "day")
+    assert cli.main(["show-superseded", "--table", str(tmp_path)]) == 0
+    assert capsys.readouterr().out == f"{tmp_path}/table_version=1/day=2026-09-21\n"
+
+
 def test_a_missing_store_ends_with_a_message_and_a_failure_status(spark, tmp_path, caplog):
     assert cli.main(["train", "--store", f"{tmp_path}/store", "--model", f"{tmp_path}/model"]) == 1
     assert "There is no data at" in caplog.text

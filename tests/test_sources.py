@@ -13,7 +13,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import INF, NAN, add_file, assert_rows, at, frame, rows_of, settings
+from tests.support import INF, NAN, add_file, assert_rows, at, frame, pay, rows_of, settings
 from tillwatch import schemas
 from tillwatch.errors import MissingInputError, TillwatchError, UnsafeOutputError
 from tillwatch.sources import files, storage, tables, topics, workspace
@@ -112,6 +112,17 @@ def test_only_an_earlier_result_is_ever_replaced(spark, tmp_path, replace):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_reading_from_a_day_on_opens_no_earlier_day(spark, tmp_path):
+    early, recent = pay("a", 1, at(micros=-1)), pay("a", 2, at())
+    plain = add_file(tmp_path / "plain", [early, recent, pay("a", 3, None)])
+    add_file(tmp_path / "divided" / "event_day=2026-09-19", [early])
+    add_file(tmp_path / "divided" / "event_day=2026-09-21", [recent])
+    unreadable = Path(add_file(tmp_path / "divided" / "event_day=2026-09-20", [early]))
+    next(unreadable.iterdir()).write_text("made up for the test: no Parquet")
+    for path in (plain, f"{tmp_path}/divided"):
+        assert_rows(tables.read_since(spark, path, schemas.TRANSACTION, at().date()), [recent])
+
+
 def test_a_batch_is_stored_once_and_an_unfinished_one_is_redone(spark, tmp_path):
     table = tables.BatchTable(spark, str(tmp_path), COUNT)
     add_file(tmp_path / "batch_id=2", [("half-written", 0)], COUNT)

@@ -1,6 +1,6 @@
 """Jobs that fill, correct, summarise and republish the transaction archive."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from tillwatch.operators.messages import encode_transactions, repaired_payments
 from tillwatch.sources import storage
 from tillwatch.sources.files import replace_table, spread
 from tillwatch.sources.synthetic import synthetic_transactions
-from tillwatch.sources.tables import read_table
+from tillwatch.sources.tables import read_since, read_table
 from tillwatch.sources.topics import open_topic
 
 
@@ -54,7 +54,7 @@ def merge_exports(spark: SparkSession, archive: str, exports: str, output: str)
     reason = F.coalesce("reject_reason", F.when(F.col("event_id").isNull(), "no_event_id"))
     rejected = dict(validated.groupBy(reason.alias("reason")).count().dropna().collect())
     changes = cleaning.latest_corrections(validated)
-    written = merge_into(archive, output, changes, ["event_id"], "event_time", "event_day")
+    written = merge_into(archive, output, changes, ["event_id"], "event_time")
     record_figures(spark, output, rejected_changes=sum(rejected.values()), by_reason=rejected)
     return written
 
@@ -79,9 +79,14 @@ def summarize_active_users(spark: SparkSession, archive: str, summaries: str) ->
     return activity.active_users(replace_table(sketches, summaries))
 
 
-def publish_transactions(spark: SparkSession, archive: str, topic: str) -> None:
-    """Publish stored transactions to a payment topic, so that the streams process them again."""
-    transactions = spread(read_table(spark, archive, schemas.TRANSACTION))
+def publish_transactions(
+    spark: SparkSession, archive: str, topic: str, since: date | None = None
+) -> None:
+    """Publish stored transactions to a payment topic, so that the streams process them again.
+
+    `since` limits them to those from that UTC day on.
+    """
+    transactions = spread(read_since(spark, archive, schemas.TRANSACTION, since))
     open_topic(topic).publish(encode_transactions(transactions))
 
 

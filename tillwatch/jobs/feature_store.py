@@ -14,7 +14,7 @@ from tillwatch.operators import feature_store, labels
 from tillwatch.operators.features import window_features
 from tillwatch.sources import storage
 from tillwatch.sources.files import replace_table
-from tillwatch.sources.tables import VersionedTable, read_table
+from tillwatch.sources.tables import VersionedTable, read_since, read_table
 
 
 def backfill_store(
@@ -31,9 +31,11 @@ def backfill_store(
     Later runs can give `output` as the store, and then rewrite only the days that get features.
     `since` limits the backfill to the windows from that UTC day on.
     """
-    transactions = _from_day(read_table(spark, archive, schemas.TRANSACTION), "event_time", since)
-    fresh = _from_day(window_features(transactions, window), "window_start", since)
-    return merge_into(store, output, fresh, schemas.WINDOW_KEY, "window_start", "window_day")
+    fresh = window_features(read_since(spark, archive, schemas.TRANSACTION, since), window)
+    if since:
+        # A window that straddles midnight would lack its earlier payments.
+        fresh = fresh.where(F.col("window_start") >= utc_midnight(since))
+    return merge_into(store, output, fresh, schemas.WINDOW_KEY, "window_start")
 
 
 def compact_store(
@@ -44,7 +46,7 @@ def compact_store(
     The result becomes the next version of `output`, so a failed run leaves the last one current.
     With `since`, only the windows from that UTC day on are read, and earlier days stay as they are.
     """
-    stored = _from_day(read_table(spark, store, schemas.FEATURE_ROW), "window_start", since)
+    stored = read_since(spark, store, schemas.FEATURE_ROW, since)
     dated = feature_store.compact(stored).withColumn("window_day", utc_day(F.col("window_start")))
     table = VersionedTable(spark, output)
     table.publish(dated, "window_day", days=[] if since else None)
@@ -70,7 +72,3 @@ def label_reviewed_windows(spark: SparkSession, store: str, reviews: str, output
     written = replace_table(labels.matched_examples(counted), output)
     record_figures(spark, output, **counts.get)
     return written
-
-
-def _from_day(rows: DataFrame, time: str, day: date | None) -> DataFrame:
-    return rows.where(F.col(time) >= utc_midnight(day)) if day else rows

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch import schemas
 from tillwatch.functions.times import utc_day
 from tillwatch.operators.keyed import days_in, lookup, on_days, replace_by_key
 from tillwatch.sources import storage
@@ -13,17 +14,19 @@ from tillwatch.sources.workspace import materialize
 
 
 def merge_into(
-    target: str, output: str, changes: DataFrame, keys: Sequence[str], time: str, day: str
+    target: str, output: str, changes: DataFrame, keys: Sequence[str], time: str
 ) -> DataFrame:
     """Publish the target with the changes as the next version of `output`, and return all of it.
 
-    The first merge copies a plain target into the versioned `output`, with a folder per `day`,
-    the UTC date of `time`. From then on the target can be `output` itself, and only the days
-    that gain or lose a row are rewritten. `merge_action` is as in `replace_by_key`.
+    The first merge copies a plain target into the versioned `output`, with a folder per UTC day
+    of `time`. From then on the target can be `output` itself, and only the days that gain or
+    lose a row are rewritten. `merge_action` is as in `replace_by_key`.
     """
-    spark = changes.sparkSession
+    spark, day = changes.sparkSession, schemas.DAY_COLUMNS[time]
     table, schema, dated = VersionedTable(spark, output), changes.schema, utc_day(F.col(time))
     is_in_place = storage.qualified(spark, target) == storage.qualified(spark, output)
+    if not is_in_place:
+        storage.require_apart(spark, output, target)
     rows = table.read() if is_in_place else read_table(spark, target, schema).withColumn(day, dated)
     changes, days = materialize(changes.withColumn(day, dated), "changes"), None
     if is_in_place:

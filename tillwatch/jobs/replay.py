@@ -18,7 +18,7 @@ from tillwatch.functions.times import day_constant, utc_day
 from tillwatch.sources import storage
 from tillwatch.sources.tables import BatchTable
 from tillwatch.sources.workspace import new_folder
-from tillwatch.streaming.runner import running
+from tillwatch.streaming.runner import last_batch_id, running
 
 # Small row groups let many tasks share the parsing of one delivered file.
 _ROW_GROUP_BYTES = 4 * 1024 * 1024
@@ -95,7 +95,7 @@ def replay_running(deliveries: Deliveries, query: StreamingQuery) -> dict[date,
 
 def replay(deliveries: Deliveries, process: Callable[[], StreamingQuery]) -> dict[date, int]:
     """Call `process` after each daily delivery. Gives the last batch id of each day."""
-    return {date.fromisoformat(day): _last_batch_id(process()) for day in deliveries}
+    return {date.fromisoformat(day): last_batch_id(process()) for day in deliveries}
 
 
 def feed_in_turns(*feeds: tuple[Deliveries, StreamingQuery]) -> None:
@@ -113,9 +113,3 @@ def delivery_day(last_batch_ids: Mapping[date, int]) -> Column:
     batch_id = F.col("batch_id")
     days = (F.when(batch_id <= last, day_constant(day)) for day, last in last_batch_ids.items())
     return F.coalesce(*days, F.lit(None).cast("date"))
-
-
-def _last_batch_id(query: StreamingQuery) -> int:
-    # An idle stream also reports progress, under the id of the batch that has yet to run.
-    progress = query.lastProgress
-    return progress.batchId if "addBatch" in progress.durationMs else progress.batchId - 1

@@ -1,6 +1,6 @@
 """Jobs that apply a saved fraud model to stored data."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,23 +15,33 @@ from tillwatch.operators.features import scoring_features
 from tillwatch.operators.messages import parse_predictions
 from tillwatch.sources import storage
 from tillwatch.sources.files import replace_table
-from tillwatch.sources.tables import read_table
+from tillwatch.sources.tables import read_since
 from tillwatch.sources.topics import open_topic
 
 
 def score_archive(
-    spark: SparkSession, archive: str, model: str, output: str, window: timedelta = SCORING_WINDOW
+    spark: SparkSession,
+    archive: str,
+    model: str,
+    output: str,
+    window: timedelta = SCORING_WINDOW,
+    since: date | None = None,
 ) -> DataFrame:
-    """Score all archived transactions as the live scorer would, replacing the output table."""
+    """Score archived transactions as the live scorer would, replacing the output table.
+
+    `since` limits them to those from that UTC day on.
+    """
     storage.require_apart(spark, output, archive, model)
-    features = scoring_features(read_table(spark, archive, schemas.TRANSACTION), window)
+    features = scoring_features(read_since(spark, archive, schemas.TRANSACTION, since), window)
     return _write_scores(features, model, output)
 
 
-def score_store(spark: SparkSession, store: str, model: str, output: str) -> DataFrame:
-    """Score every row of the feature store, replacing the output table."""
+def score_store(
+    spark: SparkSession, store: str, model: str, output: str, since: date | None = None
+) -> DataFrame:
+    """Score the feature store, or its windows from a UTC day on, replacing the output table."""
     storage.require_apart(spark, output, store, model)
-    return _write_scores(read_table(spark, store, schemas.FEATURE_ROW), model, output)
+    return _write_scores(read_since(spark, store, schemas.FEATURE_ROW, since), model, output)
 
 
 def read_predictions(spark: SparkSession, topic: str) -> DataFrame:

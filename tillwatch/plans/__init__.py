@@ -1,4 +1,4 @@
-"""Ready-made queries over a dataset folder, each a function of `(spark, data_dir)`.
+"""Ready-made queries over a dataset, each a function of `(spark, data_dir)`.
 
 A query wires operators, jobs or streams to the standard tables. Whatever it has to write goes to
 a fresh scratch folder, so the dataset is never changed. Where SQL can state the result, a
@@ -12,7 +12,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-Query = Callable[[SparkSession, str], DataFrame]
+from tillwatch.sources.dataset import Dataset
+
+Query = Callable[[SparkSession, Dataset], DataFrame]
 
 
 def catalog() -> dict[str, Query]:

@@ -8,12 +8,12 @@ from tillwatch.functions.text import decode_payload, json_fields
 from tillwatch.jobs import archive as jobs
 from tillwatch.operators.cleaning import quality_profile
 from tillwatch.plans import shared_sql as sql
-from tillwatch.sources.dataset import load, table_path
+from tillwatch.sources.dataset import Dataset, load, table_path
 from tillwatch.sources.topics import open_topic
 from tillwatch.sources.workspace import new_folder
 
 
-def load_raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_raw_transactions(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The raw exports typed and split into accepted rows and a quarantine with reasons."""
     source, run = table_path(data_dir, "raw_transactions"), new_folder(spark, "load")
     return jobs.load_exports(spark, source, f"{run}/accepted", f"{run}/quarantine")
@@ -29,7 +29,7 @@ LOAD_RAW_TRANSACTIONS_SQL = f"""
                 FROM raw_transactions))"""
 
 
-def dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_transactions(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """One row per event id, with how many copies and different versions of it arrived."""
     archive, run = table_path(data_dir, "transactions"), new_folder(spark, "deduplicate")
     return jobs.deduplicate_archive(spark, archive, f"{run}/kept", f"{run}/unidentified")
@@ -44,7 +44,7 @@ DEDUP_TRANSACTIONS_SQL = f"""
 """
 
 
-def merge_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_transactions(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The archive after new and corrected payments from the raw exports are merged into it."""
     archive, exports = (table_path(data_dir, name) for name in ("transactions", "raw_transactions"))
     return jobs.merge_exports(spark, archive, exports, new_folder(spark, "archive"))
@@ -62,7 +62,7 @@ MERGE_TRANSACTIONS_SQL = f"""
     UNION ALL SELECT *, 'inserted' FROM changes ANTI JOIN transactions USING (event_id)"""
 
 
-def transaction_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def transaction_quality_profile(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Each day's counts of the defects that distort spend features."""
     return quality_profile(load(spark, data_dir, "transactions"))
 
@@ -79,13 +79,13 @@ TRANSACTION_QUALITY_PROFILE_SQL = """
     GROUP BY event_day"""
 
 
-def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_users(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Estimated active users per hour, per day and overall, from stored hourly sketches."""
     archive = table_path(data_dir, "transactions")
     return jobs.summarize_active_users(spark, archive, new_folder(spark, "user-sketches"))
 
 
-def job_publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_publish_transactions(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The archive published to a payment topic: each message with its fields, read back."""
     topic = new_folder(spark, "topic")
     jobs.publish_transactions(spark, table_path(data_dir, "transactions"), topic)

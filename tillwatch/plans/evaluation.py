@@ -9,10 +9,10 @@ from tillwatch.operators import reviews
 from tillwatch.operators.features import scoring_features
 from tillwatch.operators.labels import reviewed_windows
 from tillwatch.plans import shared_sql as sql
-from tillwatch.sources.dataset import load, table_path
+from tillwatch.sources.dataset import Dataset, load, table_path
 
 
-def label_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_threshold_sweep(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """How well each spend threshold agrees with analysts' verdicts."""
     return evaluation.threshold_sweep(_examples(spark, data_dir))
 
@@ -28,7 +28,7 @@ LABEL_THRESHOLD_SWEEP_SQL = f"""
     LEFT JOIN examples ON total_spend > spend_threshold GROUP BY spend_threshold"""
 
 
-def model_cutoff_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_cutoff_report(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The current model's precision, recall and missed fraud spend at each cut-off."""
     return evaluation.cutoff_report(_scored_examples(spark, data_dir))
 
@@ -45,7 +45,7 @@ MODEL_CUTOFF_REPORT_SQL = f"""
     LEFT JOIN examples ON fraud_probability > cutoff_percent / 100 GROUP BY cutoff_percent"""
 
 
-def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_calibration(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The current model's probabilities beside the fraud rates that analysts confirm."""
     return evaluation.calibration(_scored_examples(spark, data_dir))
 
@@ -57,7 +57,7 @@ MODEL_CALIBRATION_SQL = f"""
     FROM {sql.scored(sql.EXAMPLES)} GROUP BY probability_band"""
 
 
-def model_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_ranking_quality(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Every saved model's exact ROC area, average precision and Brier score."""
     models = load_versions(spark, table_path(data_dir, "fraud_models"))
     return evaluation.version_quality(_examples(spark, data_dir), models)
@@ -76,7 +76,7 @@ MODEL_RANKING_QUALITY_SQL = f"""
     FROM fraud_models LEFT JOIN ranked USING (model_version) GROUP BY model_version"""
 
 
-def model_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_version_comparison(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Per day of the archive, where each saved model disagrees with the current one."""
     models = load_versions(spark, table_path(data_dir, "fraud_models"))
     windows = scoring_features(load(spark, data_dir, "transactions"))
@@ -93,7 +93,7 @@ MODEL_VERSION_COMPARISON_SQL = f"""
     GROUP BY ALL"""
 
 
-def review_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_agreement(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """For each day, how often analysts disagreed or changed a verdict, and how long they took."""
     return reviews.review_agreement(load(spark, data_dir, "window_reviews"))
 
@@ -111,11 +111,11 @@ REVIEW_AGREEMENT_SQL = """
     GROUP BY window_day"""
 
 
-def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
+def _examples(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     store = load(spark, data_dir, "feature_store")
     return reviewed_windows(store, load(spark, data_dir, "window_reviews"))
 
 
-def _scored_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+def _scored_examples(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     model = load_model(spark, table_path(data_dir, "fraud_models"))
     return score(_examples(spark, data_dir), model)

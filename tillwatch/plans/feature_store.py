@@ -8,11 +8,11 @@ from tillwatch.functions.fraud import has_usable_features
 from tillwatch.jobs import feature_store as jobs
 from tillwatch.operators import feature_store
 from tillwatch.plans import shared_sql as sql
-from tillwatch.sources.dataset import load, table_path
+from tillwatch.sources.dataset import Dataset, load, table_path
 from tillwatch.sources.workspace import new_folder
 
 
-def feature_store_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_store_backfill(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The store after features recomputed from the archive have replaced its stale windows."""
     archive, store = table_path(data_dir, "transactions"), table_path(data_dir, "feature_store")
     return jobs.backfill_store(spark, archive, store, new_folder(spark, "feature-store"))
@@ -31,7 +31,7 @@ FEATURE_STORE_BACKFILL_SQL = f"""
     FROM fresh"""
 
 
-def feature_store_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_store_reconcile(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Each day's stored windows checked against the archive: what a backfill would change."""
     store, archive = load(spark, data_dir, "feature_store"), load(spark, data_dir, "transactions")
     return feature_store.reconcile(store, archive)
@@ -58,7 +58,7 @@ FEATURE_STORE_RECONCILE_SQL = f"""
     GROUP BY window_day"""
 
 
-def feature_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_store_compaction(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The store rewritten with one row per user and window."""
     store = table_path(data_dir, "feature_store")
     return jobs.compact_store(spark, store, new_folder(spark, "feature-store")).drop("window_day")
@@ -70,7 +70,7 @@ FEATURE_STORE_COMPACTION_SQL = f"""
     QUALIFY row_number() OVER (same_window ORDER BY {sql.FULLEST_FIRST}) = 1"""
 
 
-def feature_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_store_audit(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Each day's repeats, conflicts, unusable rows, class balance and mean spend."""
     return feature_store.audit(load(spark, data_dir, "feature_store"))
 
@@ -90,7 +90,7 @@ FEATURE_STORE_AUDIT_SQL = f"""
           GROUP BY window_day) USING (window_day)"""
 
 
-def feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_stats(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """How many usable rows the whole store has, and their mean spend."""
     store = load(spark, data_dir, "feature_store")
     return feature_store.feature_stats(store.where(has_usable_features()))
@@ -101,7 +101,7 @@ FEATURE_STATS_SQL = f"""
     FROM feature_store WHERE {sql.USABLE}"""
 
 
-def feature_store_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_store_daily_rollup(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Daily spend per user, rolled up from stored windows without counting any twice."""
     return feature_store.daily_rollup(load(spark, data_dir, "feature_store"))
 
@@ -115,7 +115,7 @@ FEATURE_STORE_DAILY_ROLLUP_SQL = f"""
 """
 
 
-def latest_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_user_features(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The lookup table of each user's newest usable features."""
     store = table_path(data_dir, "feature_store")
     return jobs.publish_latest_features(spark, store, new_folder(spark, "latest-features"))
@@ -127,13 +127,15 @@ LATEST_USER_FEATURES_SQL = f"""
                                ORDER BY window_start DESC, {sql.FULLEST_FIRST}) = 1"""
 
 
-def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_spend_quantiles(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Each day's estimated median, 90th and 99th percentile of window spend."""
     return feature_store.spend_quantiles(load(spark, data_dir, "feature_store"))
 
 
 def feature_drift(
-    spark: SparkSession, data_dir: str, baseline_end: datetime = datetime(2026, 8, 31, tzinfo=UTC)
+    spark: SparkSession,
+    data_dir: Dataset,
+    baseline_end: datetime = datetime(2026, 8, 31, tzinfo=UTC),
 ) -> DataFrame:
     """How far each day's feature distributions have moved from the baseline period."""
     return feature_store.drift(load(spark, data_dir, "feature_store"), baseline_end)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch import schemas
 from tillwatch.jobs.replay import CrashingTable, Deliveries, delivery_day, replay, replay_running
 from tillwatch.plans import shared_sql as sql
-from tillwatch.sources.dataset import load, table_path
+from tillwatch.sources.dataset import Dataset, load, table_path
 from tillwatch.sources.files import read_parquet
 from tillwatch.sources.topics import ARCHIVE, BACKLOG, CATCH_UP, Intake
 from tillwatch.sources.workspace import new_folder
@@ -16,7 +16,7 @@ from tillwatch.streaming import features as streams
 from tillwatch.streaming.metrics import MetricsTable
 
 
-def job_feature_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_feature_stream(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The closed 5-minute windows that the feature stream stores from the topic's backlog."""
     topic, run = table_path(data_dir, "transaction_events"), new_folder(spark, "features")
     streams.start_feature_stream(
@@ -30,7 +30,7 @@ JOB_FEATURE_STREAM_SQL = f"""
     SELECT * FROM {sql.windows("payments", 300)} WHERE window_end <= {sql.mark("payments")}"""
 
 
-def job_feature_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_feature_stream_restart(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """A recovery drill: the feature stream restarts for each day's messages, and crashes once."""
     days = Deliveries.by_day(load(spark, data_dir, "transaction_events"))
     run = new_folder(spark, "features")
@@ -65,7 +65,7 @@ JOB_FEATURE_STREAM_RESTART_SQL = f"""
 
 
 def stream_guarded_features(
-    spark: SparkSession, data_dir: str, tolerance: timedelta = timedelta(minutes=1)
+    spark: SparkSession, data_dir: Dataset, tolerance: timedelta = timedelta(minutes=1)
 ) -> DataFrame:
     """The feature stream over daily deliveries, distrusting event times after their receipt."""
     days = Deliveries.by_day(load(spark, data_dir, "transaction_events"))
@@ -83,7 +83,7 @@ STREAM_GUARDED_FEATURES_SQL = f"""
     SELECT * FROM ({_WINDOWS_BY_DELIVERY})"""
 
 
-def feature_stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_stream_metrics(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The feature stream's metrics for each day's delivery of messages."""
     days = Deliveries.by_day(load(spark, data_dir, "transaction_events"))
     run = new_folder(spark, "features")
@@ -110,7 +110,7 @@ FEATURE_STREAM_METRICS_SQL = f"""
                FROM ({JOB_FEATURE_STREAM_RESTART_SQL}) GROUP BY ALL) USING (delivery_day)"""
 
 
-def stream_late_data_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_data_upsert(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """A feature store that each day's messages revise, however late they are."""
     days = Deliveries.by_day(load(spark, data_dir, "transaction_events"))
     run = new_folder(spark, "revised-features")
@@ -130,7 +130,7 @@ STREAM_LATE_DATA_UPSERT_SQL = f"""
     GROUP BY window_start, user_id"""
 
 
-def stream_deduplicated_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_deduplicated_features(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The archive streamed into cleaned features in which a resent payment counts once."""
     archive, run = ARCHIVE + table_path(data_dir, "transactions"), new_folder(spark, "features")
     streams.start_deduplicated_feature_stream(
@@ -146,7 +146,7 @@ STREAM_DEDUPLICATED_FEATURES_SQL = f"""
     SELECT * FROM {sql.windows("payments", 300)} WHERE window_end <= {sql.mark("payments")}"""
 
 
-def stream_spend_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_spend_sessions(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The archive streamed into features for each finished burst of a user's payments."""
     archive, run = ARCHIVE + table_path(data_dir, "transactions"), new_folder(spark, "sessions")
     streams.start_session_stream(

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators import features, history
 from tillwatch.plans import shared_sql as sql
-from tillwatch.sources.dataset import load
+from tillwatch.sources.dataset import Dataset, load
 
 _PAYMENT = ("event_id", "user_id", "amount", "event_time")
 
 
-def window_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_features(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The 5-minute features of the whole archive, by the same rules as the feature stream."""
     return features.window_features(load(spark, data_dir, "transactions"))
 
@@ -17,7 +17,7 @@ def window_features(spark: SparkSession, data_dir: str) -> DataFrame:
 WINDOW_FEATURES_SQL = f"SELECT * FROM {sql.windows('transactions', 300)}"
 
 
-def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def scoring_features(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The 30-second features of the whole archive, by the same rules as the scoring stream."""
     return features.scoring_features(load(spark, data_dir, "transactions"))
 
@@ -25,7 +25,7 @@ def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
 SCORING_FEATURES_SQL = f"SELECT * FROM {sql.scoring_windows('transactions')}"
 
 
-def multi_duration_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_duration_features(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The features of valid payments per 30 seconds, 5 minutes, hour and day."""
     return features.multi_duration_features(load(spark, data_dir, "transactions"))
 
@@ -37,7 +37,7 @@ MULTI_DURATION_FEATURES_SQL = f"""
     GROUP BY ALL"""
 
 
-def trailing_spend_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def trailing_spend_features(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Every valid payment with its user's spend over the last 5 minutes and 24 hours."""
     return history.with_trailing_spend(load(spark, data_dir, "transactions").select(*_PAYMENT))
 
@@ -53,7 +53,7 @@ TRAILING_SPEND_FEATURES_SQL = f"""
                         RANGE 86399999999 PRECEDING)"""
 
 
-def features_as_of_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def features_as_of_transaction(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Every payment with the user's newest stored features that were available at the time."""
     payments = load(spark, data_dir, "transactions").select(*_PAYMENT)
     return history.with_features_as_of(payments, load(spark, data_dir, "feature_store"))
@@ -69,7 +69,7 @@ FEATURES_AS_OF_TRANSACTION_SQL = f"""
     ON paid.user_id = kept.user_id AND event_time >= available_at"""
 
 
-def train_serve_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_serve_skew(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """For each day, how often 30-second features hide what 5-minute features show."""
     return features.train_serve_skew(load(spark, data_dir, "transactions"))
 
@@ -89,7 +89,7 @@ TRAIN_SERVE_SKEW_SQL = f"""
     GROUP BY window_day"""
 
 
-def cleaning_label_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaning_label_impact(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The windows whose features change when resent rows and invalid amounts are removed."""
     return features.cleaning_impact(load(spark, data_dir, "transactions"))
 

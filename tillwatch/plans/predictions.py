@@ -10,7 +10,7 @@ from tillwatch.operators.features import scoring_features
 from tillwatch.operators.labels import usable_windows
 from tillwatch.operators.messages import parse_predictions
 from tillwatch.plans import shared_sql as sql
-from tillwatch.sources.dataset import load, table_path
+from tillwatch.sources.dataset import Dataset, load, table_path
 from tillwatch.sources.files import read_parquet
 from tillwatch.sources.topics import BACKLOG
 from tillwatch.sources.workspace import new_folder
@@ -19,7 +19,7 @@ from tillwatch.streaming.archive import ARCHIVED_PREDICTION, start_prediction_ar
 from tillwatch.streaming.monitoring import dashboard_table, start_fraud_dashboard
 
 
-def consume_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def consume_predictions(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The predictions topic streamed into a typed table."""
     topic, run = table_path(data_dir, "prediction_events"), new_folder(spark, "predictions")
     start_prediction_archive(
@@ -31,7 +31,7 @@ def consume_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 CONSUME_PREDICTIONS_SQL = f"SELECT * EXCLUDE (value) FROM {sql.PREDICTIONS}"
 
 
-def stream_fraud_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fraud_dashboard(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The dashboard's hourly prediction counts, fraud rate, flagged spend and flagged users."""
     topic, run = table_path(data_dir, "prediction_events"), new_folder(spark, "dashboard")
     start_fraud_dashboard(
@@ -49,7 +49,7 @@ STREAM_FRAUD_DASHBOARD_SQL = f"""
     FROM {sql.PREDICTIONS} WHERE prediction IS NOT NULL GROUP BY hour_start"""
 
 
-def fraud_alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_alert_cases(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Each user's fraud predictions grouped into cases, one per incident."""
     return predictions.alert_cases(parse_predictions(load(spark, data_dir, "prediction_events")))
 
@@ -66,7 +66,7 @@ FRAUD_ALERT_CASES_SQL = f"""
     GROUP BY user_id, case_no"""
 
 
-def stream_alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alert_cases(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The predictions topic streamed into cases, each appended once its incident is over."""
     topic, run = table_path(data_dir, "prediction_events"), new_folder(spark, "cases")
     start_alert_cases(
@@ -81,7 +81,7 @@ STREAM_ALERT_CASES_SQL = f"""
           <= (SELECT date_trunc('millisecond', max(received_at)) FROM prediction_events)"""
 
 
-def riskiest_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def riskiest_users(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The hundred users with the most fraud predictions."""
     return predictions.riskiest_users(load(spark, data_dir, "prediction_events"))
 
@@ -97,7 +97,7 @@ RISKIEST_USERS_SQL = f"""
     QUALIFY risk_rank <= 100"""
 
 
-def fraud_by_device_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_by_device_location(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The archive's spend and flagged payments by device and location, with subtotals."""
     transactions = load(spark, data_dir, "transactions")
     model = load_model(spark, table_path(data_dir, "fraud_models"))
@@ -117,7 +117,7 @@ FRAUD_BY_DEVICE_LOCATION_SQL = f"""
     GROUP BY CUBE (device, location) HAVING count(*) > 0"""
 
 
-def prediction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_stats(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """How many predictions the topic holds, and how many of them say fraud."""
     published = parse_predictions(load(spark, data_dir, "prediction_events"))
     return predictions.prediction_stats(published.dropna(subset="prediction"))
@@ -128,7 +128,7 @@ PREDICTION_STATS_SQL = f"""
     FROM {sql.PREDICTIONS}"""
 
 
-def prediction_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_reasons(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The stored windows that the current model flags, with the feature that weighs the most."""
     model = load_logistic(spark, table_path(data_dir, "fraud_models"))
     return flag_reasons(load(spark, data_dir, "feature_store"), model)
@@ -148,7 +148,7 @@ PREDICTION_REASONS_SQL = f"""
     WHERE prediction = 1"""
 
 
-def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_queue(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Each day's twenty undecided windows with the highest expected loss, for analysts."""
     model = load_model(spark, table_path(data_dir, "fraud_models"))
     scored = score(usable_windows(load(spark, data_dir, "feature_store")), model)

@@ -13,7 +13,7 @@ from tillwatch.jobs.scoring import read_predictions, score_archive, score_store
 from tillwatch.jobs.training import rows_if_trainable
 from tillwatch.models.store import load_versions, save_model
 from tillwatch.plans import shared_sql as sql
-from tillwatch.sources.dataset import load, table_path
+from tillwatch.sources.dataset import Dataset, load, table_path
 from tillwatch.sources.topics import ARCHIVE, BACKLOG, CATCH_UP, RECORDING
 from tillwatch.sources.workspace import as_text_files, new_folder
 from tillwatch.streaming import scoring as streams
@@ -28,7 +28,7 @@ _CLOSED_WINDOWS = f"""(
     SELECT * FROM {sql.scoring_windows("payments")} WHERE window_end <= {sql.mark("payments")})"""
 
 
-def batch_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_fraud_scoring(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The whole archive scored by the current model, on the scorer's 30-second features."""
     archive, model = table_path(data_dir, "transactions"), table_path(data_dir, "fraud_models")
     return score_archive(spark, archive, model, new_folder(spark, "scores")).select(*_SCORE)
@@ -38,7 +38,7 @@ BATCH_FRAUD_SCORING_SQL = f"""
     SELECT {_SCORE_LIST} FROM {sql.scored(sql.scoring_windows("transactions"))}"""
 
 
-def score_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_feature_store(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Every usable stored window scored by the current model."""
     store, model = table_path(data_dir, "feature_store"), table_path(data_dir, "fraud_models")
     return score_store(spark, store, model, new_folder(spark, "scores")).select(*_SCORE)
@@ -47,7 +47,7 @@ def score_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
 SCORE_FEATURE_STORE_SQL = f"SELECT {_SCORE_LIST} FROM {sql.scored('feature_store')}"
 
 
-def job_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_scoring_stream(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The closed 30-second windows of the topic, scored and published by the scoring stream."""
     topic, model = table_path(data_dir, "transaction_events"), table_path(data_dir, "fraud_models")
     run = _scorer_locations(spark)
@@ -59,7 +59,7 @@ JOB_SCORING_STREAM_SQL = f"""
     WITH payments AS {sql.TOPIC_PAYMENTS} SELECT {_SCORE_LIST} FROM {sql.scored(_CLOSED_WINDOWS)}"""
 
 
-def job_replay_recording(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_replay_recording(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The recorded JSON Lines replayed through the scoring stream."""
     recording = RECORDING + as_text_files(load(spark, data_dir, "transaction_lines").select("line"))
     model, run = table_path(data_dir, "fraud_models"), _scorer_locations(spark)
@@ -73,7 +73,7 @@ JOB_REPLAY_RECORDING_SQL = f"""
 
 
 def job_scoring_stream_restart(
-    spark: SparkSession, data_dir: str, rollout_at: datetime = datetime(2026, 9, 23, tzinfo=UTC)
+    spark: SparkSession, data_dir: Dataset, rollout_at: datetime = datetime(2026, 9, 23, tzinfo=UTC)
 ) -> DataFrame:
     """A model rollout: the scorer stops with the oldest model and resumes with the newest."""
     phase = F.when(F.col("received_at") < rollout_at, "before").otherwise("after")
@@ -104,7 +104,7 @@ JOB_SCORING_STREAM_RESTART_SQL = f"""
     WHERE window_end > (FROM first_mark)"""
 
 
-def scoring_stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def scoring_stream_metrics(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The scoring stream's metrics, totalled over its micro-batches."""
     topic, model = table_path(data_dir, "transaction_events"), table_path(data_dir, "fraud_models")
     run = _scorer_locations(spark)
@@ -124,7 +124,7 @@ SCORING_STREAM_METRICS_SQL = f"""
               FROM {sql.scored("closed")} WHERE prediction = 1"""
 
 
-def stream_sliding_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_scoring(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The archive streamed through 5-minute windows that slide by 30 seconds: the flagged ones."""
     archive = ARCHIVE + table_path(data_dir, "transactions")
     model, run = table_path(data_dir, "fraud_models"), _scorer_locations(spark)
@@ -145,7 +145,7 @@ STREAM_SLIDING_SCORING_SQL = f"""
     FROM {sql.scored("slid")} WHERE prediction = 1"""
 
 
-def stream_flagged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_flagged_transactions(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The messages behind each window that the scoring stream flags."""
     topic, model = table_path(data_dir, "transaction_events"), table_path(data_dir, "fraud_models")
     run = new_folder(spark, "flagged-payments")
@@ -166,7 +166,7 @@ STREAM_FLAGGED_TRANSACTIONS_SQL = f"""
     WHERE prediction = 1"""
 
 
-def job_features_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_features_train_score(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The topic scored by a model trained on its own features; no rows if none can be trained."""
     topic, run = table_path(data_dir, "transaction_events"), new_folder(spark, "end-to-end")
     return rows_if_trainable(
@@ -174,7 +174,7 @@ def job_features_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select(*_SCORE)
 
 
-def job_live_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_live_topics(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """What the live streams publish when the recorded messages arrive after they subscribed.
 
     Folders stand in for the broker's topics. To use a broker, give `start_live_streams` its
@@ -195,7 +195,7 @@ def job_live_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 JOB_LIVE_TOPICS_SQL = f"SELECT * EXCLUDE (window_start) FROM ({JOB_SCORING_STREAM_SQL})"
 
 
-def stream_online_model_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_online_model_update(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The topic scored by a running stream whose model keeps learning from reviews.
 
     A day of payments and a week of reviews arrive in turns. Each row names the model version

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators import signals
 from tillwatch.plans import shared_sql as sql
-from tillwatch.sources.dataset import load, table_path
+from tillwatch.sources.dataset import Dataset, load, table_path
 from tillwatch.sources.files import read_parquet
 from tillwatch.sources.topics import ARCHIVE, BACKLOG
 from tillwatch.sources.workspace import new_folder
 from tillwatch.streaming import alerts
 
 
-def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def amount_outliers(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The payments that are extreme for their own user, as measured by medians."""
     return signals.amount_outliers(load(spark, data_dir, "transactions"))
 
@@ -28,7 +28,7 @@ AMOUNT_OUTLIERS_SQL = f"""
     WHERE payments >= 5 AND median_deviation > 0 AND outlier_score > 3.5"""
 
 
-def card_testing_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_testing_runs(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Runs of at least eight payments below 10, each within two minutes of the one before."""
     return signals.card_testing_runs(load(spark, data_dir, "transactions"))
 
@@ -44,7 +44,7 @@ CARD_TESTING_RUNS_SQL = f"""
     GROUP BY user_id, run_no HAVING transaction_count >= 8"""
 
 
-def rapid_location_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def rapid_location_changes(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Consecutive payments of one user in different places within five minutes."""
     return signals.rapid_location_changes(load(spark, data_dir, "transactions"))
 
@@ -59,7 +59,7 @@ RAPID_LOCATION_CHANGES_SQL = """
     QUALIFY location <> previous_location AND event_time <= previous_time + INTERVAL 5 MINUTE"""
 
 
-def coordinated_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def coordinated_user_groups(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Groups of accounts that are linked by identical simultaneous payments."""
     return signals.coordinated_groups(load(spark, data_dir, "transactions"))
 
@@ -78,7 +78,7 @@ COORDINATED_USER_GROUPS_SQL = f"""
     FROM (SELECT user_id, min(origin) AS group_id FROM reached GROUP BY user_id)"""
 
 
-def stream_early_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_early_alerts(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The archive streamed into alerts at the moment that a window's spend passes the threshold."""
     archive, run = ARCHIVE + table_path(data_dir, "transactions"), new_folder(spark, "alerts")
     alerts.start_early_alerts(
@@ -98,7 +98,7 @@ STREAM_EARLY_ALERTS_SQL = f"""
     QUALIFY crossed_at = min(crossed_at) OVER (PARTITION BY window_start, user_id)"""
 
 
-def stream_baseline_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_baseline_alerts(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The topic's payments that lie far above their user's history in the archive."""
     topic, history = (table_path(data_dir, name) for name in ("transaction_events", "transactions"))
     run = new_folder(spark, "alerts")

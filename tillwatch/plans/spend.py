@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.jobs import spend as jobs
 from tillwatch.operators import spend
 from tillwatch.plans import shared_sql as sql
-from tillwatch.sources.dataset import load, table_path
+from tillwatch.sources.dataset import Dataset, load, table_path
 from tillwatch.sources.topics import BACKLOG
 from tillwatch.sources.workspace import as_text_files, new_folder
 from tillwatch.streaming.monitoring import running_spend_table, start_running_spend
@@ -26,7 +26,7 @@ _KEPT_EXPORTS = f"""(
     WHERE amount > 0)"""
 
 
-def user_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_spend(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Each user's spend in the typed archive, under the rules of the spend table."""
     return spend.user_spend(load(spark, data_dir, "transactions"))
 
@@ -36,7 +36,7 @@ USER_SPEND_SQL = """
     FROM transactions WHERE amount > 0 GROUP BY user_id"""
 
 
-def known_user_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def known_user_spend(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Each known user's spend in the typed archive, under the rules of the report and in order."""
     return spend.order_by_user(spend.known_user_spend(load(spark, data_dir, "transactions")))
 
@@ -46,7 +46,7 @@ KNOWN_USER_SPEND_SQL = """
     WHERE user_id IS NOT NULL AND amount > 0 AND NOT isnan(amount) GROUP BY user_id"""
 
 
-def job_user_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_user_spend(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Each user's spend in the raw exports, as the batch job writes it."""
     source = table_path(data_dir, "raw_transactions")
     return jobs.total_user_spend(spark, source, new_folder(spark, "user-spend"))
@@ -57,7 +57,7 @@ JOB_USER_SPEND_SQL = f"""
     FROM {_KEPT_EXPORTS} GROUP BY user_id"""
 
 
-def user_spend_first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_spend_first_rows(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The first ten users of the written spend table, in report order."""
     table = new_folder(spark, "user-spend")
     jobs.total_user_spend(spark, table_path(data_dir, "raw_transactions"), table)
@@ -69,7 +69,7 @@ USER_SPEND_FIRST_ROWS_SQL = f"""
     FROM ({JOB_USER_SPEND_SQL}) QUALIFY row_no <= 10"""
 
 
-def job_spend_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_spend_report(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The CSV report of spend per known user in the recorded JSON Lines."""
     recording = as_text_files(load(spark, data_dir, "transaction_lines").select("line"))
     return jobs.write_spend_report(spark, recording, new_folder(spark, "spend-report"))
@@ -83,7 +83,7 @@ JOB_SPEND_REPORT_SQL = f"""
     WHERE user_id IS NOT NULL AND amount > 0 GROUP BY user_id"""
 
 
-def user_spend_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_spend_incremental(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The spend table built up by applying the raw exports one load day at a time."""
     source = table_path(data_dir, "raw_transactions")
     return jobs.apply_spend_increments(spark, source, new_folder(spark, "user-spend"))
@@ -95,7 +95,7 @@ USER_SPEND_INCREMENTAL_SQL = f"""
     FROM {_KEPT_EXPORTS} GROUP BY user_id"""
 
 
-def spend_rules_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_rules_reconcile(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The users on whom the spend table and the CSV report would disagree."""
     return spend.reconcile_rules(load(spark, data_dir, "raw_transactions"))
 
@@ -109,7 +109,7 @@ SPEND_RULES_RECONCILE_SQL = f"""
     GROUP BY user_id HAVING table_count <> report_count"""
 
 
-def top_spenders_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_spenders_daily(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Each day's ten highest-spending users, with their share of the day's spend."""
     return spend.daily_top_spenders(load(spark, data_dir, "transactions"))
 
@@ -125,7 +125,7 @@ TOP_SPENDERS_DAILY_SQL = f"""
     QUALIFY spend_rank <= 10"""
 
 
-def stream_running_user_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_running_user_spend(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The spend table kept current straight from the payment topic."""
     topic, run = table_path(data_dir, "transaction_events"), new_folder(spark, "running-spend")
     start_running_spend(

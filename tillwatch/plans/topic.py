@@ -10,7 +10,7 @@ from tillwatch.jobs import archive
 from tillwatch.jobs.replay import Deliveries
 from tillwatch.operators import lateness, messages
 from tillwatch.plans import shared_sql as sql
-from tillwatch.sources.dataset import load, table_path
+from tillwatch.sources.dataset import Dataset, load, table_path
 from tillwatch.sources.files import read_parquet
 from tillwatch.sources.topics import BACKLOG, LIVE, Intake
 from tillwatch.sources.workspace import new_folder
@@ -28,7 +28,7 @@ _IN_ARRIVAL_ORDER = f"""(
     FROM {sql.TOPIC_PAYMENTS} WHERE event_time IS NOT NULL)"""
 
 
-def parse_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_transactions(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Every message of the topic as a typed transaction, with nulls for what is unreadable."""
     topic = load(spark, data_dir, "transaction_events")
     return messages.parse_transactions(topic.select("msg_offset", "value"))
@@ -39,7 +39,7 @@ PARSE_TRANSACTIONS_SQL = f"SELECT msg_offset, {sql.PAYMENT_FIELDS} FROM {sql.TOP
 
 def stream_archive_from_latest(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Dataset,
     subscribed_at: datetime = datetime(2026, 9, 22, tzinfo=UTC),
     stopped_at: datetime = datetime(2026, 9, 23, tzinfo=UTC),
 ) -> DataFrame:
@@ -66,7 +66,7 @@ STREAM_ARCHIVE_FROM_LATEST_SQL = f"""
     FROM {sql.TOPIC_PAYMENTS} WHERE received_at >= TIMESTAMPTZ '2026-09-22 00:00:00+00'"""
 
 
-def message_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_dead_letters(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The messages that the streams would drop or miscount, with the reason."""
     letters = read_parquet(spark, _store_dead_letters(spark, data_dir), schemas.DEAD_LETTER)
     return letters.drop("msg_partition", "value")
@@ -83,7 +83,7 @@ MESSAGE_DEAD_LETTERS_SQL = f"""
     FROM {sql.TOPIC_PAYMENTS} WHERE reason IS NOT NULL"""
 
 
-def repair_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_dead_letters(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The payments recovered from dead letters whose amount or time is merely misspelt."""
     letters, output = _store_dead_letters(spark, data_dir), new_folder(spark, "repaired")
     return archive.repair_dead_letters(spark, letters, output).drop("msg_partition")
@@ -102,7 +102,7 @@ REPAIR_DEAD_LETTERS_SQL = f"""
     WHERE user_id IS NOT NULL AND isfinite(amount) AND event_time IS NOT NULL"""
 
 
-def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_schema_drift(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Which fields and JSON types producers really sent on each day."""
     return messages.schema_drift(load(spark, data_dir, "transaction_events"))
 
@@ -122,7 +122,7 @@ MESSAGE_SCHEMA_DRIFT_SQL = f"""
           GROUP BY ALL)"""
 
 
-def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_message_audit(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The messages that arrive after their 5-minute window may have closed."""
     late = lateness.late_messages(load(spark, data_dir, "transaction_events"))
     return late.select("msg_offset", "event_id", "user_id", "amount", "event_time", "newest_before")
@@ -134,7 +134,7 @@ LATE_MESSAGE_AUDIT_SQL = f"""
     WHERE {sql.window_start("event_time", 300)} + INTERVAL 15 MINUTE <= newest_before"""
 
 
-def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def watermark_delay_sweep(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The messages and spend that each allowed lateness can lose."""
     return lateness.delay_sweep(load(spark, data_dir, "transaction_events"))
 
@@ -151,7 +151,7 @@ WATERMARK_DELAY_SWEEP_SQL = f"""
     GROUP BY window_seconds, delay_minutes"""
 
 
-def fast_clock_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def fast_clock_impact(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Each day's late messages that are late only because another sender's clock runs ahead."""
     return lateness.fast_clock_impact(load(spark, data_dir, "transaction_events"))
 
@@ -172,7 +172,7 @@ FAST_CLOCK_IMPACT_SQL = f"""
     GROUP BY received_day"""
 
 
-def stream_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_heavy_users(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The accounts that dominate the topic, tracked with a thousand counters."""
     topic, run = table_path(data_dir, "transaction_events"), new_folder(spark, "heavy-users")
     start_heavy_user_stream(
@@ -181,7 +181,7 @@ def stream_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_heavy_users(spark, f"{run}/users")
 
 
-def _store_dead_letters(spark: SparkSession, data_dir: str) -> str:
+def _store_dead_letters(spark: SparkSession, data_dir: Dataset) -> str:
     topic, run = table_path(data_dir, "transaction_events"), new_folder(spark, "dead-letters")
     start_dead_letter_stream(
         spark, topic, f"{run}/letters", f"{run}/checkpoint", intake=BACKLOG

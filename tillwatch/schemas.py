@@ -25,6 +25,9 @@ FEATURES = tuple(FEATURE_VALUES.names)
 # What identifies a row of features.
 WINDOW_KEY = ("window_start", "user_id")
 
+# The column that divides a table into days, for each time that it can be derived from.
+DAY_COLUMNS = {"event_time": "event_day", "window_start": "window_day"}
+
 TRANSACTION = schema(
     event_id=STRING,
     user_id=STRING,

@@ -1,11 +1,16 @@
-"""A dataset: one folder that holds each standard table as `<name>.parquet`."""
+"""A dataset: a folder with each standard table as `<name>.parquet`, or their locations by name."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch import schemas
+from tillwatch.errors import MissingInputError
 from tillwatch.sources.files import spread
 from tillwatch.sources.tables import read_table
 
+Dataset = str | Mapping[str, str]
+
 TABLES = {
     "transactions": schemas.TRANSACTION,
     "transaction_events": schemas.MESSAGE,
@@ -18,12 +23,16 @@ TABLES = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
+def table_path(data_dir: Dataset, name: str) -> str:
     """Where a standard table lies; it may be a single file or a folder."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+    if not isinstance(data_dir, Mapping):
+        return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+    if name not in data_dir:
+        raise MissingInputError(f"No location was given for the table {name}.")
+    return data_dir[name]
 
 
-def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def load(spark: SparkSession, data_dir: Dataset, name: str) -> DataFrame:
     """A standard table of the dataset. A column that it lacks, like `msg_partition`, is null."""
     rows = read_table(spark, table_path(data_dir, name), TABLES[name], verify=False)
     return spread(rows) if TABLES[name] == schemas.MESSAGE else rows

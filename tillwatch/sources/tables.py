@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch import schemas
 from tillwatch.errors import MissingInputError, UnsafeOutputError
+from tillwatch.functions.times import day_constant, utc_midnight
 from tillwatch.operators.keyed import days_in, greatest_per_key, lookup, named, on_days
 from tillwatch.sources import storage
 from tillwatch.sources.files import (
@@ -55,6 +56,17 @@ def read_table(
     return rows.unionByName(no_rows(spark, schema), allowMissingColumns=True).select(*schema.names)
 
 
+def read_since(spark: SparkSession, path: str, schema: StructType, since: date | None) -> DataFrame:
+    """The payments or windows from a UTC day on, or all. Folders of earlier days are not opened."""
+    rows = read_table(spark, path, schema)
+    if since is None:
+        return rows
+    time, day = next(pair for pair in schemas.DAY_COLUMNS.items() if pair[0] in schema.names)
+    dated = read_table(spark, path, schemas.schema(schema, **{day: schemas.DATE}), verify=False)
+    may_be_recent = F.col(day).isNull() | (F.col(day) >= day_constant(since))
+    return dated.where(may_be_recent & (F.col(time) >= utc_midnight(since))).select(rows.columns)
+
+
 def revisable_table(spark: SparkSession, path: str) -> "KeyedTable | VersionedTable | None":
     """The table at the path if its files may hold rows that have since been replaced."""
     if storage.exists(spark, f"{path}/{_KEYED_LAYOUT}"):

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch import schemas
+from tillwatch.functions.times import utc_day
 from tillwatch.models import newton
 from tillwatch.models.scoring import LogisticModel
 from tillwatch.models.store import load_logistic, publish_model, published_versions
 from tillwatch.operators.labels import reviewed_windows
-from tillwatch.sources.tables import read_table
+from tillwatch.sources.tables import read_since
 from tillwatch.sources.topics import CATCH_UP, Intake
 from tillwatch.streaming.runner import StreamJob, cached
 from tillwatch.streaming.state import Handover
@@ -64,8 +65,9 @@ def start_model_updates(
 
 def _windows_around(verdicts: DataFrame, store: str) -> DataFrame:
     """The stored windows in the time range under review, so that the scan can skip the rest."""
-    start = F.unix_micros("window_start")
-    bounds = verdicts.agg(F.min(start), F.max(start)).first()
-    first, last = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)
-    windows = read_table(verdicts.sparkSession, store, schemas.FEATURE_ROW)
-    return windows.where(F.col("window_start").between(first, last))
+    start = F.col("window_start")
+    first, last = F.min(start), F.max(start)
+    day, *bounds = verdicts.agg(utc_day(first), F.unix_micros(first), F.unix_micros(last)).first()
+    windows = read_since(verdicts.sparkSession, store, schemas.FEATURE_ROW, day)
+    in_range = start.between(*(F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds))
+    return windows.where(in_range)

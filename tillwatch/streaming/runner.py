@@ -189,8 +189,34 @@ def running(*queries: StreamingQuery) -> Iterator[None]:
 
 
 def await_all(*queries: StreamingQuery, stop: threading.Event | None = None) -> None:
-    """Wait until all queries end or `stop` is set. If one fails, stop the others and raise."""
+    """Wait until all queries end or `stop` is set. If one fails, stop the others and raise.
+
+    Meanwhile, a warning is logged for each micro-batch in which a watermark drops something.
+    """
     with running(*queries):
-        waiting = list(queries)
+        waiting = dict.fromkeys(queries, -1)
         while waiting and not (stop and stop.is_set()):
-            waiting = [query for query in waiting if not query.awaitTermination(timeout=1)]
+            for query, reported in list(waiting.items()):
+                has_ended = query.awaitTermination(timeout=1)
+                waiting[query] = _warn_of_late_rows(query, reported)
+                if has_ended:
+                    del waiting[query]
+
+
+def last_batch_id(query: StreamingQuery) -> int:
+    """The newest micro-batch that the query has finished; -1 if it has reported nothing yet."""
+    if (progress := query.lastProgress) is None:
+        return -1
+    # An idle stream also reports progress, under the id of the batch that has yet to run.
+    return progress.batchId if "addBatch" in progress.durationMs else progress.batchId - 1
+
+
+def _warn_of_late_rows(query: StreamingQuery, reported: int) -> int:
+    """Go through the micro-batches after the one last `reported`, and give the newest."""
+    newest = last_batch_id(query)
+    for progress in query.recentProgress if newest > reported else ():
+        dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+        if dropped and reported < progress.batchId <= newest:
+            # Spark counts them after partial aggregation, so there may have been more.
+            log.warning("Micro-batch %d dropped at least %d late rows.", progress.batchId, dropped)
+    return newest
