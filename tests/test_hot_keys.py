@@ -9,14 +9,21 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, run_sql, settings
 from tillwatch import schemas
+from tillwatch.models.scoring import LogisticModel, score
 from tillwatch.operators import history, ordered, signals
+from tillwatch.operators.cleaning import deduplicate
 from tillwatch.operators.components import connected_components
+from tillwatch.operators.features import scoring_features
 from tillwatch.operators.keyed import lookup, replace_by_key
 from tillwatch.operators.medians import with_median_and_deviation
+from tillwatch.operators.messages import encode_transactions
+from tillwatch.operators.predictions import with_fraud_flags
 from tillwatch.operators.spend import daily_top_spenders
 from tillwatch.plans.features import FEATURES_AS_OF_TRANSACTION_SQL
 from tillwatch.plans.signals import RAPID_LOCATION_CHANGES_SQL
 from tillwatch.sources.dataset import load
+from tillwatch.sources.topics import BACKLOG, open_topic
+from tillwatch.streaming import alerts
 
 KEYED = schemas.schema(key=schemas.STRING, position=schemas.LONG, value=schemas.DOUBLE)
 
@@ -47,6 +54,8 @@ def skewed_payments(spark):
         F.md5(number.cast("string")).alias("event_id"),
         (varied % 997).cast("string").alias("user_id"),
         (number + 1.0).alias("amount"),
+        F.lit("till").alias("device"),
+        F.lit("Norby").alias("location"),
         F.timestamp_seconds(varied).alias("event_time"),
     )
 
@@ -154,5 +163,44 @@ def test_history_and_merge_joins_split_the_hot_key(spark, skewed_payments):
         assert "skew=true" in executed_plan(replace_by_key(skewed_payments, changes, ["user_id"]))
 
 
+def test_medians_deduplication_and_fraud_flags_split_the_hot_key(spark, skewed_payments):
+    medians = with_median_and_deviation(skewed_payments, "user_id", "amount", busy_above=1000)
+    resent = skewed_payments.toDF("user_id", "event_id", *skewed_payments.columns[2:])
+    scored = score(scoring_features(skewed_payments), LogisticModel(1.0, {}))
+    with settings(spark, SMALL_LIMITS):
+        assert "skew=true" in executed_plan(medians)
+        assert "skew=true" in executed_plan(deduplicate(resent))
+        assert "skew=true" in executed_plan(with_fraud_flags(skewed_payments, scored))
+
+
+def test_the_baseline_stream_splits_the_hot_user(spark, skewed_payments, tmp_path):
+    topic, archive = f"{tmp_path}/topic", f"{tmp_path}/archive"
+    skewed_payments.write.parquet(archive)
+    open_topic(topic).publish(encode_transactions(skewed_payments))
+    with settings(spark, SMALL_LIMITS):
+        query = alerts.start_baseline_alerts(
+            spark, topic, archive, f"{tmp_path}/alerts", f"{tmp_path}/checkpoint", intake=BACKLOG
+        )
+        query.awaitTermination()
+    assert "skew=true" in query._jsq.explainInternal(False)
+
+
+def test_the_early_alert_stream_splits_the_hot_window(
+    spark, skewed_payments, tmp_path, monkeypatch
+):
+    plans = []
+
+    def noting_the_plan(due, threshold):
+        plans.append(executed_plan(due.select("amount")))
+        return signals.threshold_crossings(due, threshold)
+
+    monkeypatch.setattr(alerts, "threshold_crossings", noting_the_plan)
+    skewed_payments.write.parquet(f"{tmp_path}/archive")
+    locations = f"archive:{tmp_path}/archive", f"{tmp_path}/alerts", f"{tmp_path}/checkpoint"
+    with settings(spark, SMALL_LIMITS):
+        alerts.start_early_alerts(spark, *locations, intake=BACKLOG).awaitTermination()
+    assert "skew=true" in plans[0]
+
+
 def test_daily_rankings_are_cut_before_the_shuffle(skewed_payments):
     assert "row_number(), 10, Partial" in executed_plan(daily_top_spenders(skewed_payments))

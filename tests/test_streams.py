@@ -297,10 +297,11 @@ def test_a_flagged_window_brings_all_its_payments_once(job):
     assert_rows(job.table("event_id"), [("first",), ("second",), ("blank",)])
 
 
-def test_an_early_alert_comes_at_once_and_only_once(job, crash_after):
+@pytest.mark.parametrize("write", [(BatchTable, "append"), (Handover, "leave")])
+def test_an_early_alert_comes_at_once_and_only_once(job, crash_after, write):
     run = functools.partial(job.run, alerts.start_early_alerts, threshold=100)
     run(pay("a", 60, at(3)), pay("a", 40, at(4)), pay("b", 90, at(1)))
-    crash_after(BatchTable, "append", lambda: run(pay("a", 41, at(1))))
+    crash_after(*write, lambda: run(pay("a", 41, at(1))))
     run()
     run(pay("a", 500, at(0)), pay("z", 500, at(15)))
     run(pay("b", 90, at(1)), pay("a", 500, at(0)), pay("z", 500, at(16)))

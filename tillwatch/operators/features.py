@@ -7,7 +7,7 @@ including repeats and null, zero or negative amounts.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
@@ -22,7 +22,7 @@ from tillwatch.operators.spend import spend_totals
 # The longest pause between two payments of one burst.
 SESSION_GAP = timedelta(minutes=5)
 
-_WINDOWS_PER_BLOCK = 12
+_ADDITIVE = ("total_spend", "transaction_count", "known_amounts")
 
 
 def spend_measures() -> list[Column]:
@@ -42,7 +42,7 @@ def additive_measures() -> list[Column]:
 
 def merged_measures() -> dict[str, Column]:
     """Aggregates: the sums of several `additive_measures`, and the mean that they imply."""
-    sums = {name: F.sum(name) for name in ("total_spend", "transaction_count", "known_amounts")}
+    sums = {name: F.sum(name) for name in _ADDITIVE}
     return sums | {"avg_amount": average_amount(sums["total_spend"], sums["known_amounts"])}
 
 
@@ -88,21 +88,26 @@ def pane_totals(transactions: DataFrame, slide: timedelta) -> DataFrame:
 def sliding_features(panes: DataFrame, length: timedelta, slide: timedelta) -> DataFrame:
     """The training features of windows that start every `slide`, which must divide `length`.
 
-    A pane belongs to many windows, but is copied to them only after the shuffle, which sends it
-    to the one or two blocks of time in which they start. Blocks also split a busy user's work.
+    A user's features change only at the step where a pane enters or leaves the window, so they
+    are summed there and repeated up to the next change. Spark applies a filter on the features
+    before it repeats them. However busy a user is, the clock bounds the number of panes.
     """
-    pane, start, block = F.col("pane_start"), F.col("window_start"), _WINDOWS_PER_BLOCK * length
-    first_start = times.shift(pane, slide - length)
-    blocks = F.sequence(times.window_number(first_start, block), times.window_number(pane, block))
-    starts = F.array(*(times.shift(pane, -back * slide) for back in range(length // slide)))
+    step, steps = F.col("step"), length // slide
+    enters = times.window_number(F.col("pane_start"), slide)
+    in_order = Window.partitionBy("user_id").orderBy(step)
+    sums = {
+        name: F.sum(F.when(step == enters, F.col(name))).over(in_order.rangeBetween(1 - steps, 0))
+        for name in _ADDITIVE
+    }
+    end = F.timestamp_micros((step + 1) * times.micros(slide))
     return (
-        panes.withColumn("block", F.explode(blocks))
-        .repartition("user_id", "block")
-        .withColumn("window_start", F.explode(starts))
-        .where(times.window_number(start, block) == F.col("block"))
-        .groupBy("user_id", "block", start)
-        .agg(*named(merged_measures()))
-        .withColumn("window_end", times.shift(start, length))
+        panes.repartition("user_id")
+        .withColumn("step", F.explode(F.array(enters, enters + steps)))
+        .select("user_id", step, F.lead(step).over(in_order).alias("next_change"), *named(sums))
+        .where(F.col("transaction_count").isNotNull() & (F.col("next_change") > step))
+        .withColumn("avg_amount", average_amount(F.col("total_spend"), F.col("known_amounts")))
+        .withColumn("step", F.explode(F.sequence(step, F.col("next_change") - 1)))
+        .withColumns({"window_start": times.shift(end, -length), "window_end": end})
         .select(*schemas.FEATURE_ROW.names)
     )
 

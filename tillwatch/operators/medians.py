@@ -22,7 +22,7 @@ def with_median_and_deviation(
         key,
         busy_above,
         ordinary=lambda part: _within_tasks(part, key, value),
-        busy=lambda part: lookup(part, _across_tasks(part, key, value), [key]),
+        busy=lambda part: lookup(rows, _across_tasks(part, key, value), [key]),
     )
 
 

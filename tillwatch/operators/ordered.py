@@ -27,7 +27,8 @@ def with_even_slices(rows: DataFrame, position: str) -> DataFrame:
 
     Finding the quantiles takes one pass over that column, so give a stored table.
     """
-    count = min(_SLICES_PER_PARTITION * _partition_count(rows), _MAX_SLICES)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES)
     shares = [step / count for step in range(1, count)]
     cuts = rows.approxQuantile(position, shares, 0.25 / count)
     splits = sorted({float("-inf"), 0.0, *cuts, float("inf")})
@@ -45,10 +46,8 @@ def join_per_slice(rows: DataFrame, totals: DataFrame, keys: Sequence[str]) -> D
     """Join rows to one row per key and slice, ready for a window over the added `slice_key`."""
     # As one struct, null keys match, and the join and the window after it share a shuffle.
     slice_key = F.struct(*keys, SLICE).alias("slice_key")
-    # Slices compress so well that adaptive execution would merge them into one task again.
-    shuffled = rows.select("*", slice_key).repartition(_partition_count(rows), "slice_key")
-    per_slice = totals.select("*", slice_key).drop(*keys, SLICE)
-    return shuffled.drop(SLICE).join(per_slice, "slice_key", "left")
+    left, right = (side.select("*", slice_key).drop(SLICE) for side in (rows, totals))
+    return left.join(right.drop(*keys), "slice_key", "left")
 
 
 def running_sums(
@@ -115,9 +114,3 @@ def _with_earlier_slices(
         .withColumns({name: aggregate(name).over(earlier) for name in columns})
     )
     return join_per_slice(rows, carried, keys)
-
-
-def _partition_count(rows: DataFrame) -> int:
-    spark = rows.sparkSession
-    cores = str(spark.sparkContext.defaultParallelism)
-    return int(spark.conf.get("spark.sql.shuffle.partitions", cores))
