@@ -256,3 +256,11 @@ def test_temporary_scratch_removes_only_what_was_made_within_it(spark, any_folde
     (left,) = storage.glob(spark, f"{any_folder}/tillwatch/*")
     assert "earlier" in left
     assert_rows(earlier, rows)
+
+
+def test_an_unreachable_folder_is_logged_and_the_others_are_still_removed(spark, tmp_path, caplog):
+    folders = storage.OwnFolders(spark)
+    folders.new("unmounted:/scratch", "lost")
+    add_file(folders.new(str(tmp_path), "rows"), [])
+    folders.remove()
+    assert not list(tmp_path.iterdir()) and "Could not remove unmounted:" in caplog.text

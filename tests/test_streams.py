@@ -28,7 +28,7 @@ from tillwatch.sources.topics import BACKLOG, CATCH_UP, Intake, open_topic
 from tillwatch.streaming import alerts, archive, features, learning, monitoring, runner, scoring
 from tillwatch.streaming.metrics import MetricsTable
 from tillwatch.streaming.runner import STREAM_SETTINGS, await_all, running
-from tillwatch.streaming.state import Handover
+from tillwatch.streaming.state import KEPT_HANDOVERS, Handover
 
 FILE_BY_FILE = Intake("earliest", drain=True, batch_limit=1)
 
@@ -327,6 +327,17 @@ def test_early_alerts_keep_only_open_windows_and_clear_away_only_their_own_table
     assert_rows(written_once, [*payments, (at(40), "z", None, None)])
 
 
+def test_handovers_reuse_their_files_without_confusing_batches(job):
+    handover, last = Handover(job.spark, job.checkpoint), 2 * KEPT_HANDOVERS
+    for batch_id in range(last + 1):
+        assert handover.already_left(batch_id) is None
+        handover.leave(batch_id, (handover.receive(batch_id) or 0) + 1)
+    assert handover.receive(last) == last
+    assert len(list((job.folder / "checkpoint" / "handover").iterdir())) == KEPT_HANDOVERS
+    with pytest.raises(MissingInputError, match="state of batch 0"):
+        handover.receive(1)
+
+
 def test_baseline_alerts_are_not_repeated_after_a_restart(job):
     usual = [pay("a", amount, None) for amount in (8, 8, 10, 12, 12)] + [pay("flat", 5, None)] * 5
     history = add_file(job.folder / "history", usual)

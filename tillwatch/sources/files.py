@@ -80,7 +80,7 @@ def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
 
 
 def sized_for_writing(cached_rows: DataFrame, count: int) -> DataFrame:
-    """So many computed rows in few enough tasks that a quiet micro-batch leaves no tiny files."""
+    """Merge the partitions of `count` cached rows, so that a quiet batch leaves no tiny files."""
     return cached_rows.coalesce(max(1, count // _LEAST_ROWS_PER_FILE))
 
 

@@ -1,15 +1,19 @@
 """Listings and small documents on any file system that Spark can reach."""
 
 import json
+import logging
 import time
 import uuid
 from collections.abc import Collection
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from tillwatch.errors import UnsafeOutputError
 
+log = logging.getLogger(__name__)
+
 # A glob for the names that Spark does not treat as hidden.
 _VISIBLE = "[^_.]*"
 
@@ -133,11 +137,17 @@ class OwnFolders:
         return path
 
     def remove(self, keeping: Collection[str] = ()) -> None:
-        """Remove this object's folders, except those that are still needed."""
+        """Remove this object's folders, except those that are still needed.
+
+        One that cannot be removed is only logged, since the work that used it is done.
+        """
         for path in self._paths - set(keeping):
-            file_system, location = _locate(self._spark, path)
-            file_system.delete(location, True)
             self._paths.remove(path)
+            try:
+                file_system, location = _locate(self._spark, path)
+                file_system.delete(location, True)
+            except Py4JJavaError as error:
+                log.warning("Could not remove %s: %s", path, error.java_exception.toString())
 
 
 def _hadoop(spark: SparkSession, class_name: str):

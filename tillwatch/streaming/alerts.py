@@ -77,7 +77,8 @@ def start_early_alerts(
         waiting = state.still_open(arrived, mark).unionByName(carried)
         due = waiting.groupBy(*key).agg(is_due.alias("is_due")).where("is_due")
         with cached(lookup(waiting, due, key, "left_semi")) as crossing:
-            alerts.append(threshold_crossings(crossing, threshold), batch_id)
+            if not crossing.isEmpty():
+                alerts.append(threshold_crossings(crossing, threshold), batch_id)
 
         markers = alerts.read_batch(batch_id).select(*key)
         added = arrived.unionByName(markers, allowMissingColumns=True)

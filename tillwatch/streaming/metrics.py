@@ -34,6 +34,9 @@ METRIC = schemas.schema(
 
 _TALLY = "is_tally"
 
+# File systems limit the entries of a folder, and old metrics can be expired folder by folder.
+_BATCHES_PER_FOLDER = 10_000
+
 
 @dataclass(frozen=True)
 class MetricsTable:
@@ -55,13 +58,14 @@ class MetricsTable:
             for metric, stage in STAGES.items()
             if metric in values
         ]
-        storage.write_json(self.spark, f"{self.path}/batch-{batch_id:012d}.json", rows)
+        folder = f"{self.path}/from-{batch_id - batch_id % _BATCHES_PER_FOLDER:012d}"
+        storage.write_json(self.spark, f"{folder}/batch-{batch_id:012d}.json", rows)
         log.info("%s", json.dumps({"metrics": self.path, "batch_id": batch_id, **values}))
 
     def read(self) -> DataFrame:
         """One row per batch and metric."""
         require_input(self.spark, self.path)
-        return self.spark.read.schema(METRIC).json(self.path)
+        return self.spark.read.schema(METRIC).json(self.path, recursiveFileLookup=True)
 
     def totals(self, **periods: Column) -> DataFrame:
         """Each metric over all batches, or over those of each period derived from `batch_id`.

@@ -14,10 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwatch.errors import MissingInputError
 from tillwatch.functions.times import micros
 from tillwatch.sources import storage
 from tillwatch.sources.files import no_rows
 
+# A retry needs only the document of the batch before it. The others help with debugging.
+KEPT_HANDOVERS = 10
+
 # Waiting rows are gathered into one folder when a micro-batch would have to open more than this.
 MAX_OPEN_FOLDERS = 32
 
@@ -27,26 +31,30 @@ _NOTHING_OPEN = {"expiries": {}, "closed_until": None}
 
 @dataclass(frozen=True)
 class Handover:
-    """A small JSON document per micro-batch."""
+    """A small JSON document for each of the latest micro-batches, in files that are reused."""
 
     spark: SparkSession
     checkpoint: str
 
     def receive(self, batch_id: int) -> Any:
         """The document that the previous batch left; None for the first batch."""
-        return storage.read_json(self.spark, self._path(batch_id - 1)) if batch_id else None
+        document = self.already_left(batch_id - 1)
+        if batch_id and document is None:
+            raise MissingInputError(f"{self.checkpoint} lacks the state of batch {batch_id - 1}.")
+        return document
 
     def leave(self, batch_id: int, document: Any) -> None:
         """Store the document for the next batch."""
-        storage.write_json(self.spark, self._path(batch_id), document)
+        storage.write_json(self.spark, self._path(batch_id), {str(batch_id): document})
 
     def already_left(self, batch_id: int) -> Any:
         """The document that an earlier attempt at this batch stored, if any did."""
-        path = self._path(batch_id)
-        return storage.read_json(self.spark, path) if storage.exists(self.spark, path) else None
+        if not storage.exists(self.spark, self._path(batch_id)):
+            return None
+        return storage.read_json(self.spark, self._path(batch_id)).get(str(batch_id))
 
     def _path(self, batch_id: int) -> str:
-        return f"{self.checkpoint}/handover/{batch_id}.json"
+        return f"{self.checkpoint}/handover/{batch_id % KEPT_HANDOVERS}.json"
 
 
 @dataclass(frozen=True)
