@@ -47,16 +47,21 @@ def pack_pool(pool: Iterable[Piece], tiers: Sequence[int]) -> Iterator[Packed]:
     waiting = sorted(pool, key=_LENGTH)
     descending = sorted(tiers, reverse=True)
     for tier, shorter in zip(descending, [*descending[1:], 0]):
-        split = bisect.bisect_right(waiting, shorter, key=_LENGTH)
-        waiting, routed = waiting[:split], waiting[split:]
-        sequences = deque(sorted(_best_fit(routed, tier), key=attrgetter("gap")))
-        while sequences:
-            fullest = sequences.popleft()
-            while fullest.gap and (waiting or sequences):
-                # When the shorter tiers have run out, the emptiest sequence is given up.
-                waiting = waiting or sorted(sequences.pop().pieces, key=_LENGTH)
-                fullest.add(_take(waiting, fullest.gap))
-            yield fullest
+        while (split := bisect.bisect_right(waiting, shorter, key=_LENGTH)) < len(waiting):
+            waiting, routed = waiting[:split], waiting[split:]
+            yield from _filled(_best_fit(routed, tier), waiting)
+
+
+def _filled(sequences: list[Packed], waiting: list[Piece]) -> Iterator[Packed]:
+    """Close the gaps from `waiting`. When that runs out, the emptiest sequence is given up to it."""
+    by_gap = deque(sorted(sequences, key=attrgetter("gap")))
+    while by_gap:
+        fullest = by_gap.popleft()
+        while fullest.gap and (waiting or by_gap):
+            if not waiting:
+                waiting.extend(sorted(by_gap.pop().pieces, key=_LENGTH))
+            fullest.add(_take(waiting, fullest.gap))
+        yield fullest
 
 
 def _best_fit(pieces: list[Piece], tier: int) -> list[Packed]:
