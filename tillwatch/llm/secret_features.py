@@ -42,15 +42,18 @@ def findings_in(parts: Column) -> Column:
     context = F.lit(CONTEXT_CHARACTERS)
 
     def findings(parts: Column, ends: Column) -> Column:
-        return F.transform(
-            F.slice(parts, 1, F.size(parts) - 1),
-            lambda part, at: F.struct(
+        def finding(part: Column, at: Column) -> Column:
+            # A neighbouring word, like the name in `config: password=...`, may be a candidate too.
+            before = F.concat_ws("", F.get(parts, at - 1)["value"], part["plain"])
+            after = F.concat_ws("", F.get(parts, at + 1)["plain"], F.get(parts, at + 1)["value"])
+            return F.struct(
                 (F.get(ends, at) - F.length(part["value"])).alias("start"),
-                F.right(part["plain"], context).alias("before"),
+                F.right(before, context).alias("before"),
                 part["value"].alias("value"),
-                F.left(F.get(parts, at + 1)["plain"], context).alias("after"),
-            ),
-        )
+                F.left(after, context).alias("after"),
+            )
+
+        return F.transform(F.slice(parts, 1, F.size(parts) - 1), finding)
 
     def placed(parts: Column) -> Column:
         lengths = F.transform(parts, lambda part: F.length(F.concat(part["plain"], part["value"])))
