@@ -94,12 +94,12 @@ def balance_steps(sequences: DataFrame, step_sequences: int = STEP_SEQUENCES) ->
     """Give each `sequence_id` a `step_id`, so that no device waits long for another in a step.
 
     A step has `step_sequences` sequences of one tier with nearly the same `attention_cost`, the
-    sum of their pieces' squared lengths. It is named after its cheapest sequence. Sequences are
-    sorted in random shards of some thousands, and the last step of a shard may be short.
+    sum of their pieces' squared lengths. It is named after its costliest sequence. Sequences are
+    sorted in random shards of some thousands, and the cheapest step of a shard may be short.
     """
     cost = F.aggregate("pieces.length", F.lit(0).cast("long"), lambda total, n: total + n * n)
     shards = 1 + sequences.count() // _SEQUENCES_PER_SHARD
-    by_cost = Window.partitionBy("tier", "shard").orderBy("attention_cost", "sequence_id")
+    by_cost = Window.partitionBy("tier", "shard").orderBy(F.desc("attention_cost"), "sequence_id")
     opens_step = (F.row_number().over(by_cost) - 1) % step_sequences == 0
     return (
         sequences.select("sequence_id", "tier", cost.alias("attention_cost"))
