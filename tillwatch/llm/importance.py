@@ -168,10 +168,18 @@ def _with_draws(texts: DataFrame, log_ratios: Broadcast, seed: int) -> DataFrame
 
 
 def _expected_good(draws: DataFrame) -> int:
-    """Scale the labelled share of good documents up, apart for weights above and below one."""
+    """Scale the labelled share of good documents up, apart for high and for low weights.
+
+    The line between those runs midway between the classes. Where they are well apart, the shares
+    are near one and zero, and chance in the choice of labels hardly matters.
+    """
+    weight, is_good = F.col("weight"), F.col("is_good")
+    low_for_good = F.percentile(F.when(is_good, weight), 0.01)
+    high_for_bad = F.percentile(F.when(~is_good, weight), 0.99)
+    (line,) = draws.agg((low_for_good + high_for_bad) / 2).first()
     strata = (
-        draws.where(F.col("weight").isNotNull())
-        .groupBy(F.col("weight") >= 0)
+        draws.where(weight.isNotNull())
+        .groupBy(weight >= F.lit(line))
         .agg(
             F.count("*").alias("rows"),
             F.count("is_good").alias("labelled"),
