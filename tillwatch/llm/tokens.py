@@ -1,69 +1,85 @@
 """Token ids of many texts by a `tokenizers` vocabulary, encoding each distinct word only once."""
 
-import json
-
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tillwatch.llm.ragged import Ragged
+from tillwatch.llm.ragged import Ragged, translate
 
 TOKEN = np.dtype("<u4")
 
-_MAX_REMEMBERED_BYTES = 4 << 20
+_MAX_REMEMBERED_BYTES = 16 << 20
 _WORDS_PER_CALL = 4096
 
+_STOPS = b".,;:!?"
+_ALPHANUMERIC, _STOP = 1, 2
+_BYTE_KINDS = bytes(_STOP if byte in _STOPS else bytes([byte]).isalnum() for byte in range(256))
+
 
 class WordEncoder:
     """Gives the ids that the tokenizer gives, without special tokens added.
 
-    A byte-level tokenizer never lets a token run from a word into the space after it, so a text
-    can be cut there and its words looked up. Any other tokenizer is given whole texts.
+    A byte-level tokenizer never lets a token run from a word into the space or full stop after it,
+    so a text can be cut there and its words looked up. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_before_spaces(self._tokenizer)
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._by_word = _splits_into_words(self._tokenizer)
+        self._forget()
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each text, given as UTF-8."""
-        data = texts.values
-        is_cut = np.zeros(len(data) + 1, bool)
+        if self._words.nbytes > _MAX_REMEMBERED_BYTES:
+            self._forget()
+        is_cut = np.zeros(len(texts.values) + 1, bool)
         if self._by_word:
-            is_visible = (data > 32) & (data < 127)
-            is_cut[1:-2] = (data[1:-1] == 32) & (is_visible[:-2] | is_visible[2:])
+            is_cut[1:-2] = _is_token_border(texts.values)
         is_cut[texts.offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = Ragged(data, cuts).to_binary().dictionary_encode()
-        numbered = Ragged(words.indices.to_numpy(), np.searchsorted(cuts, texts.offsets))
-        distinct = words.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        return numbered.expand(self._ids_of(distinct.tolist()))
-
-    def _ids_of(self, words: list[str]) -> Ragged:
-        if self._known_bytes > _MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        unseen = [word for word in words if word not in self._known]
-        for start in range(0, len(unseen), _WORDS_PER_CALL):
-            self._learn(unseen[start : start + _WORDS_PER_CALL])
-        packed = Ragged.of_bytes(pa.array([self._known[word] for word in words], pa.binary()))
-        return Ragged(packed.values.view(TOKEN), packed.offsets // TOKEN.itemsize)
-
-    def _learn(self, words: list[str]) -> None:
-        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoded.ids, TOKEN)
-        per_word = Ragged(ids, np.searchsorted(encoded.word_ids, np.arange(len(words) + 1)))
-        self._known.update(zip(words, per_word.to_binary().to_numpy(zero_copy_only=False)))
-        self._known_bytes += sum(map(len, words))
-
-
-def _splits_before_spaces(tokenizer: Tokenizer) -> bool:
-    if tokenizer.normalizer or not tokenizer.pre_tokenizer:
+        cuts, known = np.flatnonzero(is_cut), len(self._words)
+        # The known words come first, so they keep their numbers and new ones get the next.
+        words = pa.concat_arrays([self._words, Ragged(texts.values, cuts).to_binary()])
+        numbered = words.dictionary_encode()
+        self._words = numbered.dictionary
+        self._learn(self._words[known:])
+        numbers = Ragged(numbered.indices[known:].to_numpy(), np.searchsorted(cuts, texts.offsets))
+        return numbers.expand(self._ids)
+
+    def _forget(self) -> None:
+        self._words = pa.array([], pa.large_binary())
+        self._ids = Ragged.of_lengths(np.empty(0, TOKEN), [])
+
+    def _learn(self, words: pa.Array) -> None:
+        ids, lengths = [self._ids.values], [self._ids.lengths]
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False)
+            texts = [word.decode(errors="replace") for word in some]
+            encoded = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoded.ids, TOKEN))
+            lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(texts)))
+        self._ids = Ragged.of_lengths(np.concatenate(ids), np.concatenate(lengths))
+
+
+def _is_token_border(data: np.ndarray) -> np.ndarray:
+    """For each byte but the outer two, whether a byte-level token is sure to begin there."""
+    is_visible, inner = (data > 32) & (data < 127), data[1:-1]
+    after_visible, before_visible = is_visible[:-2], is_visible[2:]
+    is_lone_break = (inner == ord("\n")) & after_visible & before_visible
+    is_border = (inner == ord(" ")) & (after_visible | before_visible) | is_lone_break
+    is_border[1:] |= is_lone_break[:-1]
+    kinds = translate(data, _BYTE_KINDS)
+    return is_border | (kinds[:-2] == _ALPHANUMERIC) & (kinds[1:-1] == _STOP)
+
+
+def _splits_into_words(tokenizer: Tokenizer) -> bool:
+    splitter = tokenizer.pre_tokenizer
+    if tokenizer.normalizer or not isinstance(splitter, ByteLevel):
         return False
-    splitter = json.loads(tokenizer.pre_tokenizer.__getstate__())
-    added = tokenizer.get_added_tokens_decoder().values()
-    takes_spaces = any(each.lstrip or each.rstrip or " " in each.content for each in added)
-    return splitter["type"] == "ByteLevel" and splitter["use_regex"] and not takes_spaces
+    may_be_cut = any(
+        token.lstrip or token.rstrip or set(token.content.encode()) & set(b" \n" + _STOPS)
+        for token in tokenizer.get_added_tokens_decoder().values()
+    )
+    return splitter.use_regex and not splitter.add_prefix_space and not may_be_cut
