@@ -6,9 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.errors import MissingInputError
+from tillwatch.session import set_where_unset
 from tillwatch.sources.dataset import Dataset, table_path
 from tillwatch.sources.files import read_parquet
 
+# A task holds several copies of a batch outside the heap, and its worker keeps that memory.
+TEXT_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 def load(spark: SparkSession, data_dir: Dataset, name: str) -> DataFrame:
     """The `documents`, `labels` or `pages` of a dataset."""
@@ -24,7 +28,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
-    """Only `doc_id`, `text` with null as empty, and `more`, so that no other name can clash."""
+    """Only `doc_id`, `text` with null as empty, and `more`, so that no other name can clash.
+
+    Unless the session has chosen a size for Arrow batches, this also sets one that suits texts.
+    """
+    set_where_unset(docs.sparkSession, TEXT_SETTINGS)
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     return docs.select(doc_id, F.coalesce("text", F.lit("")).alias("text"), *more)
 

@@ -24,7 +24,7 @@ TIERS = (128, 512, 2048)
 POOL_TOKENS = 1 << 21
 STEP_SEQUENCES = 8
 
-_ENCODED_BYTES = 4 << 20
+_ENCODED_BYTES = 3 << 19
 _REPACKED_PER_TASK = 1024
 _SEQUENCES_PER_SHARD = 8192
 
@@ -117,6 +117,7 @@ def _documents(batches: Iterable[pa.RecordBatch], definition: str, end_id: int)
         doc_ids = iter(batch["doc_id"].to_pylist())
         for block in Ragged.of_bytes(batch["text"]).blocks(_ENCODED_BYTES):
             encoded = encoder.encode(block)
+            pa.default_memory_pool().release_unused()
             ended = np.insert(encoded.values, encoded.offsets[1:], end_id)
             for ids in Ragged.of_lengths(ended, encoded.lengths + 1):
                 yield Piece(next(doc_ids), len(ids), 0, len(ids), ids)
