@@ -6,6 +6,7 @@
 3. Where a bucket still holds texts that are not known to be connected, those strays are compared
    with the rest of it, block against block. Blocks have a bounded size, each comparison is a
    task's work of its own, and it emits one link per newly connected text, never the pairs.
+   A crowded bucket first loses the texts that have too many shingles to themselves to be linked.
 4. Connected components join the links.
 
 No bucket is capped, so the groups are those that verifying every candidate pair would give.
@@ -36,6 +37,8 @@ BLOCK_SHINGLES = 1 << 20
 # A text weighs at least this many shingles, which bounds the texts in a block as well.
 _LEAST_LOAD = 1024
 
+_MEMBER = ["doc_id", "group_id", "smallest_set", "shingles"]
+
 
 def near_copy_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
@@ -55,6 +58,7 @@ def near_copy_groups(
     sets = materialize(_sets_of(texts, candidates, similarity), "shingle-sets")
     anchored = materialize(_verify_anchors(candidates, sets, similarity), "anchors")
     unsettled = materialize(_unsettled(candidates, anchored, block_shingles), "unsettled")
+    unsettled = _without_loners(unsettled, sets, similarity, block_shingles // _LEAST_LOAD)
     links = (
         _equal_set_links(linkable)
         .unionByName(anchored.select("doc_id", "group_id"))
@@ -124,7 +128,7 @@ def _by_bucket(candidates: DataFrame) -> DataFrame:
 
 
 def _verify_anchors(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each candidate's `anchor`, `load` and `group_id`: the anchor if linked to it, or itself."""
+    """Each candidate's `anchor`, sizes and `group_id`: the anchor if linked to it, or itself."""
     members = _by_bucket(candidates)
     hubs = members.groupBy("bucket").agg(F.max(F.struct("centrality", "doc_id")).alias("hub"))
     anchors = (
@@ -141,6 +145,8 @@ def _verify_anchors(candidates: DataFrame, sets: DataFrame, similarity: Similari
     return pairs.groupBy("doc_id", "anchor").agg(
         F.when(is_linked, F.col("anchor")).otherwise(F.col("doc_id")).alias("group_id"),
         F.sum(F.greatest(own, F.lit(_LEAST_LOAD))).alias("load"),
+        F.min(own).alias("smallest_set"),
+        F.sum(own).alias("shingles"),
     )
 
 
@@ -154,19 +160,48 @@ def _unsettled(candidates: DataFrame, anchored: DataFrame, block_shingles: int)
     family = ["anchor", "is_linked"]
     sizes = families.groupBy(*family).agg(F.ceil(F.sum("load") / block_shingles).alias("blocks"))
     block = F.xxhash64(*family, F.pmod(F.xxhash64("doc_id"), F.col("blocks"))).alias("block")
-    placed = lookup(families, sizes, family).select("doc_id", "group_id", block)
+    placed = lookup(families, sizes, family).select(*_MEMBER, block)
     members = _by_bucket(materialize(candidates.join(placed, "doc_id"), "blocks"))
     mixed = (
         members.groupBy("bucket")
         .agg(
             F.max_by("group_id", F.struct("centrality", "doc_id")).alias("main_group"),
             (F.min("group_id") != F.max("group_id")).alias("is_mixed"),
+            F.count("*").alias("bucket_size"),
+            F.min("smallest_set").alias("smallest_rival"),
         )
         .where("is_mixed")
     )
     is_stray = (F.col("group_id") != F.col("main_group")).alias("is_stray")
     in_mixed = lookup(members, mixed, ["bucket"])
-    return in_mixed.select("bucket", "doc_id", "group_id", "block", is_stray)
+    return in_mixed.select("bucket", "bucket_size", "smallest_rival", *_MEMBER, "block", is_stray)
+
+
+def _without_loners(
+    unsettled: DataFrame, sets: DataFrame, similarity: Similarity, crowded_above: int
+) -> DataFrame:
+    """Drop from crowded buckets the texts that provably have no link there, in linear work.
+
+    A text cannot share the shingles that no other text in a crowded bucket has. For those that
+    only have a template in common, or are heavily edited, the rest is not enough.
+    """
+    is_crowded = F.col("bucket_size") > crowded_above
+    if (crowd := unsettled.where(is_crowded)).isEmpty():
+        return unsettled
+    private = (
+        sets.join(crowd, "doc_id", "left_semi")
+        .select("doc_id", F.explode("set").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
+        .where(F.col("holders") == 1)
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("private"))
+    )
+    shareable = F.col("shingles") - F.coalesce("private", F.lit(0))
+    best_rival = F.greatest(shareable, "smallest_rival")
+    may_link = similarity.holds(shareable, F.col("smallest_set"), best_rival)
+    hopeful = unsettled.join(private, "doc_id", "left").where(~is_crowded | may_link)
+    return materialize(hopeful.drop("private"), "unsettled")
 
 
 def _stray_links(unsettled: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
