@@ -51,7 +51,7 @@ def encode_documents(
 def decode_ids(ids: Column, model_path: str) -> Column:
     """The text of an array of piece ids.
 
-    A null array gives the empty text. Control pieces, nulls and numbers that are no id give nothing.
+    A null array gives the empty text. Control pieces, nulls and unknown numbers give nothing.
     """
     vocabulary = read_vocabulary(model_path)
 

@@ -19,7 +19,7 @@ GIVEN_NAMES = {
 }
 
 # Forms of address, after which a capitalised word is a name.
-TITLES = frozenset("dr frau herr madame miss mme monsieur mr mrs ms prof señor señora sr sra".split())
+TITLES = set("dr frau herr madame miss mme monsieur mr mrs ms prof señor señora sr sra".split())
 
 # Endings of Slavic, Greek and Nordic surnames that tell the bearer's gender.
 GENDERED_ENDINGS = """

@@ -45,8 +45,8 @@ def replace_personal_data(
 
     texts = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
     scanned = texts.withColumn("mentions", detect.asNondeterministic()("text"))
-    affected = scanned.where(F.size("mentions") > 0)
-    affected = materialize(affected.withColumn("row_no", F.monotonically_increasing_id()), "mentions")
+    numbered = scanned.withColumn("row_no", F.monotonically_increasing_id())
+    affected = materialize(numbered.where(F.size("mentions") > 0), "mentions")
     mentions = affected.select("row_no", F.inline("mentions"))
     surrogates = assign_surrogates(mentions.select(*_ENTITY).distinct(), key, name_cycles)
     edits = (

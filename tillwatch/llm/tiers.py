@@ -53,7 +53,7 @@ def pack_pool(pool: Iterable[Piece], tiers: Sequence[int]) -> Iterator[Packed]:
 
 
 def _filled(sequences: list[Packed], waiting: list[Piece]) -> Iterator[Packed]:
-    """Close the gaps from `waiting`. When that runs out, the emptiest sequence is given up to it."""
+    """Close the gaps from `waiting`. When that runs out, it gets the emptiest sequence."""
     by_gap = deque(sorted(sequences, key=attrgetter("gap")))
     while by_gap:
         fullest = by_gap.popleft()
