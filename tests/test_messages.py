@@ -113,3 +113,24 @@ def test_only_unambiguous_spellings_are_repaired(spark):
     values += [altered(amount=junk) for junk in ("12,5", "NaN", {"cents": 1250}, None)]
     repaired = messages.repaired_payments(topic(spark, *values, altered(user_id=None), None))
     assert_rows(repaired, [pay("u1", 12.5, instant, "e1")] * len(times))
+
+
+def test_text_is_a_payment_exactly_if_a_strict_parser_takes_it(spark):
+    sound = altered(device={"a": [1, None]}, note='a "b"\n', amount=-12.5)
+    values = [sound[:-1] + tail for tail in (b', "device":{"a":}}', b', "device":"a\\q}')]
+    for place in range(len(sound)):
+        for byte in (b"", *(bytes([each]) for each in b'{}[]",:\\x0 \x01')):
+            values.append(sound[:place] + byte + sound[place + 1 :])
+
+    def has_fields(value):
+        # Text after a complete object is tolerated.
+        try:
+            parsed, _ = json.JSONDecoder().raw_decode(value.decode().lstrip(" "))
+        except ValueError:
+            return False
+        return isinstance(parsed, dict) and len(parsed) > 0
+
+    broken = {value for value in values if not has_fields(value)}
+    letters = messages.dead_letters(topic(spark, *values)).where("reason = 'unreadable'")
+    assert {value for (value,) in rows_of(letters.select("value"))} == broken
+    assert_rows(messages.parse_transactions(topic(spark, *broken)), [NOTHING] * len(broken))

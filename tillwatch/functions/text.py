@@ -4,10 +4,12 @@ import json
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tillwatch.functions.times import WIRE_TIME_FORMAT
 
+_FLAWED = "_flawed_text"
+
 
 def decode_payload(value: Column) -> Column:
     """Message bytes as UTF-8 text. Invalid bytes never raise an error."""
@@ -28,10 +30,16 @@ def json_fields(text: Column, fields: StructType) -> Column:
     A missing or mistyped field is null and spoils no other. All are null if the text is broken
     or is no object.
     """
-    # Spark's parser takes text that is cut off inside a nested object for a mistyped field.
-    closed = F.when(text.endswith("}") | text.rlike(r"\}\s+\z"), text)
+    marked = StructType([*fields, StructField(_FLAWED, StringType())])
+    parsed = F.from_json(text, marked, {"columnNameOfCorruptRecord": _FLAWED})
+
+    def unless_broken(row: Column) -> Column:
+        # Spark's parser takes some broken text for a mistyped field, so those rows are checked.
+        is_sound = row[_FLAWED].isNull() | F.json_object_keys(text).isNotNull()
+        return F.when(is_sound, row.dropFields(_FLAWED))
+
     # A generator, for the same reason as in `parsed_once`.
-    return F.inline(F.array(F.from_json(closed, fields)))
+    return F.inline(F.transform(F.array(parsed), unless_broken))
 
 
 def json_object(*fields: Column | str) -> Column:

@@ -108,7 +108,9 @@ def repaired_payments(letters: DataFrame) -> DataFrame:
 
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Count messages per day, top-level field and JSON type, marking what the schema expects."""
-    as_object = F.from_json(decode_payload(F.col("value")), "map<string, variant>")
+    text = decode_payload(F.col("value"))
+    sound = F.when(F.json_object_keys(text).isNotNull(), text)
+    as_object = F.from_json(sound, "map<string, variant>")
     fields = messages.select(
         utc_day(F.col("received_at")).alias("received_day"),
         "msg_offset",
