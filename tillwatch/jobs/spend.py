@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
-from tillwatch.errors import MissingInputError
-from tillwatch.functions.times import utc_day, utc_midnight
-from tillwatch.operators.keyed import days_in, on_days
+from tillwatch.errors import MissingInputError, UnsafeOutputError
+from tillwatch.functions.times import DAY, micros, utc_day, utc_midnight
+from tillwatch.operators.keyed import on_days
 from tillwatch.operators.spend import first_rows, known_user_spend, order_by_user, user_spend
 from tillwatch.sources import files, storage
 from tillwatch.sources.tables import KeyedTable, read_table
@@ -21,6 +21,9 @@ INCREMENTAL_SPEND = schemas.schema(
     schemas.USER_SPEND, load_days=schemas.LONG, last_load_day=schemas.DATE
 )
 
+# Batch ids cannot be negative, so they count microseconds from before the first calendar day.
+_EPOCH_ID = date(1970, 1, 1).toordinal() * micros(DAY)
+
 # Amounts are read as text, so that JSON numbers and quoted numbers are treated alike.
 _REPORT_INPUT = schemas.schema(user_id=schemas.STRING, amount=schemas.STRING)
 
@@ -57,38 +60,49 @@ def preview_user_spend(spark: SparkSession, table: str, count: int = 10) -> Data
 
 
 def incremental_spend_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that `apply_spend_increments` keeps. Its batch ids are the days' ordinals."""
+    """The table that `apply_spend_increments` keeps. A batch's id is the time of its last load."""
     return KeyedTable(spark, path, INCREMENTAL_SPEND, ["user_id"])
 
 
 def applied_days(spark: SparkSession, output: str) -> list[date]:
-    """The load days that have been added to an incremental spend table."""
-    return [date.fromordinal(day) for day in incremental_spend_table(spark, output).batch_ids()]
+    """The days from which loads have been added to an incremental spend table."""
+    batch_ids = incremental_spend_table(spark, output).batch_ids()
+    return sorted({date.fromordinal(batch_id // micros(DAY)) for batch_id in batch_ids})
 
 
 def apply_spend_increments(
     spark: SparkSession, source: str, output: str, before: date | None = None
 ) -> DataFrame:
-    """Add each new UTC day of raw loads to the stored spend totals, in day order.
+    """Add the new raw loads to the stored spend totals, one UTC day after another.
 
-    A day is applied once, and the write that changes the totals also records it. A run reads
-    only the loads after the last applied day. Give `before` to hold back a day still loading.
+    The write that changes the totals also records the last `loaded_at` that they include, and a
+    run reads only later loads. So it may run at any hour, as long as each load lands at once.
+    `before` holds back the loads from that day on.
     """
     storage.require_apart(spark, output, source)
     table, loaded_at = incremental_spend_table(spark, output), F.col("loaded_at")
     loads = _read_payments(spark, source, "loaded_at").where(loaded_at.isNotNull())
     if applied := table.batch_ids():
-        loads = loads.where(loaded_at >= utc_midnight(date.fromordinal(applied[-1] + 1)))
+        if applied[-1] < micros(DAY):
+            raise UnsafeOutputError(f"{output} does not record the time of its last load.")
+        loads = loads.where(loaded_at > F.timestamp_micros(F.lit(applied[-1] - _EPOCH_ID)))
     if before:
         loads = loads.where(loaded_at < utc_midnight(before))
-    daily = user_spend(loads, utc_day(loaded_at).alias("last_load_day"))
-    daily = materialize(daily.withColumn("load_days", F.lit(1)), "increments", "last_load_day")
-
-    measures = {name: F.sum(name) for name in ("total_spend", "transaction_count", "load_days")}
-    measures["last_load_day"] = F.max("last_load_day")
-    for day in days_in(daily, "last_load_day"):
-        increment = on_days(daily, "last_load_day", [day])
-        table.upsert(table.combined_with(increment, measures), day.toordinal())
+    load_day = utc_day(loaded_at).alias("last_load_day")
+    daily = user_spend(loads, load_day, load_days=F.lit(1), last_load=F.max(loaded_at))
+    daily = materialize(daily, "increments", "last_load_day")
+
+    continues_day = (F.count("*") > 1) & (F.min("last_load_day") == F.max("last_load_day"))
+    measures = {
+        "total_spend": F.sum("total_spend"),
+        "transaction_count": F.sum("transaction_count"),
+        "load_days": F.sum("load_days") - continues_day.cast("int"),
+        "last_load_day": F.max("last_load_day"),
+    }
+    ids = daily.groupBy("last_load_day").agg(F.unix_micros(F.max("last_load")) + _EPOCH_ID)
+    for day, batch_id in sorted(ids.collect()):
+        increment = on_days(daily, "last_load_day", [day]).drop("last_load")
+        table.upsert(table.combined_with(increment, measures), batch_id)
         log.info("Applied the loads of %s to %s.", day, output)
     return table.read()
 

@@ -15,6 +15,7 @@ from tillwatch.functions.amounts import lenient_amount, strict_amount
 from tillwatch.functions.text import parsed_once
 from tillwatch.functions.times import utc_day
 from tillwatch.operators.cleaning import valid_payments
+from tillwatch.operators.keyed import named
 
 
 def coerce_amount(rows: DataFrame, strict: bool = False) -> DataFrame:
@@ -28,16 +29,16 @@ def filter_valid_amounts(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("amount") > 0)
 
 
-def spend_totals(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """`total_spend` and `transaction_count` for each value of the keys."""
-    return rows.groupBy(*keys).agg(
-        F.sum("amount").alias("total_spend"), F.count("*").alias("transaction_count")
-    )
+def spend_totals(rows: DataFrame, *keys: Column | str, **measures: Column) -> DataFrame:
+    """`total_spend`, `transaction_count` and any further measures for each value of the keys."""
+    totals = {"total_spend": F.sum("amount"), "transaction_count": F.count("*")}
+    return rows.groupBy(*keys).agg(*named(totals | measures))
 
 
-def user_spend(transactions: DataFrame, *also_by: Column | str) -> DataFrame:
-    """Each user's spend under the table rules, optionally split by further keys."""
-    return spend_totals(filter_valid_amounts(coerce_amount(transactions)), "user_id", *also_by)
+def user_spend(transactions: DataFrame, *also_by: Column | str, **measures: Column) -> DataFrame:
+    """Each user's spend under the table rules, optionally with further keys and measures."""
+    kept = filter_valid_amounts(coerce_amount(transactions))
+    return spend_totals(kept, "user_id", *also_by, **measures)
 
 
 def known_user_spend(transactions: DataFrame) -> DataFrame:
