@@ -1,6 +1,7 @@
 """Training, saving and evaluating models, against plain numpy on the same rows."""
 
 import dataclasses
+import shutil
 from datetime import timedelta
 
 import numpy as np
@@ -11,22 +12,24 @@ from pyspark.ml.feature import VectorAssembler
 
 from tests.support import NAN, add_file, assert_rows, at, frame, rows_of, run_sql
 from tillwatch import schemas
-from tillwatch.errors import MissingInputError, UnsafeOutputError, UntrainableError
+from tillwatch.errors import FailedFitError, MissingInputError, UnsafeOutputError, UntrainableError
 from tillwatch.jobs import rollout, training, unsupervised
 from tillwatch.jobs.figures import read_figures
-from tillwatch.models import anomalies, newton, validation
+from tillwatch.models import anomalies, newton, segments, validation
 from tillwatch.models.evaluation import CANDIDATE_THRESHOLDS
 from tillwatch.models.scoring import LogisticModel, SparkMlModel, score
 from tillwatch.models.segments import fit_segments
-from tillwatch.models.store import load_model, publish_model, save_model
-from tillwatch.models.training import fit_regularized
+from tillwatch.models.store import load_model, load_versions, publish_model, save_model
+from tillwatch.models.training import fit_forest, fit_regularized
 from tillwatch.operators.labels import reviewed_windows
+from tillwatch.plans import evaluation as reports
 from tillwatch.plans import scoring as scoring_plans
 from tillwatch.plans import shared_sql as sql
 from tillwatch.plans import training as plans
-from tillwatch.sources.dataset import load, table_path
+from tillwatch.sources.dataset import TABLES, load, table_path
 
 FEATURES = list(schemas.FEATURES)
+LABEL_TABLES = ("feature_store", "window_reviews")
 EXAMPLE = schemas.schema(schemas.FEATURE_ROW, label=schemas.INT)
 SOME_MODEL = LogisticModel(-1.0, {"avg_amount": 0.1 + 0.2, "total_spend": 1e-300}, version=3)
 
@@ -41,7 +44,7 @@ def examples_of(data_dir):
 
 
 def label_tables(data_dir):
-    return table_path(data_dir, "feature_store"), table_path(data_dir, "window_reviews")
+    return tuple(table_path(data_dir, name) for name in LABEL_TABLES)
 
 
 def descend(examples, strength):
@@ -115,6 +118,7 @@ def test_the_chain_scores_the_streams_windows_by_the_rule_it_learnt(spark, data_
     assert_rows(scored.select(windows.column_names), windows)
     rows = scored.toPandas()
     assert (rows.prediction == (rows.total_spend > 10_000)).mean() >= 0.98
+    assert rows.prediction[rows.total_spend > 10_000].mean() >= 0.5
 
 
 def test_training_on_reviews_finds_the_one_best_model(spark, data_dir, tmp_path):
@@ -375,3 +379,87 @@ def test_a_window_unlike_any_learnt_is_the_most_unusual(spark):
     windows = frame(spark, [usual, rare, unseen], schemas.FEATURE_VALUES)
     expected = [(*usual, 0.0, False), (*rare, 2.0, True), (*unseen, np.log10(101), True)]
     assert_rows(rows_of(anomalies.score_anomalies(windows, grid)), expected)
+
+
+@pytest.mark.parametrize("freaks", [[1e12], [1e18], [1.7e308, -1.7e308], [4e15] * 3000])
+def test_freak_totals_do_not_spoil_the_spend_rule(spark, sample_data, tmp_path, freaks):
+    store = f"{tmp_path}/store"
+    load(spark, sample_data, "feature_store").write.parquet(store)
+    add_file(store, [(at(), at(5), "a", total, 1, total) for total in freaks], schemas.FEATURE_ROW)
+    rows = training.train_on_spend_rule(spark, store, f"{tmp_path}/model").toPandas()
+    agrees = rows.prediction == rows.label
+    assert agrees.groupby(rows.label).mean().min() >= 0.99
+    assert agrees[rows.total_spend.isin(freaks)].sum() == len(freaks)
+
+
+def test_a_failed_fit_leaves_the_previous_model(spark, odd_data, tmp_path, monkeypatch):
+    store, path = table_path(odd_data, "feature_store"), str(tmp_path)
+    save_model(spark, SOME_MODEL, path)
+    monkeypatch.setattr(newton, "MAX_PASSES", 2)
+    with pytest.raises(FailedFitError, match="not converged"):
+        training.train_on_spend_rule(spark, store, path)
+    monkeypatch.setattr(newton, "_TOLERANCE", 1e9)
+    monkeypatch.setattr(newton, "_WRONG_SHARE", 1e9)
+    with pytest.raises(FailedFitError, match="right for only 0%"):
+        training.train_on_spend_rule(spark, store, path)
+    assert load_model(spark, path) == SOME_MODEL
+
+
+def test_segments_that_do_not_settle_are_refused(spark, monkeypatch):
+    users = [(f"u{number}", float(number**3), number, float(number)) for number in range(1, 200)]
+    monkeypatch.setattr(segments, "_MAX_ITERATIONS", 1)
+    with pytest.raises(FailedFitError, match="not settled"):
+        fit_segments(frame(spark, users, schemas.USER_FEATURES))
+
+
+def test_huge_totals_of_different_size_are_told_apart(spark):
+    rows = [(at(), at(5), "a", total, 1, 1.0) for total in [1e10] * 200 + [1e18, 1.7e308]]
+    windows = frame(spark, rows, schemas.FEATURE_ROW)
+    odd = anomalies.score_anomalies(windows, anomalies.fit_grid(windows)).where("is_anomaly")
+    assert_rows(odd.select("total_spend"), [(1e18,), (1.7e308,)])
+
+
+def test_exports_score_like_their_models_in_plain_spark_ml(spark, odd_data, tmp_path):
+    examples = reviewed_windows(*(load(spark, odd_data, name) for name in LABEL_TABLES))
+    logistic = LogisticModel(-3.0, {"total_spend": 3e-4, "avg_amount": 1e-4})
+    for number, model in enumerate((logistic, fit_forest(examples, trees=3))):
+        model, path = dataclasses.replace(model, cutoff=0.3), f"{tmp_path}/model-{number}"
+        save_model(spark, model, path)
+        rollout.export_model(spark, path, f"{tmp_path}/export")
+        exported = PipelineModel.load(f"{tmp_path}/export").transform(examples.select(FEATURES))
+        assert_rows(
+            [(float(row.probability[1]), row.prediction) for row in exported.collect()],
+            score(examples, load_model(spark, path)).select("fraud_probability", "prediction"),
+        )
+    with pytest.raises(UnsafeOutputError):
+        rollout.export_model(spark, path, f"{tmp_path}/model-0")
+
+
+def test_both_exports_score_the_store(spark, odd_data):
+    scored = plans.job_export_model(spark, odd_data)
+    current = scored.select(*scored.columns[:5], "current_prediction", "current_probability")
+    assert_rows(current, run_sql(odd_data, scoring_plans.SCORE_FEATURE_STORE_SQL))
+    rows = scored.toPandas()
+    assert np.allclose(rows.trained_probability, rows.probability_before_export, 0, 1e-9)
+    assert (rows.trained_prediction == (rows.total_spend > 10_000)).mean() >= 0.99
+
+
+def test_any_number_of_versions_can_be_compared_and_rolled_out(spark, odd_data, tmp_path):
+    data_dir = str(shutil.copytree(odd_data, tmp_path / "data"))
+    more = [(100 + number, -number / 50, 3e-4, 0.1, 0.0) for number in range(257)]
+    add_file(table_path(data_dir, "fraud_models"), more, schemas.MODEL_WEIGHTS)
+    for query, statement in (
+        (reports.model_ranking_quality, reports.MODEL_RANKING_QUALITY_SQL),
+        (reports.model_version_comparison, reports.MODEL_VERSION_COMPARISON_SQL),
+        (scoring_plans.job_scoring_stream_restart, scoring_plans.JOB_SCORING_STREAM_RESTART_SQL),
+    ):
+        assert_rows(query(spark, data_dir), run_sql(data_dir, statement))
+
+
+def test_the_model_reports_read_a_registry(spark, odd_data, tmp_path):
+    for model in load_versions(spark, table_path(odd_data, "fraud_models")):
+        publish_model(spark, model, str(tmp_path))
+    dataset = {name: table_path(odd_data, name) for name in TABLES}
+    dataset["fraud_models"] = str(tmp_path)
+    for report in (reports.model_ranking_quality, reports.model_version_comparison):
+        assert_rows(report(spark, dataset), report(spark, odd_data))

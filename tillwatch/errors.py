@@ -15,3 +15,7 @@ class UnsafeOutputError(TillwatchError):
 
 class UntrainableError(TillwatchError):
     """The training rows are empty or hold a single class, so no model can be learnt."""
+
+
+class FailedFitError(TillwatchError):
+    """A fit did not converge or does not match its own examples, so its model must not be used."""

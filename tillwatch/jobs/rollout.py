@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tillwatch import schemas
 from tillwatch.models.evaluation import ranking_quality
 from tillwatch.models.scoring import score
-from tillwatch.models.store import load_model, publish_model, published_versions
+from tillwatch.models.store import load_model, publish_model, published_versions, save_as_pipeline
 from tillwatch.operators.labels import reviewed_windows
+from tillwatch.sources import storage
 from tillwatch.sources.files import literal_rows
 from tillwatch.sources.tables import read_table
 
@@ -36,6 +37,12 @@ def release_model(spark: SparkSession, model: str, registry: str) -> int:
     return version
 
 
+def export_model(spark: SparkSession, model: str, output: str) -> None:
+    """Export a model as a Spark ML `PipelineModel` for other scorers, replacing the last export."""
+    storage.require_apart(spark, output, model)
+    save_as_pipeline(spark, load_model(spark, model), output)
+
+
 def promote_model(
     spark: SparkSession, model: str, registry: str, store: str, reviews: str, tested_from: datetime
 ) -> DataFrame:

@@ -9,14 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.amounts import is_finite
+from tillwatch.operators.keyed import lookup
 from tillwatch.schemas import FEATURES
 
 CELL = tuple(f"{feature}_bin" for feature in FEATURES)
 
-# Bins double in width, and larger magnitudes share the last. With both signs and a bin for
-# missing values, the grid has at most 66^3 cells, whatever the data.
-_LAST_BIN = 32
-_MISSING_BIN = _LAST_BIN + 1
+# Bins double in width, so the largest double lies in bin 1024.
+_MISSING_BIN = 1025
 
 
 def fit_grid(features: DataFrame) -> DataFrame:
@@ -25,12 +24,14 @@ def fit_grid(features: DataFrame) -> DataFrame:
     `rarity` is the share of all windows that lie in cells no fuller than this one.
     """
     cells = _with_cell(features).groupBy(*CELL).agg(F.count("*").alias("windows"))
+    # Cells that hold n windows in all have fewer than sqrt(2n) sizes, so one task can rank those.
+    sizes = cells.groupBy("windows").agg(F.sum("windows").alias("held"))
     by_size = Window.orderBy("windows")
     everything = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    learnt = F.sum("windows").over(everything)
-    return cells.withColumns(
-        {"rarity": F.sum("windows").over(by_size) / learnt, "learnt_windows": learnt}
-    )
+    learnt = F.sum("held").over(everything)
+    rarities = {"rarity": F.sum("held").over(by_size) / learnt, "learnt_windows": learnt}
+    rated = lookup(cells, sizes.withColumns(rarities), ["windows"])
+    return rated.select(*cells.columns, *rarities)
 
 
 def score_anomalies(features: DataFrame, grid: DataFrame, alert_share: float = 0.01) -> DataFrame:
@@ -43,7 +44,7 @@ def score_anomalies(features: DataFrame, grid: DataFrame, alert_share: float = 0
     rarity = F.coalesce("rarity", F.lit(1 / (learnt + 1)))
     return (
         _with_cell(features)
-        .join(F.broadcast(grid), list(CELL), "left")
+        .join(grid, list(CELL), "left")
         .select(
             *features.columns,
             F.log10(1 / rarity).alias("anomaly_score"),
@@ -58,6 +59,6 @@ def _with_cell(features: DataFrame) -> DataFrame:
 
 def _bin(value: Column) -> Column:
     number = value.cast("double")
-    magnitude = F.least(F.log2(1 + F.abs(number)) + 0.5, F.lit(_LAST_BIN))
+    magnitude = F.log2(1 + F.abs(number)) + 0.5
     signed = (F.signum(number) * magnitude).cast("int")
     return F.when(is_finite(number), signed).otherwise(_MISSING_BIN)

@@ -1,13 +1,14 @@
-"""Regularised logistic fits: many models in the same passes, and updates of an existing model.
+"""Logistic fits: plain, regularised for many models at once, and updates of an existing model.
 
-Both minimise the examples' log loss plus a quadratic penalty for leaving a prior belief. With
-three features, Newton's method does that to full precision in a handful of passes. A pass is
+All minimise the examples' log loss plus a quadratic penalty, which may be zero, for leaving a
+prior belief. With three features, Newton's method does that in about a dozen passes. A pass is
 one aggregation that serves all models at once and returns a few numbers for each.
 """
 
 import dataclasses
-import logging
+import itertools
 import math
+import sys
 from collections import defaultdict
 from collections.abc import Collection, Hashable, Mapping, Sequence
 from dataclasses import dataclass
@@ -18,13 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillwatch import schemas
+from tillwatch.errors import FailedFitError
 from tillwatch.functions.fraud import log_loss, sigmoid
 from tillwatch.functions.text import constant
 from tillwatch.models.scoring import LogisticModel
 from tillwatch.schemas import FEATURES
 
-log = logging.getLogger(__name__)
-
 # In a model trained elsewhere, the effect of this much of each feature is at first trusted to
 # within one unit of log-odds.
 TYPICAL_SPREADS = {"total_spend": 10_000.0, "transaction_count": 5.0, "avg_amount": 2_000.0}
@@ -32,11 +32,21 @@ TYPICAL_SPREADS = {"total_spend": 10_000.0, "transaction_count": 5.0, "avg_amoun
 _VECTOR = ArrayType(schemas.DOUBLE)
 _TRIAL = schemas.schema(problem=schemas.INT, centres=_VECTOR, scales=_VECTOR, coefficients=_VECTOR)
 
-_MAX_PASSES = 100
+MAX_PASSES = 100
 
 # A search ends when its next step promises less than this share of the cost.
 _TOLERANCE = 1e-10
 
+# The least, the outer percentiles, the quartiles and the median between them, and the greatest.
+QUANTILES = (0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0)
+
+# In a fit without penalty, no row counts as lying more spreads than this from the median.
+_REACH = 1e4
+
+# Classes that can be separated have no best fit. Theirs is done once at most this share of the
+# smaller class can still be on the wrong side, where a row costs at least ln 2.
+_WRONG_SHARE = 0.01
+
 
 @dataclass(frozen=True)
 class Belief:
@@ -81,6 +91,27 @@ def update(belief: Belief, examples: DataFrame, half_life: int) -> Belief:
     return _refine(examples.withColumn("part", F.lit(0)), "part", [[0]], {0: prior})[0]
 
 
+def fit_unpenalised(
+    examples: DataFrame, count: int, frauds: int, quantiles: Sequence[Sequence[float]]
+) -> Belief:
+    """Minimise the log loss alone, given the size of the classes and each feature's `QUANTILES`.
+
+    A freak row, like a card number typed as an amount, would otherwise dominate every step. It is
+    scaled down as a whole, which leaves it on the same side of any decision boundary.
+    """
+    size = 1 + len(FEATURES)
+    prior = Belief(
+        centres=[each[len(each) // 2] for each in quantiles],
+        scales=[_robust_scale(each) for each in quantiles],
+        coefficients=[math.log(frauds / (count - frauds))] + [0.0] * len(FEATURES),
+        precision=np.zeros((size, size)).tolist(),
+        examples=count,
+    )
+    enough = _WRONG_SHARE * min(frauds, count - frauds) * math.log(2)
+    rows = examples.withColumn("part", F.lit(0))
+    return _refine(rows, "part", [[0]], {0: prior}, _REACH, enough)[0]
+
+
 def fit_many(
     examples: DataFrame, part: str, problems: Mapping[Hashable, tuple[Collection, float]]
 ) -> dict[Hashable, Belief]:
@@ -111,12 +142,19 @@ def fit_many(
     return {names[number]: belief for number, belief in fitted.items()}
 
 
+def _robust_scale(quantiles: Sequence[float]) -> float:
+    """One over the distance from the median to the nearest quantile that differs from it."""
+    median = quantiles[len(quantiles) // 2]
+    distances = [abs(value - median) for value in quantiles if value != median]
+    return 1 / max(min(distances, default=math.inf), sys.float_info.min)
+
+
 class _Search:
     """Newton's method for one problem. A step that does not lower the cost is halved."""
 
-    def __init__(self, prior: Belief):
+    def __init__(self, prior: Belief, enough: float):
         self.prior = self.best = prior
-        self.cost = math.inf
+        self.cost, self.enough = math.inf, enough
         self.step = np.zeros(len(prior.coefficients))
         self.is_done = False
 
@@ -132,24 +170,33 @@ class _Search:
         if cost < self.cost and np.isfinite(curvature).all():
             self.best, self.cost = dataclasses.replace(trial, precision=curvature.tolist()), cost
             self.step = -np.linalg.lstsq(curvature, gradient + pull, rcond=None)[0]
-        else:
+        elif self.cost < math.inf:
             self.step = self.step / 2
+        else:
+            raise FailedFitError("The features are too large to compute a fit with.")
+        if self.cost <= self.enough:
+            self.step = np.zeros_like(self.step)
         self.is_done = self.step @ self.best.precision @ self.step <= _TOLERANCE * self.cost
 
 
 def _refine(
-    examples: DataFrame, part: str, selections: Sequence[Collection], priors: Mapping[int, Belief]
+    examples: DataFrame,
+    part: str,
+    selections: Sequence[Collection],
+    priors: Mapping[int, Belief],
+    reach: float | None = None,
+    enough: float = 0.0,
 ) -> dict[int, Belief]:
-    searches = {number: _Search(prior) for number, prior in priors.items()}
-    for _ in range(_MAX_PASSES):
+    """Search until each cost has stopped falling or is low `enough`."""
+    searches = {number: _Search(prior, enough) for number, prior in priors.items()}
+    for passes in itertools.count():
         trials = {number: each.trial() for number, each in searches.items() if not each.is_done}
         if not trials:
-            break
-        for number, *sums in _derivatives(_per_problem(examples, part, selections, trials)):
+            return {number: search.trial() for number, search in searches.items()}
+        if passes == MAX_PASSES:
+            raise FailedFitError(f"A logistic fit had not converged after {MAX_PASSES} passes.")
+        for number, *sums in _derivatives(_per_problem(examples, part, selections, trials), reach):
             searches[number].advance(*sums)
-    else:
-        log.warning("A logistic fit had not converged after %d passes.", _MAX_PASSES)
-    return {number: search.trial() for number, search in searches.items()}
 
 
 def _per_problem(
@@ -170,11 +217,16 @@ def _per_problem(
     return examples.select("label", *FEATURES, F.inline(F.try_element_at(by_part, part)))
 
 
-def _derivatives(trials: DataFrame) -> list[Row]:
+def _derivatives(trials: DataFrame, reach: float | None) -> list[Row]:
     """Each problem's number, and the summed log loss of its trial with gradient and Hessian."""
     # Written as SQL, a pass is planned in a few calls to the JVM instead of several hundred.
-    scaled = [f"({name} - centres[{i}]) * scales[{i}] AS {name}" for i, name in enumerate(FEATURES)]
-    inputs = ["1", *FEATURES]
+    scaled = [f"({name} - centres[{i}]) * scales[{i}]" for i, name in enumerate(FEATURES)]
+    inputs, damping = ["1", *FEATURES], "1"
+    if reach:
+        scaled = [f"greatest(-1e300D, least({value}, 1e300D))" for value in scaled]
+        damping = f"{reach}D / greatest({reach}D, {', '.join(f'abs({x})' for x in FEATURES)})"
+        inputs = [f"({x} * damping)" for x in inputs]
+    scaled = [f"{value} AS {name}" for value, name in zip(scaled, FEATURES)]
     log_odds = " + ".join(f"{x} * coefficients[{i}]" for i, x in enumerate(inputs))
 
     def sums(factor: str) -> str:
@@ -184,7 +236,7 @@ def _derivatives(trials: DataFrame) -> list[Row]:
     z = F.col("z")
     return (
         trials.selectExpr("problem", "label", "coefficients", *scaled)
-        .selectExpr("*", f"{log_odds} AS z")
+        .selectExpr("*", f"{damping} AS damping", f"{log_odds} AS z")
         .withColumn("p", sigmoid(z))
         .groupBy("problem")
         .agg(F.sum(log_loss(z, F.col("label"))), F.expr(sums("(p - label)")), F.expr(hessian))

@@ -6,6 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,6 +60,25 @@ def from_spark_ml(fitted: PipelineModel) -> FraudModel:
     return SparkMlModel(fitted)
 
 
+def to_spark_ml(model: FraudModel) -> PipelineModel:
+    """The model as a pipeline that packs its features and classifies them at its cut-off."""
+    if isinstance(model, SparkMlModel):
+        *preparation, classifier = model.stages.stages
+        thresholds = {classifier.thresholds: [1 - model.cutoff, model.cutoff]}
+        return PipelineModel([*preparation, classifier.copy(thresholds)])
+    # Spark ML has no Python constructor for a regression with given weights.
+    regression = LogisticRegressionModel(
+        LogisticRegressionModel._new_java_obj(
+            "org.apache.spark.ml.classification.LogisticRegressionModel",
+            "fraud_classifier",
+            Vectors.dense(list(model.weights.values())),
+            float(model.intercept),
+        )
+    )
+    assembler = VectorAssembler(inputCols=list(model.weights), outputCol="features")
+    return PipelineModel([assembler, regression.setThreshold(model.cutoff)])
+
+
 def score(features: DataFrame, model: FraudModel) -> DataFrame:
     """The usable rows with `fraud_probability`, `prediction` (0.0 or 1.0) and `model_version`."""
     return model.with_probability(features.where(has_usable_features())).withColumns(

@@ -13,17 +13,19 @@ import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Row, SparkSession
-from pyspark.sql import functions as F
 
 from tillwatch import schemas
 from tillwatch.errors import MissingInputError, TillwatchError
-from tillwatch.models.scoring import FraudModel, LogisticModel, SparkMlModel, from_spark_ml
+from tillwatch.models.scoring import (
+    FraudModel,
+    LogisticModel,
+    SparkMlModel,
+    from_spark_ml,
+    to_spark_ml,
+)
 from tillwatch.sources import storage
 from tillwatch.sources.files import read_parquet
 
-# Models become constants in query plans, so only so many can be compared at once.
-MAX_COMPARED_MODELS = 256
-
 _MANIFEST = "model.json"
 
 # A glob for what `save_model` or Spark ML leaves in a model's folder.
@@ -62,36 +64,52 @@ def published_versions(spark: SparkSession, registry: str) -> list[int]:
     return sorted(int(path.split("/")[-2].removeprefix("model_version=")) for path in manifests)
 
 
-def load_model(spark: SparkSession, path: str) -> FraudModel:
-    """The model at a location; the one with the highest version if it holds several."""
+def save_as_pipeline(spark: SparkSession, model: FraudModel, path: str) -> None:
+    """Replace the path with a Spark ML `PipelineModel` that scores like the model.
+
+    It takes the feature columns, and loads wherever Spark runs, without this library.
+    """
+    storage.require_replaceable(spark, path, "{stages,metadata}")
+    to_spark_ml(model).write().session(spark).overwrite().save(path)
+
+
+def load_model(spark: SparkSession, path: str, oldest: bool = False) -> FraudModel:
+    """The model at a location. Of several, the one with the highest version, or the `oldest`."""
     if versions := published_versions(spark, path):
-        return _load_saved(spark, f"{path}/model_version={versions[-1]}")
+        return _load_saved(spark, f"{path}/model_version={versions[0 if oldest else -1]}")
     if storage.exists(spark, f"{path}/{_MANIFEST}"):
         return _load_saved(spark, path)
     if storage.exists(spark, f"{path}/stages"):
         return from_spark_ml(PipelineModel.read().session(spark).load(path))
     weights = read_parquet(spark, path, schemas.MODEL_WEIGHTS)
-    if current := weights.orderBy(F.desc("model_version")).first():
-        return _from_weights(current)
+    if chosen := weights.orderBy("model_version", ascending=oldest).first():
+        return _from_weights(chosen)
     raise MissingInputError(f"There is no model at {path}.")
 
 
 def load_logistic(spark: SparkSession, path: str) -> LogisticModel:
     """Like `load_model`, for work that needs the model's weights."""
-    model = load_model(spark, path)
-    if not isinstance(model, LogisticModel):
-        raise TillwatchError(f"The model at {path} is not logistic, so it has no weights.")
-    return model
+    return _as_logistic(load_model(spark, path), path)
 
 
 def load_versions(spark: SparkSession, path: str) -> list[LogisticModel]:
-    """Every model of a table of weights, in ascending order of version."""
-    rows = read_parquet(spark, path, schemas.MODEL_WEIGHTS).take(MAX_COMPARED_MODELS + 1)
-    if not rows:
+    """Every model at a location, in ascending order of version. All must be logistic."""
+    if versions := published_versions(spark, path):
+        models = [_load_saved(spark, f"{path}/model_version={version}") for version in versions]
+    elif storage.exists(spark, f"{path}/{{{_MANIFEST},stages}}"):
+        models = [load_model(spark, path)]
+    else:
+        weights = read_parquet(spark, path, schemas.MODEL_WEIGHTS).collect()
+        models = sorted(map(_from_weights, weights), key=lambda model: model.version)
+    if not models:
         raise MissingInputError(f"There is no model at {path}.")
-    if len(rows) > MAX_COMPARED_MODELS:
-        raise TillwatchError(f"{path} holds more than {MAX_COMPARED_MODELS} models.")
-    return sorted(map(_from_weights, rows), key=lambda model: model.version)
+    return [_as_logistic(model, path) for model in models]
+
+
+def _as_logistic(model: FraudModel, path: str) -> LogisticModel:
+    if not isinstance(model, LogisticModel):
+        raise TillwatchError(f"A model at {path} is not logistic, so it has no weights.")
+    return model
 
 
 def _load_saved(spark: SparkSession, path: str) -> FraudModel:

@@ -7,31 +7,47 @@ pass a stored table rather than a long computation.
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.errors import UntrainableError
-from tillwatch.models.newton import fit_many
-from tillwatch.models.scoring import LogisticModel, SparkMlModel, from_spark_ml
+from tillwatch.errors import FailedFitError, UntrainableError
+from tillwatch.functions.fraud import has_usable_features
+from tillwatch.models.newton import QUANTILES, fit_many, fit_unpenalised
+from tillwatch.models.scoring import LogisticModel, SparkMlModel
+from tillwatch.operators.keyed import named
 from tillwatch.schemas import FEATURES
 
 # The regularisation of models that learn from analysts' verdicts.
 DEFAULT_STRENGTH = 0.01
 
-MAX_ITERATIONS = 100
+# A model of a rule must give at least this share of each class the rule's label.
+LEAST_AGREEMENT = 0.95
 
 
-def require_both_classes(examples: DataFrame) -> dict[str, int]:
-    """Count `examples` and `frauds`, and refuse rows that would silently give a constant model."""
-    count, frauds = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+def require_both_classes(examples: DataFrame, **measures: Column) -> dict:
+    """Count `examples` and `frauds`, and refuse rows that would silently give a constant model.
+
+    Rows with a null label do not count. Further `measures` are taken in the same pass.
+    """
+    classes = {"examples": F.count("label"), "frauds": F.count_if(F.col("label") == 1)}
+    figures = examples.agg(*named(classes | measures)).first().asDict()
+    count, frauds = figures["examples"], figures["frauds"]
     if not count:
         raise UntrainableError("There are no usable rows to train on.")
     if frauds in (0, count):
         label = "fraud" if frauds else "genuine"
         raise UntrainableError(f"All {count} training rows are labelled {label}.")
-    return {"examples": count, "frauds": frauds}
+    return figures
+
+
+def require_agreement(scored: DataFrame) -> None:
+    """Refuse a model whose `prediction` misses the `label` of too many rows of either class."""
+    agrees = F.avg((F.col("prediction") == F.col("label")).cast("int"))
+    for label, share in scored.groupBy("label").agg(agrees).collect():
+        if share < LEAST_AGREEMENT:
+            raise FailedFitError(f"The fit is right for only {share:.0%} of label {label}.")
 
 
 def feature_assembler(features: Sequence[str] = FEATURES) -> VectorAssembler:
@@ -39,16 +55,28 @@ def feature_assembler(features: Sequence[str] = FEATURES) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features")
 
 
-def fit_logistic(examples: DataFrame, features: Sequence[str] = FEATURES) -> LogisticModel:
-    """Fit a logistic regression without any penalty, in at most `MAX_ITERATIONS` iterations."""
-    regression = LogisticRegression(family="binomial", maxIter=MAX_ITERATIONS)
-    return from_spark_ml(Pipeline(stages=[feature_assembler(features), regression]).fit(examples))
+def fit_logistic(rows: DataFrame) -> tuple[LogisticModel, dict[str, int]]:
+    """Fit a logistic regression without any penalty to the labelled rows with usable features.
+
+    Also gives the numbers of `examples` and `frauds`, and of the rows `left_out`.
+    """
+    usable = has_usable_features()
+    values = (F.when(usable, F.col(name).cast("double")) for name in FEATURES)
+    counts = require_both_classes(
+        rows.withColumn("label", F.when(usable, F.col("label"))),
+        left_out=F.count_if(~usable),
+        quantiles=F.array(*(F.percentile_approx(each, list(QUANTILES), 1000) for each in values)),
+    )
+    sizes = counts["examples"], counts["frauds"]
+    return fit_unpenalised(rows.where(usable), *sizes, counts.pop("quantiles")).model(), counts
 
 
 def recalibrate(model: LogisticModel, examples: DataFrame) -> LogisticModel:
     """Stretch and shift a model's log-odds to fit the examples' fraud rates (Platt scaling)."""
-    scaling = fit_logistic(examples.withColumn("log_odds", model.log_odds()), ["log_odds"])
-    slope = scaling.weights["log_odds"]
+    # The log-odds stand in for the first feature, and the others are held constant.
+    inputs = dict.fromkeys(FEATURES, F.lit(0.0)) | {FEATURES[0]: model.log_odds()}
+    scaling, _ = fit_logistic(examples.withColumns(inputs))
+    slope = scaling.weights[FEATURES[0]]
     weights = {feature: slope * weight for feature, weight in model.weights.items()}
     return LogisticModel(scaling.intercept + slope * model.intercept, weights, cutoff=model.cutoff)
 

@@ -129,9 +129,9 @@ PREDICTION_STATS_SQL = f"""
 
 
 def prediction_reasons(spark: SparkSession, data_dir: Dataset) -> DataFrame:
-    """The stored windows that the current model flags, with the feature that weighs the most."""
+    """Each known user's flagged windows, once each, with the feature that weighs the most."""
     model = load_logistic(spark, table_path(data_dir, "fraud_models"))
-    return flag_reasons(load(spark, data_dir, "feature_store"), model)
+    return flag_reasons(usable_windows(load(spark, data_dir, "feature_store")), model)
 
 
 PREDICTION_REASONS_SQL = f"""
@@ -144,7 +144,7 @@ PREDICTION_REASONS_SQL = f"""
                  (transaction_count - avg(transaction_count) OVER ()) * w_transaction_count
                      AS transaction_count_effect,
                  (avg_amount - avg(avg_amount) OVER ()) * w_avg_amount AS avg_amount_effect
-          FROM {sql.scored("feature_store")})
+          FROM {sql.scored(sql.USABLE_WINDOWS)})
     WHERE prediction = 1"""
 
 
