@@ -14,7 +14,7 @@ from tillwatch.operators import history, ordered, signals
 from tillwatch.operators.cleaning import deduplicate
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.features import scoring_features
-from tillwatch.operators.keyed import lookup, replace_by_key
+from tillwatch.operators.keyed import lookup
 from tillwatch.operators.medians import with_median_and_deviation
 from tillwatch.operators.messages import encode_transactions
 from tillwatch.operators.predictions import with_fraud_flags
@@ -149,18 +149,16 @@ def test_a_lookup_in_an_aggregate_splits_the_hot_key(spark, skewed_payments, how
         assert "skew=true" in executed_plan(lookup(skewed_payments, totals, ["user_id"], how))
 
 
-def test_history_and_merge_joins_split_the_hot_key(spark, skewed_payments):
+def test_history_joins_split_the_hot_key(spark, skewed_payments):
     store = skewed_payments.select(
         "user_id",
         F.col("event_time").alias("window_end"),
         *(F.col("amount").alias(feature) for feature in schemas.FEATURES),
     )
     as_of = history.with_features_as_of(skewed_payments, store, busy_above=1000)
-    changes = skewed_payments.where("amount = 2")
     with settings(spark, SMALL_LIMITS):
         assert "skew=true" in executed_plan(history.with_trailing_spend(skewed_payments))
         assert "skew=true" in executed_plan(as_of)
-        assert "skew=true" in executed_plan(replace_by_key(skewed_payments, changes, ["user_id"]))
 
 
 def test_medians_deduplication_and_fraud_flags_split_the_hot_key(spark, skewed_payments):

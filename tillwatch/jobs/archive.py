@@ -15,6 +15,7 @@ from tillwatch.sources.files import replace_table, spread
 from tillwatch.sources.synthetic import synthetic_transactions
 from tillwatch.sources.tables import read_since, read_table
 from tillwatch.sources.topics import open_topic
+from tillwatch.sources.workspace import materialize
 
 
 def load_exports(spark: SparkSession, source: str, output: str, quarantine: str) -> DataFrame:
@@ -50,15 +51,22 @@ def merge_exports(spark: SparkSession, archive: str, exports: str, output: str)
     The result becomes the next version of `output`, so a failed merge leaves the last one current.
     Later runs can give `output` as the archive, and then rewrite only the days that change.
     """
-    validated = cleaning.validate_exports(read_table(spark, exports, schemas.RAW_EXPORT))
-    reason = F.coalesce("reject_reason", F.when(F.col("event_id").isNull(), "no_event_id"))
-    rejected = dict(validated.groupBy(reason.alias("reason")).count().dropna().collect())
-    changes = cleaning.latest_corrections(validated)
+    changes, figures = read_corrections(spark, exports)
     written = merge_into(archive, output, changes, ["event_id"], "event_time")
-    record_figures(spark, output, rejected_changes=sum(rejected.values()), by_reason=rejected)
+    record_figures(spark, output, **figures)
     return written
 
 
+def read_corrections(spark: SparkSession, exports: str) -> tuple[DataFrame, dict]:
+    """From one pass over raw exports: the winning change per event id, and counts of rejects."""
+    validated = cleaning.validate_exports(read_table(spark, exports, schemas.RAW_EXPORT))
+    stored = materialize(cleaning.latest_corrections(validated), "corrections")
+    is_accepted = F.col("reject_reason").isNull()
+    rejected = dict(stored.where(~is_accepted).select("reject_reason", "loads").collect())
+    figures = {"rejected_changes": sum(rejected.values()), "by_reason": rejected}
+    return stored.where(is_accepted).select(*schemas.TRANSACTION.names), figures
+
+
 def repair_dead_letters(spark: SparkSession, letters: str, output: str) -> DataFrame:
     """Recover payments from the dead-letter store by reading them leniently, replacing `output`.
 

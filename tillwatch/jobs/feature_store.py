@@ -15,6 +15,7 @@ from tillwatch.operators.features import window_features
 from tillwatch.sources import storage
 from tillwatch.sources.files import replace_table
 from tillwatch.sources.tables import VersionedTable, read_since, read_table
+from tillwatch.sources.workspace import materialize
 
 
 def backfill_store(
@@ -35,7 +36,16 @@ def backfill_store(
     if since:
         # A window that straddles midnight would lack its earlier payments.
         fresh = fresh.where(F.col("window_start") >= utc_midnight(since))
-    return merge_into(store, output, fresh, schemas.WINDOW_KEY, "window_start")
+    changes = materialize(fresh, "fresh-features")
+    return merge_into(store, output, changes, schemas.WINDOW_KEY, "window_start")
+
+
+def divide_store(spark: SparkSession, store: str, output: str) -> None:
+    """Copy a store, row for row, into a table with day folders that backfills can revise."""
+    storage.require_apart(spark, output, store)
+    stored = read_table(spark, store, schemas.FEATURE_ROW)
+    dated = stored.withColumn("window_day", utc_day(F.col("window_start")))
+    VersionedTable(spark, output).publish(dated, "window_day")
 
 
 def compact_store(

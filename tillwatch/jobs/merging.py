@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch import schemas
 from tillwatch.functions.times import utc_day
-from tillwatch.operators.keyed import days_in, lookup, on_days, replace_by_key
+from tillwatch.operators.keyed import days_in, fits_broadcast, having_keys, lookup, on_days
 from tillwatch.sources import storage
 from tillwatch.sources.tables import VersionedTable, read_table
 from tillwatch.sources.workspace import materialize
@@ -18,9 +18,13 @@ def merge_into(
 ) -> DataFrame:
     """Publish the target with the changes as the next version of `output`, and return all of it.
 
+    The changes, one per key, are read several times, so pass a stored table. `merge_action` tells
+    whether a row replaced all target rows of its key (`updated`), is new (`inserted`) or was left
+    alone (`kept`). Whole target rows are shuffled at most once.
+
     The first merge copies a plain target into the versioned `output`, with a folder per UTC day
     of `time`. From then on the target can be `output` itself, and only the days that gain or
-    lose a row are rewritten. `merge_action` is as in `replace_by_key`.
+    lose a row are rewritten.
     """
     spark, day = changes.sparkSession, schemas.DAY_COLUMNS[time]
     table, schema, dated = VersionedTable(spark, output), changes.schema, utc_day(F.col(time))
@@ -28,12 +32,30 @@ def merge_into(
     if not is_in_place:
         storage.require_apart(spark, output, target)
     rows = table.read() if is_in_place else read_table(spark, target, schema).withColumn(day, dated)
-    changes, days = materialize(changes.withColumn(day, dated), "changes"), None
+    rows, changes, days = rows.select(*schema.names, day), changes.withColumn(day, dated), None
+
+    # Most changes are new rows, so the replaced keys stay small enough to broadcast far longer.
+    matching = having_keys(rows.select(*keys, day), changes, keys)
+    replaced = materialize(matching.distinct(), "replaced-keys")
     if is_in_place:
-        losing = lookup(rows, changes, keys, "left_semi")
-        days = days_in(losing.select(day).unionByName(changes.select(day)), day)
+        days = days_in(replaced.select(day).unionByName(changes.select(day)), day)
         rows = on_days(rows, day, days)
-    version = table.publish(replace_by_key(rows.select(changes.columns), changes, keys), day, days)
+    if are_few := fits_broadcast(replaced):
+        replaced = F.broadcast(replaced)
+    kept, updated, inserted = (
+        lookup(side, replaced.select(*keys), keys, how).withColumn("merge_action", F.lit(action))
+        for side, how, action in (
+            (rows, "left_anti", "kept"),
+            (changes, "left_semi", "updated"),
+            (changes, "left_anti", "inserted"),
+        )
+    )
+    if are_few and not is_in_place:
+        merged = kept.union(updated).union(inserted).hint("rebalance", day)
+    else:
+        # The kept rows either lie by day already or have just been shuffled for the join.
+        merged = kept.union(updated.union(inserted).hint("rebalance", day))
+    version = table.publish(merged, day, days, rebalance=False)
 
     action = F.when(F.col("table_version") == version, F.col("merge_action")).otherwise("kept")
     return table.read().select(*schema.names, action.alias("merge_action"))

@@ -43,10 +43,15 @@ def validate_exports(exports: DataFrame) -> DataFrame:
 
 
 def latest_corrections(validated: DataFrame) -> DataFrame:
-    """For each event id among the accepted exports, the payment as it was loaded last."""
-    accepted = validated.where(F.col("reject_reason").isNull() & F.col("event_id").isNotNull())
-    loads = accepted.select(*schemas.TRANSACTION.names, "loaded_at")
-    return greatest_per_key(loads, ["event_id"], ["loaded_at", *_VERSION_ORDER]).drop("loaded_at")
+    """For each event id among the accepted exports, the payment as it was loaded last.
+
+    The others are reduced to one row per `reject_reason`. `loads` counts the rows behind each.
+    """
+    reason = F.coalesce("reject_reason", F.when(F.col("event_id").isNull(), "no_event_id"))
+    loads = validated.select(*schemas.TRANSACTION.names, "loaded_at", reason.alias("reject_reason"))
+    keyed = loads.withColumn("event_id", F.when(F.col("reject_reason").isNull(), F.col("event_id")))
+    keys, order = ["event_id", "reject_reason"], ["loaded_at", *_VERSION_ORDER]
+    return greatest_per_key(keyed, keys, order, loads=F.count("*")).drop("loaded_at")
 
 
 def deduplicate(transactions: DataFrame) -> DataFrame:

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.times import day_constant
 
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+
+_ROW_OVERHEAD_BYTES = 64
+
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """The columns, each aliased to its name."""
@@ -55,22 +59,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def replace_by_key(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge changes, one per key, into a target that may repeat keys.
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows, as measured by one pass over them, may be sent to every executor."""
+    sizes = (F.nvl(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in rows.columns)
+    total = rows.agg(F.sum(sum(sizes, F.lit(_ROW_OVERHEAD_BYTES)))).first()[0]
+    return (total or 0) <= MAX_BROADCAST_BYTES
 
-    `merge_action` tells whether a row replaced all target rows of its key (`updated`), is new
-    (`inserted`) or was left alone (`kept`). The changes are read several times, so pass a
-    stored table; when that is small, the target is never shuffled.
-    """
-    changed_keys = changes.select(*keys)
-    kept = lookup(target, changed_keys, keys, "left_anti").withColumn("merge_action", F.lit("kept"))
-    replaced = (
-        lookup(target.select(*keys), changed_keys, keys, "left_semi")
-        .distinct()
-        .withColumn("merge_action", F.lit("updated"))
-    )
-    applied = lookup(changes, replaced, keys, "left").fillna({"merge_action": "inserted"})
-    return kept.unionByName(applied)
+
+def having_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows with the keys of any row of a stored table. If those are few, no row is shuffled."""
+    wanted = wanted.select(*keys)
+    if fits_broadcast(wanted):
+        wanted = F.broadcast(wanted)
+    return lookup(rows, wanted, keys, "left_semi")
 
 
 def with_blank_row(rows: DataFrame) -> DataFrame:

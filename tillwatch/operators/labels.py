@@ -8,7 +8,7 @@ from tillwatch.functions.fraud import has_usable_features, spend_label
 from tillwatch.functions.times import window_start
 from tillwatch.operators.feature_store import FULLEST
 from tillwatch.operators.features import window_features
-from tillwatch.operators.keyed import greatest_per_key
+from tillwatch.operators.keyed import greatest_per_key, having_keys
 from tillwatch.schemas import FEATURES, WINDOW_KEY
 
 EXAMPLE_COLUMNS = (*WINDOW_KEY, *FEATURES, "label", "review_id")
@@ -42,12 +42,13 @@ def final_verdicts(store: DataFrame, reviews: DataFrame) -> DataFrame:
     """The last decided review of each window, with the features of its fullest usable row.
 
     The features are null if the store has no such row. `reviews` counts the window's decided
-    reviews. Both tables are reduced by one aggregation, which takes one shuffle and no join.
+    reviews. The other windows are dropped first, and one aggregation then reduces both tables.
     """
-    stored = _usable_rows(store).select(*WINDOW_KEY, F.struct(*FULLEST).alias("stored"))
     decided = reviews.where(F.col("label").isin(0, 1)).select(
         *WINDOW_KEY, F.struct("reviewed_at", "review_id", "label").alias("verdict")
     )
+    reviewed = having_keys(_usable_rows(store), decided, WINDOW_KEY)
+    stored = reviewed.select(*WINDOW_KEY, F.struct(*FULLEST).alias("stored"))
     return (
         stored.unionByName(decided, allowMissingColumns=True)
         .groupBy(*WINDOW_KEY)

@@ -1,6 +1,6 @@
 """Queries that check, repair and summarise the feature store."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,8 +18,7 @@ def feature_store_backfill(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     return jobs.backfill_store(spark, archive, store, new_folder(spark, "feature-store"))
 
 
-FEATURE_STORE_BACKFILL_SQL = f"""
-    WITH fresh AS {sql.windows("transactions", 300)}
+_MERGED_WITH_FRESH = """
     SELECT *, 'kept' AS merge_action FROM feature_store AS stale
     ANTI JOIN fresh ON stale.window_start = fresh.window_start
                    AND stale.user_id IS NOT DISTINCT FROM fresh.user_id
@@ -30,6 +29,23 @@ FEATURE_STORE_BACKFILL_SQL = f"""
                    THEN 'updated' ELSE 'inserted' END
     FROM fresh"""
 
+FEATURE_STORE_BACKFILL_SQL = f"""
+    WITH fresh AS {sql.windows("transactions", 300)} {_MERGED_WITH_FRESH}"""
+
+
+def feature_store_partial_backfill(
+    spark: SparkSession, data_dir: Dataset, since: date = date(2026, 9, 8)
+) -> DataFrame:
+    """The store after a backfill from one day on, which leaves earlier days' files untouched."""
+    archive, store = table_path(data_dir, "transactions"), new_folder(spark, "feature-store")
+    jobs.divide_store(spark, table_path(data_dir, "feature_store"), store)
+    return jobs.backfill_store(spark, archive, store, store, since)
+
+
+FEATURE_STORE_PARTIAL_BACKFILL_SQL = f"""
+    WITH fresh AS (FROM {sql.windows("transactions", 300)} WHERE window_start >= DATE '2026-09-08')
+    {_MERGED_WITH_FRESH}"""
+
 
 def feature_store_reconcile(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Each day's stored windows checked against the archive: what a backfill would change."""

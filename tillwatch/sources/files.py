@@ -61,7 +61,8 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     require_input(spark, path)
     if schema is None:
         return spark.read.parquet(path)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    quoted = ("`" + name.replace("`", "``") + "`" for name in schema.names)
+    return spark.read.schema(schema).parquet(path).select(*quoted)
 
 
 def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
@@ -84,16 +85,17 @@ def sized_for_writing(cached_rows: DataFrame, count: int) -> DataFrame:
     return cached_rows.coalesce(max(1, count // _LEAST_ROWS_PER_FILE))
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+def write_parquet(
+    rows: DataFrame, path: str, partition_by: str | None = None, rebalance: bool = True
+) -> None:
     """Replace a Parquet folder, leaving a `_SUCCESS` marker once it is complete.
 
-    Partitioned output is rebalanced first, so that a small partition becomes one file and a
-    huge one is written by many tasks.
+    Unless told otherwise, partitioned output is rebalanced first, so that a small partition
+    becomes one file and a huge one is written by many tasks.
     """
-    if partition_by:
-        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-    else:
-        writer = rows.write
+    if partition_by and rebalance:
+        rows = rows.hint("rebalance", partition_by)
+    writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
     (
         writer.mode("overwrite")
         .option("partitionOverwriteMode", "static")

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch import schemas
 from tillwatch.errors import MissingInputError, UnsafeOutputError
-from tillwatch.functions.times import day_constant, utc_midnight
+from tillwatch.functions.times import day_constant, utc_day, utc_midnight
 from tillwatch.operators.keyed import days_in, greatest_per_key, lookup, named, on_days
 from tillwatch.sources import storage
 from tillwatch.sources.files import (
@@ -58,13 +58,28 @@ def read_table(
 
 def read_since(spark: SparkSession, path: str, schema: StructType, since: date | None) -> DataFrame:
     """The payments or windows from a UTC day on, or all. Folders of earlier days are not opened."""
-    rows = read_table(spark, path, schema)
     if since is None:
-        return rows
-    time, day = next(pair for pair in schemas.DAY_COLUMNS.items() if pair[0] in schema.names)
-    dated = read_table(spark, path, schemas.schema(schema, **{day: schemas.DATE}), verify=False)
+        return read_table(spark, path, schema)
+    rows, time, day = _read_dated(spark, path, schema)
     may_be_recent = F.col(day).isNull() | (F.col(day) >= day_constant(since))
-    return dated.where(may_be_recent & (F.col(time) >= utc_midnight(since))).select(rows.columns)
+    return rows.where(may_be_recent & (F.col(time) >= utc_midnight(since))).select(schema.names)
+
+
+def read_days(
+    spark: SparkSession, path: str, schema: StructType, days: Sequence[date | None]
+) -> DataFrame:
+    """The payments or windows of these UTC days. Folders of other days are not opened."""
+    rows, time, day = _read_dated(spark, path, schema)
+    opened = on_days(rows, day, [*days, None]).withColumn(day, utc_day(F.col(time)))
+    return on_days(opened, day, days).select(schema.names)
+
+
+def _read_dated(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, str, str]:
+    """A table with its day column, which is null unless it is divided by day, and both names."""
+    time, day = next(pair for pair in schemas.DAY_COLUMNS.items() if pair[0] in schema.names)
+    verified = read_table(spark, path, schema).schema
+    dated = schemas.schema(verified, **{day: schemas.DATE})
+    return read_table(spark, path, dated, verify=False), time, day
 
 
 def revisable_table(spark: SparkSession, path: str) -> "KeyedTable | VersionedTable | None":
@@ -80,17 +95,23 @@ def revisable_table(spark: SparkSession, path: str) -> "KeyedTable | VersionedTa
 class BatchTable:
     """An append-only table with a `batch_id=N` folder per micro-batch.
 
-    Any Parquet reader can read it and sees `batch_id` as a partition column.
+    Any Parquet reader can read it and sees `batch_id` as a partition column. If `dated_by` names
+    a time, each batch has a folder per UTC day of that time.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
+    dated_by: str | None = None
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch, unless an earlier attempt already has."""
-        if not self.has_batch(batch_id):
-            write_parquet(rows.select(*self.schema.names), self._folder(batch_id))
+        if self.has_batch(batch_id):
+            return
+        rows, day = rows.select(*self.schema.names), schemas.DAY_COLUMNS.get(self.dated_by)
+        if day:
+            rows = rows.withColumn(day, utc_day(F.col(self.dated_by)))
+        write_parquet(rows, self._folder(batch_id), day, rebalance=False)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether this batch has been written in full."""
@@ -142,7 +163,11 @@ class VersionedTable:
         return _read_folders(self.spark, self.path, folders, schema)
 
     def publish(
-        self, rows: DataFrame, day_column: str, days: Collection[date | None] | None = None
+        self,
+        rows: DataFrame,
+        day_column: str,
+        days: Collection[date | None] | None = None,
+        rebalance: bool = True,
     ) -> int:
         """Make the rows the next version, and give its number.
 
@@ -152,7 +177,7 @@ class VersionedTable:
         has_versions = storage.exists(self.spark, f"{self.path}/table_version=*")
         if storage.holds_data(self.spark, self.path) and not has_versions:
             raise UnsafeOutputError(f"{self.path} holds data that is not a versioned table.")
-        write_parquet(rows, f"{self.path}/table_version={version}", day_column)
+        write_parquet(rows, f"{self.path}/table_version={version}", day_column, rebalance)
         folders = self._day_folders(version)
         if days is not None and version > 1:
             replaced = {f"{day_column}={day or _NULL_PARTITION}" for day in days}
@@ -228,6 +253,10 @@ class KeyedTable:
         write_parquet(rows, self._folder(span), self.day_column)
         spans[len(spans) - len(merged) :] = [span]
 
+    def changes(self) -> DataFrame:
+        """For the writer: the stored rows without a shuffle, so also some that were replaced."""
+        return self._changes(self._written).drop("changed_in")
+
     def matching(self, rows: DataFrame) -> DataFrame:
         """For the writer: the stored rows with these rows' keys, from the partitions they touch."""
         stored = self._changes(self._written)

@@ -11,8 +11,9 @@ from tillwatch.functions.times import utc_day
 from tillwatch.models import newton
 from tillwatch.models.scoring import LogisticModel
 from tillwatch.models.store import load_logistic, publish_model, published_versions
+from tillwatch.operators.keyed import days_in
 from tillwatch.operators.labels import reviewed_windows
-from tillwatch.sources.tables import read_since
+from tillwatch.sources.tables import read_days
 from tillwatch.sources.topics import CATCH_UP, Intake
 from tillwatch.streaming.runner import StreamJob, cached
 from tillwatch.streaming.state import Handover
@@ -47,7 +48,9 @@ def start_model_updates(
         belief = newton.Belief.loosely_in(current)
         if earlier and LogisticModel(**earlier["model"]) == current:
             belief = newton.Belief(**earlier["belief"])
-        with cached(reviewed_windows(_windows_around(verdicts, store), verdicts)) as examples:
+        days = days_in(verdicts.select(utc_day(F.col("window_start")).alias("day")), "day")
+        windows = read_days(spark, store, schemas.FEATURE_ROW, days)
+        with cached(reviewed_windows(windows, verdicts)) as examples:
             updated = newton.update(belief, examples, half_life)
         if updated.examples > belief.examples:
             current = dataclasses.replace(updated.model(current.version + 1), cutoff=current.cutoff)
@@ -61,13 +64,3 @@ def start_model_updates(
         publish_model(spark, LogisticModel(**state["model"]), registry)
 
     return job.for_each_batch(job.table(reviews, schemas.REVIEW), learn, outputs=[])
-
-
-def _windows_around(verdicts: DataFrame, store: str) -> DataFrame:
-    """The stored windows in the time range under review, so that the scan can skip the rest."""
-    start = F.col("window_start")
-    first, last = F.min(start), F.max(start)
-    day, *bounds = verdicts.agg(utc_day(first), F.unix_micros(first), F.unix_micros(last)).first()
-    windows = read_since(verdicts.sparkSession, store, schemas.FEATURE_ROW, day)
-    in_range = start.between(*(F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds))
-    return windows.where(in_range)
