@@ -1,4 +1,4 @@
-"""Which messages a stream can lose, going by the order in which a topic received them.
+"""Which messages a stream can lose or delay, going by the order in which a topic received them.
 
 These are worst cases, as if every message were a micro-batch of its own. Offsets order the
 messages of one topic partition only, so each partition is audited by itself.
@@ -10,10 +10,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch import schemas
 from tillwatch.defaults import ALLOWED_LATENESS, FEATURE_WINDOW, SCORING_WINDOW
 from tillwatch.functions import times
 from tillwatch.functions.amounts import is_spend, sum_if
-from tillwatch.operators.keyed import named, sweep
+from tillwatch.operators.keyed import lookup, named, sweep
+from tillwatch.operators.medians import percentiles
 from tillwatch.operators.messages import parse_transactions
 from tillwatch.operators.ordered import maxima_before, with_even_slices
 from tillwatch.sources.workspace import materialize
@@ -71,6 +73,57 @@ def fast_clock_impact(
     )
 
 
+def prediction_latency(
+    messages: DataFrame, length: timedelta = SCORING_WINDOW, delay: timedelta = ALLOWED_LATENESS
+) -> DataFrame:
+    """Per hour of receipt, how many seconds payments wait for the message that closes their window.
+
+    A payment is *late* if that message came before it, and *pending* if there is none yet.
+    """
+    time, hour = F.col("event_time"), times.window_start(F.col("received_at"), times.HOUR)
+    timed = parse_transactions(messages).where(time.isNotNull())
+    payments = materialize(timed.select(*schemas.ENVELOPE.names, time), "timed-messages")
+    numbered = payments.withColumn("window_no", times.window_number(time, length))
+    is_late = F.col("closer_offset") < F.col("msg_offset")
+    wait = (F.unix_micros("closed_at") - F.unix_micros("received_at")) / 1e6
+    outcomes = lookup(numbered, _closers(payments, length, delay), ["msg_partition", "window_no"])
+    columns = {"hour_start": hour, "is_late": is_late, "wait": F.when(~is_late, wait)}
+    outcomes = materialize(outcomes.select(*named(columns)), "waits")
+
+    counts = outcomes.groupBy("hour_start").agg(
+        F.count("wait").alias("answered_count"),
+        F.count_if("is_late").alias("late_count"),
+        F.count_if(F.col("is_late").isNull()).alias("pending_count"),
+    )
+    answered = outcomes.where(F.col("wait").isNotNull())
+    waits = percentiles(answered, "hour_start", "wait", median_wait=50, p99_wait=99, max_wait=100)
+    return lookup(counts, waits, ["hour_start"], "left")
+
+
+def _closers(payments: DataFrame, length: timedelta, delay: timedelta) -> DataFrame:
+    """For each window with a payment, the offset and receipt of the first message to close it.
+
+    Windows, and the messages by the last window that each closes, are laid on one line from the
+    future to the past. A window's closer is then the first to be received of those before it.
+    """
+    time = F.col("event_time")
+    own, open_one = (times.window_number(at, length) for at in (time, times.shift(time, -delay)))
+    earliness = F.struct(F.bitwise_not("msg_offset").alias("earliness"), "received_at")
+    line = (
+        payments.withColumn("place", F.explode(F.array(-2 * own, 1 - 2 * open_one)))
+        .groupBy("msg_partition", "place")
+        .agg(F.max(F.when(F.col("place") % 2 != 0, earliness)).alias("first"))
+    )
+    sliced = with_even_slices(materialize(line, "closing-line"), "place")
+    closed = maxima_before(sliced, ["msg_partition"], "place", {"closer": "first"})
+    return closed.where(F.col("first").isNull()).select(
+        "msg_partition",
+        F.shiftright(-F.col("place"), 1).alias("window_no"),
+        F.bitwise_not("closer.earliness").alias("closer_offset"),
+        F.col("closer.received_at").alias("closed_at"),
+    )
+
+
 def _with_newest_before(messages: DataFrame, **other_clocks: Column) -> DataFrame:
     """The timed payments, each with the greatest event time, or other time, at a lower offset."""
     payments = parse_transactions(messages).drop("device", "location")

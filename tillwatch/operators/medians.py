@@ -1,10 +1,10 @@
-"""Exact medians per key, also for keys with more rows than a task can hold."""
+"""Exact medians and percentiles per key, also for keys with more rows than a task can hold."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.operators.busy import MAX_ROWS_IN_TASK, split_by_load
-from tillwatch.operators.keyed import lookup
+from tillwatch.operators.keyed import lookup, named
 from tillwatch.operators.ordered import running_sums, with_even_slices
 from tillwatch.sources.workspace import materialize
 
@@ -57,3 +57,15 @@ def _with_weighted_median(
     upper = F.min(F.when(F.col("rank") > half, F.col(value)))
     by_group = lookup(ranked, groups, [key]).groupBy(*groups.columns)
     return materialize(by_group.agg((lower / 2 + upper / 2).alias(name)), name)
+
+
+def percentiles(rows: DataFrame, key: str, value: str, **percents: int) -> DataFrame:
+    """For each key, the least values that at least these percentages of its rows do not exceed."""
+    counts = materialize(rows.groupBy(key, value).count(), "value-counts")
+    sizes = counts.groupBy(key).agg(F.sum("count").alias("group_size"))
+    ranked = running_sums(with_even_slices(counts, value), [key], value, {"rank": "count"})
+    reached = {
+        name: F.min(F.when(100 * F.col("rank") >= percent * F.col("group_size"), F.col(value)))
+        for name, percent in percents.items()
+    }
+    return lookup(ranked, sizes, [key]).groupBy(key).agg(*named(reached))

@@ -172,6 +172,31 @@ FAST_CLOCK_IMPACT_SQL = f"""
     GROUP BY received_day"""
 
 
+def prediction_latency(spark: SparkSession, data_dir: Dataset) -> DataFrame:
+    """Hour by hour, how long payments wait until their scoring window closes."""
+    return lateness.prediction_latency(load(spark, data_dir, "transaction_events"))
+
+
+PREDICTION_LATENCY_SQL = f"""
+    WITH timed AS (
+        SELECT *, {sql.window_start("event_time", 30)} + INTERVAL 630 SECOND AS closes_at
+        FROM {_IN_ARRIVAL_ORDER}),
+    record_times AS (FROM timed WHERE newest_before IS NULL OR event_time > newest_before),
+    waits AS (
+        SELECT {sql.window_start("timed.received_at", 3600)} AS hour_start,
+               closer.msg_offset < timed.msg_offset AS is_late,
+               CASE WHEN NOT is_late
+                    THEN (epoch_us(closer.received_at) - epoch_us(timed.received_at)) / 1e6
+               END AS wait
+        FROM timed ASOF LEFT JOIN record_times AS closer ON timed.closes_at <= closer.event_time)
+    SELECT hour_start, count(wait) AS answered_count, count(*) FILTER (is_late) AS late_count,
+           count(*) FILTER (is_late IS NULL) AS pending_count,
+           list(wait ORDER BY wait)[(count(wait) + 1) // 2] AS median_wait,
+           list(wait ORDER BY wait)[(99 * count(wait) + 99) // 100] AS p99_wait,
+           max(wait) AS max_wait
+    FROM waits GROUP BY hour_start"""
+
+
 def stream_heavy_users(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The accounts that dominate the topic, tracked with a thousand counters."""
     topic, run = table_path(data_dir, "transaction_events"), new_folder(spark, "heavy-users")
