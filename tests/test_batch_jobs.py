@@ -9,12 +9,15 @@ import pytest
 from tests.support import add_file, assert_rows, at, pay, rows_of, run_sql, settings
 from tillwatch import schemas
 from tillwatch.errors import UnsafeOutputError
-from tillwatch.jobs import archive, feature_store, scoring, spend
+from tillwatch.jobs import archive, corrections, feature_store, scoring, spend
 from tillwatch.jobs.figures import read_figures
+from tillwatch.models.scoring import LogisticModel
+from tillwatch.models.store import save_model
 from tillwatch.plans import shared_sql as sql
 from tillwatch.plans.archive import LOAD_RAW_TRANSACTIONS_SQL
 from tillwatch.sources.dataset import table_path
-from tillwatch.sources.tables import read_table
+from tillwatch.sources.tables import VersionedTable, read_table
+from tillwatch.sources.topics import open_topic
 
 
 def export(user, amount, day=0, time="2026-09-21T00:00:00"):
@@ -59,18 +62,20 @@ def test_the_report_ascends_by_utf8_bytes_across_its_files(spark, tmp_path):
     assert len(parts) > 1 and reported == sorted(users, key=str.encode)
 
 
-def test_increments_resume_with_the_first_day_not_yet_applied(spark, tmp_path):
+def test_increments_resume_with_the_first_load_not_yet_applied(spark, tmp_path):
     loads = [export("a", "1", 0), export(None, "2", 0), export("a", "4", 1), export(None, "8", 3)]
     source, output = add_file(tmp_path / "raw", loads, schemas.RAW_EXPORT), f"{tmp_path}/spend"
     first, second, fourth = (date(2026, 9, day) for day in (21, 22, 24))
 
     partial = spend.apply_spend_increments(spark, source, output, before=second)
     assert_rows(partial, [("a", 1.0, 1, 1, first), (None, 2.0, 1, 1, first)])
-    add_file(source, [export("a", "1000", 0)], schemas.RAW_EXPORT)
+    add_file(source, [export("a", "1000", 0.5)], schemas.RAW_EXPORT)
     for _ in range(2):
         totals = spend.apply_spend_increments(spark, source, output)
-        assert_rows(totals, [("a", 5.0, 2, 2, second), (None, 10.0, 2, 2, fourth)])
+        assert_rows(totals, [("a", 1005.0, 3, 2, second), (None, 10.0, 2, 2, fourth)])
     assert spend.applied_days(spark, output) == [first, second, fourth]
+    at_once = spend.total_user_spend(spark, source, f"{tmp_path}/all")
+    assert_rows(totals.select(at_once.columns), at_once)
 
 
 def test_the_quarantine_keeps_the_original_text(spark, tmp_path):
@@ -160,3 +165,42 @@ def test_labelling_counts_the_reviews_that_match_no_window(spark, odd_data, tmp_
     unmatched = f"""(FROM window_reviews WHERE label IN (0, 1))
                     ANTI JOIN {sql.EXAMPLES} USING (window_start, user_id)"""
     assert read_figures(spark, str(tmp_path)) == {"unmatched_reviews": count(odd_data, unmatched)}
+
+
+def test_corrections_survive_a_crash_after_the_merge_and_alert_once(spark, tmp_path, monkeypatch):
+    payments = [pay("a", 500, at(-1), "e1"), pay("a", 60, at(), "e2"), pay("b", 500, at(), "e3")]
+    original, model = add_file(tmp_path / "archive", payments), f"{tmp_path}/model"
+    exports = add_file(tmp_path / "raw", [export("a", "70")], schemas.RAW_EXPORT)
+    output = f"{tmp_path}/out"
+    save_model(spark, LogisticModel(-100.0, {"total_spend": 1.0}), model)
+    merge, tables = corrections.merge_into, ("archive", "predictions")
+
+    def merge_and_crash(*arguments):
+        merge(*arguments)
+        raise RuntimeError("power cut")
+
+    def run():
+        touched = corrections.apply_corrections(spark, original, exports, model, output)
+        messages = open_topic(f"{output}/alerts").read(spark).collect()
+        sent = (json.loads(message.value) for message in messages)
+        alerts = sorted((each["window_start"], each["alert_change"]) for each in sent)
+        versions = [VersionedTable(spark, f"{output}/{name}").version() for name in tables]
+        changes = rows_of(touched.select("window_start", "total_spend", "alert_change"))
+        return sorted(changes), alerts, versions
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power"):
+        patch.setattr(corrections, "merge_into", merge_and_crash)
+        run()
+    changes, alerts, versions = run()
+    assert changes == [(at(-1), None, "withdrawn"), (at(), 130.0, "raised")]
+    assert [(start[11:16], change) for start, change in alerts] == [
+        ("23:59", "withdrawn"),
+        ("00:00", "raised"),
+    ]
+    assert run() == (changes, alerts, versions)
+
+    add_file(exports, [export("a", "7", day=1)], schemas.RAW_EXPORT)
+    changes, alerts, _ = run()
+    assert changes == [(at(), 67.0, "withdrawn")] and len(alerts) == 3
+    rescored = scoring.score_archive(spark, f"{output}/archive", model, f"{tmp_path}/all")
+    assert_rows(read_table(spark, f"{output}/predictions", schemas.SCORED_WINDOW), rescored)

@@ -20,3 +20,4 @@ ALERT_COST = 500.0
 # Topics used when a broker location names none.
 PAYMENT_TOPIC = "transaction_events"
 PREDICTION_TOPIC = "fraud_predictions"
+ALERT_TOPIC = "fraud_alert_changes"
