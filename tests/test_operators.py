@@ -74,7 +74,7 @@ def test_windows_built_from_panes_equal_sparks_own_sliding_windows(spark, odd_da
     length, slide = timedelta(minutes=2), timedelta(seconds=40)
     native = payments.groupBy(F.window("event_time", "2 minutes", "40 seconds"), "user_id")
     assert_rows(
-        features.sliding_features(features.pane_totals(payments, slide), length, slide),
+        features.sliding_features(payments, length, slide),
         features.flatten_window(native.agg(*features.spend_measures())),
     )
 

@@ -3,14 +3,18 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
-from tests.support import settings
-from tillwatch.defaults import FEATURE_WINDOW
+from tests.support import add_file, assert_rows, at, frame, run_sql, settings
+from tillwatch import schemas
+from tillwatch.jobs import archive
+from tillwatch.operators import keyed
+from tillwatch.operators.labels import reviewed_windows
 from tillwatch.operators.spend import user_spend
 from tillwatch.plans import catalog
-from tillwatch.sources.dataset import load
-from tillwatch.streaming.state import Mark
+from tillwatch.plans.archive import MERGE_TRANSACTIONS_SQL
+from tillwatch.sources import files, tables, workspace
+from tillwatch.sources.dataset import load, table_path
+from tillwatch.streaming.features import feature_store
 
 # The number of table scans and of shuffles that each query takes.
 COSTS = {
@@ -33,9 +37,6 @@ COSTS = {
     "card_testing_runs": (1, 2),
     "riskiest_users": (1, 2),
     "feature_store_reconcile": (2, 2),
-    "label_threshold_sweep": (2, 2),
-    "model_cutoff_report": (2, 2),
-    "model_calibration": (2, 2),
 }
 
 
@@ -68,7 +69,59 @@ def test_an_amount_in_text_is_parsed_once(spark, odd_data):
     assert plan.count("RLIKE") == 1
 
 
-def test_closing_windows_are_picked_out_by_the_scan(spark, odd_data):
-    is_closed = Mark(closed_until=0).has_closed(F.col("window_start"), FEATURE_WINDOW)
-    plan = plan_of(load(spark, odd_data, "feature_store").where(is_closed))
-    assert "LessThanOrEqual(window_start," in plan
+@pytest.mark.parametrize(
+    "name", ["label_threshold_sweep", "model_cutoff_report", "model_calibration"]
+)
+def test_unreviewed_windows_are_dropped_before_any_shuffle(spark, odd_data, name):
+    plan = plan_of(catalog()[name](spark, odd_data))
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert re.search(r"BroadcastHashJoin.*LeftSemi", plan.rpartition("hashpartitioning")[2])
+
+
+def test_two_reviews_open_only_their_days_of_a_live_store(spark, tmp_path):
+    starts = [at(1440 * day) for day in range(3)]
+    windows = [(start, start, user, 1.0, 1, 1.0) for start in starts for user in "ab"]
+    feature_store(spark, str(tmp_path)).append(frame(spark, windows, schemas.FEATURE_ROW), 0)
+    for part in tmp_path.glob("batch_id=0/window_day=2026-09-22/*.parquet"):
+        part.write_text("Unreadable on purpose, so that opening this day fails.")
+    reviews = frame(spark, [(1, "a", start, 1, at()) for start in starts[::2]], schemas.REVIEW)
+    days = [start.date() for start in starts[::2]]
+    stored = tables.read_days(spark, str(tmp_path), schemas.FEATURE_ROW, days)
+    examples = reviewed_windows(stored, reviews).select(*schemas.WINDOW_KEY)
+    assert_rows(examples, [(start, "a") for start in starts[::2]])
+
+
+def shuffles_above(plan, scan):
+    """How many shuffles lie between the top of a plan and the scan that matches the pattern."""
+    lines = plan.splitlines()
+    (at_scan,) = (number for number, line in enumerate(lines) if re.search(scan, line))
+    depth, shuffles = len(lines[at_scan]), 0
+    for line in reversed(lines[: at_scan + 1]):
+        node = line.lstrip(" :+-")
+        if len(line) - len(node) < depth:
+            depth, shuffles = len(line) - len(node), shuffles + node.startswith("Exchange")
+    return shuffles
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "in_place"), [(0, 1), (keyed.MAX_BROADCAST_BYTES, 0)])
+def test_a_merge_parses_once_and_shuffles_whole_target_rows_at_most_once(
+    spark, odd_data, tmp_path, monkeypatch, broadcast_bytes, in_place
+):
+    source, output, plans = table_path(odd_data, "transactions"), f"{tmp_path}/merged", []
+    loads = load(spark, odd_data, "raw_transactions").collect()
+
+    def write_and_note_plan(rows, path, *layout):
+        plans.append(plan_of(rows.select("*")))
+        files.write_parquet(rows, path, *layout)
+        for part in tmp_path.glob("exports-*/*.parquet"):
+            part.write_text("Unreadable on purpose, so that a second pass fails.")
+
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    for module in (tables, workspace):
+        monkeypatch.setattr(module, "write_parquet", write_and_note_plan)
+    for run, (target, shuffles) in enumerate([(source, 1), (output, in_place)]):
+        exports = add_file(tmp_path / f"exports-{run}", loads, schemas.RAW_EXPORT)
+        merged = archive.merge_exports(spark, target, exports, output)
+        assert shuffles_above(plans[-1], f"FileScan.*{re.escape(target)}") == shuffles
+    expected = run_sql(odd_data, MERGE_TRANSACTIONS_SQL).drop_columns("merge_action")
+    assert_rows(merged.drop("merge_action"), expected)

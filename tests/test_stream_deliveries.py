@@ -1,18 +1,19 @@
-"""Streams that keep their own open windows, fed in shuffled deliveries, against brute force."""
+"""Streams that look beyond one window's totals, fed in shuffled deliveries, against brute force."""
 
+import itertools
 import random
 from collections import defaultdict
 from datetime import timedelta
 
 import pytest
 
-from tests.support import MIDNIGHT, add_file, assert_rows, at, pay, wire
+from tests.support import MIDNIGHT, add_file, assert_rows, at, pay, rows_of, wire
 from tillwatch import schemas
 from tillwatch.defaults import ALLOWED_LATENESS, FEATURE_WINDOW, SCORING_WINDOW
 from tillwatch.models.scoring import LogisticModel
 from tillwatch.models.store import save_model
 from tillwatch.sources.topics import CATCH_UP
-from tillwatch.streaming import alerts, scoring, state
+from tillwatch.streaming import alerts, holds, scoring
 from tillwatch.streaming.runner import running
 
 LIMIT = 100.0
@@ -43,9 +44,9 @@ def model(spark, tmp_path):
 
 
 @pytest.fixture
-def feed(spark, tmp_path, deliveries, monkeypatch):
+def feed(spark, tmp_path, deliveries):
     """Run a stream over the deliveries, one micro-batch each, and give its output folder."""
-    monkeypatch.setattr(state, "MAX_OPEN_FOLDERS", 3)
+    offsets = itertools.count()
 
     def run(start, *inputs, **options):
         topic, output = tmp_path / "topic", f"{tmp_path}/output"
@@ -54,7 +55,8 @@ def feed(spark, tmp_path, deliveries, monkeypatch):
         query = start(spark, *locations, intake=CATCH_UP, **options)
         with running(query):
             for payments in deliveries:
-                add_file(topic, [(0, 0, at(), wire(each)) for each in payments], schemas.MESSAGE)
+                messages = [(0, next(offsets), at(), wire(each)) for each in payments]
+                add_file(topic, messages, schemas.MESSAGE)
                 query.processAllAvailable()
         return output
 
@@ -68,7 +70,7 @@ def windows_over_time(deliveries, length, slide):
         for payment in payments:
             latest_start = payment[-1] - (payment[-1] - MIDNIGHT) % slide
             for start in (latest_start - back * slide for back in range(length // slide)):
-                if start + length > mark:
+                if latest_start + slide > mark:
                     windows[start, payment[1]].append(payment)
         mark = max(mark, *(payment[-1] - ALLOWED_LATENESS for payment in payments))
         yield mark, windows
@@ -110,4 +112,24 @@ def test_early_alerts(spark, feed, deliveries):
                 if spend(so_far) > LIMIT:
                     expected.setdefault(key, (*key, time, spend(so_far), len(so_far), batch_id))
     output = feed(alerts.start_early_alerts, threshold=LIMIT, window=length)
-    assert_rows(spark.read.parquet(output), expected.values())
+    rows = rows_of(spark.read.parquet(output))
+    # Spark runs further micro-batches between the deliveries, so only their order is compared.
+    batch_ids, numbers = (sorted({row[-1] for row in each}) for each in (rows, expected.values()))
+    raised = [(*row[:-1], numbers[batch_ids.index(row[-1])]) for row in rows]
+    assert_rows(raised, expected.values())
+
+
+def test_held_payments(spark, feed, deliveries, model, tmp_path):
+    hold, expected = timedelta(minutes=3), []
+    for event_id, user, *_, time in sum(deliveries, []):
+        covering = [
+            start
+            for start, flagged_user in flagged_windows(deliveries, SCORING_WINDOW)
+            if user and flagged_user == user
+            if timedelta(0) <= time - (start + SCORING_WINDOW + ALLOWED_LATENESS) < hold
+        ]
+        expected += [(event_id, len(covering), max(covering))] if covering else []
+    output = feed(holds.start_payment_holds, model, f"{tmp_path}/predictions", hold=hold)
+    held = holds.held_payment_table(spark, output).read()
+    assert_rows(held.select("event_id", "alert_count", "alert_window_start"), expected)
+    assert len(expected) > 20

@@ -2,6 +2,7 @@
 
 import contextlib
 import functools
+import inspect
 import json
 import os
 import time
@@ -18,14 +19,29 @@ from tillwatch.jobs.replay import CrashingTable
 from tillwatch.jobs.rollout import release_model
 from tillwatch.models.scoring import LogisticModel
 from tillwatch.models.store import load_model, publish_model, published_versions, save_model
-from tillwatch.plans.feature_streams import JOB_FEATURE_STREAM_SQL
+from tillwatch.plans.feature_streams import (
+    JOB_FEATURE_STREAM_SQL,
+    STREAM_LATE_DATA_UPSERT_SQL,
+    stream_late_data_upsert,
+)
 from tillwatch.plans.predictions import STREAM_FRAUD_DASHBOARD_SQL
 from tillwatch.plans.scoring import stream_online_model_update
 from tillwatch.plans.spend import STREAM_RUNNING_USER_SPEND_SQL
+from tillwatch.sources import storage
 from tillwatch.sources.dataset import table_path
 from tillwatch.sources.tables import BatchTable, KeyedTable, VersionedTable
 from tillwatch.sources.topics import BACKLOG, CATCH_UP, Intake, open_topic
-from tillwatch.streaming import alerts, archive, features, learning, monitoring, runner, scoring
+from tillwatch.streaming import (
+    alerts,
+    archive,
+    features,
+    holds,
+    learning,
+    monitoring,
+    runner,
+    scoring,
+)
+from tillwatch.streaming.ledger import Ledger
 from tillwatch.streaming.metrics import MetricsTable
 from tillwatch.streaming.runner import STREAM_SETTINGS, await_all, running
 from tillwatch.streaming.state import KEPT_HANDOVERS, Handover
@@ -126,12 +142,12 @@ def test_a_crash_after_the_write_is_logged_and_repeats_nothing(job, caplog):
     job.send(pay("a", 10, at(1)), pay("z", 1, at(15)), pay("n", 1, None))
     store = CrashingTable(job.spark, job.output, schemas.FEATURE_ROW)
 
-    def run_to_end():
-        features.start_feature_stream(
+    def start():
+        return features.start_feature_stream(
             job.spark, job.source, store, job.checkpoint, intake=BACKLOG, count_messages=True
-        ).awaitTermination()
+        )
 
-    store.recovering(run_to_end)
+    store.recovering(start)
     assert store.has_crashed and "Micro-batch 1" in caplog.text
     assert_rows(job.table("user_id", "total_spend"), [("a", 10.0)])
     assert_rows(
@@ -282,7 +298,7 @@ def test_sliding_windows_catch_a_spree_that_spans_restarts(job):
     run(pay("a", 60, at(4)))
     run(pay("a", 60, at(8)), pay("z", 1, at(18, 30)))
     assert [sent["window_start"] for sent in job.published()] == ["2026-09-21T00:03:30.000000"]
-    run(pay("a", 1, at(5)), pay("late", 500, at(3, 59)), pay("z", 1, at(60)))
+    run(pay("a", 1, at(8, 30)), pay("late", 500, at(8, 29)), pay("z", 1, at(60)))
     run()
     windows = [(message["window_end"], message["total_spend"]) for message in job.published()]
     expected = [("2026-09-21T00:08:30.000000", 120.0), ("2026-09-21T00:09:00.000000", 121.0)]
@@ -297,7 +313,7 @@ def test_a_flagged_window_brings_all_its_payments_once(job):
     assert_rows(job.table("event_id"), [("first",), ("second",), ("blank",)])
 
 
-@pytest.mark.parametrize("write", [(BatchTable, "append"), (Handover, "leave")])
+@pytest.mark.parametrize("write", [(BatchTable, "append"), (Ledger, "append")])
 def test_an_early_alert_comes_at_once_and_only_once(job, crash_after, write):
     run = functools.partial(job.run, alerts.start_early_alerts, threshold=100)
     run(pay("a", 60, at(3)), pay("a", 40, at(4)), pay("b", 90, at(1)))
@@ -307,24 +323,88 @@ def test_an_early_alert_comes_at_once_and_only_once(job, crash_after, write):
     run(pay("b", 90, at(1)), pay("a", 500, at(0)), pay("z", 500, at(16)))
     assert_rows(
         alerts.early_alert_table(job.spark, job.output).read(),
-        [(at(0), "a", at(3), 101.0, 2, 1), (at(15), "z", at(15), 500.0, 1, 2)],
+        [(at(0), "a", at(3), 101.0, 2, 2), (at(15), "z", at(15), 500.0, 1, 3)],
     )
 
 
-def test_early_alerts_keep_only_open_windows_and_clear_away_only_their_own_tables(job):
-    states = job.folder / "checkpoint" / "open_rows"
-    job.run(alerts.start_early_alerts, pay("a", 1, at()))
-    (of_first_run,) = states.iterdir()
-    for minute in (20, 40, 41, 42):
-        job.send(pay("z", 6000, at(minute)))
-        time.sleep(0.01)
-    job.run(alerts.start_early_alerts, intake=FILE_BY_FILE)
-    needed = [states / name for name in Handover(job.spark, job.checkpoint).receive(5)["expiries"]]
-    assert set(states.iterdir()) == {of_first_run, *needed} and len(needed) == 3
+def test_early_alerts_read_back_only_the_batches_of_a_window_that_has_just_crossed(job):
+    run = functools.partial(job.run, alerts.start_early_alerts, threshold=100)
+    run(pay("alerted", 101, at()), pay("below", 1, at()))
+    for part in (job.folder / "checkpoint" / "payments").rglob("*.parquet"):
+        part.write_text("Unreadable on purpose, so that reading these payments back fails.")
+    run(pay("alerted", 1, at()), pay("below", 1, at()), pay("new", 102, at()))
+    assert_rows(job.table("user_id", "spend_at_alert"), [("alerted", 101.0), ("new", 102.0)])
+
+
+@pytest.mark.parametrize(
+    ("start", "time"),
+    [
+        (features.start_feature_stream, "window_start"),
+        (features.start_deduplicated_feature_stream, "window_start"),
+        (features.start_session_stream, "first_time"),
+        (alerts.start_early_alerts, "window_start"),
+        (scoring.start_flagged_payment_stream, "window_start"),
+        (scoring.start_scoring_stream, "window_start"),
+        (scoring.start_sliding_scoring_stream, "window_start"),
+    ],
+)
+def test_payments_before_1970_are_not_late(job, start, time):
+    times = {str(year): at().replace(year=year) for year in (1, 1900, 1969)}
+    parameters, scores = inspect.signature(start).parameters, f"{job.folder}/scores"
+    options = {"inputs": [job.model(100)] if "model" in parameters else []}
+    options |= {"scores": scores} if "scores" in parameters else {}
+    job.send(*(pay(user, 2e4, old) for user, old in times.items()))
+    job.run(start, pay("z", 1, at()), **options)
+    stored = job.spark.read.parquet(options.get("scores", job.output))
+    assert_rows(stored.groupBy("user_id").agg({time: "max"}), times.items())
+
+
+def test_a_flush_publishes_the_open_windows_once_and_ends_the_stream(job):
+    model, open_payments = job.model(100), [pay("b", 150, at(11)), pay("blank", None, at(11))]
+    job.run(scoring.start_scoring_stream, pay("a", 1, at()), *open_payments, inputs=[model])
+    job.send(pay("unread", 1, at(11)))
+    for _ in range(2):
+        flushed = scoring.flush_open_windows(job.spark, job.checkpoint, model, job.output)
+        assert_rows(flushed.select(*schemas.WINDOW_KEY, "prediction"), [(at(11), "b", 1.0)])
+    assert sorted(message["user_id"] for message in job.published()) == ["a", "b"]
+    assert ("windows_unscored", 1.0) in rows_of(job.metrics().totals().drop("stage"))
+    with pytest.raises(UnsafeOutputError, match="flushed"):
+        job.run(scoring.start_scoring_stream, inputs=[model])
+
+
+def test_a_flush_needs_a_checkpoint_whose_last_batch_is_finished(job, crash_after):
+    model = job.model(100)
+    with pytest.raises(MissingInputError, match="no checkpoint"):
+        scoring.flush_open_windows(job.spark, job.checkpoint, model, job.output)
+    job.send(pay("a", 1, at()), pay("z", 1, at(11)))
+    crash_after(BatchTable, "append", lambda: job.run(scoring.start_scoring_stream, inputs=[model]))
+    with pytest.raises(TillwatchError, match="unfinished"):
+        scoring.flush_open_windows(job.spark, job.checkpoint, model, job.output)
+
+
+def test_holds_stay_in_force_across_a_crash_and_end_on_time(job, crash_after):
+    inputs = [job.model(100), f"{job.folder}/predictions"]
+    run = functools.partial(job.run, holds.start_payment_holds, inputs=inputs)
+    job.send(pay("a", 150, at(), "spree"))
+    run(pay("a", 1, at(10, 29), "early"), pay("a", 1, at(10, 30), "first"))
+    job.send(pay("a", None, at(1450, 29), "last"), pay("a", 1, at(1450, 30)), pay("b", 1, at(20)))
+    crash_after(KeyedTable, "upsert", run)
+    run(pay("a", 1, at(11), "late"))
+    held = holds.held_payment_table(job.spark, job.output).read()
+    assert_rows(held.select("event_id", "alert_count"), [("first", 1), ("last", 1), ("late", 1)])
 
-    payments = [(at(40), "z", at(minute), 6000.0) for minute in (40, 41, 42)]
-    written_once = job.spark.read.parquet(*map(str, needed))
-    assert_rows(written_once, [*payments, (at(40), "z", None, None)])
+
+def test_a_device_or_place_is_unfamiliar_only_once_despite_a_retry(job, crash_after):
+    history = add_file(job.folder / "history", [pay("a", 1, None, device=" TILL ", location=None)])
+    run = functools.partial(job.run, alerts.start_unfamiliar_payment_alerts, inputs=[history])
+    run(pay("a", 1, None), pay("a", 1, None, device="app"), pay("b", 1, None, device="app"))
+    job.send(pay("a", 1, None, device="App", location="Oster"), pay("b", 1, None, location=""))
+    crash_after(KeyedTable, "upsert", run)
+    run(pay("a", 1, None, location="oster"), pay(None, 1, None, device="web"))
+    assert_rows(
+        job.table("msg_offset", "new_device", "new_location"),
+        [(1, True, False), (3, False, True), (4, True, False)],
+    )
 
 
 def test_handovers_reuse_their_files_without_confusing_batches(job):
@@ -356,16 +436,34 @@ def test_a_case_grows_across_a_restart_and_genuine_traffic_closes_it(job):
             assert_rows(job.table("*"), [("a", at(0), at(30), 2, 30.0, None)])
 
 
-def test_latest_applies_only_to_the_first_start(job):
+def test_latest_skips_only_the_files_of_the_first_start_whatever_their_age(job):
     from_latest = Intake("latest", drain=True)
     run = functools.partial(job.run, archive.start_payment_archive, intake=from_latest)
     run(pay("before", 1, at()))
-    run(pay("while stopped", 1, at()))
+    job.send(pay("while stopped", 1, at()))
+    for part in (job.folder / "topic").iterdir():
+        os.utime(part, (0, time.time() - 86_400))
+    run()
     run()
     assert_rows(job.table("user_id"), [("while stopped",)])
     assert (job.folder / "output" / "event_day=2026-09-21").is_dir()
 
 
+def test_a_replay_does_not_need_its_deliveries_to_appear_at_once(spark, odd_data, monkeypatch):
+    rename = storage.move
+
+    def move_file_by_file(session, source, target):
+        storage.make_folder(session, target)
+        for part in storage.glob(session, f"{source}/part-*"):
+            rename(session, part, f"{target}/{part.rpartition('/')[2]}")
+            for query in session.streams.active:
+                query.processAllAvailable()
+
+    monkeypatch.setattr(storage, "move", move_file_by_file)
+    expected = run_sql(odd_data, STREAM_LATE_DATA_UPSERT_SQL)
+    assert_rows(stream_late_data_upsert(spark, odd_data), expected)
+
+
 def test_running_spend_survives_a_retry_however_the_topic_is_cut(job, odd_data, crash_after):
     job.source = table_path(odd_data, "transaction_events")
     run = functools.partial(job.run, monitoring.start_running_spend, intake=FILE_BY_FILE)

@@ -10,6 +10,7 @@ from tillwatch.cli.options import Settings, converter
 from tillwatch.errors import TillwatchError
 from tillwatch.jobs import (
     archive,
+    corrections,
     end_to_end,
     feature_store,
     rollout,
@@ -22,7 +23,7 @@ from tillwatch.sources import storage
 from tillwatch.sources.dataset import TABLES, table_path
 from tillwatch.sources.files import replace_table
 from tillwatch.sources.tables import read_table, revisable_table
-from tillwatch.streaming import alerts, features, learning, monitoring
+from tillwatch.streaming import alerts, features, holds, learning, monitoring
 from tillwatch.streaming import archive as archive_streams
 from tillwatch.streaming import scoring as scoring_streams
 from tillwatch.streaming.metrics import MetricsTable
@@ -88,11 +89,13 @@ COMMANDS: dict[str, Callable] = {
     "preview-spend": spend.preview_user_spend,
     "load-exports": archive.load_exports,
     "merge-exports": archive.merge_exports,
+    "apply-corrections": corrections.apply_corrections,
     "deduplicate": archive.deduplicate_archive,
     "repair-dead-letters": archive.repair_dead_letters,
     "active-users": archive.summarize_active_users,
     "publish": archive.publish_transactions,
     "publish-synthetic": archive.publish_synthetic,
+    "divide-store": feature_store.divide_store,
     "backfill-store": feature_store.backfill_store,
     "compact-store": feature_store.compact_store,
     "latest-features": feature_store.publish_latest_features,
@@ -107,6 +110,7 @@ COMMANDS: dict[str, Callable] = {
     "choose-cutoff": training.choose_cutoff,
     "release-model": rollout.release_model,
     "promote-model": rollout.promote_model,
+    "export-model": rollout.export_model,
     "segment-users": unsupervised.segment_users,
     "find-anomalies": unsupervised.find_anomalies,
     "score-archive": scoring.score_archive,
@@ -118,11 +122,14 @@ COMMANDS: dict[str, Callable] = {
     "stream-revised-features": features.start_revising_feature_stream,
     "stream-sessions": features.start_session_stream,
     "stream-scores": scoring_streams.start_scoring_stream,
+    "flush-scores": scoring_streams.flush_open_windows,
+    "stream-payment-holds": holds.start_payment_holds,
     "stream-sliding-scores": scoring_streams.start_sliding_scoring_stream,
     "stream-flagged-payments": scoring_streams.start_flagged_payment_stream,
     "stream-model-updates": learning.start_model_updates,
     "stream-early-alerts": alerts.start_early_alerts,
     "stream-baseline-alerts": alerts.start_baseline_alerts,
+    "stream-unfamiliar-payments": alerts.start_unfamiliar_payment_alerts,
     "stream-alert-cases": alerts.start_alert_cases,
     "stream-payment-archive": archive_streams.start_payment_archive,
     "stream-prediction-archive": archive_streams.start_prediction_archive,

@@ -18,7 +18,7 @@ from tillwatch.functions.times import day_constant, utc_day
 from tillwatch.sources import storage
 from tillwatch.sources.tables import BatchTable
 from tillwatch.sources.workspace import new_folder
-from tillwatch.streaming.runner import last_batch_id, running
+from tillwatch.streaming.runner import finished, last_batch_id
 
 # Small row groups let many tasks share the parsing of one delivered file.
 _ROW_GROUP_BYTES = 4 * 1024 * 1024
@@ -27,7 +27,8 @@ _ROW_GROUP_BYTES = 4 * 1024 * 1024
 class Deliveries:
     """Rows split by a label in one pass, to be moved label by label into the folder `inbox`.
 
-    A running stream sees a delivery all at once only where renaming a folder is atomic.
+    Where renaming a folder is not atomic, a running stream may see a delivery in parts. `replay`
+    avoids that by starting the stream only after each delivery.
     """
 
     def __init__(self, rows: DataFrame, label: Column):
@@ -47,7 +48,6 @@ class Deliveries:
         """Let this label's rows arrive, if it has any."""
         name = f"delivery={label}"
         if storage.exists(self._spark, f"{self._waiting}/{name}"):
-            storage.touch_files(self._spark, f"{self._waiting}/{name}")
             storage.move(self._spark, f"{self._waiting}/{name}", f"{self.inbox}/{name}")
 
     def __iter__(self) -> Iterator[str]:
@@ -71,31 +71,20 @@ class CrashingTable(BatchTable):
             self.has_crashed = True
             raise RuntimeError(f"Planned crash after writing batch {batch_id}.")
 
-    def recovering(self, run: Callable[[], StreamingQuery]) -> StreamingQuery:
+    def recovering(self, start: Callable[[], StreamingQuery]) -> StreamingQuery:
         """Run a stream to its end, and once more if it was this table that made it fail."""
         had_crashed = self.has_crashed
         try:
-            return run()
+            return finished(start())
         except StreamingQueryException:
             if had_crashed or not self.has_crashed:
                 raise
-        return run()
+        return finished(start())
 
 
-def replay_running(deliveries: Deliveries, query: StreamingQuery) -> dict[date, int]:
-    """Feed daily deliveries to a running stream, then stop it. Gives each day's last batch id."""
-
-    def catch_up() -> StreamingQuery:
-        query.processAllAvailable()
-        return query
-
-    with running(query):
-        return replay(deliveries, catch_up)
-
-
-def replay(deliveries: Deliveries, process: Callable[[], StreamingQuery]) -> dict[date, int]:
-    """Call `process` after each daily delivery. Gives the last batch id of each day."""
-    return {date.fromisoformat(day): last_batch_id(process()) for day in deliveries}
+def replay(deliveries: Deliveries, start: Callable[[], StreamingQuery]) -> dict[date, int]:
+    """Drain a stream after each daily delivery. Gives the last batch id of each day."""
+    return {date.fromisoformat(day): last_batch_id(finished(start())) for day in deliveries}
 
 
 def feed_in_turns(*feeds: tuple[Deliveries, StreamingQuery]) -> None:

@@ -4,10 +4,10 @@ Unless an operator says otherwise, rows without an event time are ignored and al
 including repeats and null, zero or negative amounts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
@@ -22,6 +22,9 @@ from tillwatch.operators.spend import spend_totals
 # The longest pause between two payments of one burst.
 SESSION_GAP = timedelta(minutes=5)
 
+# More than lies between the year 1 and 1970.
+_LEAST_CLOCK_LEAD = timedelta(days=730_000)
+
 _ADDITIVE = ("total_spend", "transaction_count", "known_amounts")
 
 
@@ -52,9 +55,27 @@ def with_mean_per_row(totals: DataFrame) -> DataFrame:
     return totals.withColumn("avg_amount", mean)
 
 
-def with_watermark(transactions: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> DataFrame:
-    """Let a stream close windows that end `lateness` before its newest event time."""
-    return transactions.withWatermark("event_time", times.interval(lateness))
+def under_watermark(
+    payments: DataFrame,
+    aggregate: Callable[[DataFrame, timedelta], DataFrame],
+    length: timedelta,
+    lateness: timedelta = ALLOWED_LATENESS,
+) -> DataFrame:
+    """`aggregate(payments, length)` on a stream, closing windows `lateness` after their end.
+
+    Spark's watermark starts in 1970 and would drop anything earlier as late. So the aggregate
+    sees event times moved ahead by whole windows, and the times in its result are moved back.
+    """
+    lead = clock_lead(length)
+    ahead = payments.withColumn("event_time", times.shift(F.col("event_time"), lead))
+    result = aggregate(ahead.withWatermark("event_time", times.interval(lateness)), length)
+    moved = (name for name, kind in result.dtypes if kind == "timestamp")
+    return result.withColumns({name: times.shift(F.col(name), -lead) for name in moved})
+
+
+def clock_lead(length: timedelta) -> timedelta:
+    """How far the times in the state of a stream with this window length are ahead."""
+    return -(-_LEAST_CLOCK_LEAD // length) * length
 
 
 def flatten_window(rows: DataFrame) -> DataFrame:
@@ -69,47 +90,25 @@ def window_features(transactions: DataFrame, length: timedelta = FEATURE_WINDOW)
     return flatten_window(transactions.groupBy(window, "user_id").agg(*spend_measures()))
 
 
-def scoring_features(transactions: DataFrame, length: timedelta = SCORING_WINDOW) -> DataFrame:
+def scoring_features(
+    transactions: DataFrame, length: timedelta = SCORING_WINDOW, **measures: Column
+) -> DataFrame:
     """The scorer's features of each user and window; unknown amounts lower `avg_amount`."""
     window = times.time_window(F.col("event_time"), length)
-    return flatten_window(with_mean_per_row(spend_totals(transactions, window, "user_id")))
-
-
-def pane_totals(transactions: DataFrame, slide: timedelta) -> DataFrame:
-    """Each user's totals per step of a sliding window, with the step's newest `event_time`."""
-    time = F.col("event_time")
-    return (
-        transactions.where(time.isNotNull())
-        .groupBy(times.window_start(time, slide).alias("pane_start"), "user_id")
-        .agg(*additive_measures(), F.max(time).alias("event_time"))
-    )
+    totals = spend_totals(transactions, window, "user_id", **measures)
+    return flatten_window(with_mean_per_row(totals))
 
 
-def sliding_features(panes: DataFrame, length: timedelta, slide: timedelta) -> DataFrame:
+def sliding_features(transactions: DataFrame, length: timedelta, slide: timedelta) -> DataFrame:
     """The training features of windows that start every `slide`, which must divide `length`.
 
-    A user's features change only at the step where a pane enters or leaves the window, so they
-    are summed there and repeated up to the next change. Spark applies a filter on the features
-    before it repeats them. However busy a user is, the clock bounds the number of panes.
+    Payments are first totalled in panes of one slide, so only those are repeated per window.
     """
-    step, steps = F.col("step"), length // slide
-    enters = times.window_number(F.col("pane_start"), slide)
-    in_order = Window.partitionBy("user_id").orderBy(step)
-    sums = {
-        name: F.sum(F.when(step == enters, F.col(name))).over(in_order.rangeBetween(1 - steps, 0))
-        for name in _ADDITIVE
-    }
-    end = F.timestamp_micros((step + 1) * times.micros(slide))
-    return (
-        panes.repartition("user_id")
-        .withColumn("step", F.explode(F.array(enters, enters + steps)))
-        .select("user_id", step, F.lead(step).over(in_order).alias("next_change"), *named(sums))
-        .where(F.col("transaction_count").isNotNull() & (F.col("next_change") > step))
-        .withColumn("avg_amount", average_amount(F.col("total_spend"), F.col("known_amounts")))
-        .withColumn("step", F.explode(F.sequence(step, F.col("next_change") - 1)))
-        .withColumns({"window_start": times.shift(end, -length), "window_end": end})
-        .select(*schemas.FEATURE_ROW.names)
-    )
+    pane = times.time_window(F.col("event_time"), slide)
+    panes = transactions.groupBy(pane, "user_id").agg(*additive_measures())
+    window = F.window("window", times.interval(length), times.interval(slide))
+    windows = panes.groupBy(window, "user_id").agg(*named(merged_measures()))
+    return flatten_window(windows).select(*schemas.FEATURE_ROW.names)
 
 
 def session_features(payments: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -125,23 +124,24 @@ def payment_copies(payments: DataFrame, length: timedelta = FEATURE_WINDOW) -> D
     Unlike dropping duplicates, counting them collapses a flood of resends before the shuffle.
     On a stream, a payment is remembered exactly as long as its window is open.
     """
-    return payments.groupBy(
+    copies = payments.groupBy(
         times.time_window(F.col("event_time"), length),
         "event_id",
         "user_id",
         "amount",
         F.unix_micros("event_time").alias("event_micros"),
     ).agg(F.count("*").alias("copies"))
+    return flatten_window(copies).drop("event_micros")
 
 
 def features_without_resends(copies: DataFrame) -> DataFrame:
     """Window features from `payment_copies`. Copies without an event id all count."""
     weight = F.when(F.col("event_id").isNull(), F.col("copies")).otherwise(1)
-    totals = copies.groupBy("window", "user_id").agg(
+    totals = copies.groupBy(*schemas.WINDOW.names, "user_id").agg(
         F.sum(F.col("amount") * weight).alias("total_spend"),
         F.sum(weight).alias("transaction_count"),
     )
-    return flatten_window(with_mean_per_row(totals))
+    return with_mean_per_row(totals)
 
 
 def multi_duration_features(

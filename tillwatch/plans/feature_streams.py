@@ -1,16 +1,16 @@
 """Queries that run the feature streams over recorded traffic and return what they store."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch import schemas
-from tillwatch.jobs.replay import CrashingTable, Deliveries, delivery_day, replay, replay_running
+from tillwatch.jobs.replay import CrashingTable, Deliveries, delivery_day, replay
 from tillwatch.plans import shared_sql as sql
 from tillwatch.sources.dataset import Dataset, load, table_path
 from tillwatch.sources.files import read_parquet
-from tillwatch.sources.topics import ARCHIVE, BACKLOG, CATCH_UP, Intake
+from tillwatch.sources.topics import ARCHIVE, BACKLOG, Intake
 from tillwatch.sources.workspace import new_folder
 from tillwatch.streaming import features as streams
 from tillwatch.streaming.metrics import MetricsTable
@@ -34,16 +34,10 @@ def job_feature_stream_restart(spark: SparkSession, data_dir: Dataset) -> DataFr
     """A recovery drill: the feature stream restarts for each day's messages, and crashes once."""
     days = Deliveries.by_day(load(spark, data_dir, "transaction_events"))
     run = new_folder(spark, "features")
-    store = CrashingTable(spark, f"{run}/store", schemas.FEATURE_ROW)
-
-    def run_to_end() -> StreamingQuery:
-        query = streams.start_feature_stream(
-            spark, days.inbox, store, f"{run}/checkpoint", intake=BACKLOG
-        )
-        query.awaitTermination()
-        return query
-
-    last_batch_ids = replay(days, lambda: store.recovering(run_to_end))
+    store = CrashingTable(spark, f"{run}/store", schemas.FEATURE_ROW, dated_by="window_start")
+    locations = (days.inbox, store, f"{run}/checkpoint")
+    start = partial(streams.start_feature_stream, spark, *locations, intake=BACKLOG)
+    last_batch_ids = replay(days, lambda: store.recovering(start))
     return store.read().withColumn("closed_on", delivery_day(last_batch_ids)).drop("batch_id")
 
 
@@ -69,11 +63,11 @@ def stream_guarded_features(
 ) -> DataFrame:
     """The feature stream over daily deliveries, distrusting event times after their receipt."""
     days = Deliveries.by_day(load(spark, data_dir, "transaction_events"))
-    run, intake = new_folder(spark, "features"), Intake("earliest", clock_tolerance=tolerance)
-    query = streams.start_feature_stream(
-        spark, days.inbox, f"{run}/store", f"{run}/checkpoint", intake=intake
-    )
-    closed_on = delivery_day(replay_running(days, query))
+    run = new_folder(spark, "features")
+    intake = Intake("earliest", drain=True, clock_tolerance=tolerance)
+    locations = (days.inbox, f"{run}/store", f"{run}/checkpoint")
+    start = partial(streams.start_feature_stream, spark, *locations, intake=intake)
+    closed_on = delivery_day(replay(days, start))
     stored = streams.feature_store(spark, f"{run}/store").read()
     return stored.withColumn("closed_on", closed_on).drop("batch_id")
 
@@ -88,16 +82,10 @@ def feature_stream_metrics(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     days = Deliveries.by_day(load(spark, data_dir, "transaction_events"))
     run = new_folder(spark, "features")
     metrics = MetricsTable(spark, f"{run}/metrics")
-    query = streams.start_feature_stream(
-        spark,
-        days.inbox,
-        f"{run}/store",
-        f"{run}/checkpoint",
-        intake=CATCH_UP,
-        metrics=metrics.path,
-        count_messages=True,
-    )
-    return metrics.totals(delivery_day=delivery_day(replay_running(days, query)))
+    locations = (days.inbox, f"{run}/store", f"{run}/checkpoint")
+    options = {"intake": BACKLOG, "metrics": metrics.path, "count_messages": True}
+    start = partial(streams.start_feature_stream, spark, *locations, **options)
+    return metrics.totals(delivery_day=delivery_day(replay(days, start)))
 
 
 FEATURE_STREAM_METRICS_SQL = f"""
@@ -114,10 +102,8 @@ def stream_late_data_upsert(spark: SparkSession, data_dir: Dataset) -> DataFrame
     """A feature store that each day's messages revise, however late they are."""
     days = Deliveries.by_day(load(spark, data_dir, "transaction_events"))
     run = new_folder(spark, "revised-features")
-    query = streams.start_revising_feature_stream(
-        spark, days.inbox, f"{run}/store", f"{run}/checkpoint", intake=CATCH_UP
-    )
-    replay_running(days, query)
+    locations = (days.inbox, f"{run}/store", f"{run}/checkpoint")
+    replay(days, partial(streams.start_revising_feature_stream, spark, *locations, intake=BACKLOG))
     revised = streams.revised_feature_store(spark, f"{run}/store").read()
     return revised.select(*schemas.FEATURE_ROW.names, "deliveries")
 

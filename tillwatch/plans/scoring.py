@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 from tillwatch import schemas
 from tillwatch.functions.times import utc_day, window_start
 from tillwatch.jobs import end_to_end
+from tillwatch.jobs.corrections import apply_corrections
 from tillwatch.jobs.replay import Deliveries, feed_in_turns
 from tillwatch.jobs.scoring import read_predictions, score_archive, score_store
 from tillwatch.jobs.training import rows_if_trainable
-from tillwatch.models.store import load_versions, save_model
+from tillwatch.models.store import load_model, save_model
 from tillwatch.plans import shared_sql as sql
+from tillwatch.plans.archive import MERGE_TRANSACTIONS_SQL
 from tillwatch.sources.dataset import Dataset, load, table_path
-from tillwatch.sources.topics import ARCHIVE, BACKLOG, CATCH_UP, RECORDING
+from tillwatch.sources.topics import ARCHIVE, BACKLOG, CATCH_UP, RECORDING, Intake
 from tillwatch.sources.workspace import as_text_files, new_folder
 from tillwatch.streaming import scoring as streams
+from tillwatch.streaming.holds import held_payment_table, start_payment_holds
 from tillwatch.streaming.learning import start_model_updates
 from tillwatch.streaming.metrics import MetricsTable
-from tillwatch.streaming.runner import running
+from tillwatch.streaming.runner import await_all, running
 
 _SCORE = (*schemas.WINDOW_KEY, *schemas.FEATURES, "prediction", "fraud_probability")
 _SCORE_LIST = ", ".join(_SCORE)
@@ -78,10 +81,10 @@ def job_scoring_stream_restart(
     """A model rollout: the scorer stops with the oldest model and resumes with the newest."""
     phase = F.when(F.col("received_at") < rollout_at, "before").otherwise("after")
     topic = Deliveries(load(spark, data_dir, "transaction_events"), phase)
-    versions = load_versions(spark, table_path(data_dir, "fraud_models"))
+    models = table_path(data_dir, "fraud_models")
     deployed, run = new_folder(spark, "model"), _scorer_locations(spark)
-    for delivery, model in (("before", versions[0]), ("after", versions[-1])):
-        save_model(spark, model, deployed)
+    for delivery in ("before", "after"):
+        save_model(spark, load_model(spark, models, oldest=delivery == "before"), deployed)
         topic.deliver(delivery)
         streams.start_scoring_stream(
             spark, topic.inbox, deployed, **run, intake=BACKLOG
@@ -166,6 +169,65 @@ STREAM_FLAGGED_TRANSACTIONS_SQL = f"""
     WHERE prediction = 1"""
 
 
+def job_flush_open_windows(spark: SparkSession, data_dir: Dataset) -> DataFrame:
+    """The windows that the scorer leaves open after the topic, scored from its checkpoint alone."""
+    topic, model = table_path(data_dir, "transaction_events"), table_path(data_dir, "fraud_models")
+    run = _scorer_locations(spark)
+    streams.start_scoring_stream(spark, topic, model, **run, intake=BACKLOG).awaitTermination()
+    return streams.flush_open_windows(spark, model=model, **run).select(*_SCORE)
+
+
+_OPEN_WINDOWS = f"""(
+    SELECT * FROM {sql.scoring_windows("payments")} WHERE window_end > {sql.mark("payments")})"""
+
+JOB_FLUSH_OPEN_WINDOWS_SQL = f"""
+    WITH payments AS {sql.TOPIC_PAYMENTS} SELECT {_SCORE_LIST} FROM {sql.scored(_OPEN_WINDOWS)}"""
+
+
+def job_hold_payments(spark: SparkSession, data_dir: Dataset) -> DataFrame:
+    """The topic's payments that are held because their user was flagged in the day before."""
+    topic, model = table_path(data_dir, "transaction_events"), table_path(data_dir, "fraud_models")
+    run = new_folder(spark, "holds")
+    outputs = (f"{run}/{name}" for name in ("predictions", "held", "checkpoint"))
+    start_payment_holds(spark, topic, model, *outputs, intake=BACKLOG).awaitTermination()
+    return held_payment_table(spark, f"{run}/held").read().drop("msg_partition")
+
+
+JOB_HOLD_PAYMENTS_SQL = f"""
+    WITH payments AS {sql.TOPIC_PAYMENTS}
+    SELECT msg_offset, event_id, user_id, amount, event_time, count(*) AS alert_count,
+           max(window_start) AS alert_window_start,
+           arg_max(fraud_probability, window_start) AS fraud_probability
+    FROM payments JOIN {sql.scored(_CLOSED_WINDOWS)} USING (user_id)
+    WHERE prediction = 1 AND event_time >= window_end + INTERVAL 10 MINUTE
+                         AND event_time < window_end + INTERVAL 1450 MINUTE
+    GROUP BY msg_offset, event_id, user_id, amount, event_time"""
+
+
+def job_apply_corrections(spark: SparkSession, data_dir: Dataset) -> DataFrame:
+    """The windows that merging the raw exports touches, with their scores before and after."""
+    tables = ("transactions", "raw_transactions", "fraud_models")
+    inputs = (table_path(data_dir, name) for name in tables)
+    return apply_corrections(spark, *inputs, new_folder(spark, "corrections")).drop("window_end")
+
+
+JOB_APPLY_CORRECTIONS_SQL = f"""
+    WITH merged AS ({MERGE_TRANSACTIONS_SQL}),
+    changed AS (SELECT {sql.PAYMENT_FIELDS} FROM merged WHERE merge_action <> 'kept'),
+    versions AS (FROM changed UNION ALL FROM transactions SEMI JOIN changed USING (event_id))
+    SELECT touched.window_start, touched.user_id, now.total_spend, now.transaction_count,
+           now.avg_amount, now.fraud_probability, was.fraud_probability AS previous_probability,
+           CASE sign(coalesce(now.prediction, 0) - coalesce(was.prediction, 0))
+               WHEN 1 THEN 'raised' WHEN -1 THEN 'withdrawn' ELSE 'unchanged' END AS alert_change
+    FROM {sql.scoring_windows("versions")} AS touched
+    LEFT JOIN {sql.scored(sql.scoring_windows("merged"))} AS now
+        ON touched.window_start = now.window_start
+        AND touched.user_id IS NOT DISTINCT FROM now.user_id
+    LEFT JOIN {sql.scored(sql.scoring_windows("transactions"))} AS was
+        ON touched.window_start = was.window_start
+        AND touched.user_id IS NOT DISTINCT FROM was.user_id"""
+
+
 def job_features_train_score(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The topic scored by a model trained on its own features; no rows if none can be trained."""
     topic, run = table_path(data_dir, "transaction_events"), new_folder(spark, "end-to-end")
@@ -182,13 +244,12 @@ def job_live_topics(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """
     topic = Deliveries(load(spark, data_dir, "transaction_events"), F.lit("all"))
     model, run = table_path(data_dir, "fraud_models"), new_folder(spark, "live")
-    queries = end_to_end.start_live_streams(
-        spark, topic.inbox, f"{run}/store", model, f"{run}/predictions", f"{run}/checkpoints"
-    )
-    with running(*queries):
-        topic.deliver("all")
-        for query in queries:
-            query.processAllAvailable()
+    locations = (topic.inbox, f"{run}/store", model, f"{run}/predictions", f"{run}/checkpoints")
+    from_latest = Intake("latest", drain=True)
+    # Stopped during the delivery, the streams see all of it at once on any storage.
+    await_all(*end_to_end.start_live_streams(spark, *locations, intake=from_latest))
+    topic.deliver("all")
+    await_all(*end_to_end.start_live_streams(spark, *locations, intake=from_latest))
     return read_predictions(spark, f"{run}/predictions")
 
 

@@ -118,3 +118,29 @@ STREAM_BASELINE_ALERTS_SQL = f"""
           FROM transactions WHERE {sql.SPEND} GROUP BY user_id
           HAVING count(*) >= 5 AND count(DISTINCT amount) > 1) USING (user_id)
     WHERE isfinite(amount) AND z_score > 3"""
+
+
+def stream_unfamiliar_payments(spark: SparkSession, data_dir: Dataset) -> DataFrame:
+    """The topic's payments from a device or a place that their user has never used before."""
+    topic, history = (table_path(data_dir, name) for name in ("transaction_events", "transactions"))
+    run = new_folder(spark, "alerts")
+    alerts.start_unfamiliar_payment_alerts(
+        spark, topic, history, f"{run}/alerts", f"{run}/checkpoint", intake=BACKLOG
+    ).awaitTermination()
+    unfamiliar = alerts.unfamiliar_payment_table(spark, f"{run}/alerts").read()
+    return unfamiliar.drop("msg_partition", "batch_id")
+
+
+def _is_new(aspect: str) -> str:
+    earlier = "ORDER BY msg_offset NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return f"""{aspect} IS NOT NULL AND count({aspect}) OVER (PARTITION BY user_id {earlier}) > 0
+               AND count(*) OVER (PARTITION BY user_id, {aspect} {earlier}) = 0"""
+
+
+STREAM_UNFAMILIAR_PAYMENTS_SQL = f"""
+    SELECT *, {_is_new("device")} AS new_device, {_is_new("location")} AS new_location
+    FROM (SELECT msg_offset, event_id, user_id, nullif(lower(trim(device, ' ')), '') AS device,
+                 nullif(lower(trim(location, ' ')), '') AS location
+          FROM (FROM {sql.TOPIC_PAYMENTS} UNION ALL BY NAME FROM transactions)
+          WHERE user_id IS NOT NULL)
+    QUALIFY msg_offset IS NOT NULL AND (new_device OR new_location)"""

@@ -2,7 +2,6 @@
 
 import json
 import logging
-import time
 import uuid
 from collections.abc import Collection
 from typing import Any
@@ -65,19 +64,6 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Cannot move {source} to {target}.")
 
 
-def newest_change(spark: SparkSession, path: str) -> int:
-    """When the newest file under the path was written, in epoch milliseconds; 0 without any."""
-    return max((status.getModificationTime() for status in _files(spark, path)), default=0)
-
-
-def touch_files(spark: SparkSession, folder: str) -> None:
-    """Mark every file under the folder as written just now."""
-    file_system, _ = _locate(spark, folder)
-    now = time.time_ns() // 1_000_000
-    for status in _files(spark, folder):
-        file_system.setTimes(status.getPath(), now, -1)
-
-
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Store a small JSON document. A failed write leaves the earlier one, never a part of this."""
     file_system, location = _locate(spark, path)
@@ -162,12 +148,3 @@ def _locate(spark: SparkSession, path: str):
 def _matches(spark: SparkSession, pattern: str):
     file_system, location = _locate(spark, pattern)
     return file_system.globStatus(location) or []
-
-
-def _files(spark: SparkSession, path: str):
-    file_system, location = _locate(spark, path)
-    for status in file_system.listStatus(location):
-        if status.isDirectory():
-            yield from _files(spark, status.getPath().toString())
-        else:
-            yield status

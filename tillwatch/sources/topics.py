@@ -12,7 +12,7 @@ from datetime import timedelta
 from typing import Literal
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -21,7 +21,13 @@ from tillwatch import schemas
 from tillwatch.defaults import PAYMENT_TOPIC
 from tillwatch.errors import TillwatchError
 from tillwatch.sources import storage
-from tillwatch.sources.files import read_parquet, require_columns, require_input, spread
+from tillwatch.sources.files import (
+    read_parquet,
+    require_columns,
+    require_input,
+    spread,
+    write_parquet,
+)
 from tillwatch.sources.tables import BatchTable
 
 KAFKA = "kafka://"
@@ -151,7 +157,9 @@ def stream_messages(
         return open_topic(location, default_name).stream(spark, checkpoint, intake)
     line = schemas.schema(value=schemas.STRING)
     files = ArrivingFiles(spark, location.removeprefix(RECORDING), "text", line)
-    messages = files.stream(checkpoint, intake).select(
+    messages = files.stream(
+        checkpoint,
+        intake,
         F.lit(None).cast("int").alias("msg_partition"),
         F.lit(None).cast("long").alias("msg_offset"),
         F.col("_metadata.file_modification_time").alias("received_at"),
@@ -169,17 +177,16 @@ class ArrivingFiles:
     file_format: str
     schema: StructType
 
-    def stream(self, checkpoint: str, intake: Intake) -> DataFrame:
-        """The files' rows as they arrive."""
+    def stream(self, checkpoint: str, intake: Intake, *columns: Column) -> DataFrame:
+        """The files' rows as they arrive, or those `columns` of them."""
         require_input(self.spark, self.path)
         reader = self._configure(self.spark.readStream).option("maxFileAge", _ANY_AGE)
         if intake.batch_limit:
             reader = reader.option("maxFilesPerTrigger", intake.batch_limit)
-        rows = reader.load(self._pattern())
-        if skipped_until := self._skipped_until(checkpoint, intake):
-            written_at = F.col("_metadata.file_modification_time")
-            return rows.where(written_at > F.timestamp_millis(F.lit(skipped_until)))
-        return rows
+        rows = reader.load(self._pattern()).select(*(columns or ["*"]), "_metadata.file_path")
+        if (skipped := self._skipped_files(checkpoint, intake)) is not None:
+            rows = rows.join(skipped, "file_path", "left_anti")
+        return rows.drop("file_path")
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """The stream's rows, dealt out to more tasks if the files there so far call for it."""
@@ -196,12 +203,18 @@ class ArrivingFiles:
         folder, slash, name = self.path.rpartition("/")
         return f"{folder}{slash}{{{name}}}"
 
-    def _skipped_until(self, checkpoint: str, intake: Intake) -> int:
-        """The write time up to which files predate the subscription, settled at the first start."""
+    def _skipped_files(self, checkpoint: str, intake: Intake) -> DataFrame | None:
+        """The files that predate a subscription at the latest position, listed at its first start.
+
+        They are told by path, since a file that is moved in later can be of any age.
+        """
         spark, record = self.spark, f"{checkpoint}/subscription.json"
-        has_started = storage.exists(spark, f"{checkpoint}/metadata")
-        if has_started and storage.exists(spark, record):
-            return storage.read_json(spark, record)["skipped_until"]
-        until = storage.newest_change(spark, self.path) if intake.start_at == "latest" else 0
-        storage.write_json(spark, record, {"skipped_until": until})
-        return until
+        listing = f"{checkpoint}/skipped_files"
+        if not (storage.exists(spark, f"{checkpoint}/metadata") and storage.exists(spark, record)):
+            if skips := intake.start_at == "latest":
+                files = spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
+                write_parquet(files.select("_metadata.file_path"), listing)
+            storage.write_json(spark, record, {"skips_files": skips})
+        if storage.read_json(spark, record).get("skips_files"):
+            return read_parquet(spark, listing, schemas.schema(file_path=schemas.STRING))
+        return None

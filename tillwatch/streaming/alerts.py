@@ -1,5 +1,6 @@
 """Streams that raise alerts: at once on suspicious payments, and once per predicted incident."""
 
+import functools
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +11,17 @@ from tillwatch import schemas
 from tillwatch.defaults import ALLOWED_LATENESS, FEATURE_WINDOW, PREDICTION_TOPIC, SPEND_THRESHOLD
 from tillwatch.functions import times
 from tillwatch.operators.cleaning import valid_payments
-from tillwatch.operators.keyed import lookup
+from tillwatch.operators.features import scoring_features, under_watermark
+from tillwatch.operators.habits import HABIT, first_uses, habits_of, unfamiliar_payments
+from tillwatch.operators.keyed import having_keys, lookup
 from tillwatch.operators.messages import parse_predictions, parse_transactions
 from tillwatch.operators.predictions import CASE_GAP, alert_cases
 from tillwatch.operators.signals import above_baseline, spend_baselines, threshold_crossings
-from tillwatch.sources.tables import BatchTable, read_table
+from tillwatch.sources.tables import BatchTable, KeyedTable, read_table
 from tillwatch.sources.topics import LIVE, Intake
 from tillwatch.sources.workspace import materialize
-from tillwatch.streaming.runner import StreamJob, cached
-from tillwatch.streaming.state import OpenRows
+from tillwatch.streaming.ledger import Ledger, arrivals, interleave, separate, with_arrival
+from tillwatch.streaming.runner import StreamJob, cached, windowed
 
 EARLY_ALERT = schemas.schema(
     window_start=schemas.TIMESTAMP,
@@ -36,14 +39,19 @@ BASELINE_ALERT = schemas.schema(
     z_score=schemas.DOUBLE,
 )
 
-# A payment in a window that is still open. A null amount marks a window that has had its alert.
-_OPEN_PAYMENT = schemas.schema(
-    window_start=schemas.TIMESTAMP,
+UNFAMILIAR_PAYMENT = schemas.schema(
+    schemas.POSITION,
+    event_id=schemas.STRING,
     user_id=schemas.STRING,
-    event_time=schemas.TIMESTAMP,
-    amount=schemas.DOUBLE,
+    device=schemas.STRING,
+    location=schemas.STRING,
+    new_device=schemas.BOOLEAN,
+    new_location=schemas.BOOLEAN,
 )
 
+_WINDOW_KEY = schemas.schema(window_start=schemas.TIMESTAMP, user_id=schemas.STRING)
+_TIMED_AMOUNT = schemas.schema(_WINDOW_KEY, event_time=schemas.TIMESTAMP, amount=schemas.DOUBLE)
+
 
 def early_alert_table(spark: SparkSession, path: str) -> BatchTable:
     """The alerts that `start_early_alerts` raises."""
@@ -63,33 +71,74 @@ def start_early_alerts(
 ) -> StreamingQuery:
     """Alert once per user and window, in the micro-batch that takes its spend over the threshold.
 
-    Finding the moment of crossing takes the window's single payments. Per-key state would pass
-    all of a busy account's through one task, so they wait in a table until their window closes.
-    Only the windows that are due an alert are ever put in order.
+    Spark's state holds each open window's running total. The moment of crossing takes the single
+    payments, which go to a `Ledger` in `<checkpoint>/payments` and are read back only then.
     """
-    job = StreamJob(spark, "threshold alert", checkpoint, intake, {"window": window})
-    state = OpenRows(spark, checkpoint, _OPEN_PAYMENT, window, lateness)
+    job = StreamJob(spark, "threshold alert", checkpoint, intake, windowed(window))
+    ledger = Ledger(spark, f"{checkpoint}/payments", _TIMED_AMOUNT)
+    alerted = Ledger(spark, f"{checkpoint}/alerted", _WINDOW_KEY)
     alerts, key = early_alert_table(spark, output), schemas.WINDOW_KEY
-    is_due = (F.sum("amount") > threshold) & F.every(F.col("amount").isNotNull())
-
-    def handle(arrived: DataFrame, batch_id: int) -> None:
-        carried, mark = state.receive(batch_id)
-        waiting = state.still_open(arrived, mark).unionByName(carried)
-        due = waiting.groupBy(*key).agg(is_due.alias("is_due")).where("is_due")
-        with cached(lookup(waiting, due, key, "left_semi")) as crossing:
-            if not crossing.isEmpty():
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        arrived, above = separate(batch)
+        arrival, suspects = batch.agg(F.max("payment.arrival"), F.count("above")).first()
+        if arrival:
+            ledger.append(arrived, arrival)
+        if not suspects:
+            return
+        with cached(lookup(above, alerted.behind(above, arrival), key, "left_anti")) as due:
+            if due.count():
+                crossing = having_keys(ledger.behind(due), due, key)
                 alerts.append(threshold_crossings(crossing, threshold), batch_id)
+                alerted.append(alerts.read_batch(batch_id), arrival)
+
+    valid = valid_payments(job.transactions(source))
+    payments = with_arrival(valid.select("user_id", "amount", "event_time"))
+    totals = functools.partial(scoring_features, arrivals=arrivals())
+    changed = under_watermark(payments, totals, window, lateness)
+    start = times.window_start(F.col("event_time"), window)
+    stream = interleave(
+        payment=payments.withColumn("window_start", start),
+        above=changed.where(F.col("total_spend") > threshold).select(*key, "arrivals"),
+    )
+    return job.for_each_batch(stream, handle, [output], mode="update")
 
-        markers = alerts.read_batch(batch_id).select(*key)
-        added = arrived.unionByName(markers, allowMissingColumns=True)
-        state.leave(batch_id, added, mark.advanced_by(arrived, lateness))
 
-    payments = (
-        valid_payments(job.transactions(source))
-        .withColumn("window_start", times.window_start(F.col("event_time"), window))
-        .select(*_OPEN_PAYMENT.names)
-    )
-    return job.for_each_batch(payments, handle, [output])
+def unfamiliar_payment_table(spark: SparkSession, path: str) -> BatchTable:
+    """The alerts that `start_unfamiliar_payment_alerts` raises."""
+    return BatchTable(spark, path, UNFAMILIAR_PAYMENT)
+
+
+def start_unfamiliar_payment_alerts(
+    spark: SparkSession,
+    source: str,
+    history: str,
+    output: str,
+    checkpoint: str,
+    *,
+    intake: Intake = LIVE,
+) -> StreamingQuery:
+    """Append an alert for each payment from a device or place that is new for a known user.
+
+    A user's habits come from the `history` archive, which is read once per start, and from their
+    earlier messages, whose new habits are kept in `<checkpoint>/habits` and never expire.
+    """
+    job = StreamJob(spark, "unfamiliar payment", checkpoint, intake)
+    archived = materialize(habits_of(read_table(spark, history, schemas.TRANSACTION)), "habits")
+    learnt = KeyedTable(spark, f"{checkpoint}/habits", HABIT, HABIT.names)
+    alerts = unfamiliar_payment_table(spark, output)
+
+    def handle(payments: DataFrame, batch_id: int) -> None:
+        known = having_keys(archived.unionByName(learnt.changes()), payments, ["user_id"])
+        with cached(first_uses(payments, known)) as uses:
+            new, suspicious = uses.agg(F.count("*"), F.count_if("is_unfamiliar")).first()
+            # The alerts come first, since a retry no longer finds the habits new once learnt.
+            if suspicious:
+                alerts.append(unfamiliar_payments(uses), batch_id)
+            if new:
+                learnt.upsert(uses, batch_id)
+
+    return job.for_each_batch(parse_transactions(job.topic(source)), handle, [output])
 
 
 def start_baseline_alerts(

@@ -16,7 +16,7 @@ from tillwatch.sources.files import sized_for_writing
 from tillwatch.sources.tables import BatchTable, KeyedTable
 from tillwatch.sources.topics import LIVE, Intake
 from tillwatch.streaming.metrics import MetricsTable, measure_batch, with_tally
-from tillwatch.streaming.runner import StreamJob
+from tillwatch.streaming.runner import StreamJob, windowed
 
 SESSION = schemas.schema(
     schemas.schema(
@@ -34,8 +34,8 @@ REVISED_FEATURE_ROW = schemas.schema(
 
 
 def feature_store(spark: SparkSession, path: str) -> BatchTable:
-    """The store that the feature streams append to."""
-    return BatchTable(spark, path, schemas.FEATURE_ROW)
+    """The store that the feature streams append to, with each batch divided by `window_day`."""
+    return BatchTable(spark, path, schemas.FEATURE_ROW, dated_by="window_start")
 
 
 def revised_feature_store(spark: SparkSession, path: str) -> KeyedTable:
@@ -61,10 +61,10 @@ def start_feature_stream(
     and their mean spend in `metrics`, by default `<checkpoint>/metrics`. With `count_messages`
     it also records how many messages it read.
     """
-    job = StreamJob(spark, "feature", checkpoint, intake, {"window": window})
+    job = StreamJob(spark, "feature", checkpoint, intake, windowed(window))
     records = job.records(source)
-    timed = features.with_watermark(job.parsed(records), lateness)
-    closed = features.window_features(timed, window)
+    payments = job.parsed(records)
+    closed = features.under_watermark(payments, features.window_features, window, lateness)
     stream = with_tally(closed, records) if count_messages else closed
     sink = _FeatureSink(spark, store, metrics or f"{checkpoint}/metrics")
     return job.for_each_batch(stream, sink, sink.outputs)
@@ -85,9 +85,9 @@ def start_deduplicated_feature_stream(
 
     A payment is remembered, across restarts too, until its window closes.
     """
-    job = StreamJob(spark, "deduplicated feature", checkpoint, intake, {"window": window})
+    job = StreamJob(spark, "deduplicated feature", checkpoint, intake, windowed(window))
     payments = valid_payments(job.transactions(source))
-    copies = features.payment_copies(features.with_watermark(payments, lateness), window)
+    copies = features.under_watermark(payments, features.payment_copies, window, lateness)
     sink = _FeatureSink(spark, store, metrics or f"{checkpoint}/metrics")
     # A window's payments all leave the state in the same batch, so summing them needs no state.
     return job.for_each_batch(copies, sink, sink.outputs, prepare=features.features_without_resends)
@@ -104,9 +104,9 @@ def start_session_stream(
     lateness: timedelta = ALLOWED_LATENESS,
 ) -> StreamingQuery:
     """Append the features of each burst of a user's valid payments once the burst is over."""
-    job = StreamJob(spark, "session", checkpoint, intake)
+    job = StreamJob(spark, "session", checkpoint, intake, windowed(gap))
     payments = valid_payments(job.transactions(source))
-    sessions = features.session_features(features.with_watermark(payments, lateness), gap)
+    sessions = features.under_watermark(payments, features.session_features, gap, lateness)
     return job.append_to(output, sessions)
 
 

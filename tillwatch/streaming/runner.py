@@ -6,6 +6,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -13,14 +14,22 @@ from pyspark.sql.types import StructType
 
 from tillwatch import schemas
 from tillwatch.defaults import PAYMENT_TOPIC
-from tillwatch.errors import TillwatchError, UnsafeOutputError
+from tillwatch.errors import MissingInputError, TillwatchError, UnsafeOutputError
 from tillwatch.functions.times import interval
+from tillwatch.operators.features import clock_lead
 from tillwatch.operators.messages import parse_transactions, without_future_times
 from tillwatch.session import set_where_unset, single_machine_settings
 from tillwatch.sources import storage
 from tillwatch.sources.files import require_columns
 from tillwatch.sources.tables import revisable_table
-from tillwatch.sources.topics import ARCHIVE, KAFKA, ArrivingFiles, Intake, stream_messages
+from tillwatch.sources.topics import (
+    ARCHIVE,
+    KAFKA,
+    ArrivingFiles,
+    Intake,
+    open_topic,
+    stream_messages,
+)
 
 log = logging.getLogger(__name__)
 
@@ -46,10 +55,16 @@ MOUNTED_FOLDER_SETTINGS = {
 }
 
 _OWNER = "_stream.json"
+_RETIRED = "_retired.json"
 
 _settings_lock = threading.Lock()
 
 
+def windowed(length: timedelta, **others: object) -> dict[str, object]:
+    """The `fixed` settings of a stream whose state holds windows of this length."""
+    return {"window": length, **others, "clock lead": clock_lead(length)}
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """One stream's sources and sink, tied to its checkpoint.
@@ -68,6 +83,10 @@ class StreamJob:
         """The messages of a topic or a recording."""
         return stream_messages(self.spark, source, self.checkpoint, self.intake, default_topic)
 
+    def topic(self, source: str) -> DataFrame:
+        """The messages of a topic, for a job that tells them apart by their offsets."""
+        return open_topic(source).stream(self.spark, self.checkpoint, self.intake)
+
     def records(self, source: str) -> DataFrame:
         """What a source of payments delivers: an archive's typed rows, or else messages."""
         if source.startswith(ARCHIVE):
@@ -124,8 +143,28 @@ class StreamJob:
         writer = stream.writeStream.format("parquet").option("path", output)
         return self._start(writer.partitionBy(*partition_by), [output])
 
+    def retire(self, outputs: Sequence[str | None]) -> tuple[DataFrame | None, int]:
+        """End a stopped stream for good. Gives its last state, if any, and an unused batch id."""
+        if not self._owner(self.checkpoint):
+            raise MissingInputError(f"There is no checkpoint at {self.checkpoint}.")
+        self._claim(outputs)
+        begun, ended = (self._last_entry(folder) for folder in ("offsets", "commits"))
+        if begun > ended:
+            raise TillwatchError(f"Micro-batch {begun} is unfinished. Let the stream drain first.")
+        storage.write_json(self.spark, f"{self.checkpoint}/{_RETIRED}", {"last_batch": ended})
+        if ended < 0:
+            return None, 0
+        reader = self.spark.read.format("statestore").option("batchId", ended)
+        return reader.load(self.checkpoint), ended + 1
+
+    def _last_entry(self, log_folder: str) -> int:
+        entries = storage.glob(self.spark, f"{self.checkpoint}/{log_folder}/[0-9]*")
+        return max((int(entry.rpartition("/")[2]) for entry in entries), default=-1)
+
     def _start(self, writer: DataStreamWriter, outputs: Sequence[str | None]) -> StreamingQuery:
-        self._claim([output for output in outputs if output and not output.startswith(KAFKA)])
+        if storage.exists(self.spark, f"{self.checkpoint}/{_RETIRED}"):
+            raise UnsafeOutputError(f"{self.checkpoint} was flushed; resuming would repeat rows.")
+        self._claim(outputs)
         if self.intake.drain:
             writer = writer.trigger(availableNow=True)
         else:
@@ -142,12 +181,13 @@ class StreamJob:
                 for name in borrowed:
                     self.spark.conf.unset(name)
 
-    def _claim(self, folders: Sequence[str]) -> None:
+    def _claim(self, outputs: Sequence[str | None]) -> None:
         """Mark the checkpoint and the outputs as this stream's, or refuse those of another.
 
         Batch ids count within a checkpoint. Another's output would take them for retries and
         silently skip their rows.
         """
+        folders = [output for output in outputs if output and not output.startswith(KAFKA)]
         owners = {folder: self._owner(folder) for folder in (self.checkpoint, *folders)}
         fixed = ", ".join(f"{name} {value}" for name, value in self.fixed.items())
         me = owners[self.checkpoint] or {"job": self.name, "fixed": fixed, "id": uuid.uuid4().hex}
@@ -203,6 +243,12 @@ def await_all(*queries: StreamingQuery, stop: threading.Event | None = None) ->
                     del waiting[query]
 
 
+def finished(query: StreamingQuery) -> StreamingQuery:
+    """Wait for a draining query to end, and give it back."""
+    query.awaitTermination()
+    return query
+
+
 def last_batch_id(query: StreamingQuery) -> int:
     """The newest micro-batch that the query has finished; -1 if it has reported nothing yet."""
     if (progress := query.lastProgress) is None:

@@ -1,6 +1,7 @@
 """Streams that apply a saved fraud model to windows of payments as they close."""
 
 import functools
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,34 +12,29 @@ from tillwatch import schemas
 from tillwatch.defaults import ALLOWED_LATENESS, FEATURE_WINDOW, PREDICTION_TOPIC, SCORING_WINDOW
 from tillwatch.errors import TillwatchError
 from tillwatch.functions.fraud import has_usable_features, is_flagged
-from tillwatch.functions.times import window_start
-from tillwatch.models.scoring import score
+from tillwatch.functions.times import shift, window_start
+from tillwatch.models.scoring import FraudModel, score
 from tillwatch.models.store import load_model
 from tillwatch.operators import features
+from tillwatch.operators.keyed import lookup
 from tillwatch.operators.messages import encode_json, project_predictions
-from tillwatch.operators.predictions import prediction_stats, with_fraud_flags
-from tillwatch.sources.files import sized_for_writing
+from tillwatch.operators.predictions import prediction_stats
+from tillwatch.sources.files import no_rows, sized_for_writing
 from tillwatch.sources.tables import BatchTable
 from tillwatch.sources.topics import LIVE, Intake, open_topic
+from tillwatch.sources.workspace import materialize
+from tillwatch.streaming.ledger import Ledger, arrivals, interleave, separate, with_arrival
 from tillwatch.streaming.metrics import MetricsTable, measure_batch, with_tally
-from tillwatch.streaming.runner import StreamJob, cached
-from tillwatch.streaming.state import OpenRows
+from tillwatch.streaming.runner import StreamJob, windowed
 
 # Windows close only this often, so shorter micro-batches would have nothing more to emit.
 EVERY_SCORING_WINDOW = Intake(interval=SCORING_WINDOW)
 
-_WAITING_PAYMENT = schemas.schema(
+_TRACED_PAYMENT = schemas.schema(
     schemas.POSITION, schemas.TRANSACTION, window_start=schemas.TIMESTAMP
 )
 
-FLAGGED_PAYMENT = schemas.schema(_WAITING_PAYMENT, fraud_probability=schemas.DOUBLE)
-
-_PANE = schemas.schema(
-    schemas.USER_SPEND,
-    known_amounts=schemas.LONG,
-    pane_start=schemas.TIMESTAMP,
-    event_time=schemas.TIMESTAMP,
-)
+FLAGGED_PAYMENT = schemas.schema(_TRACED_PAYMENT, fraud_probability=schemas.DOUBLE)
 
 
 def score_table(spark: SparkSession, path: str) -> BatchTable:
@@ -72,27 +68,51 @@ def start_scoring_stream(
     version of a registry instead. Messages name no window, so `scores` can keep a table that
     does. Windows without a finite total are counted in `metrics` and skipped.
     """
-    job = StreamJob(spark, "scoring", checkpoint, intake, {"window": window})
+    job = StreamJob(spark, "scoring", checkpoint, intake, windowed(window))
     loaded = load_model(spark, model)
-    sink = _PredictionSink(spark, output, scores, metrics or f"{checkpoint}/metrics")
-    scorable = F.count_if(has_usable_features())
+    sink = PredictionSink(spark, output, scores, metrics or f"{checkpoint}/metrics")
 
     def handle(rows: DataFrame, batch_id: int) -> None:
-        windows, figures = measure_batch(
-            rows, scorable=scorable, windows_unscored=F.count("window_start") - scorable
-        )
-        scored = None
-        if figures.pop("scorable"):
-            scored = score(windows, load_model(spark, model) if follow_model else loaded)
-        sink.emit(scored, batch_id, **figures)
+        sink.score(rows, lambda: load_model(spark, model) if follow_model else loaded, batch_id)
 
     records = job.records(source)
-    timed = features.with_watermark(job.parsed(records), lateness)
-    closed = features.scoring_features(timed, window)
+    payments = job.parsed(records)
+    closed = features.under_watermark(payments, features.scoring_features, window, lateness)
     stream = with_tally(closed, records) if count_messages else closed
     return job.for_each_batch(stream, handle, sink.outputs)
 
 
+def flush_open_windows(
+    spark: SparkSession,
+    checkpoint: str,
+    model: str,
+    output: str,
+    *,
+    window: timedelta = SCORING_WINDOW,
+    scores: str | None = None,
+    metrics: str | None = None,
+) -> DataFrame:
+    """Shut a stopped scorer down for good, by scoring and publishing its open windows.
+
+    They are read from the state in its checkpoint, so the topic is not needed. They count as the
+    stream's last micro-batch, which a second flush does not add again, and the stream can no
+    longer be resumed. Returns the scored windows.
+    """
+    job = StreamJob(spark, "scoring", checkpoint, LIVE, windowed(window))
+    loaded = load_model(spark, model)
+    sink = PredictionSink(spark, output, scores, metrics or f"{checkpoint}/metrics")
+    state, batch_id = job.retire(sink.outputs)
+    windows = no_rows(spark, schemas.FEATURE_ROW)
+    if state is not None:
+        lead = features.clock_lead(window)
+        bounds = (shift(F.col("key.window")[bound], -lead) for bound in ("start", "end"))
+        totals = state.select(*bounds, "key.user_id", "value.sum", "value.count")
+        named = totals.toDF(*schemas.WINDOW.names, *schemas.USER_SPEND.names)
+        windows = materialize(features.with_mean_per_row(named), "open-windows")
+    sink.score(windows, lambda: loaded, batch_id)
+    return score(windows, loaded)
+
+
 def start_sliding_scoring_stream(
     spark: SparkSession,
     source: str,
@@ -110,32 +130,18 @@ def start_sliding_scoring_stream(
     """Every `slide`, score each user's last `window`, and publish the windows that are flagged.
 
     The model thus sees the same features that it was trained on. Since the windows overlap,
-    their messages include `window_start` and `window_end`. Spark's own sliding window would hold
-    every payment in ten windows' state; this keeps one total per `slide` and builds the windows
-    only as they close.
+    their messages include `window_start` and `window_end`. A payment is late, and counts in no
+    window, once the `slide` in which it lies has closed.
     """
     if window % slide:
         raise TillwatchError("The window must be a multiple of the slide.")
-    job = StreamJob(spark, "sliding score", checkpoint, intake, {"window": window, "slide": slide})
-    state = OpenRows(spark, checkpoint, _PANE, window, lateness, start="pane_start")
-    loaded, start = load_model(spark, model), F.col("window_start")
+    job = StreamJob(spark, "sliding score", checkpoint, intake, windowed(window, slide=slide))
     metrics = metrics or f"{checkpoint}/metrics"
-    sink = _PredictionSink(spark, output, scores, metrics, keep_window=True)
-
-    def handle(arrived: DataFrame, batch_id: int) -> None:
-        carried, earlier = state.receive(batch_id)
-        mark = earlier.advanced_by(arrived, lateness)
-        panes = arrived.unionByName(carried).where(mark.has_closed(F.col("pane_start"), slide))
-        closing = features.sliding_features(panes, window, slide).where(
-            mark.has_closed(start, window) & ~earlier.has_closed(start, window)
-        )
-        with cached(score(closing, loaded).where(is_flagged())) as flagged:
-            sink.emit(flagged, batch_id)
-        state.leave(batch_id, arrived, mark)
-
-    payments = job.transactions(source).select("user_id", "amount", "event_time")
-    to_panes = functools.partial(features.pane_totals, slide=slide)
-    return job.for_each_batch(payments, handle, sink.outputs, prepare=to_panes)
+    sink = PredictionSink(spark, output, scores, metrics, keep_window=True)
+    sliding = functools.partial(features.sliding_features, slide=slide)
+    closed = features.under_watermark(job.transactions(source), sliding, window, lateness)
+    flagged = score(closed, load_model(spark, model)).where(is_flagged())
+    return job.for_each_batch(flagged, sink.emit, sink.outputs)
 
 
 def start_flagged_payment_stream(
@@ -151,34 +157,32 @@ def start_flagged_payment_stream(
 ) -> StreamingQuery:
     """When a window closes as fraud, append the payments behind it to a table for investigators.
 
-    Payments wait in a table until their window closes, and are then scored and matched in one
-    batch plan. A join of two streams would parse each message twice, pass it through per-key
-    state, and could not split a busy account's window.
+    Spark's state holds only the windows' totals. The payments go to a `Ledger` in
+    `<checkpoint>/payments`, and are read back only when a window is flagged.
     """
-    job = StreamJob(spark, "flagged payment", checkpoint, intake, {"window": window})
-    state = OpenRows(spark, checkpoint, _WAITING_PAYMENT, window, lateness)
+    job = StreamJob(spark, "flagged payment", checkpoint, intake, windowed(window))
+    ledger = Ledger(spark, f"{checkpoint}/payments", _TRACED_PAYMENT)
     loaded, table = load_model(spark, model), flagged_payment_table(spark, output)
 
-    def handle(arrived: DataFrame, batch_id: int) -> None:
-        carried, earlier = state.receive(batch_id)
-        mark = earlier.advanced_by(arrived, lateness)
-        waiting = state.still_open(arrived, earlier).unionByName(carried)
-        closing = waiting.where(mark.has_closed(F.col("window_start"), window))
-        if not closing.isEmpty():
-            scored = score(features.scoring_features(closing, window), loaded)
-            table.append(with_fraud_flags(closing, scored, window).where(is_flagged()), batch_id)
-        state.leave(batch_id, arrived, mark)
-
-    payments = (
-        job.parsed(job.messages(source))
-        .where(F.col("event_time").isNotNull())
-        .withColumn("window_start", window_start(F.col("event_time"), window))
-        .select(*_WAITING_PAYMENT.names)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        arrived, flagged = separate(batch)
+        arrival, frauds = batch.agg(F.max("payment.arrival"), F.count("flagged")).first()
+        if arrival:
+            ledger.append(arrived, arrival)
+        if frauds:
+            table.append(lookup(ledger.behind(flagged), flagged, schemas.WINDOW_KEY), batch_id)
+
+    payments = with_arrival(job.parsed(job.messages(source)).where(F.col("event_time").isNotNull()))
+    totals = functools.partial(features.scoring_features, arrivals=arrivals())
+    closed = features.under_watermark(payments, totals, window, lateness)
+    stream = interleave(
+        payment=payments.withColumn("window_start", window_start(F.col("event_time"), window)),
+        flagged=score(closed, loaded).where(is_flagged()),
     )
-    return job.for_each_batch(payments, handle, [output])
+    return job.for_each_batch(stream, handle, [output])
 
 
-class _PredictionSink:
+class PredictionSink:
     """Publishes a micro-batch of scored windows, if it has any, and always records its metrics."""
 
     def __init__(
@@ -195,7 +199,17 @@ class _PredictionSink:
         self.keep_window = keep_window
         self.outputs = [topic, scores, metrics]
 
+    def score(self, rows: DataFrame, model: Callable[[], FraudModel], batch_id: int) -> None:
+        """Score and emit closed windows. The model is fetched only if there is any to score."""
+        scorable = F.count_if(has_usable_features())
+        windows, figures = measure_batch(
+            rows, scorable=scorable, windows_unscored=F.count("window_start") - scorable
+        )
+        scored = score(windows, model()) if figures.pop("scorable") else None
+        self.emit(scored, batch_id, **figures)
+
     def emit(self, scored: DataFrame | None, batch_id: int, **figures: int) -> None:
+        """Store and publish scored windows, and record their counts with the other figures."""
         if self.scores and self.scores.has_batch(batch_id):
             # A retry repeats the stored verdicts, even if the model has changed since.
             scored = self.scores.read_batch(batch_id)

@@ -1,33 +1,20 @@
-"""State that one micro-batch hands to the next, where Spark's per-key state store is no fit.
+"""A few numbers that one micro-batch hands to the next, such as the weights of a learning model.
 
-It lives inside the stream's checkpoint. A batch reads only what the batch before it left, so a
-retried batch starts from the same state.
+They live inside the stream's checkpoint. A batch reads only what the batch before it left, so a
+retried batch starts from the same numbers.
 """
 
-from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import timedelta
-from pathlib import PurePosixPath
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 from tillwatch.errors import MissingInputError
-from tillwatch.functions.times import micros
 from tillwatch.sources import storage
-from tillwatch.sources.files import no_rows
 
 # A retry needs only the document of the batch before it. The others help with debugging.
 KEPT_HANDOVERS = 10
 
-# Waiting rows are gathered into one folder when a micro-batch would have to open more than this.
-MAX_OPEN_FOLDERS = 32
-
-# `expiries` gives, for each folder of waiting rows, the mark that closes the last of its windows.
-_NOTHING_OPEN = {"expiries": {}, "closed_until": None}
-
 
 @dataclass(frozen=True)
 class Handover:
@@ -55,80 +42,3 @@ class Handover:
 
     def _path(self, batch_id: int) -> str:
         return f"{self.checkpoint}/handover/{batch_id % KEPT_HANDOVERS}.json"
-
-
-@dataclass(frozen=True)
-class Mark:
-    """The event time, in epoch microseconds, up to which windows are closed."""
-
-    closed_until: int | None = None
-
-    def advanced_by(self, rows: DataFrame, lateness: timedelta) -> "Mark":
-        """The mark once these rows, with their `event_time`, have arrived."""
-        reached = F.unix_micros(F.max("event_time")) - micros(lateness)
-        return Mark(rows.agg(F.greatest(reached, F.lit(self.closed_until))).first()[0])
-
-    def has_closed(self, start: Column, length: timedelta) -> Column:
-        """True for windows that end at or before the mark. Scans can filter by this."""
-        if self.closed_until is None:
-            return F.lit(False)
-        return start <= F.timestamp_micros(F.lit(self.closed_until - micros(length)))
-
-
-class OpenRows:
-    """A staging table for rows that wait until the window that begins at their `start` closes.
-
-    A micro-batch writes only the rows that it adds, to a folder of its own, which is let go once
-    all its windows have closed.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        checkpoint: str,
-        schema: StructType,
-        window: timedelta,
-        lateness: timedelta,
-        start: str = "window_start",
-    ):
-        self._spark, self._schema, self._root = spark, schema, f"{checkpoint}/open_rows"
-        self._start, self._window, self._lateness = F.col(start), window, lateness
-        self._handover, self._own = Handover(spark, checkpoint), storage.OwnFolders(spark)
-
-    def receive(self, batch_id: int) -> tuple[DataFrame, Mark]:
-        """The waiting rows and the mark, as the previous batch left them."""
-        left = self._handover.receive(batch_id) or _NOTHING_OPEN
-        self._own.remove(keeping=self._paths(left["expiries"]))
-        mark = Mark(left["closed_until"])
-        return self.still_open(self._read(left["expiries"]), mark), mark
-
-    def leave(self, batch_id: int, added: DataFrame, mark: Mark) -> None:
-        """Add rows for the next batches, and move on to the mark."""
-        left = self._handover.receive(batch_id) or _NOTHING_OPEN
-        expiries = {name: at for name, at in left["expiries"].items() if at > mark.closed_until}
-        if mark.closed_until is not None:
-            rows = added.select(*self._schema.names)
-            expiry = mark.closed_until + micros(self._lateness + self._window)
-            if len(expiries) >= MAX_OPEN_FOLDERS:
-                rows = rows.unionByName(self._read(expiries))
-                expiry, expiries = max(expiry, *expiries.values()), {}
-            expiries[self._write(self.still_open(rows, mark))] = expiry
-        self._handover.leave(batch_id, {"expiries": expiries, "closed_until": mark.closed_until})
-
-    def still_open(self, rows: DataFrame, mark: Mark) -> DataFrame:
-        """The rows whose window the mark has not closed."""
-        return rows.where(~mark.has_closed(self._start, self._window))
-
-    def _write(self, rows: DataFrame) -> str:
-        folder = self._own.new(self._root, "rows")
-        # In order of time, so that a scan for the closing windows can skip the others.
-        rows.hint("rebalance").sortWithinPartitions(self._start).write.parquet(folder)
-        return PurePosixPath(folder).name
-
-    def _read(self, names: Collection[str]) -> DataFrame:
-        if not names:
-            return no_rows(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*self._paths(names))
-
-    def _paths(self, names: Collection[str]) -> list[str]:
-        return [f"{self._root}/{name}" for name in names]
