@@ -32,7 +32,9 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.01.")
+    return str(Path(folder) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
