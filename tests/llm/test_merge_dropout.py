@@ -15,7 +15,7 @@ from tests.support import assert_rows, rows_of
 from tillwatch.llm.agenda import decode_block, encode_block, is_dropped, read_vocabulary
 from tillwatch.llm.merge_dropout import decode_ids, encode_documents
 from tillwatch.llm.queries import PIECE_VOCABULARY
-from tillwatch.llm.ragged import Ragged
+from tillwatch.llm.ragged import Ragged, mix
 
 TEXTS = [
     "",
@@ -49,15 +49,16 @@ def encode(tables, texts, rate):
     return encode_block(tables, block, 10**6 * np.arange(len(texts)), rate)
 
 
-def plain_agenda(model, text, key, rate):
+def plain_agenda(model, salts, text, key, rate):
     """Merge the best candidate that is not dropped, again and again, over the whole text."""
     symbols = list(enumerate(model.normalize(text)))
+    places = mix(np.arange(key, key + len(symbols), dtype=np.uint64)).tolist()
     while True:
         candidates = []
         for at, ((start, left), (_, right)) in enumerate(zip(symbols, symbols[1:])):
             piece = model.piece_to_id(left + right)
             is_ordinary = not (model.is_unknown(piece) or model.is_control(piece))
-            if is_ordinary and not is_dropped(np.array([key + start]), np.array([piece]), rate)[0]:
+            if is_ordinary and not is_dropped(places[start], salts.item(piece), rate):
                 candidates.append((-model.get_score(piece), at, start, left + right))
         if not candidates:
             break
@@ -77,7 +78,8 @@ def test_without_dropout_the_ids_are_sentencepieces_own(model, tables):
 
 @pytest.mark.parametrize("rate", [0.1, 0.5, 1])
 def test_words_in_step_and_on_heaps_follow_the_plain_agenda(model, tables, rate):
-    expected = [plain_agenda(model, text, 10**6 * at, rate) for at, text in enumerate(TEXTS)]
+    keys = range(0, 10**6 * len(TEXTS), 10**6)
+    expected = [plain_agenda(model, tables.salts, *keyed, rate) for keyed in zip(TEXTS, keys)]
     assert [ids.tolist() for ids in encode(tables, TEXTS, rate)] == expected
 
 
@@ -86,6 +88,12 @@ def test_a_lone_merge_is_dropped_at_the_given_rate(tables):
     assert len(ids) == pytest.approx(11_000, abs=120)
 
 
+def test_texts_get_as_many_pieces_as_under_sentencepieces_own_dropout(model, tables):
+    text = prose(7, 20_000)
+    sampled = model.encode(text, enable_sampling=True, alpha=0.3)
+    assert len(encode(tables, [text], 0.3).values) == pytest.approx(len(sampled), rel=0.015)
+
+
 @settings(max_examples=60, deadline=None, database=None)
 @given(st.lists(st.binary() | st.text().map(str.encode), min_size=1), st.floats(0, 1))
 def test_any_bytes_come_back(tables, texts, rate):

@@ -5,14 +5,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 
-from tillwatch.llm.ragged import ODD_MULTIPLIER, Ragged, mix
+from tillwatch.llm.ragged import Ragged, mix
 
 _SPACE_MARK = "▁"
 
 # Words are merged in lock step with others of similar length. Longer ones each get a heap.
 _WIDTHS = (4, 8, 16, 64)
+_WORDS_IN_STEP = 1 << 15
 
 # An agenda entry is a merge's rank above its place in the word, so ties go to the left.
 _PLACE_BITS = 7
@@ -23,19 +25,26 @@ _NORMALISATION_PROBE = " ﬁ  A\t"
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A BPE model as tables. `ranks` and `merged` follow `pairs` and end with "no such pair"."""
+    """A BPE model as tables by piece id. A pair of pieces is numbered `left * size + right`.
+
+    `merges` gives the piece that each listed pair makes, or the unknown one. `pairs` and `merged`
+    say the same for arrays, where the last of `merged` stands for any pair that is not listed.
+    """
 
     surfaces: Ragged
     spans: np.ndarray
+    ranks: np.ndarray
+    salts: np.ndarray
     character_ids: np.ndarray
     byte_ids: np.ndarray
+    merges: dict[int, int]
     pairs: pd.Index
-    ranks: np.ndarray
     merged: np.ndarray
     unknown: int
     adds_space: bool
 
     def pair_numbers(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Where each pair stands in `merged`; -1 if it is not listed."""
         return self.pairs.get_indexer(left * len(self.spans) + right)
 
 
@@ -63,19 +72,20 @@ def read_vocabulary(model_path: str) -> Vocabulary:
     for text, number in ids.items():
         halves = ((text[:cut], text[cut:]) for cut in range(1, len(text)))
         merges |= {ids[a] * size + ids[b]: number for a, b in halves if a in ids and b in ids}
-    merged = np.array([*merges.values(), unknown])
     scores = np.array(model.get_score(list(range(size))))
-    ranks = np.unique(-scores, return_inverse=True)[1] << _PLACE_BITS
+    ranks = np.unique(-scores, return_inverse=True)[1].astype(np.int32) << _PLACE_BITS
     ranks[unknown] = _NO_MERGE
     return Vocabulary(
-        Ragged.of_lengths(np.frombuffer(b"".join(surfaces), np.uint8), list(map(len, surfaces))),
-        np.array([1 if number in special else len(text) for number, text in enumerate(texts)]),
-        character_ids,
-        np.array(byte_ids, np.int32),
-        pd.Index(list(merges)),
-        ranks[merged].astype(np.int32),
-        merged,
-        unknown,
+        surfaces=Ragged.of_bytes(pa.array(surfaces)),
+        spans=np.array([len(text) if text in ids else 1 for text in texts]),
+        ranks=ranks,
+        salts=mix(np.arange(1, size + 1, dtype=np.uint64)) | 1,
+        character_ids=character_ids,
+        byte_ids=np.array(byte_ids, np.int32),
+        merges=merges,
+        pairs=pd.Index(list(merges)),
+        merged=np.array([*merges.values(), unknown]),
+        unknown=unknown,
         adds_space=probe != _NORMALISATION_PROBE,
     )
 
@@ -90,16 +100,19 @@ def encode_block(vocabulary: Vocabulary, texts: Ragged, keys: np.ndarray, rate:
     symbols = vocabulary.character_ids.take(characters.values, mode="clip")
     pair_numbers = vocabulary.pair_numbers(symbols, np.roll(symbols, -1))
     pair_numbers[characters.offsets[1:][characters.lengths > 0] - 1] = -1
-    places = np.arange(len(symbols)) + np.repeat(keys - characters.offsets[:-1], characters.lengths)
+    indices = np.arange(len(symbols)) - np.repeat(characters.offsets[:-1], characters.lengths)
+    places = mix((np.repeat(keys, characters.lengths) + indices).view(np.uint64))
 
     # No piece spans two characters that are not a listed pair, so a word ends there.
     ends = np.flatnonzero(pair_numbers < 0) + 1
     lengths = np.diff(ends, prepend=0)
     starts, is_unknown = ends - lengths, symbols == vocabulary.unknown
     for narrower, width in zip((1, *_WIDTHS), _WIDTHS):
-        chosen = (lengths > narrower) & (lengths <= width)
-        words = (starts[chosen], lengths[chosen])
-        _merge_in_step(vocabulary, symbols, pair_numbers, places, *words, rate)
+        chosen = np.flatnonzero((lengths > narrower) & (lengths <= width))
+        for first in range(0, len(chosen), _WORDS_IN_STEP):
+            some = chosen[first : first + _WORDS_IN_STEP]
+            words = (starts[some], lengths[some])
+            _merge_in_step(vocabulary, symbols, pair_numbers, places, *words, rate)
     for start, end in zip(starts[lengths > _WIDTHS[-1]], ends[lengths > _WIDTHS[-1]]):
         symbols[start:end] = _merge_by_heap(vocabulary, symbols[start:end], places[start:end], rate)
 
@@ -121,10 +134,9 @@ def decode_block(vocabulary: Vocabulary, ids: Ragged) -> Ragged:
     return Ragged(np.delete(texts.values, added), offsets)
 
 
-def is_dropped(places: np.ndarray, pieces: np.ndarray, rate: float) -> np.ndarray:
-    """Whether to skip making these pieces. A place is a text's key plus a character's index."""
-    draws = mix(places.view(np.uint64) + pieces.view(np.uint64) * ODD_MULTIPLIER)
-    return draws >> np.uint64(1) < np.uint64(rate * 2**63)
+def is_dropped(place_hash, piece_salt, rate: float):
+    """Whether to skip making a piece at a place. Takes integers or arrays of unsigned ones."""
+    return place_hash * piece_salt & (1 << 63) - 1 < int(rate * 2**63)
 
 
 def _code_points(texts: Ragged) -> tuple[Ragged, np.ndarray]:
@@ -145,26 +157,25 @@ def _merge_in_step(vocabulary, symbols, pair_numbers, places, starts, lengths, r
     last cell, so that both neighbours find it. In `symbols`, its other characters become unknown.
     """
     count, unknown, spans = len(starts), vocabulary.unknown, vocabulary.spans
-    if not count:
-        return
     rows = np.arange(lengths.max() + 2, dtype=np.int32)[:, None]
     is_first = ((rows > 0) & (rows <= lengths)).ravel()
     inside = np.flatnonzero(is_first)
     sources = (starts + (rows - 1)).ravel()[inside]
-    cells, offers = np.full(len(is_first), unknown), np.full(len(is_first), -1)
-    cells[inside], offers[inside] = symbols[sources], pair_numbers[sources]
+    cells, offers = np.full((2, len(is_first)), unknown)
+    cells[inside], offers[inside] = symbols[sources], vocabulary.merged[pair_numbers[sources]]
     agendas = vocabulary.ranks[offers].reshape(-1, count) | rows
-    entries, word_places = agendas.reshape(-1), places[starts] - 1
+    entries = agendas.reshape(-1)
 
     def offer(cell, row, left, right):
-        offers[cell] = numbers = vocabulary.pair_numbers(left, right)
-        entries[cell] = vocabulary.ranks[numbers] | row
+        offers[cell] = pieces = vocabulary.merged[vocabulary.pair_numbers(left, right)]
+        entries[cell] = vocabulary.ranks[pieces] | row
 
     while (words := np.flatnonzero((best := agendas.min(axis=0)) < _NO_MERGE)).size:
         row = (best[words] & (1 << _PLACE_BITS) - 1).astype(np.int64)
         cell = row * count + words
-        piece, entries[cell] = vocabulary.merged[offers[cell]], _NO_MERGE
-        taken = np.flatnonzero(~is_dropped(word_places[words] + row, piece, rate))
+        piece, entries[cell] = offers[cell], _NO_MERGE
+        dropped = is_dropped(places[starts[words] + row - 1], vocabulary.salts[piece], rate)
+        taken = np.flatnonzero(~dropped)
         row, cell, piece = row[taken], cell[taken], piece[taken]
         absorbed, following = cell + spans[cells[cell]] * count, cell + spans[piece] * count
         entries[absorbed], is_first[absorbed] = _NO_MERGE, False
@@ -178,24 +189,25 @@ def _merge_in_step(vocabulary, symbols, pair_numbers, places, starts, lengths, r
 
 def _merge_by_heap(vocabulary, symbols, places, rate) -> list[int]:
     """The same for one long word, in time that grows with its length and not with the square."""
-    unknown, spans = vocabulary.unknown, vocabulary.spans
+    unknown, spans, merges = vocabulary.unknown, vocabulary.spans.data, vocabulary.merges
     starting, ending = [*symbols.tolist(), unknown], [unknown, *symbols.tolist()]
+    agenda = []
 
-    def candidates(starts: list[int]) -> list[tuple]:
-        lefts = np.array([starting[start] for start in starts])
-        rights = np.array([starting[start] for start in starts + spans[lefts]])
-        numbers = vocabulary.pair_numbers(lefts, rights)
-        pieces = vocabulary.merged[numbers]
-        stays = (pieces != unknown) & ~is_dropped(places[starts], pieces, rate)
-        table = np.array([vocabulary.ranks[numbers], starts, lefts, rights, pieces])
-        return table.T[stays].tolist()
+    def offer(start: int) -> None:
+        left = starting[start]
+        right = starting[start + spans[left]]
+        if (piece := merges.get(left * len(spans) + right, unknown)) != unknown:
+            heapq.heappush(agenda, (vocabulary.ranks.item(piece), start, left, right, piece))
 
-    agenda = sorted(candidates(list(range(len(symbols)))))
+    for start in range(len(symbols)):
+        offer(start)
     while agenda:
         _, start, left, right, piece = heapq.heappop(agenda)
-        if starting[start] == left and starting[start + spans[left]] == right:
+        is_current = starting[start] == left and starting[start + spans[left]] == right
+        if is_current and not is_dropped(places.item(start), vocabulary.salts.item(piece), rate):
             starting[start] = ending[start + spans[piece]] = piece
             starting[start + spans[left]] = unknown
-            for entry in candidates([start, max(start - spans[ending[start]], 0)]):
-                heapq.heappush(agenda, entry)
+            offer(start)
+            if start:
+                offer(start - spans[ending[start]])
     return starting[:-1]
