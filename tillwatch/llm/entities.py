@@ -90,13 +90,13 @@ def _checked_value(kind: str, written: str) -> str | None:
 
 def _names(text: str, given_names: Container[str]) -> Iterator[Mention]:
     """Words that are introduced as names, and every other use of them in the text."""
-    known = set()
+    known, titled = set(), None
     for first, full_stop, second in _NAME_AND_NEXT.findall(text):
         first, second = first.lower(), second.lower()
-        if first in TITLES and second not in TITLES:
-            known.add(second)
-        elif first in given_names and not full_stop and first != second:
+        if (first in given_names or first == titled) and not full_stop and first != second:
             known.update((first, second))
+        if titled := second if first in TITLES and second not in TITLES else None:
+            known.add(titled)
     for match in _CAPITALISED.finditer(text) if known else ():
         if (word := match[0].lower()) in known:
             yield Mention(*match.span(), "given_name" if word in given_names else "surname", word)
