@@ -59,10 +59,11 @@ def _shared_root(spark: SparkSession) -> str:
     if root := configured or spark.sparkContext.getCheckpointDir():
         return root
     if is_single_machine(spark):
-        return _single_machine_root()
+        return _single_machine_root().name
     raise TillwatchError("Set spark.checkpoint.dir to a folder that every executor can reach.")
 
 
 @functools.cache
-def _single_machine_root() -> str:
-    return tempfile.mkdtemp(prefix="tillwatch-")
+def _single_machine_root() -> tempfile.TemporaryDirectory:
+    """A folder of this process, which is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="tillwatch-", ignore_cleanup_errors=True)

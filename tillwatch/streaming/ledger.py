@@ -27,8 +27,9 @@ class Ledger:
     schema: StructType
 
     def append(self, rows: DataFrame, arrival: int) -> None:
-        """Store a micro-batch's rows, in place of what an earlier attempt at it left."""
-        write_parquet(rows.select(*self.schema.names), self._folder(arrival))
+        """Store a micro-batch's rows, unless an earlier attempt at it already has."""
+        if not storage.exists(self.spark, f"{self._folder(arrival)}/_SUCCESS"):
+            write_parquet(rows.select(*self.schema.names), self._folder(arrival))
 
     def behind(self, windows: DataFrame, apart_from: int | None = None) -> DataFrame:
         """The rows stored at any of these windows' `arrivals`."""
