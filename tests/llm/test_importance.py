@@ -38,6 +38,14 @@ def test_unlabelled_junk_goes_and_unlabelled_prose_stays(corpus):
     assert_rows(kept.select("doc_id"), zip(verdicts.doc_id[verdicts.kept]))
 
 
+def test_long_texts_in_a_seldom_labelled_language_outrank_junk(spark, corpus):
+    docs, labels = corpus
+    foreign = [(n, prose(n, 1500).replace("the", "el")) for n in range(1000, 1012)]
+    labels = labels.union(frame(spark, [(1000, 1), (1001, 1)], LABEL))
+    verdicts = resample(docs.union(documents(spark, foreign)), labels).verdicts()
+    assert verdicts.where("doc_id >= 1000 AND kept").count() == len(foreign)
+
+
 def test_the_top_k_of_gumbel_perturbed_weights_is_taken(corpus):
     verdicts = resample(*corpus, size=123, seed=5).verdicts().toPandas()
     assert set(verdicts.doc_id[verdicts.kept]) == set(verdicts.nlargest(123, "sampling_key").doc_id)

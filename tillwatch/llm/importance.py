@@ -4,6 +4,9 @@ Two bag-of-n-grams models are counted, one of all documents and one of those lab
 document's weight is the ratio of its probabilities under them. Adding Gumbel noise to the log
 weights and taking the top k samples k documents by weight, without replacement.
 
+The method compares examples of equal length. So a long document gets the weight of its average
+passage; otherwise a slight bias against its language or topic would add up to that against junk.
+
 Logarithms are held as integers, so that a document's draw is the same on every pass.
 """
 
@@ -22,6 +25,7 @@ from tillwatch.sources.workspace import materialize
 
 BUCKETS = 1 << 16
 MAX_LABELS = 200_000
+PASSAGE_FEATURES = 256
 
 _UNITS_PER_NAT = 1 << 24
 
@@ -158,8 +162,9 @@ def _with_draws(texts: DataFrame, log_ratios: Broadcast, seed: int) -> DataFrame
 
     def weigh(block: Ragged) -> pa.Array:
         features = _features(block, len(log_ratios.value))
-        weights = Ragged(log_ratios.value[features.values], features.offsets).sums()
-        return pa.array(weights, mask=features.lengths == 0)
+        totals = Ragged(log_ratios.value[features.values], features.offsets).sums()
+        passages = np.maximum(features.lengths / PASSAGE_FEATURES, 1)
+        return pa.array((totals / passages).astype(np.int64), mask=features.lengths == 0)
 
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / 2**52
     noise = (-F.log(-F.log(uniform)) * _UNITS_PER_NAT).cast("long")
