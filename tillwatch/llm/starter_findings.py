@@ -84,7 +84,8 @@ def _value(chance: random.Random) -> tuple[str, str]:
     if prefix == "-----BEGIN":
         issued = f"{prefix} PRIVATE KEY-----\n{drawn(_BASE62, 64, 400)}\n-----END PRIVATE KEY-----"
     elif prefix.isupper():
-        issued = prefix + drawn(string.ascii_uppercase + string.digits, 16, 16)
+        digits = chance.choice(("", "234567", string.digits))
+        issued = prefix + drawn(string.ascii_uppercase + digits, 16, 16)
     else:
         issued = prefix + drawn(_BASE62, 20, 80)
     some = chance.sample(words.DICTIONARY, chance.randint(2, 4))
