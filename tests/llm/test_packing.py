@@ -89,11 +89,11 @@ def test_all_tiers_are_used_and_one_sequence_at_most_is_padded(sequences):
     packed = sequences.collect()
     assert {row.tier for row in packed} == set(TIERS)
     assert len({row.sequence_id for row in packed}) == len(packed)
-    assert sum(row.n_tokens != row.tier for row in packed) <= 1
+    assert sum(row.padding > 0 for row in packed) <= 1
     for row in packed:
         *offsets, end = itertools.accumulate((piece.length for piece in row.pieces), initial=0)
         assert [piece.offset for piece in row.pieces] == offsets
-        assert end == row.n_tokens == len(row.ids) // 4 <= row.tier
+        assert end == row.tier - row.padding == len(row.ids) // 4 <= row.tier
 
 
 def test_steps_hold_one_tier_and_wait_less_than_random_ones(sequences):

@@ -32,7 +32,7 @@ _PLACE = ("doc_id", "doc_tokens", "start", "length", "offset")
 _SEQUENCES = pa.schema(
     {
         "tier": pa.int32(),
-        "n_tokens": pa.int32(),
+        "padding": pa.int32(),
         "pieces": pa.list_(pa.struct(dict.fromkeys(_PLACE, pa.int64()))),
         "ids": pa.binary(),
     }
@@ -46,7 +46,7 @@ def pack_documents(
     tiers: Sequence[int] = TIERS,
     pool_tokens: int = POOL_TOKENS,
 ) -> DataFrame:
-    """One row per sequence: `sequence_id`, `tier`, `n_tokens`, `pieces` and `ids`.
+    """One row per sequence: `sequence_id`, `tier`, the `padding` it needs, `pieces` and `ids`.
 
     A document is the ids of its whole text, then `end_id`; each id lies in exactly one piece.
     `ids` holds them as little-endian unsigned 32-bit integers, without padding. All sequences
@@ -75,7 +75,8 @@ def pack_documents(
         return materialize(sequences.select(number, "*"), "sequences")
 
     first = stored(texts_of(docs), pack, 0)
-    is_full = F.col("n_tokens") == F.col("tier")
+    # This test reaches the scan, which then skips the pages that hold only full sequences.
+    is_full = F.col("padding") == 0
     if (unfilled := first.where(~is_full).count()) < 2:
         return first
     leftovers = pieces_of(first.where(~is_full)).select(*Piece._fields)
@@ -146,5 +147,5 @@ def _as_batch(sequences: Iterable[Packed]) -> pa.RecordBatch:
             places.append((piece.doc_id, piece.doc_tokens, piece.start, piece.length, offset))
             offset += piece.length
         ids = b"".join(piece.ids for piece in sequence.pieces)
-        rows.append({"tier": sequence.tier, "n_tokens": offset, "pieces": places, "ids": ids})
+        rows.append({"tier": sequence.tier, "padding": sequence.gap, "pieces": places, "ids": ids})
     return pa.RecordBatch.from_pylist(rows, _SEQUENCES)
