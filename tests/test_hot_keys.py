@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, frame, run_sql, settings
 from tillwatch import schemas
 from tillwatch.models.scoring import LogisticModel, score
-from tillwatch.operators import history, ordered, signals
+from tillwatch.operators import history, keyed, ordered, signals
 from tillwatch.operators.cleaning import deduplicate
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.features import scoring_features
@@ -193,6 +193,7 @@ def test_the_early_alert_stream_splits_the_hot_window(
         return signals.threshold_crossings(due, threshold)
 
     monkeypatch.setattr(alerts, "threshold_crossings", noting_the_plan)
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_BYTES", 0)
     skewed_payments.write.parquet(f"{tmp_path}/archive")
     locations = f"archive:{tmp_path}/archive", f"{tmp_path}/alerts", f"{tmp_path}/checkpoint"
     with settings(spark, SMALL_LIMITS):
