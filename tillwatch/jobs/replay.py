@@ -84,7 +84,11 @@ class CrashingTable(BatchTable):
 
 def replay(deliveries: Deliveries, start: Callable[[], StreamingQuery]) -> dict[date, int]:
     """Drain a stream after each daily delivery. Gives the last batch id of each day."""
-    return {date.fromisoformat(day): last_batch_id(finished(start())) for day in deliveries}
+    last_ids = {date.fromisoformat(day): last_batch_id(finished(start())) for day in deliveries}
+    if not last_ids:
+        # Even without any delivery, the stream's outputs are to exist.
+        finished(start())
+    return last_ids
 
 
 def feed_in_turns(*feeds: tuple[Deliveries, StreamingQuery]) -> None:
