@@ -38,7 +38,7 @@ def odd_rows():
         (901, ""),
         (902, " \t\n\r "),
         (903, "word"),
-        (904, "Ünïcödé 😀 𝒳 a b c \0 ▁ İß 漢字かな交じり文" * 3),
+        (904, "Ünïcödé 😀 𝒳 a\u00a0b\u2003c \0 ▁ İß 漢字かな交じり文" * 3),
         (905, prose("long", 60_000)),
         (906, "x" * 20_000),
         (907, "again " * 500),

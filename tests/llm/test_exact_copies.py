@@ -22,7 +22,7 @@ def skewed_rows():
     """A third of the rows are one text, beside groups of all sizes and texts that differ barely."""
     chance = random.Random(3)
     texts = ["hot"] * 400 + [str(int(chance.paretovariate(0.4))) for _ in range(800)]
-    texts += [None, "", "", " ", "Hot", "hot ", "é", "é"]
+    texts += [None, "", "", " ", "Hot", "hot ", "é", "e\u0301"]
     chance.shuffle(texts)
     return list(enumerate(texts))
 

@@ -56,7 +56,7 @@ def tangled_rows():
         texts.append(edited(texts[-1], 2, chance))
     texts += [f"{prose(extra, extra % 30 + 1)} {prose('passage', 70)}" for extra in range(90)]
     texts += [prose("copied")] * 60 + [prose("copied").replace(" ", "\v").replace("t", "T")]
-    texts += ["Word", "one two", "ONE\ttwo", "two one", "É", "é", "a b", "a b"]
+    texts += ["Word", "one two", "ONE\ttwo", "two one", "É", "é", "a\u00a0b", "a b"]
     texts.append(prose("second text of an id") + " more")
     return [*zip(chance.sample(range(len(texts)), len(texts)), texts), *odd_rows()]
 

@@ -17,7 +17,7 @@ def turn(value, bits):
 
 
 def winnow(text, gram, window):
-    words = re.findall(r"[^\s฀-໿぀-鿿]+|\S", (text or "").lower(), re.ASCII)
+    words = re.findall(r"[^\s\u0e00-\u0eff\u3040-\u9fff]+|\S", (text or "").lower(), re.ASCII)
     tokens = [xxhash.xxh64_intdigest(word.encode(), seed=42) for word in words]
     tokens += [0] * (gram - len(tokens)) if tokens else []
     hashes, rolling = [], 0

@@ -12,7 +12,7 @@ GRAM_TOKENS = 5
 WINDOW_GRAMS = 8
 
 # Thai, Lao, kana and ideographs are written without spaces, so each character is a token.
-_TOKEN = r"[^\s฀-໿぀-鿿]+|\S"
+_TOKEN = r"[^\s\u0e00-\u0eff\u3040-\u9fff]+|\S"
 
 # A rank holds a gram's position in its low 31 bits, below the upper bits of its hash.
 _LAST_POSITION = (1 << 31) - 1
