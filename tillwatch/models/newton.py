@@ -169,7 +169,12 @@ class _Search:
         cost, curvature = loss + moved @ pull / 2, np.add(hessian, self.prior.precision)
         if cost < self.cost and np.isfinite(curvature).all():
             self.best, self.cost = dataclasses.replace(trial, precision=curvature.tolist()), cost
-            self.step = -np.linalg.lstsq(curvature, gradient + pull, rcond=None)[0]
+            slope = gradient + pull
+            fell_short = slope @ self.step < 0
+            self.step = -np.linalg.lstsq(curvature, slope, rcond=None)[0]
+            # Between separable classes every step falls short and still promises much.
+            if self.enough and fell_short and -slope @ self.step > cost / 10:
+                self.step = 2 * self.step
         elif self.cost < math.inf:
             self.step = self.step / 2
         else:
