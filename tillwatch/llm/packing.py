@@ -21,10 +21,10 @@ from tillwatch.llm.tokens import TOKEN, WordEncoder
 from tillwatch.sources.workspace import materialize
 
 TIERS = (128, 512, 2048)
-POOL_TOKENS = 1 << 21
+POOL_TOKENS = 1 << 19
 STEP_SEQUENCES = 8
 
-_ENCODED_BYTES = 3 << 19
+_ENCODED_BYTES = 1 << 20
 _REPACKED_PER_TASK = 1024
 _SEQUENCES_PER_SHARD = 8192
 

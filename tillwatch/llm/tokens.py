@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -10,7 +11,7 @@ from tillwatch.llm.ragged import Ragged, translate
 TOKEN = np.dtype("<u4")
 
 _MAX_REMEMBERED_BYTES = 16 << 20
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 1024
 
 _STOPS = b".,;:!?"
 _ALPHANUMERIC, _STOP = 1, 2
@@ -39,14 +40,21 @@ class WordEncoder:
         if self._by_word:
             is_cut[1:-2] = _is_token_border(texts.values)
         is_cut[texts.offsets] = True
-        cuts, known = np.flatnonzero(is_cut), len(self._words)
-        # The known words come first, so they keep their numbers and new ones get the next.
-        words = pa.concat_arrays([self._words, Ragged(texts.values, cuts).to_binary()])
-        numbered = words.dictionary_encode()
-        self._words = numbered.dictionary
-        self._learn(self._words[known:])
-        numbers = Ragged(numbered.indices[known:].to_numpy(), np.searchsorted(cuts, texts.offsets))
-        return numbers.expand(self._ids)
+        cuts = np.flatnonzero(is_cut)
+        words = Ragged(texts.values, cuts).to_binary().dictionary_encode()
+        numbers = self._numbers_of(words.dictionary)[words.indices.to_numpy()]
+        return Ragged(numbers, np.searchsorted(cuts, texts.offsets)).expand(self._ids)
+
+    def _numbers_of(self, distinct: pa.Array) -> np.ndarray:
+        """Where each word stands among the remembered ones, once the new have been added."""
+        # Looking the many known words up among these few needs only a small hash table.
+        places = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        known, numbers = np.flatnonzero(places >= 0), np.full(len(distinct), -1)
+        numbers[places[known]] = known
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self._words) + np.arange(len(new))
+        self._learn(distinct.take(new))
+        return numbers
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_binary())
@@ -61,6 +69,7 @@ class WordEncoder:
             ids.append(np.array(encoded.ids, TOKEN))
             lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(texts)))
         self._ids = Ragged.of_lengths(np.concatenate(ids), np.concatenate(lengths))
+        self._words = pa.concat_arrays([self._words, words])
 
 
 def _is_token_border(data: np.ndarray) -> np.ndarray:
