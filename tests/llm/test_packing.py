@@ -20,7 +20,7 @@ from tillwatch.llm.tiers import Piece, pack_pool
 from tillwatch.llm.tokens import WordEncoder
 
 FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x1c", "\x85", "a", "the", "é", "😀", "漢"]
-FRAGMENTS += ["'s", "'", "7", "!", ".", "\0", "<|endoftext|>"]
+FRAGMENTS += ["'s", "'", "7", "!", ".", "×", "ß", "\0", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

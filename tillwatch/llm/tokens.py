@@ -1,5 +1,8 @@
 """Token ids of many texts by a `tokenizers` vocabulary, encoding each distinct word only once."""
 
+import codecs
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,6 +20,15 @@ _STOPS = b".,;:!?"
 _ALPHANUMERIC, _STOP = 1, 2
 _BYTE_KINDS = bytes(_STOP if byte in _STOPS else bytes([byte]).isalnum() for byte in range(256))
 
+# The UTF-8 bytes of a run of Latin-1 letters, which a byte-level tokenizer never splits.
+_PLAIN_WORD = r"\A ?(?:[A-Za-z]|\xC3[^\x97\xB7\x00-\x7F\xC0-\xFF])+\z"
+
+# How a byte-level vocabulary spells each byte: visible ones as in Latin-1, the rest from U+0100 on.
+_INVISIBLE = [*range(33), *range(127, 161), 173]
+_BYTE_LETTERS = "".join(
+    chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256)
+)
+
 
 class WordEncoder:
     """Gives the ids that the tokenizer gives, without special tokens added.
@@ -52,25 +64,38 @@ class WordEncoder:
         known, numbers = np.flatnonzero(places >= 0), np.full(len(distinct), -1)
         numbers[places[known]] = known
         new = np.flatnonzero(numbers < 0)
-        numbers[new] = len(self._words) + np.arange(len(new))
-        self._learn(distinct.take(new))
+        matches = pc.match_substring_regex(distinct.take(new), _PLAIN_WORD)
+        is_plain = matches.to_numpy(zero_copy_only=False) & self._by_word
+        for some, encode in ((new[is_plain], self._merge), (new[~is_plain], self._split_and_merge)):
+            numbers[some] = len(self._words) + np.arange(len(some))
+            self._remember(distinct.take(some), encode)
         return numbers
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_binary())
         self._ids = Ragged.of_lengths(np.empty(0, TOKEN), [])
 
-    def _learn(self, words: pa.Array) -> None:
-        ids, lengths = [self._ids.values], [self._ids.lengths]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False)
-            texts = [word.decode(errors="replace") for word in some]
-            encoded = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, TOKEN))
-            lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(texts)))
-        self._ids = Ragged.of_lengths(np.concatenate(ids), np.concatenate(lengths))
+    def _remember(self, words: pa.Array, encode: Callable[[pa.Array], Ragged]) -> None:
+        starts = range(0, len(words), _WORDS_PER_CALL)
+        parts = [self._ids, *(encode(words[start : start + _WORDS_PER_CALL]) for start in starts)]
+        lengths = np.concatenate([part.lengths for part in parts])
+        self._ids = Ragged.of_lengths(np.concatenate([part.values for part in parts]), lengths)
         self._words = pa.concat_arrays([self._words, words])
 
+    def _merge(self, words: pa.Array) -> Ragged:
+        """Words that need no splitting go straight to the model, which takes half the time."""
+        joined = b"\0".join(words.to_numpy(zero_copy_only=False))
+        spelt = codecs.charmap_decode(joined, "strict", _BYTE_LETTERS)[0].split(_BYTE_LETTERS[0])
+        tokens = list(map(self._tokenizer.model.tokenize, spelt))
+        ids = np.array([token.id for word in tokens for token in word], TOKEN)
+        return Ragged.of_lengths(ids, list(map(len, tokens)))
+
+    def _split_and_merge(self, words: pa.Array) -> Ragged:
+        texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
+        encoded = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(texts))
+        return Ragged.of_lengths(np.array(encoded.ids, TOKEN), lengths)
+
 
 def _is_token_border(data: np.ndarray) -> np.ndarray:
     """For each byte but the outer two, whether a byte-level token is sure to begin there."""
@@ -87,8 +112,11 @@ def _splits_into_words(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
     if tokenizer.normalizer or not isinstance(splitter, ByteLevel):
         return False
-    may_be_cut = any(
-        token.lstrip or token.rstrip or set(token.content.encode()) & set(b" \n" + _STOPS)
+    interferes = any(
+        token.lstrip
+        or token.rstrip
+        or token.content.isalpha()
+        or set(token.content.encode()) & set(b" \n" + _STOPS)
         for token in tokenizer.get_added_tokens_decoder().values()
     )
-    return splitter.use_regex and not splitter.add_prefix_space and not may_be_cut
+    return splitter.use_regex and not splitter.add_prefix_space and not interferes
