@@ -75,13 +75,13 @@ def pack_documents(
         return materialize(sequences.select(number, "*"), "sequences")
 
     first = stored(texts_of(docs), pack, 0)
-    # This test reaches the scan, which then skips the pages that hold only full sequences.
-    is_full = F.col("padding") == 0
-    if (unfilled := first.where(~is_full).count()) < 2:
+    # This test reaches the scan, which can then skip the row groups of full sequences.
+    unfilled = first.where(F.col("padding") > 0)
+    if (count := unfilled.count()) < 2:
         return first
-    leftovers = pieces_of(first.where(~is_full)).select(*Piece._fields)
-    second = stored(leftovers.repartition(1 + unfilled // _REPACKED_PER_TASK), repack, 1)
-    return first.where(is_full).unionByName(second)
+    leftovers = pieces_of(unfilled).select(*Piece._fields)
+    second = stored(leftovers.repartition(1 + count // _REPACKED_PER_TASK), repack, 1)
+    return first.where(F.col("padding") == 0).unionByName(second)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
