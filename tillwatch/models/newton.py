@@ -1,7 +1,7 @@
 """Logistic fits: plain, regularised for many models at once, and updates of an existing model.
 
 All minimise the examples' log loss plus a quadratic penalty, which may be zero, for leaving a
-prior belief. With three features, Newton's method does that in about a dozen passes. A pass is
+prior belief. With three features, Newton's method does that in a handful of passes. A pass is
 one aggregation that serves all models at once and returns a few numbers for each.
 """
 
@@ -10,11 +10,11 @@ import itertools
 import math
 import sys
 from collections import defaultdict
-from collections.abc import Collection, Hashable, Mapping, Sequence
+from collections.abc import Collection, Hashable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -44,8 +44,12 @@ QUANTILES = (0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0)
 _REACH = 1e4
 
 # Classes that can be separated have no best fit. Theirs is done once at most this share of the
-# smaller class can still be on the wrong side, where a row costs at least ln 2.
-_WRONG_SHARE = 0.01
+# smaller class, and so 1% of all rows, can be on the wrong side, where a row costs at least ln 2.
+_WRONG_SHARE = 0.02
+
+# About this many rows choose where such a fit starts, if they hold enough of each class.
+SCOUTED_ROWS = 10_000
+_LEAST_SCOUTED_PER_CLASS = 100
 
 
 @dataclass(frozen=True)
@@ -109,7 +113,7 @@ def fit_unpenalised(
     )
     enough = _WRONG_SHARE * min(frauds, count - frauds) * math.log(2)
     rows = examples.withColumn("part", F.lit(0))
-    return _refine(rows, "part", [[0]], {0: prior}, _REACH, enough)[0]
+    return _refine(rows, "part", [[0]], {0: _scouted(prior, examples, enough)}, _REACH, enough)[0]
 
 
 def fit_many(
@@ -142,6 +146,29 @@ def fit_many(
     return {names[number]: belief for number, belief in fitted.items()}
 
 
+def _scouted(prior: Belief, examples: DataFrame, enough: float) -> Belief:
+    """A better start for the fit to all rows, which saves most passes: a rough fit to a sample."""
+    share = min(1.0, SCOUTED_ROWS / prior.examples)
+    sample = examples.select("label", *FEATURES).sample(share, seed=0).collect()
+    table = np.array(sample, float).reshape(-1, 1 + len(FEATURES))
+    labels = table[:, 0]
+    if min(labels.sum(), (1 - labels).sum()) < _LEAST_SCOUTED_PER_CLASS:
+        return prior
+    with np.errstate(over="ignore"):
+        scaled = ((table[:, 1:] - prior.centres) * prior.scales).clip(-1e300, 1e300)
+    inputs = np.c_[np.ones(len(labels)), scaled]
+    inputs *= _REACH / np.abs(inputs).max(axis=1, initial=_REACH, keepdims=True)
+    search = _Search(prior, 1.5 * share * enough)
+    for _ in range(MAX_PASSES):
+        log_odds = inputs @ search.trial().coefficients
+        p = np.exp(-np.logaddexp(0, -log_odds))
+        loss = np.logaddexp(0, log_odds * (1 - 2 * labels)).sum()
+        search.advance(loss, (p - labels) @ inputs, inputs.T * (p * (1 - p)) @ inputs)
+        if search.is_done:
+            break
+    return dataclasses.replace(prior, coefficients=search.best.coefficients)
+
+
 def _robust_scale(quantiles: Sequence[float]) -> float:
     """One over the distance from the median to the nearest quantile that differs from it."""
     median = quantiles[len(quantiles) // 2]
@@ -162,7 +189,7 @@ class _Search:
         coefficients = (self.best.coefficients + self.step).tolist()
         return dataclasses.replace(self.best, coefficients=coefficients)
 
-    def advance(self, loss: float, gradient: list[float], hessian: list[list[float]]) -> None:
+    def advance(self, loss: float, gradient: Sequence[float], hessian: np.ndarray) -> None:
         trial = self.trial()
         moved = np.subtract(trial.coefficients, self.prior.coefficients)
         pull = self.prior.precision @ moved
@@ -222,7 +249,7 @@ def _per_problem(
     return examples.select("label", *FEATURES, F.inline(F.try_element_at(by_part, part)))
 
 
-def _derivatives(trials: DataFrame, reach: float | None) -> list[Row]:
+def _derivatives(trials: DataFrame, reach: float | None) -> Iterator[tuple]:
     """Each problem's number, and the summed log loss of its trial with gradient and Hessian."""
     # Written as SQL, a pass is planned in a few calls to the JVM instead of several hundred.
     scaled = [f"({name} - centres[{i}]) * scales[{i}]" for i, name in enumerate(FEATURES)]
@@ -234,16 +261,21 @@ def _derivatives(trials: DataFrame, reach: float | None) -> list[Row]:
     scaled = [f"{value} AS {name}" for value, name in zip(scaled, FEATURES)]
     log_odds = " + ".join(f"{x} * coefficients[{i}]" for i, x in enumerate(inputs))
 
-    def sums(factor: str) -> str:
-        return "array(" + ", ".join(f"sum({factor} * {x})" for x in inputs) + ")"
+    def sums(factor: str, terms: Sequence[str]) -> str:
+        return "array(" + ", ".join(f"sum({factor} * {term})" for term in terms) + ")"
 
-    hessian = "array(" + ", ".join(sums(f"p * (1 - p) * {x}") for x in inputs) + ")"
-    z = F.col("z")
-    return (
+    upper = np.triu_indices(len(inputs))
+    products = [f"{inputs[row]} * {inputs[column]}" for row, column in zip(*upper)]
+    z, gradient, hessian = F.col("z"), sums("(p - label)", inputs), sums("p * (1 - p)", products)
+    totals = (
         trials.selectExpr("problem", "label", "coefficients", *scaled)
-        .selectExpr("*", f"{damping} AS damping", f"{log_odds} AS z")
+        .selectExpr("*", f"{damping} AS damping")
+        .selectExpr("*", f"{log_odds} AS z")
         .withColumn("p", sigmoid(z))
         .groupBy("problem")
-        .agg(F.sum(log_loss(z, F.col("label"))), F.expr(sums("(p - label)")), F.expr(hessian))
-        .collect()
+        .agg(F.sum(log_loss(z, F.col("label"))), F.expr(gradient), F.expr(hessian))
     )
+    for number, loss, slope, triangle in totals.collect():
+        curvature = np.zeros((len(inputs), len(inputs)))
+        curvature[upper] = curvature.T[upper] = triangle
+        yield number, loss, slope, curvature
