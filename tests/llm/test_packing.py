@@ -49,6 +49,22 @@ def pool_of(lengths):
     return [Piece(doc, length, 0, length, np.arange(length)) for doc, length in enumerate(lengths)]
 
 
+def runs_of(values, size):
+    return [values[at : at + size] for at in range(0, len(values), size)]
+
+
+def split_sequences(spark, cuts):
+    """A full sequence of two pieces for each tier and length of the first piece."""
+    rows = [(number, tier, [(cut,), (tier - cut,)]) for number, (tier, cut) in enumerate(cuts)]
+    shape = "sequence_id long, tier int, pieces array<struct<length: long>>"
+    return spark.createDataFrame(rows, shape)
+
+
+def steps_of(sequences, size):
+    steps = sequences.join(balance_steps(sequences, size), "sequence_id")
+    return steps.orderBy("sequence_id").toPandas()
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
 def test_encoding_by_word_gives_the_tokenizers_own_ids(encoders, texts):
@@ -96,11 +112,27 @@ def test_all_tiers_are_used_and_one_sequence_at_most_is_padded(sequences):
         assert end == row.tier - row.padding == len(row.ids) // 4 <= row.tier
 
 
-def test_steps_hold_one_tier_and_wait_less_than_random_ones(sequences):
-    steps = sequences.join(balance_steps(sequences, 4), "sequence_id").toPandas()
+def test_steps_hold_one_tier_and_sequences_that_are_neighbours_by_cost(sequences):
+    steps = steps_of(sequences, 4)
     by_step = steps.groupby("step_id")
     assert len(steps) == sequences.count() and by_step.tier.nunique().max() == 1
     assert by_step.size().max() == 4 and (by_step.size() < 4).sum() <= len(TIERS)
+    for _, tier in steps.groupby("tier"):
+        costs = sorted(tier.attention_cost, reverse=True)
+        found = [sorted(step, reverse=True) for _, step in tier.groupby("step_id").attention_cost]
+        assert sorted(found) == sorted(runs_of(costs, 4))
+
+
+def test_no_other_steps_take_less_time(spark):
+    steps = steps_of(split_sequences(spark, [(64, cut) for cut in (1, 1, 2, 9, 20, 30, 32)]), 3)
+    orders = itertools.permutations(steps.attention_cost)
+    least = min(sum(map(max, runs_of(order, 3))) for order in orders)
+    assert steps.groupby("step_id").attention_cost.max().sum() == least
+
+
+def test_steps_wait_less_than_random_ones(spark):
+    cuts = [(tier, 1 + number**3 % (tier - 1)) for tier in TIERS for number in range(130)]
+    steps = steps_of(split_sequences(spark, cuts), 4)
 
     def waiting(step_ids):
         slowest = steps.groupby(step_ids).attention_cost.transform("max")
