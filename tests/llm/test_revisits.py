@@ -102,3 +102,31 @@ def test_other_writers_archives_are_read_and_cut_off_ones_refused(spark, tmp_pat
     (tmp_path / "cut.warc").write_bytes(record[:-6])
     with pytest.raises(PythonException, match="cut.warc ends inside a record"):
         read_archives(spark, str(tmp_path)).collect()
+
+
+def test_a_revisit_that_names_no_record_is_resolved_by_its_digest(spark, tmp_path):
+    def record(page_id, kind, fields, payload=""):
+        block = f"HTTP/1.1 200 OK\r\n\r\n{payload}"
+        own = [f"WARC-Type: {kind}", f"WARC-Page-ID: {page_id}", f"WARC-Record-ID: <id:{page_id}>"]
+        head = ["WARC/1.0", *own, *fields, f"Content-Length: {len(block)}"]
+        return "\r\n".join([*head, "", block, "", ""])
+
+    # The digests are made up for the test.
+    same, other = "WARC-Payload-Digest: sha1:AAAA", "WARC-Payload-Digest: sha1:BBBB"
+    records = [
+        record("", "response", [same], "hello"),
+        record(2, "response", [same], "hello"),
+        record(1, "response", [same], "hello"),
+        record(3, "response", [], "no digest"),
+        record(4, "revisit", [same]),
+        record(5, "revisit", [same.replace(" ", "\r\n\t ")]),
+        record(6, "revisit", [same, "WARC-Refers-To: <id:2>"]),
+        record(7, "revisit", [other]),
+        record(8, "revisit", []),
+    ]
+    (tmp_path / "crawl.warc").write_bytes("".join(records).encode())
+    resolved = resolve_revisits(read_captures(spark, str(tmp_path)))
+    assert_rows(
+        resolved.where("record_type = 'revisit'").select("page_id", "refers_to", "payload"),
+        [(4, 1, b"hello"), (5, 1, b"hello"), (6, 2, b"hello"), (7, None, None), (8, None, None)],
+    )

@@ -70,6 +70,7 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
 
     A response's `payload` follows its HTTP head, and `payload_digest` and `payload_bytes` are
     computed from it. All three are null for a revisit until `resolve_revisits` supplies them.
+    `stated_digest` is the record's own header, in whatever algorithm its writer chose.
     """
     header = F.col("headers")
     head_end = F.expr(r"instr(decode(block, 'ISO-8859-1'), '\r\n\r\n')")
@@ -84,6 +85,7 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
             header["warc-type"].alias("record_type"),
             header["warc-record-id"].alias("record_id"),
             header["warc-refers-to"].alias("original_id"),
+            header["warc-payload-digest"].alias("stated_digest"),
             payload.alias("payload"),
         )
         .withColumn("payload_bytes", F.length("payload").cast("long"))
@@ -94,21 +96,27 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
 def resolve_revisits(captures: DataFrame) -> DataFrame:
     """Join each revisit to its response, whose `page_id` it gets as `refers_to`.
 
-    It also gets the response's payload columns, or nulls if that record is missing. Drop
+    Many crawlers name no record in a revisit. Its response is then the one with the same
+    `stated_digest`; of several, that with the smallest id, where null ranks last.
+
+    A revisit also gets the response's payload columns, or nulls if that record is missing. Drop
     `payload` beforehand unless it is needed, and only headers are stored and shuffled.
     """
     captures = materialize(captures, "captures")
     inherited = [name for name in captures.columns if name.startswith("payload")]
     responses = captures.where(F.col("record_type") == "response")
     revisits = captures.where(F.col("record_type") == "revisit").drop(*inherited)
+    revisits = revisits.withColumn("sought", F.coalesce("original_id", "stated_digest"))
+    known_as = F.explode(F.array_compact(F.array("record_id", "stated_digest")))
+    sought = revisits.select("sought").distinct()
+    original = F.struct(F.col("page_id").alias("refers_to"), *inherited)
     originals = (
-        responses.select(
-            F.col("record_id").alias("original_id"), F.col("page_id").alias("refers_to"), *inherited
-        )
-        .join(revisits.select("original_id").distinct(), "original_id", "left_semi")
-        .dropDuplicates(["original_id"])
+        lookup(responses.withColumn("sought", known_as), sought, ["sought"], "left_semi")
+        .groupBy("sought")
+        .agg(F.min_by(original, _rank()).alias("original"))
+        .select("sought", "original.*")
     )
-    resolved = lookup(revisits, originals, ["original_id"], "left")
+    resolved = lookup(revisits, originals, ["sought"], "left").drop("sought")
     return responses.unionByName(resolved, allowMissingColumns=True)
 
 
@@ -119,12 +127,15 @@ def _record_id() -> Column:
     return F.regexp_replace(name, groups, "<urn:uuid:$1-$2-8$3-8$4-$5>")
 
 
+def _rank() -> Column:
+    return F.struct(F.col("page_id").isNull(), "page_id", "url", "record_id")
+
+
 def _find_revisits(headers: DataFrame) -> DataFrame:
     """The `record_id` of each capture that is not the first of its digest, and that `original`."""
-    rank = F.struct(F.col("page_id").isNull(), "page_id", "url", "record_id")
     originals = (
         headers.groupBy("digest")
-        .agg(F.min(rank).alias("original"), F.count("*").alias("captures"))
+        .agg(F.min(_rank()).alias("original"), F.count("*").alias("captures"))
         .where(F.col("captures") > 1)
     )
     is_later = F.col("record_id") != F.col("original.record_id")

@@ -20,6 +20,7 @@ from tillwatch.sources.files import require_input
 RECORDS_PER_ARCHIVE = 10_000
 
 _LINE_END = "\r\n"
+_BLANKS = " \t"
 
 # A gzip member ends with its size in four bytes. Below 16 MiB the last of them is zero, so Spark's
 # text writer can supply it as the line separator, and its commit protocol covers lost executors.
@@ -98,13 +99,23 @@ def _records(stream: BinaryIO, path: str) -> Iterator[tuple[dict[str, str], byte
     for first_line in stream:
         if first_line.isspace():
             continue
-        headers = {}
-        while line := stream.readline().rstrip(b"\r\n"):
-            name, _, value = line.decode(errors="replace").partition(":")
-            headers[name.lower()] = value.strip(" \t")
+        headers = _headers(stream)
         length = headers.get("content-length", "")
         if not (first_line.startswith(b"WARC/") and length.isdigit()):
             raise ValueError(f"{path} holds something other than WARC records.")
         if len(block := stream.read(int(length))) < int(length):
             raise ValueError(f"{path} ends inside a record.")
         yield headers, block
+
+
+def _headers(stream: BinaryIO) -> dict[str, str]:
+    """The fields up to the next empty line. An indented line continues the field before it."""
+    headers, name = {}, None
+    while line := stream.readline().rstrip(b"\r\n").decode(errors="replace"):
+        if name and line[0] in _BLANKS:
+            value = f"{headers[name]} {line.lstrip(_BLANKS)}"
+        else:
+            spelt, _, value = line.partition(":")
+            name = spelt.lower()
+        headers[name] = value.strip(_BLANKS)
+    return headers
