@@ -1,6 +1,7 @@
 """Chunking against its sequential definition, and removal against one pass with a set."""
 
 import itertools
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,18 @@ def planted_rows():
     return shared + [(number, prose(number, 400)) for number in range(60, 100)]
 
 
+def repeated_windows(rows, words=51):
+    """By brute force, the id and byte span of every window of words that has occurred before."""
+    seen = set()
+    for doc_id, text in sorted(rows):
+        data = text.encode()
+        spans = [word.span() for word in re.finditer(rb"\S+", data)]
+        for (start, _), (_, end) in zip(spans, spans[words - 1 :]):
+            if data[start:end] in seen:
+                yield doc_id, start, end
+            seen.add(data[start:end])
+
+
 def test_the_hash_is_the_rolling_gear_hash():
     data = np.frombuffer(prose(1).encode(), np.uint8)
     rolled = itertools.accumulate(GEAR[data].tolist(), lambda old, gear: (2 * old + gear) % 2**16)
@@ -77,6 +90,23 @@ def test_later_copies_of_a_passage_go_and_everything_else_stays(spark):
         assert original[start:end].decode().strip() in texts[row.doc_id % 20]
 
 
+def test_runs_of_one_word_or_short_line_go_whatever_their_length_and_neighbours(spark):
+    units = ["the ", "of ", "再び ", "click here\n", "all rights reserved\n", "no no no no, not me\n"]
+    runs = [unit * count for unit in units for count in (252, 262, 51, 77)]
+    rows = [(n, f"{prose(n, n + 1)} {run}{prose(n + 500)}") for n, run in enumerate(runs)]
+    windows = list(repeated_windows(rows))
+    for row in remove_repeated_passages(documents(spark, rows * 2)).collect():
+        starts, ends = zip(*(span for doc_id, *span in windows if doc_id == row.doc_id))
+        assert len(row.removed_spans) == 1
+        start, end = row.removed_spans[0]
+        assert abs(start - min(starts)) <= 3 * RADIUS and abs(end - max(ends)) <= 2 * RADIUS
+
+
+def test_text_of_any_period_has_short_chunks():
+    units = ["x", " ", "\0", "漢", *(prose(period)[:period] for period in range(2, 3 * RADIUS))]
+    assert max(map(len, chunks_of(*(unit * 300 for unit in units)))) <= 5 * RADIUS
+
+
 def test_small_batches_and_odd_rows_give_the_result_of_one_pass(spark):
     rows = planted_rows() + odd_rows() + [(number, prose("hot")) for number in range(100, 160)]
     rows += [(160, f"{prose('twice')} {prose('twice')}"), (161, prose("no id"))]

@@ -37,7 +37,8 @@ def remove_repeated_passages(
     document with a smaller id. Runs of repeats of at least `min_passage_bytes` are removed, so
     the first copy of everything survives and common phrases are left alone. Chunks average
     `2 * radius` bytes, and about one stays at each end of a repeated passage. A span's `start`
-    and `end` count UTF-8 bytes of the original text.
+    and `end` count UTF-8 bytes of the original text. A long run of one word or short line repeats
+    itself, so only its ends stay, also where it first occurs.
 
     Texts are read whole, and null counts as empty. A null id ranks before all others. Rows with
     the same id and text are one document and get the same result. Other columns play no part,
@@ -83,7 +84,8 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 def chunk_starts(texts: Ragged, radius: int) -> np.ndarray:
     """Where chunks begin in the texts' bytes: at each text and each peak within `radius` bytes.
 
-    The start of a word outranks any other place, and a character is never cut.
+    The start of a word outranks any other place, and a character is never cut. A place that ties
+    with the highest on either side is a peak too, so text with a short period is cut once in each.
     """
     # The margin keeps neighbouring texts out of each other's hashes and peaks.
     margin = np.zeros(radius + 16, np.uint8)
@@ -91,20 +93,26 @@ def chunk_starts(texts: Ragged, radius: int) -> np.ndarray:
     heights = np.zeros(len(data), np.uint32)
     heights[1:] = gear_hashes(data[:-1]) + (data[:-1] <= 32) * (data[1:] > 32) * _STARTS_WORD
     heights += _STARTS_CHARACTER
-    heights *= (data & 0xC0 != 0x80) & (data != 0)
+    heights *= data & 0xC0 != 0x80
+    margin_starts = texts.offsets + np.arange(len(texts) + 1) * len(margin)
+    heights[margin_starts[:, None] + np.arange(len(margin))] = 0
     highest, covered = heights, 1
     while covered < radius:
         step = min(covered, radius - covered)
         highest, covered = np.maximum(highest[:-step], highest[step:]), covered + step
-    around = np.maximum(highest[: -radius - 1], highest[radius + 1 :])
-    peaks = np.flatnonzero(heights[radius:-radius] > around) + radius
+    left, own, right = highest[: -radius - 1], heights[radius:-radius], highest[radius + 1 :]
+    is_tied = ((own == left) | (own == right)) & (own > 0)
+    peaks = np.flatnonzero((own > np.maximum(left, right)) | is_tied) + radius
     margins = np.arange(1, len(texts) + 1) * len(margin)
     owners = np.searchsorted(texts.offsets[:-1] + margins, peaks, "right") - 1
     return np.union1d(peaks - margins[owners], texts.offsets[:-1][texts.lengths > 0])
 
 
 def _chunk_batch(batch: pa.RecordBatch, radius: int) -> pa.RecordBatch:
-    """The chunks of a batch's distinct documents. All but the first with a digest are repeats."""
+    """The chunks of a batch's distinct documents. All but the first with a digest are repeats.
+
+    Touching repeats share a row, so a run of tiny chunks adds next to nothing to the shuffle.
+    """
     numbered = pa.table(batch).select(_DOCUMENT).append_column("row", [np.arange(len(batch))])
     distinct = numbered.group_by(_DOCUMENT, use_threads=False).aggregate([("row", "min")])
     order = [(name, "ascending") for name in _DOCUMENT]
@@ -120,13 +128,15 @@ def _chunk_batch(batch: pa.RecordBatch, radius: int) -> pa.RecordBatch:
     owners = np.searchsorted(texts.offsets, starts, "right") - 1
     is_repeat = np.ones(len(digests), bool)
     is_repeat[np.unique(digests, return_index=True)[1]] = False
+    starts -= texts.offsets[owners]
+    rows = np.flatnonzero(~(is_repeat & np.roll(is_repeat, 1)) | (starts == 0))
     return pa.record_batch(
         {
-            **{name: batch[name].take(owners) for name in _DOCUMENT},
-            "start": (starts - texts.offsets[owners]).astype(np.int32),
-            "length": lengths.astype(np.int32),
-            "digest": digests.view(np.int64),
-            "is_repeat": is_repeat,
+            **{name: batch[name].take(owners[rows]) for name in _DOCUMENT},
+            "start": starts[rows].astype(np.int32),
+            "length": np.add.reduceat(lengths, rows).astype(np.int32),
+            "digest": digests[rows].view(np.int64),
+            "is_repeat": is_repeat[rows],
         }
     )
 
