@@ -17,10 +17,15 @@ _DOTTED_PARTS = r"(?:\.[\w-]{10,}+){0,2}"
 _ASSIGNMENT = r"""[=:][ \t]{0,3}+["']?+"""
 _VALUE = r"""(?!//)(?:[^\s"'@/:=]{6,}+(?=@[\w-]++[.:/])|[^\s"',;&<>()=:]{6,}+)"""
 _KEY_BLOCK = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w+/=\s\\]*+-----END [A-Z ]{1,31}-----"
-_CANDIDATE = f"{_KEY_BLOCK}|{_ASSIGNMENT}{_VALUE}|{_TOKEN}{_DOTTED_PARTS}"
+# A quoted value runs to its closing quote, unless that quote opens the next assignment's value.
+_IN_QUOTES = "|".join(rf"(?<={q})(?:[^{q}\\\n]|\\.|{q}{q}){{6,}}+(?={q})" for q in "\"'")
+_QUOTED = rf"(?:{_IN_QUOTES})(?!(?<=[=:][ \t]{{0,3}}).{_VALUE})"
+_ASSIGNED = f"{_ASSIGNMENT}(?:{_KEY_BLOCK}|{_QUOTED}|{_VALUE})"
+_CANDIDATE = f"{_KEY_BLOCK}|{_ASSIGNED}|{_TOKEN}{_DOTTED_PARTS}"
+_INNER = f"(?:^|{_ASSIGNMENT})(?:{_KEY_BLOCK}|{_VALUE})|{_KEY_BLOCK}|{_TOKEN}{_DOTTED_PARTS}"
 
 
-def split_at_candidates(text: Column) -> Column:
+def split_at_candidates(text: Column, pattern: str = _CANDIDATE) -> Column:
     """The text as an array of `(plain, value)`: each candidate after the text that leads to it.
 
     The last element holds the rest of the text and a null value. Null if there is no candidate.
@@ -32,22 +37,47 @@ def split_at_candidates(text: Column) -> Column:
         return F.struct(F.concat_ws("", gap, sign).alias("plain"), value.alias("value"))
 
     def parts(matches: Column) -> Column:
-        return F.when(F.size(matches) > 0, F.zip_with(F.split(text, _CANDIDATE), matches, part))
+        return F.when(F.size(matches) > 0, F.zip_with(F.split(text, pattern), matches, part))
 
-    return let(F.regexp_extract_all(text, F.lit(_CANDIDATE), 0), parts)
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), parts)
 
 
 def findings_in(parts: Column) -> Column:
-    """Each candidate's `start` in code points, its `value`, and the text `before` and `after`."""
+    """For each candidate an array of findings: its own, then those inside it if it is quoted.
+
+    A finding has its `start` in code points, its `value`, and the text `before` and `after`.
+    """
+
+    def with_inner(found: Column, at: Column) -> Column:
+        pieces = split_inside(parts[at])
+        inner = _findings_at(pieces, found["start"], found["before"], found["after"])
+        return F.concat(F.array(found), F.coalesce(inner, F.array()))
+
+    return F.transform(_findings_at(parts, F.lit(0), F.lit(""), F.lit("")), with_inner)
+
+
+def split_inside(part: Column) -> Column:
+    """A quoted value split at its own candidates, since a harmless sentence may hold a secret.
+
+    Null if the part is not quoted or holds no smaller candidate.
+    """
+    is_quoted = F.right(part["plain"], F.lit(1)).isin('"', "'")
+    is_compound = is_quoted & ~part["value"].rlike(rf"^(?>{_INNER})\z")
+    return F.when(is_compound, split_at_candidates(part["value"], _INNER))
+
+
+def _findings_at(parts: Column, start: Column, leading: Column, trailing: Column) -> Column:
+    """The findings in parts that begin at `start`, between the `leading` and `trailing` text."""
     context = F.lit(CONTEXT_CHARACTERS)
 
     def findings(parts: Column, ends: Column) -> Column:
         def finding(part: Column, at: Column) -> Column:
             # A neighbouring word, like the name in `config: password=...`, may be a candidate too.
-            before = F.concat_ws("", F.get(parts, at - 1)["value"], part["plain"])
-            after = F.concat_ws("", F.get(parts, at + 1)["plain"], F.get(parts, at + 1)["value"])
+            previous, following = F.get(parts, at - 1), F.get(parts, at + 1)
+            before = F.concat_ws("", F.coalesce(previous["value"], leading), part["plain"])
+            after = F.concat_ws("", following["plain"], F.coalesce(following["value"], trailing))
             return F.struct(
-                (F.get(ends, at) - F.length(part["value"])).alias("start"),
+                (start + F.get(ends, at) - F.length(part["value"])).alias("start"),
                 F.right(before, context).alias("before"),
                 part["value"].alias("value"),
                 F.left(after, context).alias("after"),
@@ -84,7 +114,8 @@ def features(path: Column, before: Column, value: Column, after: Column) -> Colu
         F.regexp_count(value, F.lit(r"\p{Ll}+|\p{Lu}+|\d+|[^\p{L}\d]+")) / length,
         F.regexp_count(value, F.lit(r"\d(?=[a-zA-Z])|[a-zA-Z](?=\d)")) / length,
         F.regexp_count(value, F.lit(r"(.)(?=\1)")) / length,
-        # How much of it is known words.
+        # How many words it has, and how much of it is known words.
+        F.regexp_count(value, F.lit(r"\S+")),
         share(f"(?i){_any_of(words.DICTIONARY)}"),
         F.lower(value).rlike(example),
         value.rlike(f"^{_any_of(words.ISSUER_PREFIXES)}"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.errors import UntrainableError
 from tillwatch.llm.corpus import with_whole_row
-from tillwatch.llm.secret_features import features, findings_in, split_at_candidates
+from tillwatch.llm.secret_features import features, findings_in, split_at_candidates, split_inside
 from tillwatch.sources.workspace import materialize
 
 MASK = "[SECRET]"
@@ -29,8 +29,15 @@ class Forest:
 
     def votes(self, feature_arrays: str) -> Column:
         """For each feature array in the named column, the share of trees that say secret."""
+        return F.expr(self._votes_sql(feature_arrays))
+
+    def grouped_votes(self, groups: str) -> Column:
+        """The `votes` for each group of feature arrays in the named column."""
+        return F.expr(f"transform({groups}, members -> {self._votes_sql('members')})")
+
+    def _votes_sql(self, feature_arrays: str) -> str:
         share = f"({' + '.join(self.trees)}) / {len(self.trees)}"
-        return F.expr(f"transform({feature_arrays}, x -> {share})")
+        return f"transform({feature_arrays}, x -> {share})"
 
 
 def train_forest(
@@ -83,6 +90,9 @@ def scan_documents(
     of `votes`, and `is_secret` if that is above half; never the value itself. `path` names the
     column that tells where a document is from, if there is one.
 
+    A value in quotes on one line is masked whole if it, or the candidate that it begins with, is
+    a secret. Otherwise the candidates inside it are findings too, each with its own verdict.
+
     Texts are read whole. A null or empty text has no findings and stays as it is, and a null
     path is an unremarkable one. Rows are independent, so null ids and repeated rows need no
     care. Other columns play no part, and no rows give no rows.
@@ -115,16 +125,30 @@ def _scanned(docs: DataFrame, forest: Forest, path: str | None, mask: str) -> Da
         place = [found["start"].alias("start"), F.length(found["value"]).alias("length")]
         return F.struct(*place, votes.alias("votes"), (votes > 0.5).alias("is_secret"))
 
+    def settled(group: Column, votes: Column) -> Column:
+        beginning = F.when(F.get(group, 1)["start"] == group[0]["start"], F.get(votes, 1))
+        return F.array_prepend(F.slice(votes, 2, F.size(votes)), F.greatest(votes[0], beginning))
+
+    def verdicts(group: Column, votes: Column) -> Column:
+        count = F.when(votes[0] > 0.5, 1).otherwise(F.size(group))
+        return F.slice(F.zip_with(group, votes, verdict), 1, count)
+
     def rewritten(part: Column, votes: Column) -> Column:
         return F.concat_ws("", part["plain"], F.when(votes > 0.5, mask).otherwise(part["value"]))
 
+    def rewritten_with_inner(part: Column, votes: Column) -> Column:
+        inner = F.zip_with(split_inside(part), F.slice(votes, 2, F.size(votes)), rewritten)
+        only_inside = (votes[0] <= 0.5) & (F.array_max(votes) > 0.5)
+        whole = rewritten(part, votes[0])
+        return F.when(only_inside, F.concat_ws("", part["plain"], inner)).otherwise(whole)
+
     origin = F.col(path) if path else F.lit(None)
     return (
         with_whole_row(docs, origin.cast("string").alias("path"))
         .withColumn("parts", split_at_candidates(F.col("text")))
         .withColumn("found", findings_in(F.col("parts")))
-        .withColumn("described", F.transform("found", described))
-        .withColumn("votes", forest.votes("described"))
-        .withColumn("findings", F.zip_with("found", "votes", verdict))
-        .withColumn("masked", F.array_join(F.zip_with("parts", "votes", rewritten), ""))
+        .withColumn("described", F.transform("found", lambda group: F.transform(group, described)))
+        .withColumn("votes", F.zip_with("found", forest.grouped_votes("described"), settled))
+        .withColumn("findings", F.flatten(F.zip_with("found", "votes", verdicts)))
+        .withColumn("masked", F.array_join(F.zip_with("parts", "votes", rewritten_with_inner), ""))
     )

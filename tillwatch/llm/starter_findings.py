@@ -99,10 +99,16 @@ def _value(chance: random.Random) -> tuple[str, str]:
             drawn(_HEX.upper(), 16, 40),
             str(uuid.UUID(int=chance.getrandbits(128))),
         ],
-        "chosen": [_word(chance).title() + number + "!", drawn(_BASE62 + "!#%*", 8, 15)],
+        "chosen": [
+            _word(chance).title() + number + "!",
+            drawn(_BASE62 + "!#%*", 8, 15),
+            chance.choice(" ,;&<>()=:").join(drawn(_BASE62 + "!#%*", 3, 8) for _ in some),
+            " ".join(_word(chance) for _ in range(chance.randint(3, 12))),
+            " ".join(drawn(string.ascii_lowercase, 3, 9) for _ in range(chance.randint(3, 6))),
+        ],
         "harmless": [
             some[0] + "".join(some[1:]).title() + chance.choice(("", number)),
-            chance.choice("_-./").join(some) + chance.choice(("", number)),
+            chance.choice("_-./ ").join(some) + chance.choice(("", number)),
             "${" + "_".join(some).upper() + "}",
             chance.choice(("", prefix)) + chance.choice("x*0X") * chance.randint(8, 32),
             issued[:13] + chance.choice(words.EXAMPLE_WORDS).upper(),
