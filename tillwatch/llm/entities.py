@@ -1,13 +1,14 @@
 """Finding personal data in one text."""
 
 import ipaddress
+import itertools
 import re
 from collections.abc import Container, Iterator
 from typing import NamedTuple
 
 import regex
 
-from tillwatch.llm.names import TITLES
+from tillwatch.llm.names import ARTICLES, COMMON_WORDS, THING_WORDS, TITLES
 
 _EMAIL = re.compile(r"(?<![\w%+-])[\w%+-][\w.%+-]{0,63}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24}")
 
@@ -30,6 +31,13 @@ _NAME = r"\b\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?"
 _NAME_AND_NEXT = regex.compile(rf"({_NAME})(?=(\.?) ({_NAME}))")
 _CAPITALISED = regex.compile(rf"{_NAME}|\b\p{{Lu}}{{2,}}\b")
 
+# Initials and particles may stand between the words of a name.
+_LINK = r" (?:(?:\p{Lu}\.|bin|d[aei]|de[lnr]|dos|v[ao]n) ){0,2}"
+_NAME_RUN = regex.compile(rf"(?P<word>{_NAME})(?:{_LINK}(?P<word>{_NAME})\b)+")
+_AFTER_ARTICLE = regex.compile(rf"(?<=(?i:\b(?:{'|'.join(sorted(ARTICLES))})) )")
+_LOWER_CASE = regex.compile(r"(?<!\S)\p{Ll}++(?=[.,;:!?]?(?!\S))")
+_NO_NAMES = ARTICLES | COMMON_WORDS | TITLES
+
 
 class Mention(NamedTuple):
     """Where an entity stands, in code points. All its spellings have the same `value`."""
@@ -89,8 +97,8 @@ def _checked_value(kind: str, written: str) -> str | None:
 
 
 def _names(text: str, given_names: Container[str]) -> Iterator[Mention]:
-    """Words that are introduced as names, and every other use of them in the text."""
-    known, titled = set(), None
+    """Words that are introduced or written as names, and every other use of them in the text."""
+    known, titled = set(_written_as_names(text)), None
     for first, full_stop, second in _NAME_AND_NEXT.findall(text):
         first, second = first.lower(), second.lower()
         if (first in given_names or first == titled) and not full_stop and first != second:
@@ -100,3 +108,23 @@ def _names(text: str, given_names: Container[str]) -> Iterator[Mention]:
     for match in _CAPITALISED.finditer(text) if known else ():
         if (word := match[0].lower()) in known:
             yield Mention(*match.span(), "given_name" if word in given_names else "surname", word)
+
+
+def _written_as_names(text: str) -> Iterator[str]:
+    """The words of each run of two or more capitalised ones, whether or not they are listed.
+
+    A run is no name if it follows an article, ends in a word for a thing, or consists of words
+    that the text also writes in lower case, as a heading does.
+    """
+    ordinary = None
+    for match in _NAME_RUN.finditer(text):
+        placed = zip(match.starts("word"), map(str.lower, match.captures("word")))
+        for is_common, run in itertools.groupby(placed, lambda each: each[1] in _NO_NAMES):
+            starts, words = zip(*run)
+            is_thing = words[-1] in THING_WORDS or _AFTER_ARTICLE.match(text, starts[0])
+            if is_common or is_thing or len(set(words)) < 2:
+                continue
+            if ordinary is None:
+                ordinary = set(_LOWER_CASE.findall(text))
+            if not ordinary.issuperset(words):
+                yield from words

@@ -21,6 +21,33 @@ GIVEN_NAMES = {
 # Forms of address, after which a capitalised word is a name.
 TITLES = set("dr frau herr madame miss mme monsieur mr mrs ms prof señor señora sr sra".split())
 
+# Capitalised words after an article name a thing rather than a person.
+ARTICLES = set("an das der die ein eine el la las le les los the un una une".split())
+
+# Words that are capitalised at the start of a sentence or in a heading, and are no part of a name.
+COMMON_WORDS = set(
+    """
+    about after also although and are as ask at because before both but by call can contact could
+    dear did does email for from had has have he hello her here hi his how however if in into is it
+    its later meanwhile meet my new no not now of on or our please regards see she since so tell
+    thank thanks that their then there these they this those to today tomorrow until was we were
+    what when where which while who why with would yes yesterday you your
+    monday tuesday wednesday thursday friday saturday sunday
+    aber als am auch auf bei dann für hallo im liebe lieber mit nach und wenn zum zur
+    avec bonjour cher chère dans en et mais par pour selon sur con hola para pero por según
+    """.split()
+)
+
+# Last words of the names of documents, organisations and places.
+THING_WORDS = set(
+    """
+    act agency agreement airport association avenue bank center centre city college committee
+    company corp corporation council county department foundation group guide hospital hotel inc
+    institute island kingdom library licence license ltd museum policy project republic river road
+    school service services society software states station street system systems university
+    """.split()
+)
+
 # Endings of Slavic, Greek and Nordic surnames that tell the bearer's gender.
 GENDERED_ENDINGS = """
     dóttir ová ska ski son

@@ -32,6 +32,9 @@ def replace_personal_data(
     Except for given names, no surrogate is a real entity of the corpus. Keep `key` secret:
     whoever has it can test guesses.
 
+    Unlisted names are found as runs of two or more capitalised words, which also takes in some
+    places and headings. Their words count as surnames, so only an ending keeps their gender.
+
     Texts are read whole; null counts as empty and invalid bytes as U+FFFD. Null ids and repeated
     rows are treated like any others. Other columns play no part, and no rows give no rows.
     """
