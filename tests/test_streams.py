@@ -399,7 +399,7 @@ def test_a_device_or_place_is_unfamiliar_only_once_despite_a_retry(job, crash_af
     run = functools.partial(job.run, alerts.start_unfamiliar_payment_alerts, inputs=[history])
     run(pay("a", 1, None), pay("a", 1, None, device="app"), pay("b", 1, None, device="app"))
     job.send(pay("a", 1, None, device="App", location="Oster"), pay("b", 1, None, location=""))
-    crash_after(KeyedTable, "upsert", run)
+    crash_after(BatchTable, "append", run, nth=2)
     run(pay("a", 1, None, location="oster"), pay(None, 1, None, device="web"))
     assert_rows(
         job.table("msg_offset", "new_device", "new_location"),
@@ -407,6 +407,35 @@ def test_a_device_or_place_is_unfamiliar_only_once_despite_a_retry(job, crash_af
     )
 
 
+def test_learnt_habits_are_appended_once_to_plain_parquet(job, crash_after):
+    history = add_file(job.folder / "history", [pay("a", 1, None, device="till", location=None)])
+    run = functools.partial(job.run, alerts.start_unfamiliar_payment_alerts, inputs=[history])
+    job.send(pay("a", 1, None, device="app", location=None))
+    crash_after(BatchTable, "append", run, nth=2)
+    run(*(pay("a", 1, None, device=device, location=None) for device in ("app", "web")))
+    learnt = job.spark.read.parquet(f"{job.checkpoint}/habits")
+    assert_rows(learnt.select("name", "batch_id"), [("app", 0), ("web", 1)])
+
+
+def test_an_appended_alert_holds_payments_on_the_days_after_its_window(job):
+    inputs = [job.model(100), f"{job.folder}/predictions"]
+    run = functools.partial(job.run, holds.start_payment_holds, inputs=inputs)
+    spree = at().replace(hour=23, minute=55)
+    run(pay("a", 150, spree, "spree"), pay("a", 1, spree + timedelta(minutes=11), "next day"))
+    run(pay("a", 1, spree + timedelta(days=1, minutes=10), "day after"))
+    held = holds.held_payment_table(job.spark, job.output).read()
+    assert_rows(held.select("event_id", "alert_count"), [("next day", 1), ("day after", 1)])
+    stored = job.spark.read.parquet(f"{job.checkpoint}/alerts")
+    assert_rows(stored.where("batch_id >= 0").select("user_id", "window_start"), [("a", spree)])
+
+
+def test_a_checkpoint_with_keyed_alerts_is_refused(job):
+    rows = job.spark.range(1)
+    KeyedTable(job.spark, f"{job.checkpoint}/alerts", rows.schema, ["id"]).upsert(rows, 0)
+    with pytest.raises(UnsafeOutputError, match="not an appended table"):
+        job.run(holds.start_payment_holds, inputs=[job.model(100), f"{job.folder}/predictions"])
+
+
 def test_handovers_reuse_their_files_without_confusing_batches(job):
     handover, last = Handover(job.spark, job.checkpoint), 2 * KEPT_HANDOVERS
     for batch_id in range(last + 1):

@@ -125,6 +125,12 @@ class BatchTable:
         """All rows, each with its `batch_id`."""
         return self._read(self.path, schemas.schema(self.schema, batch_id=schemas.LONG))
 
+    def read_days(self, days: Sequence[date | None]) -> DataFrame:
+        """The rows whose `dated_by` time is on these UTC days. Other days' files are not opened."""
+        day = schemas.DAY_COLUMNS[self.dated_by]
+        rows = self._read(self.path, schemas.schema(self.schema, **{day: schemas.DATE}))
+        return on_days(rows, day, days).drop(day)
+
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch; none if it was never written."""
         return self._read(self._folder(batch_id), self.schema)
@@ -253,10 +259,6 @@ class KeyedTable:
         write_parquet(rows, self._folder(span), self.day_column)
         spans[len(spans) - len(merged) :] = [span]
 
-    def changes(self) -> DataFrame:
-        """For the writer: the stored rows without a shuffle, so also some that were replaced."""
-        return self._changes(self._written).drop("changed_in")
-
     def matching(self, rows: DataFrame) -> DataFrame:
         """For the writer: the stored rows with these rows' keys, from the partitions they touch."""
         stored = self._changes(self._written)

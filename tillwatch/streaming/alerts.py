@@ -17,7 +17,8 @@ from tillwatch.operators.keyed import having_keys, lookup
 from tillwatch.operators.messages import parse_predictions, parse_transactions
 from tillwatch.operators.predictions import CASE_GAP, alert_cases
 from tillwatch.operators.signals import above_baseline, spend_baselines, threshold_crossings
-from tillwatch.sources.tables import BatchTable, KeyedTable, read_table
+from tillwatch.sources.files import sized_for_writing
+from tillwatch.sources.tables import BatchTable, read_table
 from tillwatch.sources.topics import LIVE, Intake
 from tillwatch.sources.workspace import materialize
 from tillwatch.streaming.ledger import Ledger, arrivals, interleave, separate, with_arrival
@@ -125,18 +126,19 @@ def start_unfamiliar_payment_alerts(
     """
     job = StreamJob(spark, "unfamiliar payment", checkpoint, intake)
     archived = materialize(habits_of(read_table(spark, history, schemas.TRANSACTION)), "habits")
-    learnt = KeyedTable(spark, f"{checkpoint}/habits", HABIT, HABIT.names)
+    learnt = job.journal("habits", HABIT)
     alerts = unfamiliar_payment_table(spark, output)
 
     def handle(payments: DataFrame, batch_id: int) -> None:
-        known = having_keys(archived.unionByName(learnt.changes()), payments, ["user_id"])
+        # A retry must not take what its first attempt has learnt for known.
+        earlier = learnt.read().where(F.col("batch_id") < batch_id).drop("batch_id")
+        known = having_keys(archived.unionByName(earlier), payments, ["user_id"])
         with cached(first_uses(payments, known)) as uses:
             new, suspicious = uses.agg(F.count("*"), F.count_if("is_unfamiliar")).first()
-            # The alerts come first, since a retry no longer finds the habits new once learnt.
             if suspicious:
                 alerts.append(unfamiliar_payments(uses), batch_id)
             if new:
-                learnt.upsert(uses, batch_id)
+                learnt.append(sized_for_writing(uses, new), batch_id)
 
     return job.for_each_batch(parse_transactions(job.topic(source)), handle, [output])
 

@@ -14,7 +14,7 @@ from tillwatch.models.scoring import score
 from tillwatch.models.store import load_model
 from tillwatch.operators.features import scoring_features, under_watermark
 from tillwatch.operators.holds import held_payments, hold_periods
-from tillwatch.operators.keyed import days_in, on_days
+from tillwatch.operators.keyed import days_in
 from tillwatch.sources.files import sized_for_writing
 from tillwatch.sources.tables import BatchTable, KeyedTable
 from tillwatch.sources.topics import Intake
@@ -42,7 +42,6 @@ _ALERT = schemas.schema(
     user_id=schemas.STRING,
     fraud_probability=schemas.DOUBLE,
     hold_start=schemas.TIMESTAMP,
-    hold_day=schemas.DATE,
 )
 
 
@@ -74,9 +73,10 @@ def start_payment_holds(
     loaded, held = load_model(spark, model), held_payment_table(spark, output)
     sink = PredictionSink(spark, predictions, None, f"{checkpoint}/metrics")
     received = BatchTable(spark, f"{checkpoint}/payments", _PAYMENT)
-    alerts = KeyedTable(spark, f"{checkpoint}/alerts", _ALERT, schemas.WINDOW_KEY, "hold_day")
+    alerts = job.journal("alerts", _ALERT, dated_by="window_start")
     time, hold_start = F.col("event_time"), times.shift(F.col("window_end"), lateness)
-    alert_days = F.sequence(times.utc_day(times.shift(time, -hold)), times.utc_day(time))
+    last_start = times.shift(time, -(window + lateness))
+    alert_days = F.sequence(*map(times.utc_day, (times.shift(last_start, -hold), last_start)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         payments, closed = separate(batch)
@@ -85,11 +85,11 @@ def start_payment_holds(
             received.append(payments, batch_id)
         flagged = score(closed, loaded).where(is_flagged() & F.col("user_id").isNotNull())
         if count := flagged.count():
-            starts = {"hold_start": hold_start, "hold_day": times.utc_day(hold_start)}
-            alerts.upsert(sized_for_writing(flagged, count).withColumns(starts), batch_id)
+            raised = flagged.withColumn("hold_start", hold_start)
+            alerts.append(sized_for_writing(raised, count), batch_id)
             payments = payments.unionByName(received.read_batch(batch_id - 1))
         days = days_in(payments.select(F.explode(alert_days).alias("day")), "day")
-        periods = hold_periods(on_days(alerts.changes(), "hold_day", days), hold)
+        periods = hold_periods(alerts.read_days(days), hold)
         with cached(held_payments(payments, periods)) as found:
             if count := found.count():
                 held.upsert(sized_for_writing(found, count), batch_id)

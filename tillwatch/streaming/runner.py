@@ -21,7 +21,7 @@ from tillwatch.operators.messages import parse_transactions, without_future_time
 from tillwatch.session import set_where_unset, single_machine_settings
 from tillwatch.sources import storage
 from tillwatch.sources.files import require_columns
-from tillwatch.sources.tables import revisable_table
+from tillwatch.sources.tables import BatchTable, revisable_table
 from tillwatch.sources.topics import (
     ARCHIVE,
     KAFKA,
@@ -112,6 +112,13 @@ class StreamJob:
         """The typed transactions of a topic, a recording or an archive."""
         return self.parsed(self.records(source))
 
+    def journal(self, name: str, schema: StructType, dated_by: str | None = None) -> BatchTable:
+        """A plain table in the checkpoint, for rows that the stream only ever adds to."""
+        path = f"{self.checkpoint}/{name}"
+        if revisable_table(self.spark, path):
+            raise UnsafeOutputError(f"{path} is not an appended table. Start a new checkpoint.")
+        return BatchTable(self.spark, path, schema, dated_by)
+
     def for_each_batch(
         self,
         stream: DataFrame,
