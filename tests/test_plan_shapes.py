@@ -14,7 +14,10 @@ from tillwatch.plans import catalog
 from tillwatch.plans.archive import MERGE_TRANSACTIONS_SQL
 from tillwatch.sources import files, tables, workspace
 from tillwatch.sources.dataset import load, table_path
+from tillwatch.sources.topics import ARCHIVE, BACKLOG
 from tillwatch.streaming.features import feature_store
+from tillwatch.streaming.runner import finished
+from tillwatch.streaming.scoring import start_sliding_scoring_stream
 
 # The number of table scans and of shuffles that each query takes.
 COSTS = {
@@ -125,3 +128,13 @@ def test_a_merge_parses_once_and_shuffles_whole_target_rows_at_most_once(
         assert shuffles_above(plans[-1], f"FileScan.*{re.escape(target)}") == shuffles
     expected = run_sql(odd_data, MERGE_TRANSACTIONS_SQL).drop_columns("merge_action")
     assert_rows(merged.drop("merge_action"), expected)
+
+
+def test_the_sliding_scorer_shuffles_the_repeats_of_a_pane_together(spark, odd_data, tmp_path):
+    inputs = ARCHIVE + table_path(odd_data, "transactions"), table_path(odd_data, "fraud_models")
+    outputs = f"{tmp_path}/predictions", f"{tmp_path}/checkpoint"
+    query = finished(start_sliding_scoring_stream(spark, *inputs, *outputs, intake=BACKLOG))
+    plan = query._jsq.explainInternal(False)
+    keys = [re.findall(r"(\w+)#", shuffle) for shuffle in re.findall("Exchange .*", plan)]
+    assert keys == [["user_id", "day"], ["window", "user_id"]]
+    assert "Sort" not in plan.partition("Exchange")[2]

@@ -305,6 +305,28 @@ def test_sliding_windows_catch_a_spree_that_spans_restarts(job):
     assert_rows(windows, expected)
 
 
+def test_sliding_windows_around_midnight_count_repeats_and_nulls(job):
+    scores, users = f"{job.folder}/scores", (None, "")
+    options = {"inputs": [job.model(100)], "scores": scores}
+    run = functools.partial(job.run, scoring.start_sliding_scoring_stream, **options)
+    resent = [pay(user, 60, at(micros=-1), "e1") for user in users] * 2
+    unscorable = pay("unknown", None, at()), pay("timeless", 500, None)
+    windows = [
+        (at(-5, 30 * slides), user, 120.0, 3 if slides else 2, 60.0)
+        for slides in range(10)
+        for user in users
+    ]
+
+    def stored():
+        rows = scoring.score_table(job.spark, scores).read()
+        return rows.select(*schemas.WINDOW_KEY, *schemas.FEATURES)
+
+    run(*resent, *(pay(user, None, at()) for user in users), *unscorable, pay("z", 1, at(10, 30)))
+    assert_rows(stored(), windows[:4])
+    run(pay("z", 1, at(60)))
+    assert_rows(stored(), windows)
+
+
 def test_a_flagged_window_brings_all_its_payments_once(job):
     run = functools.partial(job.run, scoring.start_flagged_payment_stream, inputs=[job.model(100)])
     run(pay(None, 60, at(), "first"), pay("a", 60, at(), "genuine"), pay(None, 1, at(1), "later"))
