@@ -15,6 +15,7 @@ from tillwatch.models.scoring import LogisticModel
 from tillwatch.models.store import save_model
 from tillwatch.plans import shared_sql as sql
 from tillwatch.plans.archive import LOAD_RAW_TRANSACTIONS_SQL
+from tillwatch.sources import storage
 from tillwatch.sources.dataset import table_path
 from tillwatch.sources.tables import VersionedTable, read_table
 from tillwatch.sources.topics import open_topic
@@ -204,3 +205,38 @@ def test_corrections_survive_a_crash_after_the_merge_and_alert_once(spark, tmp_p
     assert changes == [(at(), 67.0, "withdrawn")] and len(alerts) == 3
     rescored = scoring.score_archive(spark, f"{output}/archive", model, f"{tmp_path}/all")
     assert_rows(read_table(spark, f"{output}/predictions", schemas.SCORED_WINDOW), rescored)
+
+
+@pytest.mark.parametrize("fails_after", [None, "touched", "merged", "rescored", "published"])
+def test_corrections_handle_repeats_and_nulls_wherever_a_run_fails(
+    spark, tmp_path, monkeypatch, fails_after
+):
+    replaced = [*[pay(None, 60, at(-1), "e1")] * 2, pay("b", None, at(), "e1")]
+    kept = [pay("a", 60, at()), pay(None, 5, at(-1), "e2")]
+    original = add_file(tmp_path / "archive", [*replaced, pay("c", 1, None, "e1"), *kept])
+    loads = [*[export("a", "70")] * 2, ("e3", *export("a", "1")[1:]), export(None, "9")]
+    exports = add_file(tmp_path / "raw", loads, schemas.RAW_EXPORT)
+    model, output, write_json = f"{tmp_path}/model", f"{tmp_path}/out", storage.write_json
+    save_model(spark, LogisticModel(-100.0, {"total_spend": 1.0}), model)
+
+    def write_or_crash(spark, path, document):
+        if path.endswith(f"/{fails_after}.json"):
+            raise RuntimeError("power cut")
+        write_json(spark, path, document)
+
+    if fails_after:
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power"):
+            patch.setattr(storage, "write_json", write_or_crash)
+            corrections.apply_corrections(spark, original, exports, model, output)
+    touched = corrections.apply_corrections(spark, original, exports, model, output)
+    assert_rows(
+        touched.select(*schemas.WINDOW_KEY, "total_spend", "transaction_count", "alert_change"),
+        [
+            (at(-1), None, 5.0, 1, "withdrawn"),
+            (at(), "a", 131.0, 3, "raised"),
+            (at(), "b", None, None, "unchanged"),
+        ],
+    )
+    merged = [*kept, pay("a", 70, at(), "e1"), pay("a", 1, at(), "e3")]
+    assert_rows(read_table(spark, f"{output}/archive", schemas.TRANSACTION), merged)
+    assert open_topic(f"{output}/alerts").read(spark).count() == 2

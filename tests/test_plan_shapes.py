@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import add_file, assert_rows, at, frame, run_sql, settings
 from tillwatch import schemas
-from tillwatch.jobs import archive
+from tillwatch.jobs import archive, corrections
 from tillwatch.operators import keyed
 from tillwatch.operators.labels import reviewed_windows
 from tillwatch.operators.spend import user_spend
@@ -138,3 +138,25 @@ def test_the_sliding_scorer_shuffles_the_repeats_of_a_pane_together(spark, odd_d
     keys = [re.findall(r"(\w+)#", shuffle) for shuffle in re.findall("Exchange .*", plan)]
     assert keys == [["user_id", "day"], ["window", "user_id"]]
     assert "Sort" not in plan.partition("Exchange")[2]
+
+
+def test_corrections_search_the_archive_and_read_the_new_scores_once(spark, odd_data, monkeypatch):
+    plans, dated = [], []
+
+    def write_and_note_plan(rows, path, *layout, **options):
+        plans.append(plan_of(rows.select("*")))
+        files.write_parquet(rows, path, *layout, **options)
+
+    def note_and_find_days(rows, column):
+        dated.append(rows)
+        return keyed.days_in(rows, column)
+
+    def scans(location):
+        return len(re.findall(f"FileScan.*{location}", "\n".join(plans)))
+
+    for module in (corrections, tables, workspace):
+        monkeypatch.setattr(module, "write_parquet", write_and_note_plan)
+    monkeypatch.setattr(corrections, "days_in", note_and_find_days)
+    plans.append(plan_of(catalog()["job_apply_corrections"](spark, odd_data)))
+    # Scored, searched and copied; then read for the old scores, revised and read for the new ones.
+    assert (scans("/transactions"), scans("/predictions/"), len(dated)) == (3, 3, 1)

@@ -1,5 +1,6 @@
 """The nightly job that carries corrected payments through to predictions and alerts."""
 
+import functools
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -32,6 +33,13 @@ _TOUCHED = schemas.schema(
     previous_prediction=schemas.DOUBLE,
 )
 
+_OUTCOME = schemas.schema(
+    schemas.FEATURE_ROW,
+    fraud_probability=schemas.DOUBLE,
+    previous_probability=schemas.DOUBLE,
+    alert_change=schemas.STRING,
+)
+
 
 def apply_corrections(
     spark: SparkSession,
@@ -95,59 +103,77 @@ class _Run:
             "touched": self._find_touched,
             "merged": self._merge,
             "rescored": self._rescore,
+            "compared": self._compare,
             "published": self._publish,
         }
         for name, step in steps.items():
-            if not storage.exists(self.spark, f"{self.folder}/{name}.json"):
+            if not self._is_done(name):
                 step()
                 storage.write_json(self.spark, f"{self.folder}/{name}.json", True)
 
     def outcome(self) -> DataFrame:
-        touched = self._read("touched", _TOUCHED)
-        current = self._predictions_around(touched)
-        now, before = (F.nvl(name, F.lit(0.0)) for name in ("prediction", "previous_prediction"))
-        change = F.when(now > before, "raised").when(now < before, "withdrawn")
-        return lookup(touched, current.drop("window_end"), WINDOW_KEY, "left").select(
-            *schemas.FEATURE_ROW.names,
-            "fraud_probability",
-            "previous_probability",
-            change.otherwise("unchanged").alias("alert_change"),
-        )
+        return self._read("outcome", _OUTCOME)
 
     def _score_archive(self) -> None:
         if not self._predictions.version():
             self._store_predictions(self._scored(self._payments()))
 
     def _find_touched(self) -> None:
-        changes = self._read("changes", schemas.TRANSACTION)
-        versions = having_keys(self._payments(), changes, ["event_id"]).unionByName(changes)
-        windows = scoring_features(versions, self.window).select(*WINDOW_KEY, "window_end")
-        windows = materialize(windows, "touched-windows")
-        stored = self._predictions_around(windows).select(
+        stored = self._predictions_around().select(
             *WINDOW_KEY,
             F.col("fraud_probability").alias("previous_probability"),
             F.col("prediction").alias("previous_prediction"),
         )
-        write_parquet(lookup(windows, stored, WINDOW_KEY, "left"), f"{self.folder}/touched")
+        write_parquet(lookup(self._windows, stored, WINDOW_KEY, "left"), f"{self.folder}/touched")
 
     def _merge(self) -> None:
-        changes = self._read("changes", schemas.TRANSACTION)
-        merge_into(self._archive(), f"{self.output}/archive", changes, ["event_id"], "event_time")
+        changes, merged = self._read("changes", schemas.TRANSACTION), f"{self.output}/archive"
+        merge_into(self._archive(), merged, changes, ["event_id"], "event_time", self._replaced)
 
     def _rescore(self) -> None:
-        touched = self._read("touched", _TOUCHED)
-        days = self._days_of(touched)
+        touched, days = self._read("touched", _TOUCHED), self._days
         payments = read_days(self.spark, self._archive(), schemas.TRANSACTION, days)
         start = times.window_start(F.col("event_time"), self.window)
         affected = having_keys(payments.withColumn("window_start", start), touched, WINDOW_KEY)
-        stored = read_days(self.spark, self._predictions.path, schemas.SCORED_WINDOW, days)
-        others = lookup(stored, touched, WINDOW_KEY, "left_anti")
+        others = lookup(self._predictions_around(), touched, WINDOW_KEY, "left_anti")
         self._store_predictions(others.unionByName(self._scored(affected)), days)
 
+    def _compare(self) -> None:
+        touched, current = self._read("touched", _TOUCHED), self._predictions_around()
+        now, before = (F.nvl(name, F.lit(0.0)) for name in ("prediction", "previous_prediction"))
+        change = F.when(now > before, "raised").when(now < before, "withdrawn")
+        both = lookup(touched, current.drop("window_end"), WINDOW_KEY, "left")
+        outcome = both.withColumn("alert_change", change.otherwise("unchanged"))
+        write_parquet(outcome.select(*_OUTCOME.names), f"{self.folder}/outcome")
+
     def _publish(self) -> None:
         changed = self.outcome().where(F.col("alert_change") != "unchanged")
         open_topic(self.alerts, ALERT_TOPIC).publish(encode_json(changed), self.number)
 
+    def _is_done(self, step: str) -> bool:
+        return storage.exists(self.spark, f"{self.folder}/{step}.json")
+
+    @functools.cached_property
+    def _replaced(self) -> DataFrame:
+        """The archived payments with a changed id. A retry looks again, since a merge adds some."""
+        changes = self._read("changes", schemas.TRANSACTION)
+        payments = self._payments().select("event_id", "user_id", "event_time")
+        return materialize(having_keys(payments, changes, ["event_id"]).distinct(), "replaced")
+
+    @functools.cached_property
+    def _windows(self) -> DataFrame:
+        """The windows in which a replaced payment or a change lies."""
+        if self._is_done("touched"):
+            return self._read("touched", _TOUCHED).select(*WINDOW_KEY, "window_end")
+        changes = self._read("changes", schemas.TRANSACTION)
+        versions = changes.unionByName(self._replaced, allowMissingColumns=True)
+        windows = scoring_features(versions, self.window).select(*WINDOW_KEY, "window_end")
+        return materialize(windows, "touched-windows")
+
+    @functools.cached_property
+    def _days(self) -> list:
+        return self._days_of(self._windows)
+
     @property
     def _predictions(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.output}/predictions")
@@ -170,9 +196,8 @@ class _Run:
         dated = scored.withColumn("window_day", times.utc_day(F.col("window_start")))
         self._predictions.publish(dated, "window_day", days)
 
-    def _predictions_around(self, windows: DataFrame) -> DataFrame:
-        days = self._days_of(windows)
-        return read_days(self.spark, self._predictions.path, schemas.SCORED_WINDOW, days)
+    def _predictions_around(self) -> DataFrame:
+        return read_days(self.spark, self._predictions.path, schemas.SCORED_WINDOW, self._days)
 
     @staticmethod
     def _days_of(windows: DataFrame) -> list:

@@ -14,7 +14,12 @@ from tillwatch.sources.workspace import materialize
 
 
 def merge_into(
-    target: str, output: str, changes: DataFrame, keys: Sequence[str], time: str
+    target: str,
+    output: str,
+    changes: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    matching: DataFrame | None = None,
 ) -> DataFrame:
     """Publish the target with the changes as the next version of `output`, and return all of it.
 
@@ -25,6 +30,9 @@ def merge_into(
     The first merge copies a plain target into the versioned `output`, with a folder per UTC day
     of `time`. From then on the target can be `output` itself, and only the days that gain or
     lose a row are rewritten.
+
+    A caller that has already found the target's rows with the changes' keys can pass their keys
+    and `time` as `matching`, which saves a pass over the target.
     """
     spark, day = changes.sparkSession, schemas.DAY_COLUMNS[time]
     table, schema, dated = VersionedTable(spark, output), changes.schema, utc_day(F.col(time))
@@ -34,8 +42,11 @@ def merge_into(
     rows = table.read() if is_in_place else read_table(spark, target, schema).withColumn(day, dated)
     rows, changes, days = rows.select(*schema.names, day), changes.withColumn(day, dated), None
 
+    if matching is None:
+        matching = having_keys(rows.select(*keys, day), changes, keys)
+    else:
+        matching = matching.select(*keys, dated.alias(day))
     # Most changes are new rows, so the replaced keys stay small enough to broadcast far longer.
-    matching = having_keys(rows.select(*keys, day), changes, keys)
     replaced = materialize(matching.distinct(), "replaced-keys")
     if is_in_place:
         days = days_in(replaced.select(day).unionByName(changes.select(day)), day)
