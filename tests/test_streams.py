@@ -451,6 +451,41 @@ def test_an_appended_alert_holds_payments_on_the_days_after_its_window(job):
     assert_rows(stored.where("batch_id >= 0").select("user_id", "window_start"), [("a", spree)])
 
 
+def test_holds_read_stored_payments_once_and_join_only_if_there_are_alerts(job, monkeypatch):
+    calls = []
+
+    def noting(operator):
+        def noted(rows, *others):
+            calls.append((operator.__name__, bool(rows.inputFiles())))
+            return operator(rows, *others)
+
+        return noted
+
+    for name in ("days_in", "held_payments"):
+        monkeypatch.setattr(holds, name, noting(getattr(holds, name)))
+    inputs = [job.model(100), f"{job.folder}/predictions"]
+    job.run(holds.start_payment_holds, pay("a", 150, at()), pay("a", 1, at(11)), inputs=inputs)
+    assert calls == [("days_in", False), ("days_in", False), ("held_payments", True)]
+    assert holds.held_payment_table(job.spark, job.output).read().count() == 1
+
+
+@pytest.mark.parametrize("restarts", [False, True])
+def test_new_alerts_hold_earlier_repeats_and_null_amounts(job, crash_after, restarts):
+    inputs = [job.model(100), f"{job.folder}/predictions"]
+    run = functools.partial(job.run, holds.start_payment_holds, inputs=inputs)
+    sprees = [pay(user, 150, at(minute)) for user in ("", None) for minute in (-1, 1)]
+    resent = [pay(user, None, at(20), "e1") for user in ("", "", None, " ")]
+    job.send(*resent, *sprees, pay("", 1, None), pay("", 1, at(1450), "e2"))
+    if restarts:
+        crash_after(holds, "hold_periods", run)
+    run()
+    held = holds.held_payment_table(job.spark, job.output).read()
+    assert_rows(
+        held.select("msg_offset", "event_id", "amount", "alert_count", "alert_window_start"),
+        [(0, "e1", None, 2, at(1)), (1, "e1", None, 2, at(1)), (9, "e2", 1.0, 1, at(1))],
+    )
+
+
 def test_a_checkpoint_with_keyed_alerts_is_refused(job):
     rows = job.spark.range(1)
     KeyedTable(job.spark, f"{job.checkpoint}/alerts", rows.schema, ["id"]).upsert(rows, 0)

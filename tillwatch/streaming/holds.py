job_hold_payments: read stored payments once per recheck

Symptom: The hold stream read 3.39 million rows for 800,000 messages.
Evidence: After new alerts it read the previous micro-batch's 787,584 payments once to list their days and again to join them. It also scored all closed windows anew in one task to write the alerts, and joined before any alert existed.
Fix: Reuse the days found when the payments arrived, count and write the alerts from one pass, and skip the join while there are no payments or no alerts. After a restart the days come from the stored payments. The topic is still read once per branch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 661 -> 640 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 7.15 -> 4.91 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 2163 -> 2176 s, shuffle 2.94 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 42.83 -> 29.32 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 674 -> 675 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 7.13 -> 4.90 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -15,6 +15,7 @@ from tillwatch.models.store import load_model
 from tillwatch.operators.features import scoring_features, under_watermark
 from tillwatch.operators.holds import held_payments, hold_periods
 from tillwatch.operators.keyed import days_in
+from tillwatch.sources import storage
 from tillwatch.sources.files import sized_for_writing
 from tillwatch.sources.tables import BatchTable, KeyedTable
 from tillwatch.sources.topics import Intake
@@ -77,18 +78,32 @@ def start_payment_holds(
     time, hold_start = F.col("event_time"), times.shift(F.col("window_end"), lateness)
     last_start = times.shift(time, -(window + lateness))
     alert_days = F.sequence(*map(times.utc_day, (times.shift(last_start, -hold), last_start)))
+    # The last micro-batch's alert days. After a restart they are found from its stored payments.
+    known_days: dict[int, list] = {}
+
+    def alert_days_of(payments: DataFrame) -> list:
+        return days_in(payments.select(F.explode(alert_days).alias("day")), "day")
+
+    def raise_alerts(closed: DataFrame, batch_id: int) -> int:
+        flagged = score(closed, loaded).where(is_flagged() & F.col("user_id").isNotNull())
+        with cached(flagged.withColumn("hold_start", hold_start).select(*_ALERT.names)) as raised:
+            if count := raised.count():
+                alerts.append(sized_for_writing(raised, count), batch_id)
+        return count
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         payments, closed = separate(batch)
         sink.score(closed, lambda: loaded, batch_id)
-        if not payments.isEmpty():
+        earlier_days = known_days.pop(batch_id - 1, None)
+        days = known_days[batch_id] = alert_days_of(payments)
+        if days:
             received.append(payments, batch_id)
-        flagged = score(closed, loaded).where(is_flagged() & F.col("user_id").isNotNull())
-        if count := flagged.count():
-            raised = flagged.withColumn("hold_start", hold_start)
-            alerts.append(sized_for_writing(raised, count), batch_id)
-            payments = payments.unionByName(received.read_batch(batch_id - 1))
-        days = days_in(payments.select(F.explode(alert_days).alias("day")), "day")
+        if raise_alerts(closed, batch_id):
+            earlier = received.read_batch(batch_id - 1)
+            payments = payments.unionByName(earlier)
+            days = sorted({*days, *(earlier_days or alert_days_of(earlier))})
+        if not (days and storage.exists(spark, alerts.path)):
+            return
         periods = hold_periods(alerts.read_days(days), hold)
         with cached(held_payments(payments, periods)) as found:
             if count := found.count():
